@@ -63,3 +63,8 @@ def flatten(events: DataFrame) -> DataFrame:
     sides = ((is_lead, {"received_at": "event_time", **of_lead}), (is_attempt, {"attempted_at": "event_time", **of_attempt}))
     fields = (F.when(applies, F.col(field)).alias(name) for applies, side in sides for name, field in side.items())
     return events.select("event_id", "event_time", "lead_id", *fields)
+
+
+def concerns_a_lead() -> Column:
+    """Whether a flattened event is a usable lead or attempt, and not just a tick of the clock."""
+    return F.coalesce("received_at", "attempted_at").isNotNull()

@@ -20,14 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from followthrough.functions.common import ColumnLike, named, or_zero
-
-# Groups are never cut into slices of fewer rows than this.
-MIN_SLICE_ROWS_SETTING = "spark.followthrough.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-
-# Tables of short keys are broadcast up to this many rows.
-BROADCAST_ROWS_SETTING = "spark.followthrough.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
+from followthrough.session import BROADCAST_ROWS, MIN_SLICE_ROWS, MIN_SLICED_BYTES
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 50
@@ -60,11 +53,18 @@ class _Cuts:
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate from file sizes, which costs no job and assumes that filters keep every row."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
+    if _estimated_bytes(rows) < MIN_SLICED_BYTES.of(spark):
+        return None
     total = rows.count()
-    slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(total // slices, int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
+    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(total // slices, MIN_SLICE_ROWS.of(spark))
     if total <= slice_rows:
         return None
 
@@ -100,8 +100,8 @@ class SlicedRows:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedRows":
         """Find the hot groups of `rows`. Without keys, all rows form one group.
 
-        `order` is ascending and must tell the rows of a group apart. The rows are read several times,
-        so `materialize` them first if they are costly to compute.
+        `order` is ascending and must tell the rows of a group apart. Only `join` accepts null keys. The
+        rows are read several times, so `materialize` them first if they are costly to compute.
         """
         cuts = _find_cuts(rows, keys, order)
         if cuts:
@@ -215,4 +215,4 @@ def first_rows(rows: DataFrame, keys: Sequence[ColumnLike], order: Sequence[Colu
 
 def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
     """Whether a narrow table that is known to have `at_most` rows may be sent to every executor."""
-    return at_most <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return at_most <= BROADCAST_ROWS.of(rows.sparkSession)

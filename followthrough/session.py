@@ -1,15 +1,38 @@
-"""A Spark session with settings that suit these jobs. Results don't depend on any of them."""
+"""Session settings: the library's own size limits, and Spark's that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+
+class Limit(NamedTuple):
+    """A size at which the library changes its strategy, adjustable as a Spark setting."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit in force in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# Inputs smaller than this fit one task whole, so they are not searched for hot keys.
+MIN_SLICED_BYTES = Limit("spark.followthrough.minSlicedBytes", 4 << 20)
+# A hot group is not cut into slices of fewer rows than this.
+MIN_SLICE_ROWS = Limit("spark.followthrough.minSliceRows", 20_000)
+# Narrow lookup tables are broadcast up to this many rows, and shuffled with hot keys spread beyond it.
+BROADCAST_ROWS = Limit("spark.followthrough.broadcastRows", 500_000)
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same plans. These two let it reuse their compiled code, also across restarts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -26,13 +26,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).new_temporary_subfolder("followthrough")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, cut their lineage and read them back, in another session if one is given.
 
     They are kept as Parquet rather than as a checkpoint, so later steps read only the columns they
     need and Spark knows their size when it plans a join.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

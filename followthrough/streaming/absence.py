@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from followthrough.functions import attempts as attempt
-from followthrough.functions.attempts import ATTEMPT_ORDER
 from followthrough.functions.common import is_true
 from followthrough.functions.wallclock import MINUTE, tick, wall_clock
-from followthrough.operators import events as event
 from followthrough.operators.activity import tallies
+from followthrough.operators.events import concerns_a_lead, flatten
 from followthrough.operators.ledger import with_deadline, with_outcome
 from followthrough.operators.skew import first_rows
 from followthrough.policy import DEFAULT_POLICY, Policy
@@ -37,10 +36,10 @@ _EXPIRED_DEADLINE = "lead_id string, next_expected_action string, next_action_du
 def _run_timers(increment: Increment, named_leads: DataFrame, expected: DataFrame) -> None:
     """Replace the named leads' timers and alerts with `expected`, and raise each whose `fires_at` has come."""
     draft = increment.draft
-    still_waiting = increment.join(draft.read(TIMERS, if_absent=expected.schema), named_leads, ["lead_id"], "left_anti")
+    still_waiting = increment.exclude(draft.read(TIMERS, if_absent=expected.schema), named_leads)
     has_fired = F.col("fires_at") <= stream_clock(draft)
     timers = increment.keep(still_waiting.unionByName(expected))
-    draft.replace(TIMERS, timers.where(~has_fired).hint("rebalance"))
+    draft.replace(TIMERS, timers.where(~has_fired))
     raised = timers.where(has_fired).drop("fires_at")
     draft.append(ALERTS, revision(increment.narrow(read_feed(draft, ALERTS, raised.schema), named_leads), raised))
 
@@ -54,7 +53,7 @@ def start_missed_touch_alerts(
     """
     announcement = F.when(F.col("received_at").isNotNull(), F.struct("received_at", "event_id", "source"))
     per_lead = (
-        event.flatten(events)
+        flatten(events)
         .groupBy("lead_id")
         .agg(
             F.min(announcement).alias("lead"),
@@ -86,13 +85,13 @@ def start_deadline_alerts(
 
     def watch(increment: Increment) -> None:
         new_points = increment.draft.append(TURNING_POINTS, turning_points(increment.rows, policy))
-        named_leads = new_points.select("lead_id").distinct()
+        named_leads = new_points.select("lead_id")
         history = increment.narrow(increment.draft.read(TURNING_POINTS), named_leads).distinct()
         deadlines = unmet_deadlines(history, policy)
         just_after = F.col("next_action_due_at") + timedelta(microseconds=1)
         _run_timers(increment, named_leads, deadlines.withColumn("fires_at", just_after))
 
-    return start_job(events, store, watch, interval)
+    return start_job(flatten(events).drop("source", "phone", "consent_call", "property_zip"), store, watch, interval)
 
 
 def deadline_alerts(release: Release) -> DataFrame:
@@ -101,23 +100,23 @@ def deadline_alerts(release: Release) -> DataFrame:
 
 
 def turning_points(events: DataFrame, policy: Policy) -> DataFrame:
-    """The few events of each lead that can decide an alert, whatever other events may come.
+    """The few flattened events of each lead that can decide an alert, whatever other events may come.
 
     They are its announcement, its first touches of each sort, and its first and last failure in each
     calendar slot as long as the retry deadline. A failure between those two is always followed by another
     in time. The points of a lead in a retry loop thus grow with the calendar and not with its attempts.
     """
-    attempts = event.logged_attempts(events)
-    leads = event.earliest_announcements(event.announcements(events)).select("lead_id", "received_at", "event_id", "consent_sms")
-    touches = attempts.where(attempt.is_touch()).drop("agent_id").distinct()
-    touches = first_rows(touches, ["lead_id", "channel", attempt.is_connect()], ATTEMPT_ORDER, policy.longest_cadence)
+    # Announcements have neither channel nor status, so they form a sort of their own.
+    others = events.where(concerns_a_lead() & ~is_true(attempt.is_failure())).distinct()
+    sort = ["lead_id", "channel", attempt.is_connect()]
+    openers = first_rows(others, sort, ["event_time", "event_id"], policy.longest_cadence).drop("nth", "event_time")
     failures = (
-        attempts.where(attempt.is_failure())
+        events.where(attempt.is_failure())
         .groupBy("lead_id", "channel", tick("attempted_at", policy.dead_end_retry_minutes * MINUTE))
         .agg(F.array_distinct(F.array(F.min("attempted_at"), F.max("attempted_at"))).alias("ends"))
         .select("lead_id", "channel", F.explode("ends").alias("attempted_at"), F.lit(FAILURE_PREFIX).alias("status"))
     )
-    return leads.unionByName(touches.drop("nth"), allowMissingColumns=True).unionByName(failures, allowMissingColumns=True)
+    return openers.unionByName(failures, allowMissingColumns=True)
 
 
 def unmet_deadlines(points: DataFrame, policy: Policy) -> DataFrame:

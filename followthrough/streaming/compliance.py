@@ -8,7 +8,7 @@ from followthrough.functions import attempts as attempt
 from followthrough.functions.common import all_matches, is_true
 from followthrough.functions.rules import may_text
 from followthrough.functions.wallclock import is_outside
-from followthrough.operators.events import flatten, parked_reason
+from followthrough.operators.events import concerns_a_lead, flatten
 from followthrough.operators.skew import first_rows
 from followthrough.operators.zones import ZoneMap
 from followthrough.policy import DEFAULT_POLICY, Policy
@@ -41,23 +41,23 @@ def start_compliance_alerts(
 
     def check(increment: Increment) -> None:
         draft = increment.draft
-        usable = flatten(increment.rows.where(parked_reason().isNull())).drop("source", "phone")
+        usable = increment.rows.where(concerns_a_lead())
         earlier_events = draft.read(CHECKED_EVENTS, if_absent=usable.schema)
         new_events = increment.first_deliveries(CHECKED_EVENTS, usable)
-        just_announced = new_events.where(is_announcement).select("lead_id").distinct()
+        just_announced = new_events.where(is_announcement).select("lead_id")
         attempts = new_events.unionByName(increment.narrow(earlier_events, just_announced)).where(~is_announcement)
 
         # A stored lead has no announcement time here, so it sorts before all announcements.
         announced = draft.read(CHECKED_EVENTS).where(is_announcement).select(*_PERMISSIONS, "received_at", "event_id")
         candidates = announced.unionByName(stored_leads.select(*_PERMISSIONS), allowMissingColumns=True)
-        candidates = increment.narrow(candidates, new_events.select("lead_id").distinct())
+        candidates = increment.narrow(candidates, new_events.select("lead_id"))
         leads = first_rows(candidates, ["lead_id"], ["received_at", "event_id"]).select(*_PERMISSIONS)
 
         with_lead = increment.join(attempts.drop(*_PERMISSIONS[1:]), zones.locate(leads), ["lead_id"], "left")
         outdated = increment.narrow(read_feed(draft, ALERTS, _ALERT), just_announced)
         draft.append(ALERTS, revision(outdated, _breaches(zones.with_local_hour(with_lead), policy)))
 
-    return start_job(events, store, check, interval)
+    return start_job(flatten(events).drop("source", "phone"), store, check, interval)
 
 
 def _breaches(attempts: DataFrame, policy: Policy) -> DataFrame:

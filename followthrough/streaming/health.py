@@ -1,7 +1,5 @@
 """The pulse of the live feed, hour by hour."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +22,7 @@ _HOURLY_SCHEMA = """
 
 
 def start_hourly_health(
-    events: DataFrame, store: Store, late_after: timedelta = 15 * MINUTE, interval: str | None = None
+    events: DataFrame, store: Store, late_after_minutes: int = 15, interval: str | None = None
 ) -> StreamingQuery:
     """Add each new lead and attempt event to the hour in which it happened, however late it is published."""
     is_attempt = is_kind(EventKind.ATTEMPT)
@@ -33,7 +31,7 @@ def start_hourly_health(
         "attempts": F.count_if(is_attempt),
         "failed_attempts": F.count_if(is_attempt & attempt.is_failure()),
         "connects": F.count_if(is_attempt & attempt.is_connect()),
-        "late_events": F.count_if(F.col("lag_seconds") > late_after.total_seconds()),
+        "late_events": F.count_if(F.col("lag_seconds") > (late_after_minutes * MINUTE).total_seconds()),
     }
     totals = {**{name: F.sum(name) for name in counts}, "max_lag_seconds": F.max("max_lag_seconds")}
 

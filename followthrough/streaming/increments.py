@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from followthrough.functions.wallclock import wall_clock
 from followthrough.operators.skew import fits_broadcast, join_spread
+from followthrough.sources.scratch import materialize
 from followthrough.sources.store import Draft, Release, Store
 
 
@@ -25,9 +26,10 @@ class Increment:
     def __init__(self, rows: DataFrame, draft: Draft, cleanup: ExitStack) -> None:
         self._cleanup = cleanup
         self.draft = draft
-        self.rows = self.keep(rows)
+        self.rows = rows
         times = F.col("event_time") if "event_time" in rows.columns else wall_clock(None)
-        self._size, self._earliest, self._latest = self.rows.agg(F.count("*"), F.min(times), F.max(times)).first()
+        size, self._earliest, self._latest = rows.agg(F.count("*"), F.min(times), F.max(times)).first()
+        self._is_small = fits_broadcast(rows, at_most=2 * size)
         if self._latest:
             draft.notes["clock"] = max(self._latest.isoformat(), draft.notes.get("clock", ""))
 
@@ -42,14 +44,21 @@ class Increment:
         An ordinary micro-batch is small enough to broadcast, so stored tables are scanned but not shuffled.
         A large one, as in a backfill, is shuffled with its hot keys spread.
         """
-        if fits_broadcast(lookup, at_most=2 * self._size):
+        if self._is_small:
             return rows.join(F.broadcast(lookup), list(keys), how)
         salted = rows.withColumn("_salt", F.xxhash64(*rows.columns))
         return join_spread(salted, lookup, keys, ["_salt"], how).drop("_salt")
 
     def narrow(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows that match one of the distinct `keys`, which come from the micro-batch."""
-        return self.join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+        """The rows that match one of `keys`, which come from the micro-batch and may repeat."""
+        return self._filter(rows, keys, "left_semi")
+
+    def exclude(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows that `narrow` leaves out."""
+        return self._filter(rows, keys, "left_anti")
+
+    def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return self.join(rows, keys if self._is_small else keys.distinct(), keys.columns, how).select(*rows.columns)
 
     def first_deliveries(self, table: str, events: DataFrame) -> DataFrame:
         """Append to a table the events that it doesn't hold yet, and return them.
@@ -59,8 +68,12 @@ class Increment:
         """
         stored = self.draft.read(table, if_absent=events.schema)
         in_span = stored.where(F.col("event_time").between(wall_clock(self._earliest), wall_clock(self._latest)))
-        seen = self.narrow(in_span.select("event_id"), events.select("event_id").distinct())
-        return self.draft.append(table, self.join(events.distinct(), seen, ["event_id"], "left_anti"))
+        seen = in_span.select("event_id")
+        if self._is_small:
+            seen = F.broadcast(self.narrow(seen, events.select("event_id")))
+        # Copies are collapsed map-side. Unlike `distinct`, this keeps Spark from moving the join ahead of that.
+        once = events.groupBy("event_id").agg(F.first(F.struct(*events.columns)).alias("event")).select("event.*")
+        return self.draft.append(table, once.join(seen, "event_id", "left_anti"))
 
 
 def start_job(
@@ -78,9 +91,10 @@ def start_job(
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if output_mode == "update":
+            # A stateful operator must be read exactly once, also in a replay, and its session has no adaptive execution.
+            rows = materialize(rows, store.spark)
         if batch_id == store.current.notes.get("batch_id"):
-            # Stateful operators upstream commit only once their output has been read.
-            rows.write.format("noop").mode("append").save()
             return
         with ExitStack() as cleanup, store.release() as draft:
             draft.notes["batch_id"] = batch_id

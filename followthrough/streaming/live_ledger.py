@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from followthrough.functions.common import is_true, named
+from followthrough.functions.common import is_true, named, or_zero
 from followthrough.functions.contacts import phone_key
 from followthrough.operators.activity import COUNTS, MILESTONES, merged_tallies, tallies
-from followthrough.operators.events import flatten, parked_reason
+from followthrough.operators.events import concerns_a_lead, flatten
 from followthrough.operators.ledger import aged, with_advice, with_handling
 from followthrough.operators.views import overdue_queue
 from followthrough.policy import DEFAULT_POLICY, Policy
@@ -21,7 +21,6 @@ from followthrough.streaming.changes import CHANGE, net, read_feed, revision, st
 from followthrough.streaming.increments import Increment, start_job, stream_clock
 
 APPLIED_EVENTS = "applied_events"
-LEADS_PER_PERSON = "leads_per_person"
 LIVE_LEDGER = "live_ledger"
 
 _ANNOUNCEMENT = ("received_at", "announced_by", "source", "phone_e164", "consent_sms")
@@ -48,23 +47,22 @@ def start_live_ledger(
     """Upsert the stored ledger after each micro-batch. Attempts that come before their lead wait in it unseen."""
 
     def upsert(increment: Increment) -> None:
-        usable = flatten(increment.rows.where(parked_reason().isNull())).withColumn("phone_e164", phone_key())
-        new_events = increment.first_deliveries(APPLIED_EVENTS, usable.drop("phone", "consent_call", "property_zip"))
-        named_leads = new_events.select("lead_id").distinct()
+        new_events = increment.first_deliveries(APPLIED_EVENTS, increment.rows.where(concerns_a_lead()))
+        named_leads = new_events.select("lead_id")
         feed = read_feed(increment.draft, LIVE_LEDGER, _ROW_SCHEMA)
-        old_rows = increment.keep(net(increment.narrow(feed, named_leads)))
-        facts = increment.keep(_merge_facts(old_rows, new_events))
+        old_rows, other_rows = increment.narrow(feed, named_leads), increment.exclude(feed, named_leads)
+        facts = increment.keep(_merge_facts(standing(old_rows), new_events))
 
-        people = increment.keep(_recount_people(increment, old_rows, facts))
-        of_turned_people = increment.narrow(feed, people.where("has_turned").select("phone_e164"))
-        twins = net(increment.join(of_turned_people, named_leads, ["lead_id"], "left_anti"))
+        people = increment.keep(_recount_people(increment, feed, old_rows, facts))
+        twins = net(increment.narrow(other_rows, people.where("has_turned").select("phone_e164")))
 
         flagged = increment.join(facts.unionByName(twins.select(*_FACTS)), people, ["phone_e164"], "left")
         flagged = flagged.withColumn("flag_duplicate_journey", is_true("has_several"))
         new_rows = with_advice(with_handling(flagged, policy)).select(*_FACTS, *_VERDICTS)
         increment.draft.append(LIVE_LEDGER, revision(old_rows.unionByName(twins), new_rows))
 
-    return start_job(events, store, upsert, interval)
+    needed = flatten(events).withColumn("phone_e164", phone_key()).drop("phone", "consent_call", "property_zip")
+    return start_job(needed, store, upsert, interval)
 
 
 def _merge_facts(old_rows: DataFrame, new_events: DataFrame) -> DataFrame:
@@ -76,16 +74,16 @@ def _merge_facts(old_rows: DataFrame, new_events: DataFrame) -> DataFrame:
     return known.groupBy("lead_id").agg(earliest, *named(merged_tallies())).select(*columns)
 
 
-def _recount_people(increment: Increment, old_rows: DataFrame, facts: DataFrame) -> DataFrame:
+def _recount_people(increment: Increment, feed: DataFrame, old_rows: DataFrame, facts: DataFrame) -> DataFrame:
     """For the person of each named lead: whether they now have several leads, and whether that just turned."""
-    moved = revision(old_rows.select("phone_e164", CHANGE), facts.select("phone_e164")).dropna()
-    earlier = read_feed(increment.draft, LEADS_PER_PERSON, "phone_e164 string")
-    moved = increment.draft.append(LEADS_PER_PERSON, moved)
-    phones = facts.select("phone_e164").union(moved.select("phone_e164")).distinct()
-    counts = increment.narrow(earlier, phones).withColumn("before", F.col(CHANGE)).union(moved.withColumn("before", F.lit(0)))
-    has_several = F.sum(CHANGE) > 1
-    return counts.groupBy("phone_e164").agg(
-        has_several.alias("has_several"), (has_several != (F.sum("before") > 1)).alias("has_turned")
+    moves = facts.select("phone_e164", F.lit(1).alias("moved")).union(old_rows.select("phone_e164", -F.col(CHANGE)))
+    stored = increment.narrow(feed.select("phone_e164", CHANGE), moves.select("phone_e164").distinct())
+    before = or_zero(F.sum(CHANGE))
+    has_several = before + F.sum("moved") > 1
+    return (
+        stored.unionByName(moves.dropna(), allowMissingColumns=True)
+        .groupBy("phone_e164")
+        .agg(has_several.alias("has_several"), (has_several != (before > 1)).alias("has_turned"))
     )
 
 

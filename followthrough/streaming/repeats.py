@@ -69,11 +69,11 @@ def start_repeat_person_alerts(
 
 def _record_new_leads(increment: Increment, stored: DataFrame) -> DataFrame:
     """Keep the earliest announcement of each lead that is not stored, and return what that changed."""
-    named_leads = increment.rows.select("lead_id").distinct()
+    named_leads = increment.rows.select("lead_id")
     already_stored = increment.narrow(stored.select("lead_id"), named_leads)
     known = increment.narrow(read_feed(increment.draft, STREAMED_LEADS, _STREAMED_LEAD), named_leads)
     earliest = earliest_announcements(increment.rows.unionByName(standing(known)))
-    new_leads = increment.join(earliest, already_stored, ["lead_id"], "left_anti")
+    new_leads = increment.exclude(earliest, already_stored)
     return increment.draft.append(STREAMED_LEADS, revision(known, new_leads))
 
 
