@@ -4,9 +4,11 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
-from typing import Any, get_args
+from itertools import cycle
+from types import UnionType
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,20 +56,20 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _convert(value: Any, annotation: Any) -> Any:
-    """A JSON value as the type that a parameter or field declares."""
-    if isinstance(value, dict):
+    """A JSON value as the type that a parameter or field declares. A single value may stand for a list."""
+    if value is None:
+        return None
+    if isinstance(annotation, UnionType):
+        return _convert(value, get_args(annotation)[0])
+    if dataclasses.is_dataclass(annotation):
         types = {field.name: field.type for field in dataclasses.fields(annotation)}
-        return annotation(**{name: _convert(item, types.get(name)) for name, item in value.items()})
-    if isinstance(value, list):
-        return tuple(_convert(item, annotation) for item in value)
-    for kind in (datetime, date):
-        if isinstance(value, str) and _mentions(annotation, kind):
-            return kind.fromisoformat(value)
-    return value
-
-
-def _mentions(annotation: Any, kind: type) -> bool:
-    return annotation is kind or any(_mentions(argument, kind) for argument in get_args(annotation))
+        return annotation(**{name: _convert(item, types.get(name)) for name, item in dict(value).items()})
+    if get_origin(annotation) in (tuple, Sequence, Collection):
+        item_types = cycle(kind for kind in get_args(annotation) if kind is not Ellipsis)
+        return tuple(map(_convert, value if isinstance(value, list) else [value], item_types))
+    if annotation in (datetime, date):
+        return annotation.fromisoformat(value)
+    return annotation(value) if annotation in (str, int, float) else value
 
 
 def parse_settings(function: Callable, assignments: Sequence[str]) -> dict[str, Any]:

@@ -1,17 +1,22 @@
 """Writing made-up tables and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from followthrough.plans.catalog import statement
 from followthrough.sources import schemas
+from followthrough.sources.folders import Folder
 
 SCHEMAS = {
     "leads": schemas.LEADS.schema,
@@ -94,3 +99,17 @@ def assert_same_rows(actual, expected):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopped_before_publishing(after=0):
+    """Let `after` releases through, then stop the job with its tables written but not published."""
+    publish, calls = Folder.add_text, itertools.count()
+
+    def publish_or_stop(*arguments):
+        if next(calls) >= after:
+            raise OSError("stopped on purpose")
+        publish(*arguments)
+
+    with mock.patch.object(Folder, "add_text", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
