@@ -40,10 +40,20 @@ def headline_metrics() -> dict[str, Column]:
     }
 
 
+def promise_counts() -> dict[str, Column]:
+    """The counts from which `promise_metrics` follow."""
+    return {
+        "kept": F.count_if(rules.promise_kept()),
+        "touched": F.count_if(F.col("reachable_attempts") > 0),
+        "connected": F.count_if(rules.ended_as(CONNECTED)),
+        "texts": F.sum("texts"),
+    }
+
+
 def promise_metrics() -> dict[str, Column]:
     """The stricter success rate, coverage, and the ratio that exposes texts sent only to finish a cadence."""
     return {
-        "promise_kept_rate": share_where(rules.promise_kept()),
-        "coverage": share_where(F.col("reachable_attempts") > 0),
-        "texts_per_connect": F.try_divide(F.sum("texts"), F.count_if(rules.ended_as(CONNECTED))),
+        "promise_kept_rate": F.try_divide("kept", "leads"),
+        "coverage": F.try_divide("touched", "leads"),
+        "texts_per_connect": F.try_divide("texts", "connected"),
     }

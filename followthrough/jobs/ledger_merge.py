@@ -14,18 +14,18 @@ from followthrough.functions.common import first_match, is_true
 from followthrough.functions.wallclock import wall_clock
 from followthrough.jobs.publishing import LEDGER
 from followthrough.operators import events as event
-from followthrough.operators.activity import by_lead, with_journey
+from followthrough.operators.activity import join_to_leads
 from followthrough.operators.ledger import (
     LEDGER_COLUMNS,
     aged,
-    audit_leads,
     build_ledger,
+    judge_flagged_leads,
     with_advice,
+    with_contact_flags,
     with_crm_status,
 )
-from followthrough.operators.people import with_duplicate_flags, with_phone_key
+from followthrough.operators.people import LEAD_ORDER, with_phone_key
 from followthrough.operators.skew import join_spread
-from followthrough.operators.zones import ZoneMap
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.schemas import ATTEMPTS, LEADS
 from followthrough.sources.scratch import materialize
@@ -68,39 +68,34 @@ def merge_events(
         new_attempts = draft.append(ADDED_ATTEMPTS, logged.join(known_attempts, "attempt_id", "left_anti"))
 
         all_leads, all_attempts = with_phone_key(known_leads.union(new_leads)), known_attempts.union(new_attempts)
-        touched_ids = materialize(new_leads.select("lead_id").union(new_attempts.select("lead_id")).distinct())
-        flags = _flags_of_touched_people(all_leads, touched_ids)
-        rebuilt = _rebuild(all_leads.join(touched_ids, "lead_id"), all_attempts, flags, zip_timezones, policy)
-        carried = _with_new_flags(before.join(touched_ids, "lead_id", "left_anti"), flags)
+        touched_ids = new_leads.select("lead_id").union(new_attempts.select("lead_id"))
+        related = _leads_of_touched_people(all_leads, touched_ids)
         clock = wall_clock(all_attempts.agg(F.max("attempted_at")).first()[0])
-        after = draft.replace(LEDGER, aged(rebuilt.union(carried), clock, policy))
-    return _with_change_type(after, before)
-
 
-def _flags_of_touched_people(leads: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """The duplicate flags of every lead that shares its phone with a touched one."""
-    phones = materialize(leads.join(touched_ids, "lead_id").select("phone_e164").distinct())
-    related = join_spread(leads, phones, ["phone_e164"], ["lead_id"], "left_semi")
-    flagged = with_duplicate_flags(materialize(related.select("lead_id", "phone_e164", "received_at")))
-    return materialize(flagged.where("flag_duplicate_journey").select("lead_id", *_DUPLICATE_FLAGS))
+        touched = related.where("is_touched")
+        their_attempts = materialize(join_to_leads(all_attempts, touched.select("lead_id"), "left_semi"))
+        rebuilt = judge_flagged_leads(touched, their_attempts, clock, policy, zip_timezones, journeys=True)
+        carried = aged(_carry_over(before, related), clock, policy)
+        after = draft.replace(LEDGER, rebuilt.select(*LEDGER_COLUMNS).union(carried))
+    return _with_change_type(after, before)
 
 
-def _rebuild(
-    leads: DataFrame, attempts: DataFrame, flags: DataFrame, zip_timezones: DataFrame, policy: Policy
-) -> DataFrame:
-    """Fresh ledger rows, not yet aged, for a few leads."""
-    flagged = materialize(leads.join(flags, "lead_id", "left").withColumns({name: is_true(name) for name in _DUPLICATE_FLAGS}))
-    own_attempts = materialize(by_lead(attempts).join(flagged.select("lead_id"), "left_semi").result())
-    audited = audit_leads(flagged, own_attempts, ZoneMap(zip_timezones, policy), wall_clock(None), policy)
-    return with_journey(audited, own_attempts).select(*LEDGER_COLUMNS)
+def _leads_of_touched_people(leads: DataFrame, touched_ids: DataFrame) -> DataFrame:
+    """The touched leads and all that share a phone with one, with their contact flags and `is_touched`."""
+    touched = materialize(leads.join(touched_ids, "lead_id", "left_semi"))
+    same_phone = join_spread(leads, touched.select("phone_e164").distinct(), ["phone_e164"], ["lead_id"], "left_semi")
+    twins = materialize(same_phone.select("phone_e164", *LEAD_ORDER).join(touched, "lead_id", "left_anti"))
+    related = touched.withColumn("is_touched", F.lit(True)).unionByName(twins, allowMissingColumns=True)
+    return materialize(with_contact_flags(related))
 
 
-def _with_new_flags(ledger: DataFrame, flags: DataFrame) -> DataFrame:
-    """Stored rows with their duplicate flags replaced where there are new ones, and their advice to match."""
-    new_flags = flags.select("lead_id", F.struct(*_DUPLICATE_FLAGS).alias("new"))
+def _carry_over(ledger: DataFrame, related: DataFrame) -> DataFrame:
+    """The stored rows that need no rebuilding, with new duplicate flags for the twins and advice to match."""
+    news = related.select("lead_id", "is_touched", F.struct(*_DUPLICATE_FLAGS).alias("new"))
     still_owed = F.when(F.col("next_action_due_at").isNotNull(), F.col("next_expected_action"))
     return (
-        ledger.join(new_flags, "lead_id", "left")
+        ledger.join(news, "lead_id", "left")
+        .where(~is_true("is_touched"))
         .withColumns({name: F.coalesce(F.col("new")[name], name) for name in _DUPLICATE_FLAGS})
         .withColumn("pending_action", still_owed)
         .transform(with_advice)

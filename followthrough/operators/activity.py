@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from followthrough.functions import attempts as attempt
 from followthrough.functions.attempts import ATTEMPT_ORDER
 from followthrough.functions.common import named
-from followthrough.operators.skew import SlicedRows, first_rows
+from followthrough.operators.skew import SlicedRows, first_rows, join_spread
 from followthrough.vocabulary import EMPTY_JOURNEY, STEP_SEPARATOR
 
 COUNTS = ("attempts", "reachable_attempts", "calls", "texts", "failed_attempts")
@@ -39,41 +39,53 @@ def merged_tallies() -> dict[str, Column]:
     }
 
 
-def roll_up(attempts: DataFrame, **more: Column) -> DataFrame:
-    """One row per attempted lead with its tallies, its first agent and its number of agents.
+def by_lead(attempts: DataFrame) -> SlicedRows:
+    """The attempts grouped by lead and in order, ready for windows."""
+    return SlicedRows.of(attempts, ["lead_id"], ATTEMPT_ORDER)
 
-    Everything is combined map-side, so a lead in a retry loop costs one row per map task. Its set
-    of agents is bounded by the staff roster. Spark drops whichever aggregates a query doesn't use.
-    """
-    staffing = {"agents": F.size(F.collect_set("agent_id")).cast("long"), "agent_id": F.min_by("agent_id", attempt.position())}
-    return attempts.groupBy("lead_id").agg(*named({**tallies(), **staffing, **more}))
 
+def join_to_leads(attempts: DataFrame, per_lead: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each attempt to the one row of its lead, even if a single lead holds much of the log."""
+    return join_spread(attempts, per_lead, ["lead_id"], ["attempt_id"], how)
 
-def with_activity(leads: DataFrame, attempts: DataFrame, **more: Column) -> DataFrame:
-    """Every lead with its roll-up. Without attempts its counts are 0 and its milestones null."""
-    return leads.join(roll_up(attempts, **more), "lead_id", "left").fillna(0, [*COUNTS, "agents"])
 
+def _written_in_order(order: Column, text: Column) -> Column:
+    """Aggregate: steps, or stretches of steps, joined into one journey."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], STEP_SEPARATOR)
 
-def by_lead(attempts: DataFrame) -> SlicedRows:
-    """The attempts grouped by lead and in order, ready for joins and windows."""
-    return SlicedRows.of(attempts, ["lead_id"], ATTEMPT_ORDER)
 
+def roll_up(attempts: DataFrame, journeys: bool = False, **sets: Column) -> DataFrame:
+    """One row per attempted lead with its tallies, its first agent and its number of agents, in one shuffle.
 
-def journeys(attempts: DataFrame) -> DataFrame:
-    """One row per attempted lead with `what_happened`: all its steps in order, as one text.
+    All of that is combined map-side, so a lead in a retry loop costs one row per map task. Its set of
+    agents is bounded by the staff roster. Spark drops whichever aggregates a query doesn't use.
 
-    A very long journey is sorted and written in slices, which the last step only has to put together.
+    Args:
+        journeys: also give `what_happened`, which has a step for every attempt. A hot lead's journey is
+            sorted and written in slices, which the last task only has to put together.
+        sets: further aggregates that each give a short array of distinct values.
     """
-    steps = attempts.select("lead_id", *ATTEMPT_ORDER, attempt.journey_step().alias("what_happened"))
-    in_order = F.sort_array(F.collect_list(F.struct(*ATTEMPT_ORDER, "what_happened")))
-    start = {name: F.min(attempt.position())[name] for name in ATTEMPT_ORDER}
-    text = F.array_join(in_order["what_happened"], STEP_SEPARATOR)
-    return by_lead(steps).fold(*named({**start, "what_happened": text})).select("lead_id", "what_happened")
-
-
-def with_journey(leads: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Add `what_happened` to every lead."""
-    return leads.join(journeys(attempts), "lead_id", "left").fillna({"what_happened": EMPTY_JOURNEY})
+    sets = {"agent_ids": F.collect_set("agent_id"), **sets}
+    summary = {**tallies(), **sets, "opener": F.min(F.struct(*ATTEMPT_ORDER, "agent_id"))}
+    if journeys:
+        summary["what_happened"] = _written_in_order(attempt.position(), attempt.journey_step())
+        merged = {
+            **merged_tallies(),
+            **{name: F.array_distinct(F.flatten(F.collect_list(name))) for name in sets},
+            "opener": F.min("opener"),
+            "what_happened": _written_in_order(F.col("opener"), F.col("what_happened")),
+        }
+        leads = by_lead(attempts).aggregate(summary, merged)
+    else:
+        leads = attempts.groupBy("lead_id").agg(*named(summary))
+    staffing = {"agents": F.size("agent_ids").cast("long"), "agent_id": F.col("opener.agent_id")}
+    return leads.withColumns(staffing).drop("agent_ids", "opener")
+
+
+def with_activity(leads: DataFrame, attempts: DataFrame, journeys: bool = False, **sets: Column) -> DataFrame:
+    """Every lead with its `roll_up`. Without attempts its counts are 0 and its milestones null."""
+    defaults = dict.fromkeys([*COUNTS, "agents"], 0) | ({"what_happened": EMPTY_JOURNEY} if journeys else {})
+    return leads.join(roll_up(attempts, journeys, **sets), "lead_id", "left").fillna(defaults)
 
 
 def nth_attempt_time(attempts: DataFrame, nth: int, name: str) -> DataFrame:

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.functions import attempts as attempt
-from followthrough.functions.common import named
+from followthrough.functions.common import named, or_zero
+from followthrough.functions.contacts import is_dialable
 from followthrough.functions.wallclock import is_outside
-from followthrough.operators.activity import by_lead, nth_attempt_time
+from followthrough.operators.activity import join_to_leads, nth_attempt_time
+from followthrough.operators.people import LEAD_ORDER, by_person, with_phone_key
 from followthrough.operators.zones import ZoneMap
 from followthrough.policy import DEFAULT_POLICY, Policy
+from followthrough.sources.scratch import materialize
 
 # Attempts between local midnight and this hour are reported apart from other quiet-hours attempts.
 END_OF_NIGHT_HOUR = 6
@@ -20,7 +23,7 @@ def count_breaches(
     """Per partner and broken rule, the attempts that break it and the distinct leads among them."""
     zones = ZoneMap(zip_timezones, policy)
     context = zones.locate(leads).select("lead_id", "source", "consent_sms", "lead_timezone")
-    located = zones.with_local_hour(by_lead(attempts).join(context).result())
+    located = zones.with_local_hour(join_to_leads(attempts, context))
     breaches = {
         "sms_consent_refused": attempt.is_text() & ~F.col("consent_sms"),
         "sms_consent_unknown": attempt.is_text() & F.col("consent_sms").isNull(),
@@ -61,9 +64,7 @@ def find_terminal_retries(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     first_errors = errors.groupBy("lead_id").agg(F.min(attempt.position()).alias("first_error"))
     afterwards = attempt.position() > F.col("first_error")
     return (
-        by_lead(attempts)
-        .join(first_errors)
-        .result()
+        join_to_leads(attempts, first_errors)
         .groupBy("lead_id")
         .agg(
             F.min("first_error.attempted_at").alias("first_error_at"),
@@ -73,3 +74,26 @@ def find_terminal_retries(leads: DataFrame, attempts: DataFrame) -> DataFrame:
         )
         .join(leads.select("lead_id", F.col("consent_call").alias("call_permitted")), "lead_id")
     )
+
+
+def list_landlines(leads: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The dialable phones that a carrier has reported as landlines, and the texts that knowing so would have saved.
+
+    A text counts as avoidable if its lead was received after the first such report for its phone.
+    """
+    first_error = F.min(F.when(attempt.is_terminal_error(), F.col("attempted_at")))
+    texted = attempts.where(attempt.is_text()).groupBy("lead_id").agg(F.count("*").alias("texts"), first_error.alias("first_error_at"))
+    per_lead = with_phone_key(leads).where(is_dialable()).join(texted, "lead_id", "left")
+    people = by_person(materialize(per_lead.select("phone_e164", *LEAD_ORDER, "texts", "first_error_at")))
+    came_later = F.col("received_at") > F.col("known_since")
+    return (
+        people.with_total("known_since", F.min("first_error_at"), combine=F.min)
+        .result()
+        .dropna(subset=["known_since"])
+        .groupBy("phone_e164", "known_since")
+        .agg(
+            F.count("*").alias("leads"),
+            F.count_if(came_later).alias("later_leads"),
+            or_zero(F.sum(F.when(came_later, F.col("texts")))).alias("avoidable_texts"),
+        )
+    )

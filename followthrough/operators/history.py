@@ -1,6 +1,6 @@
 """Each lead's past in full: every attempt in order, and every stage that it went through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.functions import attempts as attempt
@@ -19,7 +19,7 @@ def _numbered(attempts: DataFrame, leads: DataFrame) -> SlicedRows:
     return by_lead(attempts).join(leads).with_position("attempt_number")
 
 
-def _minutes_since_received():
+def _minutes_since_received() -> Column:
     return elapsed_whole("received_at", "attempted_at", MINUTE).alias("minutes_since_received")
 
 
@@ -41,7 +41,11 @@ def describe_attempts(
     """Every attempt with its place in the lead's sequence, its timing, its meaning and its risk flags."""
     zones = ZoneMap(zip_timezones, policy)
     context = zones.locate(leads).select("lead_id", "received_at", "consent_sms", "lead_timezone")
-    in_sequence = _numbered(attempts, context).with_previous().with_totals(first_connect_at=tallies()["first_connect_at"])
+    in_sequence = (
+        _numbered(attempts, context)
+        .with_previous()
+        .with_total("first_connect_at", tallies()["first_connect_at"], combine=F.min)
+    )
     return (
         zones.with_local_hour(in_sequence.result())
         .withColumns(attempt.meaning())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from followthrough.functions import rules
 from followthrough.functions.common import named, share_of_total
-from followthrough.functions.metrics import LOWER_IS_BETTER, headline_metrics, promise_metrics
+from followthrough.functions.metrics import LOWER_IS_BETTER, headline_metrics, promise_counts, promise_metrics
 from followthrough.operators.ledger import RISK_FLAGS
 from followthrough.operators.medians import summarize_whole_numbers
 from followthrough.policy import DEFAULT_POLICY, Policy
@@ -46,10 +46,11 @@ def segment_scorecard(ledger: DataFrame, *dimensions: str) -> DataFrame:
 
 def promise_scorecard(ledger: DataFrame, *by: str) -> DataFrame:
     """The promise-kept rate per group, with coverage, median speed and texts per connect."""
-    rates = ledger.groupBy(*by).agg(F.count("*").alias("leads"), *named(promise_metrics()))
-    speeds = summarize_whole_numbers(ledger, by, "minutes_to_first_touch")
-    return rates.join(speeds, list(by), "left").select(
-        *by, "leads", "promise_kept_rate", "coverage", F.col("median").alias("median_first_touch"), "texts_per_connect"
+    return (
+        summarize_whole_numbers(ledger, by, "minutes_to_first_touch", **promise_counts())
+        .withColumnsRenamed({"rows": "leads", "median": "median_first_touch"})
+        .withColumns(promise_metrics())
+        .select(*by, "leads", "promise_kept_rate", "coverage", "median_first_touch", "texts_per_connect")
     )
 
 

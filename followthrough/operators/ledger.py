@@ -2,9 +2,9 @@
 
 It is built in layers, so that a query pays only for what it reads:
 
-    handling      needs a lead and its own attempts
-    judge_leads   adds what depends on other rows: duplicates and the clock
-    build_ledger  adds the two costly columns: the journey and the quiet-hours flag
+    outcomes, handling  need a lead and its own attempts
+    judge_leads         adds what depends on other rows: duplicates and the clock
+    build_ledger        adds the two costly columns: the journey and the quiet-hours flag
 
 Duplicates and the clock come from whole tables, so filter the ledger and never its inputs.
 """
@@ -19,8 +19,8 @@ from followthrough.functions.common import is_true
 from followthrough.functions.contacts import is_dialable
 from followthrough.functions.timezones import instant_of
 from followthrough.functions.wallclock import HOUR, elapsed_whole, wall_clock
-from followthrough.operators.activity import COUNTS, MILESTONES, log_clock, with_activity, with_journey
-from followthrough.operators.people import with_duplicate_flags
+from followthrough.operators.activity import COUNTS, MILESTONES, log_clock, with_activity
+from followthrough.operators.people import with_duplicate_flags, with_phone_key
 from followthrough.operators.zones import ZoneMap
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.vocabulary import CriticalException
@@ -122,10 +122,31 @@ def handling(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POL
     return with_handling(with_activity(leads, attempts), policy)
 
 
-def _judge(activity: DataFrame, clock: Column, policy: Policy) -> DataFrame:
+def with_contact_flags(leads: DataFrame) -> DataFrame:
+    """Add the two duplicate flags and `flag_unusable_contact`. That one comes first, so emails are never shuffled."""
+    unusable = F.col("email").isNull() | ~is_true(is_dialable())
+    return with_duplicate_flags(with_phone_key(leads).withColumn("flag_unusable_contact", unusable))
+
+
+def judge_flagged_leads(
+    flagged: DataFrame,
+    attempts: DataFrame,
+    clock: Column,
+    policy: Policy,
+    zip_timezones: DataFrame | None = None,
+    journeys: bool = False,
+) -> DataFrame:
+    """`judge_leads` for any part of the leads, given their contact flags and the clock of the whole."""
+    if zip_timezones is None:
+        activity = with_activity(flagged, attempts, journeys)
+    else:
+        zones = ZoneMap(zip_timezones, policy)
+        timed = attempts.withColumn("instant", instant_of("attempted_at", policy.log_zone))
+        activity = with_activity(zones.locate(flagged), timed, journeys, quiet_zones=zones.quiet_zones("instant"))
+        at_risk = is_true(F.array_contains("quiet_zones", F.col("lead_timezone")))
+        activity = activity.withColumn("flag_quiet_hours_risk", at_risk)
     return (
         activity.withColumnRenamed("status", "crm_status_today")
-        .withColumn("flag_unusable_contact", F.col("email").isNull() | ~is_true(is_dialable()))
         .transform(with_handling, policy)
         .transform(with_advice)
         .transform(with_crm_status)
@@ -133,38 +154,23 @@ def _judge(activity: DataFrame, clock: Column, policy: Policy) -> DataFrame:
     )
 
 
-def _clock(attempts: DataFrame, as_of: datetime | None) -> Column:
-    return log_clock(attempts) if as_of is None else wall_clock(as_of)
-
-
 def judge_leads(
-    leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY, as_of: datetime | None = None
-) -> DataFrame:
-    """The ledger without `what_happened` and `flag_quiet_hours_risk`.
-
-    Deadlines are judged at `as_of`, or at the latest attempt in the log if that is not given.
-    """
-    return _judge(with_activity(with_duplicate_flags(leads), attempts), _clock(attempts, as_of), policy)
-
-
-def audit_leads(flagged: DataFrame, attempts: DataFrame, zones: ZoneMap, clock: Column, policy: Policy) -> DataFrame:
-    """The ledger without `what_happened`, for leads that already carry their duplicate flags."""
-    timed = attempts.withColumn("instant", instant_of("attempted_at", policy.log_zone))
-    activity = with_activity(zones.locate(flagged), timed, quiet_zones=zones.quiet_zones("instant"))
-    at_risk = is_true(F.array_contains("quiet_zones", F.col("lead_timezone")))
-    return _judge(activity.withColumn("flag_quiet_hours_risk", at_risk), clock, policy)
-
-
-def flag_leads(
     leads: DataFrame,
     attempts: DataFrame,
-    zip_timezones: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     as_of: datetime | None = None,
+    zip_timezones: DataFrame | None = None,
+    journeys: bool = False,
 ) -> DataFrame:
-    """The ledger without `what_happened`."""
-    zones = ZoneMap(zip_timezones, policy)
-    return audit_leads(with_duplicate_flags(leads), attempts, zones, _clock(attempts, as_of), policy)
+    """Every lead with its own columns and the ledger's.
+
+    Args:
+        as_of: the time at which deadlines are judged. By default it is that of the latest attempt in the log.
+        zip_timezones: needed for `flag_quiet_hours_risk`, which is left out without it.
+        journeys: whether to build `what_happened`.
+    """
+    clock = log_clock(attempts) if as_of is None else wall_clock(as_of)
+    return judge_flagged_leads(with_contact_flags(leads), attempts, clock, policy, zip_timezones, journeys)
 
 
 def build_ledger(
@@ -175,7 +181,7 @@ def build_ledger(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The whole ledger: one row per lead, contacted or not, with the `LEDGER_COLUMNS`."""
-    return with_journey(flag_leads(leads, attempts, zip_timezones, policy, as_of), attempts).select(*LEDGER_COLUMNS)
+    return judge_leads(leads, attempts, policy, as_of, zip_timezones, journeys=True).select(*LEDGER_COLUMNS)
 
 
 def rewind(leads: DataFrame, attempts: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

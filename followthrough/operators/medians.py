@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from followthrough.functions.common import or_zero
+from followthrough.functions.common import named, or_zero
 
 
 def _with_running_counts(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -31,14 +31,18 @@ def _median(value: str) -> Column:
     return ((lower + upper) / 2).alias("median")
 
 
-def summarize_whole_numbers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group: its `rows`, and the `min`, `median` and `max` of the non-null values.
+def summarize_whole_numbers(rows: DataFrame, by: Sequence[str], value: str, **sums: Column) -> DataFrame:
+    """Per group: its `rows`, the `min`, `median` and `max` of the non-null values, and any additive aggregates.
 
     Meant for whole minutes or hours, where the calendar and not the row count limits the distinct values.
     """
-    counts = _with_running_counts(rows.groupBy(*by, value).count(), by, value)
+    counts = _with_running_counts(rows.groupBy(*by, value).agg(*named({"count": F.count("*"), **sums})), by, value)
     return counts.groupBy(*by).agg(
-        F.sum("count").alias("rows"), F.min(value).alias("min"), _median(value), F.max(value).alias("max")
+        F.sum("count").alias("rows"),
+        F.min(value).alias("min"),
+        _median(value),
+        F.max(value).alias("max"),
+        *(F.sum(name).alias(name) for name in sums),
     )
 
 

@@ -19,7 +19,7 @@ from followthrough.functions.wallclock import is_on_the_hour, is_outside, wall_c
 from followthrough.operators.activity import log_clock
 from followthrough.operators.ledger import outcomes
 from followthrough.operators.people import with_phone_key
-from followthrough.operators.skew import fits_broadcast, join_spread
+from followthrough.operators.skew import join_counted
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.scratch import materialize
 
@@ -90,10 +90,7 @@ def _fit_and_score(
     else:
         scored = profiles.withColumn("probability", F.lit((yes + 1) / (yes + no + 2)))
     scores = scored.select(*features, F.round("probability", 6).alias("probability"))
-    if fits_broadcast(scores, at_most=size):
-        predicted = rows.join(F.broadcast(scores), list(features))
-    else:
-        predicted = join_spread(rows, scores, list(features), ["lead_id"])
+    predicted = join_counted(rows, scores, size, list(features), ["lead_id"])
     return predicted.select("lead_id", "split", "label", "probability")
 
 

@@ -11,7 +11,7 @@ from followthrough.functions.common import is_true, named
 from followthrough.functions.contacts import phone_key
 from followthrough.functions.rules import has_connected
 from followthrough.functions.wallclock import DAY, HOUR, elapsed
-from followthrough.operators.activity import by_lead, with_activity
+from followthrough.operators.activity import join_to_leads, with_activity
 from followthrough.operators.skew import SlicedRows, join_spread
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.literals import literal_table
@@ -46,21 +46,23 @@ def resolve_people(leads: DataFrame) -> DataFrame:
 
 
 def shared_phones(leads: DataFrame) -> DataFrame:
-    """The people with more than one lead: how many `leads`, and when each was `first_seen`."""
-    measures = {"leads": F.count("*"), "first_seen": F.min("received_at")}
-    return with_phone_key(leads).groupBy("phone_e164").agg(*named(measures)).where(F.col("leads") > 1)
+    """The people with more than one lead, and their number of `leads`."""
+    return with_phone_key(leads).groupBy("phone_e164").agg(F.count("*").alias("leads")).where(F.col("leads") > 1)
 
 
 def with_duplicate_flags(leads: DataFrame) -> DataFrame:
     """Add `flag_duplicate_journey` (the person has another lead) and `flag_repeat_lead` (an earlier one)."""
-    keyed = with_phone_key(leads)
-    first_seen = F.col("first_seen")
+    people = (
+        by_person(leads)
+        .with_total("leads_for_person", F.count("phone_e164"), combine=F.sum)
+        .with_total("first_seen", F.min("received_at"), combine=F.min)
+    )
+    has_twin = F.col("leads_for_person") > 1
     flags = {
-        "flag_duplicate_journey": first_seen.isNotNull(),
-        "flag_repeat_lead": is_true(F.col("received_at") > first_seen),
+        "flag_duplicate_journey": has_twin,
+        "flag_repeat_lead": has_twin & (F.col("received_at") > F.col("first_seen")),
     }
-    matched = join_spread(keyed, shared_phones(keyed), ["phone_e164"], ["lead_id"], "left")
-    return matched.withColumns(flags).drop("leads", "first_seen")
+    return people.result().withColumns(flags).drop("leads_for_person", "first_seen")
 
 
 def repeats_previous(policy: Policy) -> Column:
@@ -70,7 +72,12 @@ def repeats_previous(policy: Policy) -> Column:
 
 def rank_person_leads(leads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each lead's place among its person's leads, and whether it repeats one inside the dedupe window."""
-    ranked = by_person(leads).with_position("person_lead_rank").with_previous().with_totals(person_lead_count=F.count("*"))
+    ranked = (
+        by_person(leads)
+        .with_position("person_lead_rank")
+        .with_previous()
+        .with_total("person_lead_count", F.count("*"), combine=F.sum)
+    )
     return ranked.result().select(
         "lead_id",
         F.col("phone_e164").alias("person_key"),
@@ -81,8 +88,7 @@ def rank_person_leads(leads: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 
 def _leads_with_twins(leads: DataFrame) -> DataFrame:
-    keyed = with_phone_key(leads)
-    return join_spread(keyed, shared_phones(keyed), ["phone_e164"], ["lead_id"], "left_semi")
+    return with_duplicate_flags(leads).where("flag_duplicate_journey")
 
 
 def compare_repeat_leads(leads: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def compare_repeat_leads(leads: DataFrame, attempts: DataFrame) -> DataFrame:
 def measure_over_contact(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     """What each person with several leads went through, over all those leads together."""
     twins = _leads_with_twins(leads).select("lead_id", "phone_e164")
-    outreach = by_lead(attempts).join(twins).result().withColumn("is_connect", attempt.is_connect())
+    outreach = join_to_leads(attempts, twins).withColumn("is_connect", attempt.is_connect())
     outreach = materialize(outreach.drop("channel", "status"))
     conversations = (
         outreach.where("is_connect")
@@ -128,7 +134,7 @@ def measure_over_contact(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     }
     contact = join_spread(outreach, conversations, ["phone_e164"], ["attempt_id"], "left")
     per_person = contact.groupBy("phone_e164").agg(*named(measures))
-    return shared_phones(leads).drop("first_seen").join(per_person, "phone_e164", "left").fillna(0)
+    return shared_phones(leads).join(per_person, "phone_e164", "left").fillna(0)
 
 
 def compare_identity_keys(leads: DataFrame) -> DataFrame:

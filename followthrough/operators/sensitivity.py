@@ -1,19 +1,24 @@
 """What-if analyses: how the findings move when an assumption of the policy turns out to be wrong."""
 
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.functions import rules
-from followthrough.functions.common import named, or_zero
+from followthrough.functions.attempts import is_connect
+from followthrough.functions.common import named, or_zero, share_where
 from followthrough.functions.metrics import process_metrics
 from followthrough.functions.wallclock import is_outside
-from followthrough.operators.activity import by_lead
+from followthrough.operators.activity import join_to_leads
+from followthrough.operators.events import announcements, is_usable
 from followthrough.operators.ledger import outcomes
+from followthrough.operators.people import by_person, repeats_previous
 from followthrough.operators.zones import ZoneMap
 from followthrough.policy import DEFAULT_POLICY, Policy
+from followthrough.vocabulary import EventKind
 
 _HOURS_SETTING = ("log_time_zone", "allowed_from_hour", "allowed_until_hour")
 _SETTINGS_PER_PASS = 16
@@ -70,7 +75,7 @@ def quiet_hours_per_scenario(
     Each distinct setting becomes one more counter in a single pass over the log, not a copy of the log.
     """
     zones = ZoneMap(zip_timezones, policy)
-    located = by_lead(attempts).join(zones.locate(leads).select("lead_id", "lead_timezone")).result()
+    located = join_to_leads(attempts, zones.locate(leads).select("lead_id", "lead_timezone"))
     usual = (policy.log_zone, *policy.allowed_hours)
     settings = iter(sorted({usual, *map(tuple, scenarios.select(*_HOURS_SETTING).distinct().collect())}))
     passes = []
@@ -90,15 +95,65 @@ def _count_risk(located: DataFrame, zones: ZoneMap, usual: tuple, settings: list
         *(F.count_if(is_outside(hours[zone], window)).alias(name) for (zone, *window), name in counters.items())
     )
 
-    def totals(setting: tuple):
+    def measures(setting: tuple) -> dict[str, Column]:
         risky = F.col(counters[setting])
         at_risk, usually_at_risk = risky > 0, F.col(counters[usual]) > 0
-        measures = {
+        return {
+            **dict(zip(_HOURS_SETTING, map(F.lit, setting), strict=True)),
             "risk_attempts": or_zero(F.sum(risky)),
             "risk_leads": F.count_if(at_risk),
             "leads_cleared": F.count_if(usually_at_risk & ~at_risk),
             "leads_added": F.count_if(at_risk & ~usually_at_risk),
         }
-        return F.struct(*named(dict(zip(_HOURS_SETTING, map(F.lit, setting), strict=True)) | measures))
 
-    return per_lead.agg(F.array(*map(totals, settings)).alias("totals")).select(F.inline("totals"))
+    return _row_per_setting(per_lead, map(measures, settings))
+
+
+def connects_per_call_length(events: DataFrame, min_seconds: Sequence[int]) -> DataFrame:
+    """The connect rate of the streamed leads if a completed call counted only from each of these lengths on.
+
+    A connect without a usable duration gets the benefit of the doubt.
+    """
+    duration = F.when(F.col("duration_seconds") >= 0, F.col("duration_seconds")).otherwise(float("inf"))
+    longest_connects = (
+        events.where(is_usable(EventKind.ATTEMPT))
+        .select("lead_id", "attempt_info.*")
+        .where(is_connect())
+        .groupBy("lead_id")
+        .agg(F.max(duration).alias("longest"))
+    )
+    leads = announcements(events).select("lead_id").distinct().join(longest_connects, "lead_id", "left")
+
+    def measures(seconds: int) -> dict[str, Column]:
+        connected = F.count_if(F.col("longest") >= seconds)
+        return {
+            "min_seconds": F.lit(seconds),
+            "leads": F.count("*"),
+            "connected": connected,
+            "too_short": F.count("longest") - connected,
+            "connect_rate": F.try_divide(connected, F.count("*")),
+        }
+
+    return _row_per_setting(leads, map(measures, min_seconds))
+
+
+def repeats_per_window(leads: DataFrame, window_days: Sequence[int]) -> DataFrame:
+    """The leads that each length of the dedupe window would suppress, and how many name another partner or property."""
+    in_order = by_person(leads).with_previous("source", "property_zip").result()
+
+    def measures(days: int) -> dict[str, Column]:
+        is_repeat = repeats_previous(Policy(dedupe_days=days))
+        return {
+            "window_days": F.lit(days),
+            "repeat_leads": F.count_if(is_repeat),
+            "repeat_share": share_where(is_repeat),
+            "from_other_partner": F.count_if(is_repeat & (F.col("source") != F.col("previous.source"))),
+            "for_other_property": F.count_if(is_repeat & (F.col("property_zip") != F.col("previous.property_zip"))),
+        }
+
+    return _row_per_setting(in_order, map(measures, window_days))
+
+
+def _row_per_setting(rows: DataFrame, measures: Iterable[dict[str, Column]]) -> DataFrame:
+    """One row for each set of aggregates, all computed in a single pass."""
+    return rows.agg(F.array(*(F.struct(*named(each)) for each in measures)).alias("totals")).select(F.inline("totals"))

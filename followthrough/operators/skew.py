@@ -1,21 +1,21 @@
 """Joins and ordered windows that stay parallel when one key holds a large part of the rows.
 
 A lead stuck in a retry loop, a placeholder phone or a dominant partner would otherwise land in one
-task. `SlicedRows` cuts such a hot group into consecutive slices, each a fraction of a task's fair
-share, and treats every slice as a group of its own. What a slice has to know about the rest of its
-group travels in a summary with one row per slice.
-
-The places to cut are read off a sample and fixed in the plan as a literal, so a retried task
-slices its rows the same way. The sample affects only the balance: any cuts give the same result.
-There are about `SLICES_PER_PARTITION` cuts per shuffle partition at most, however many rows there
-are, and that bounds everything this module collects or broadcasts. Without a hot group the plan is
-a plain join or window.
+task. Such a hot group is cut into slices, each a fraction of a task's fair share: by a salt in
+`join_spread`, and into consecutive ranges in `SlicedRows`, where order matters.
+
+Hot groups and the places to cut them are read off a sample and fixed in the plan as literals, so a
+retried task slices its rows the same way. The sample affects only the balance: every row is processed,
+and any cuts give the same result. There are at most about `SLICES_PER_PARTITION` slices per shuffle
+partition, however many rows there are, and that bounds everything this module collects or broadcasts.
+Without a hot group the plan is a plain join or window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -35,13 +35,97 @@ def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate from file sizes, which costs no job and assumes that filters keep every row."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
+    """A sample and the number of its rows that stand for one slice. None if all rows fit one task."""
+    spark = rows.sparkSession
+    if _estimated_bytes(rows) < MIN_SLICED_BYTES.of(spark):
+        return None
+    total = rows.count()
+    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(total // slices, MIN_SLICE_ROWS.of(spark))
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    return (rows.sample(stride / slice_rows, seed=0), stride) if total > slice_rows else None
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each group that is larger than a slice, and the number of slices that it needs."""
+    if not (sampled := _sample(rows)):
+        return {}
+    sample, stride = sampled
+    sizes = sample.groupBy(_group_hash(keys)).count().where(F.col("count") >= stride)
+    return {group: size // stride + 1 for group, size in sizes.collect()}
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table with at most one row per key: "inner", "left", "left_semi" or "left_anti".
+
+    The rows of a hot key are salted by a hash of the columns `spread_by`, and its lookup row is copied
+    once per salt. `rows` is read more than once, so `materialize` it first if it is costly to compute.
+    """
+    hot = hot_groups(rows, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    is_hot, salts = _group_hash(keys).isin(list(hot)), max(hot.values())
+    salted = rows.withColumn(_SLICE, F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
+    copies = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies, [*keys, _SLICE], how).drop(_SLICE)
+
+
+def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
+    """Whether a narrow table that is known to have `at_most` rows may be sent to every executor."""
+    return at_most <= BROADCAST_ROWS.of(rows.sparkSession)
+
+
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, at_most: int, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a narrow lookup table of `at_most` rows: by broadcast if that is few enough, else by `join_spread`."""
+    if fits_broadcast(lookup, at_most):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_spread(rows, lookup, keys, spread_by, how)
+
+
+def first_rows(rows: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], count: int = 1) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 in `nth`.
+
+    Spark applies such a limit in every map task before the shuffle, so a hot group arrives already cut down.
+    """
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("nth", nth).where(F.col("nth") <= count)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """The rows at which hot groups are cut: an array of (group hash, *order) structs, ascending."""
 
     points: Column
     size: int
-    hot_groups: list[int]
+    is_hot: Column
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
+        if not (sampled := _sample(rows)):
+            return None
+        sample, stride = sampled
+        places = sample.select(_group_hash(keys).alias(_GROUP), *order)
+        found = sorted(
+            places.withColumn("_rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order)))
+            .where(F.col("_rank") % stride == 0)
+            .select(_GROUP, "_rank", F.to_json(F.struct(_GROUP, *order), _FULL_PRECISION).alias("point"))
+            .collect()
+        )
+        if not found:
+            return None
+        text = F.lit("[" + ",".join(cut.point for cut in found) + "]")
+        is_hot = _group_hash(keys).isin(sorted({cut[_GROUP] for cut in found}))
+        return cls(F.from_json(text, ArrayType(places.schema), _FULL_PRECISION), len(found), is_hot)
 
     def count_while(self, holds: Callable[[Column], Column]) -> Column:
         """The number of leading cuts that meet a condition, by binary search."""
@@ -53,41 +137,21 @@ class _Cuts:
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate from file sizes, which costs no job and assumes that filters keep every row."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+class _Carry(NamedTuple):
+    """What a column that was computed within each slice still needs from the other slices of its group."""
 
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    spark = rows.sparkSession
-    if _estimated_bytes(rows) < MIN_SLICED_BYTES.of(spark):
-        return None
-    total = rows.count()
-    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(total // slices, MIN_SLICE_ROWS.of(spark))
-    if total <= slice_rows:
-        return None
-
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0).select(_group_hash(keys).alias(_GROUP), *order)
-    found = sorted(
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order)))
-        .where(F.col("_rank") % stride == 0)
-        .select(_GROUP, "_rank", F.to_json(F.struct(_GROUP, *order), _FULL_PRECISION).alias("point"))
-        .collect()
-    )
-    if not found:
-        return None
-    points = F.lit("[" + ",".join(cut.point for cut in found) + "]")
-    hot_groups = sorted({cut[_GROUP] for cut in found})
-    return _Cuts(F.from_json(points, ArrayType(sample.schema), _FULL_PRECISION), len(found), hot_groups)
+    name: str
+    per_slice: Column
+    across_slices: Column
+    mend: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class SlicedRows:
-    """Rows grouped by `keys` and ordered by `order`, with hot groups cut into slices.
+    """Rows grouped by `keys` and ordered by `order`, with hot groups cut into consecutive slices.
 
-    Chained steps share one shuffle. `result` gives the rows back as a DataFrame.
+    Each step works within slices, and chained steps share one shuffle. `result` then completes the hot
+    groups from a summary with one row per slice.
     """
 
     source: DataFrame
@@ -95,20 +159,23 @@ class SlicedRows:
     keys: list[str]
     order: list[str]
     cuts: _Cuts | None
+    carries: tuple[_Carry, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedRows":
-        """Find the hot groups of `rows`. Without keys, all rows form one group.
+        """Find the hot groups of `rows`. Without keys, all rows form one group. A null key joins no slices.
 
-        `order` is ascending and must tell the rows of a group apart. Only `join` accepts null keys. The
-        rows are read several times, so `materialize` them first if they are costly to compute.
+        `order` is ascending and must tell the rows of a group apart. The rows are read more than once, so
+        `materialize` them first if they are costly to compute.
         """
-        cuts = _find_cuts(rows, keys, order)
+        cuts = _Cuts.find(rows, keys, order)
         if cuts:
-            group = _group_hash(keys)
-            place = F.struct(group.alias(_GROUP), *order)
-            cuts_passed = cuts.count_while(lambda cut: cut <= place)
-            rows = rows.withColumn(_SLICE, F.when(group.isin(cuts.hot_groups), cuts_passed).otherwise(0))
+            place = F.col("_place")
+            rows = (
+                rows.withColumn("_place", F.when(cuts.is_hot, F.struct(_group_hash(keys).alias(_GROUP), *order)))
+                .withColumn(_SLICE, F.when(place.isNull(), 0).otherwise(cuts.count_while(lambda cut: cut <= place)))
+                .drop("_place")
+            )
         return cls(rows, rows, list(keys), list(order), cuts)
 
     @property
@@ -116,103 +183,66 @@ class SlicedRows:
         return [*self.keys, _SLICE] if self.cuts else self.keys
 
     @property
-    def _is_hot(self) -> Column:
-        return _group_hash(self.keys).isin(self.cuts.hot_groups)
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self._partition).orderBy(*self.order)
 
-    def result(self) -> DataFrame:
-        """The rows with everything added so far."""
-        return self.rows.drop(_SLICE)
+    @property
+    def _earlier_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> "SlicedRows":
-        """Join a table with at most one row per key: "inner", "left", "left_semi" or "left_anti".
+    def _with(self, within_slice: Column, carry: _Carry) -> "SlicedRows":
+        return replace(self, rows=self.rows.withColumn(carry.name, within_slice), carries=(*self.carries, carry))
 
-        The row of a hot key is copied once for each of its slices.
-        """
+    def join(self, lookup: DataFrame) -> "SlicedRows":
+        """Inner-join a table with at most one row per key. The row of a hot key is copied once per slice."""
         if self.cuts:
             group = _group_hash(self.keys)
             slices = F.sequence(
                 self.cuts.count_while(lambda cut: cut[_GROUP] < group),
                 self.cuts.count_while(lambda cut: cut[_GROUP] <= group),
             )
-            lookup = lookup.withColumn(_SLICE, F.explode(F.when(self._is_hot, slices).otherwise(F.lit([0]))))
-        return replace(self, rows=self.rows.join(lookup, self._partition, how))
-
-    def with_totals(self, **aggregates: Column) -> "SlicedRows":
-        """Put aggregates of the whole group, over its original columns, on each of its rows."""
-        window = Window.partitionBy(*self._partition)
-        rows = self.rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
-        if self.cuts:
-            totals = F.struct(*named(aggregates)).alias("_totals")
-            hot_groups = self.source.where(self._is_hot).groupBy(*self.keys).agg(totals)
-            whole = F.col("_totals")
-            rows = (
-                rows.join(F.broadcast(hot_groups), self.keys, "left")
-                .withColumns({name: F.when(whole.isNull(), F.col(name)).otherwise(whole[name]) for name in aggregates})
-                .drop("_totals")
-            )
-        return replace(self, rows=rows)
+            lookup = lookup.withColumn(_SLICE, F.explode(F.when(self.cuts.is_hot, slices).otherwise(F.lit([0]))))
+        return replace(self, rows=self.rows.join(lookup, self._partition))
 
     def with_position(self, name: str) -> "SlicedRows":
         """Number the rows of each group from 1."""
-        within_slice = F.row_number().over(self._ordered()).cast("long")
-        rows = self.rows.withColumn(name, within_slice)
-        if self.cuts:
-            rows = self._with_earlier_slices(rows, F.count("*"), F.sum)
-            rows = rows.withColumn(name, F.col(name) + or_zero("_earlier")).drop("_earlier")
-        return replace(self, rows=rows)
+        before = F.sum(name).over(self._earlier_slices)
+        carry = _Carry(name, F.count("*"), before, lambda own, earlier: own + or_zero(earlier))
+        return self._with(F.row_number().over(self._in_order).cast("long"), carry)
 
     def with_previous(self, *columns: str) -> "SlicedRows":
         """Add the struct `previous`: the order and the given original columns of the row before, if any."""
         values = F.struct(*self.order, *columns)
-        rows = self.rows.withColumn("previous", F.lag(values).over(self._ordered()))
-        if self.cuts:
-            rows = self._with_earlier_slices(rows, F.max(values), F.max)
-            rows = rows.withColumn("previous", F.coalesce("previous", "_earlier")).drop("_earlier")
-        return replace(self, rows=rows)
+        carry = _Carry("previous", F.max(values), F.max("previous").over(self._earlier_slices), F.coalesce)
+        return self._with(F.lag(values).over(self._in_order), carry)
 
-    def fold(self, *aggregates: Column) -> DataFrame:
-        """One row per group, with hot groups folded slice by slice first.
+    def with_total(self, name: str, aggregate: Column, combine: Callable[[str], Column]) -> "SlicedRows":
+        """Put an aggregate of the group's original columns on each row. `combine` merges those of slices."""
+        of_group = combine(name).over(Window.partitionBy(*self.keys))
+        carry = _Carry(name, aggregate, of_group, lambda own, whole: F.coalesce(whole, own))
+        return self._with(aggregate.over(Window.partitionBy(*self._partition)), carry)
 
-        The aggregates must accept their own output: same names and types as the columns they read.
-        """
+    def result(self) -> DataFrame:
+        """The rows with everything added so far."""
         rows = self.rows
-        if self.cuts:
-            folded_slices = rows.where(self._is_hot).groupBy(*self._partition).agg(*aggregates)
-            rows = rows.where(~self._is_hot).select(folded_slices.columns).union(folded_slices)
-        return rows.groupBy(*self.keys).agg(*aggregates)
-
-    def _ordered(self):
-        return Window.partitionBy(*self._partition).orderBy(*self.order)
-
-    def _with_earlier_slices(self, rows: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
-        """Add `_earlier`: the combined summaries of the slices that come before the row's own."""
-        before = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        slices = self.source.where(self._is_hot).groupBy(*self._partition).agg(summary.alias("_summary"))
-        earlier = slices.select(*self._partition, combine("_summary").over(before).alias("_earlier"))
-        return rows.join(F.broadcast(earlier), self._partition, "left")
-
-
-def join_spread(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A many-to-one join in which the rows of a hot key are spread over tasks by the columns `spread_by`."""
-    return SlicedRows.of(rows, keys, spread_by).join(lookup, how).result()
+        if self.cuts and self.carries:
+            slices = self.source.where(self.cuts.is_hot).groupBy(*self._partition)
+            summaries = slices.agg(*(carry.per_slice.alias(carry.name) for carry in self.carries))
+            carried = F.struct(*(carry.across_slices.alias(carry.name) for carry in self.carries)).alias("_carried")
+            mended = {name: mend(F.col(name), F.col("_carried")[name]) for name, _, _, mend in self.carries}
+            lookup = F.broadcast(summaries.select(*self._partition, carried))
+            rows = rows.join(lookup, self._partition, "left").withColumns(mended).select(*rows.columns)
+        return rows.drop(_SLICE)
+
+    def aggregate(self, summary: Mapping[str, Column], merged: Mapping[str, Column]) -> DataFrame:
+        """One `summary` per group. A hot group is summarized by slice, and `merged` combines those summaries."""
+        if not self.cuts:
+            return self.rows.groupBy(*self.keys).agg(*named(summary))
+        whole = self.rows.where(~self.cuts.is_hot).groupBy(*self.keys).agg(*named(summary))
+        slices = self.rows.where(self.cuts.is_hot).groupBy(*self._partition).agg(*named(summary))
+        return whole.unionByName(slices.groupBy(*self.keys).agg(*named(merged)))
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in one total order, without sorting them in a single task."""
+    """Number all rows from 1 in one total order, without sorting more than a slice in any task."""
     return SlicedRows.of(rows, [], order).with_position(name).result()
-
-
-def first_rows(rows: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], count: int = 1) -> DataFrame:
-    """The first `count` rows of each group, numbered from 1 in `nth`.
-
-    Spark applies such a limit in every map task before the shuffle, so a hot group arrives already cut down.
-    """
-    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("nth", nth).where(F.col("nth") <= count)
-
-
-def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
-    """Whether a narrow table that is known to have `at_most` rows may be sent to every executor."""
-    return at_most <= BROADCAST_ROWS.of(rows.sparkSession)

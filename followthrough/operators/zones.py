@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from followthrough.functions.common import all_matches, look_up
 from followthrough.functions.timezones import hour_of_day, instant_of, local_second
 from followthrough.functions.wallclock import is_outside
-from followthrough.operators.skew import fits_broadcast, join_spread
+from followthrough.operators.skew import join_counted
 from followthrough.policy import DEFAULT_POLICY, Policy
 
 
@@ -17,15 +17,12 @@ class ZoneMap:
         self._policy = policy
         self._table = zip_timezones.select("property_zip", F.col("time_zone").alias("lead_timezone"))
         zips_per_zone = dict(self._table.groupBy("lead_timezone").count().collect())
-        self._is_small = fits_broadcast(self._table, at_most=sum(zips_per_zone.values()))
+        self._size = sum(zips_per_zone.values())
         self.zones = sorted({*zips_per_zone, policy.default_lead_zone})
 
     def locate(self, leads: DataFrame) -> DataFrame:
         """Add `lead_timezone`: the zone of the property's zip, or the default one."""
-        if self._is_small:
-            located = leads.join(F.broadcast(self._table), "property_zip", "left")
-        else:
-            located = join_spread(leads, self._table, ["property_zip"], ["lead_id"], "left")
+        located = join_counted(leads, self._table, self._size, ["property_zip"], ["lead_id"], "left")
         return located.fillna({"lead_timezone": self._policy.default_lead_zone})
 
     def with_local_second(self, rows: DataFrame, name: str, moment: str, log_zone: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that test the assumed cadence against the log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,8 @@ def policy_outcome_moves(spark: SparkSession, data_dir: str, *, policy: Policy =
     """The leads that move between outcomes if the cadence is longer or shorter than assumed."""
     tables = Tables(spark, data_dir)
     return sensitivity.outcome_moves(tables.leads, tables.attempts, tables.scenarios, policy)
+
+
+def connect_length_sensitivity(spark: SparkSession, data_dir: str, *, min_seconds: Sequence[int] = (0, 10, 30, 60)) -> DataFrame:
+    """How far the connect rate is overstated if a short completed call was no real conversation."""
+    return sensitivity.connects_per_call_length(Tables(spark, data_dir).events, min_seconds)

@@ -30,3 +30,9 @@ def log_zone_sensitivity(spark: SparkSession, data_dir: str, *, policy: Policy =
     """How the quiet-hours finding moves if the log is in another zone or the allowed hours are fewer."""
     tables = Tables(spark, data_dir)
     return quiet_hours_per_scenario(tables.leads, tables.attempts, tables.zip_timezones, tables.scenarios, policy)
+
+
+def known_landlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phones never to text again, learned from carrier errors, with the texts that later leads wasted on them."""
+    tables = Tables(spark, data_dir)
+    return compliance.list_landlines(tables.leads, tables.attempts)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followthrough.jobs.publishing import refresh_dashboard
 from followthrough.operators import kpis, ledger, views
-from followthrough.operators.activity import log_clock, with_journey
+from followthrough.operators.activity import log_clock
 from followthrough.operators.history import attempts_of
 from followthrough.operators.views import LedgerFilter
 from followthrough.plans.outputs import open_store
@@ -88,13 +88,13 @@ def stage_by_action_status(spark: SparkSession, data_dir: str, *, policy: Policy
 def taxonomy_counts(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The leads with each stage, critical exception, target status and risk flag."""
     tables = Tables(spark, data_dir)
-    return kpis.count_taxonomy(ledger.flag_leads(tables.leads, tables.attempts, tables.zip_timezones, policy))
+    return kpis.count_taxonomy(ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones))
 
 
 def exception_queue(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every lead whose next action is overdue, oldest first, with what went wrong and what to do."""
     tables = Tables(spark, data_dir)
-    return views.overdue_queue(with_journey(_judged(tables, policy), tables.attempts))
+    return views.overdue_queue(ledger.judge_leads(tables.leads, tables.attempts, policy, journeys=True))
 
 
 def sorted_ledger_view(
@@ -102,7 +102,7 @@ def sorted_ledger_view(
 ) -> DataFrame:
     """The ledger in its four-question layout. The default order brings a partner's late leads together."""
     tables = Tables(spark, data_dir)
-    return views.sorted_view(with_journey(_judged(tables, policy), tables.attempts), sort_by)
+    return views.sorted_view(ledger.build_ledger(tables.leads, tables.attempts, tables.zip_timezones, policy), sort_by)
 
 
 def lead_lookup(

@@ -71,4 +71,4 @@ def leakage_cost(
 ) -> DataFrame:
     """What process failures cost per partner: recoverable leads, revenue at risk and legal exposure."""
     tables = Tables(spark, data_dir)
-    return estimate_leakage(ledger.flag_leads(tables.leads, tables.attempts, tables.zip_timezones, policy), prices)
+    return estimate_leakage(ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones), prices)

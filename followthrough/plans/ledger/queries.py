@@ -51,7 +51,7 @@ def lead_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_journeys(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each lead's promised cadence beside the sequence of what took place."""
     tables = Tables(spark, data_dir)
-    return activity.with_journey(tables.leads, tables.attempts).select(
+    return activity.with_activity(tables.leads, tables.attempts, journeys=True).select(
         "lead_id",
         rules.touches_owed(policy).alias("expected_touches"),
         rules.promised_cadence(policy).alias("expected_cadence"),
@@ -80,7 +80,7 @@ def first_touch_sla(spark: SparkSession, data_dir: str, *, policy: Policy = DEFA
 def lead_risk_flags(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each lead's flags for consent, over-contact, quiet hours, duplication and unusable contact details."""
     tables = Tables(spark, data_dir)
-    flagged = ledger.flag_leads(tables.leads, tables.attempts, tables.zip_timezones, policy)
+    flagged = ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones)
     return flagged.select("lead_id", *ledger.RISK_FLAGS)
 
 

@@ -1,9 +1,12 @@
 """Queries about the people behind the leads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from followthrough.operators import people
 from followthrough.operators.identity import cluster_leads
+from followthrough.operators.sensitivity import repeats_per_window
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.tables import Tables
 
@@ -43,3 +46,8 @@ def person_over_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's cluster: all leads linked to it by any chain of shared valid phones and emails."""
     return cluster_leads(Tables(spark, data_dir).leads)
+
+
+def dedupe_window_sensitivity(spark: SparkSession, data_dir: str, *, window_days: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+    """How many leads a shorter or longer dedupe window would suppress, and how many of them may be a second intent."""
+    return repeats_per_window(Tables(spark, data_dir).leads, window_days)

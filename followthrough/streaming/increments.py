@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from followthrough.functions.wallclock import wall_clock
-from followthrough.operators.skew import fits_broadcast, join_spread
+from followthrough.operators.skew import fits_broadcast, join_counted
 from followthrough.sources.scratch import materialize
 from followthrough.sources.store import Draft, Release, Store
 
@@ -29,7 +29,8 @@ class Increment:
         self.rows = rows
         times = F.col("event_time") if "event_time" in rows.columns else wall_clock(None)
         size, self._earliest, self._latest = rows.agg(F.count("*"), F.min(times), F.max(times)).first()
-        self._is_small = fits_broadcast(rows, at_most=2 * size)
+        self._most_keys = 2 * size
+        self._is_small = fits_broadcast(rows, self._most_keys)
         if self._latest:
             draft.notes["clock"] = max(self._latest.isoformat(), draft.notes.get("clock", ""))
 
@@ -44,10 +45,7 @@ class Increment:
         An ordinary micro-batch is small enough to broadcast, so stored tables are scanned but not shuffled.
         A large one, as in a backfill, is shuffled with its hot keys spread.
         """
-        if self._is_small:
-            return rows.join(F.broadcast(lookup), list(keys), how)
-        salted = rows.withColumn("_salt", F.xxhash64(*rows.columns))
-        return join_spread(salted, lookup, keys, ["_salt"], how).drop("_salt")
+        return join_counted(rows, lookup, self._most_keys, keys, rows.columns, how)
 
     def narrow(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows that match one of `keys`, which come from the micro-batch and may repeat."""

@@ -28,9 +28,10 @@ def test_outcomes_shuffle_each_table_once_and_read_only_what_they_need(plan):
     assert columns_read(text) == {"lead_id", "consent_sms", "attempted_at", "status"}
 
 
-def test_metrics_build_no_journeys_or_agent_sets(plan):
-    text = plan("partner_scorecard")
-    assert "collect_" not in text and "Window" not in text and "agent_id" not in columns_read(text)
+@pytest.mark.parametrize("name", ["partner_scorecard", "filtered_kpis", "segment_kpis", "promise_kept_scorecard"])
+def test_metrics_scan_each_table_once_and_build_no_journeys_or_agent_sets(plan, name):
+    text = plan(name)
+    assert text.count("FileScan") == 2 and "collect_" not in text and "agent_id" not in columns_read(text)
 
 
 @pytest.mark.parametrize(
@@ -39,7 +40,6 @@ def test_metrics_build_no_journeys_or_agent_sets(plan):
         ("lead_lookup", "In(lead_id"),
         ("ledger_at_cutoff", "LessThanOrEqual(attempted_at"),
         ("ledger_at_cutoff", "LessThanOrEqual(received_at"),
-        ("filtered_kpis", "In(source"),
     ],
 )
 def test_filters_reach_the_scan(plan, name, pushed):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from followthrough.operators.cadence import find_stalled_journeys, rank_journeys
 from followthrough.operators.diagnostics import find_failure_blocks
 from followthrough.operators.ledger import outcomes
 from followthrough.operators.medians import summarize_fractions, summarize_whole_numbers
@@ -44,7 +45,7 @@ def test_windows_equal_plain_ones_and_are_balanced(skewed):
     plain = skewed.withColumns(
         {"place": F.row_number().over(in_order), "previous": F.lag(F.struct("time", "id")).over(in_order), "n": F.count("*").over(group)}
     )
-    sliced = SlicedRows.of(skewed, ["key"], ["time", "id"]).with_position("place").with_previous().with_totals(n=F.count("*")).result()
+    sliced = SlicedRows.of(skewed, ["key"], ["time", "id"]).with_position("place").with_previous().with_total("n", F.count("*"), F.sum).result()
     assert sliced.orderBy("id").collect() == plain.orderBy("id").collect()
     assert largest_task_share(sliced) < 0.17 < 0.33 < largest_task_share(plain)
 
@@ -90,3 +91,13 @@ def test_id_blocks_are_joined_across_ranges(spark, sample_dir, ids_per_range):
     tables = Tables(spark, sample_dir)
     blocks = find_failure_blocks(outcomes(tables.leads, tables.attempts), ids_per_range=ids_per_range)
     assert_same_rows(blocks, stated_result(sample_dir, "failure_id_blocks"))
+
+
+@pytest.mark.parametrize("long_journey", [2, 50])
+def test_long_journeys_are_skipped_only_where_that_changes_nothing(strained_spark, odd_dir, long_journey):
+    tables = Tables(strained_spark, odd_dir)
+    top = rank_journeys(tables.leads, tables.attempts, 3, long_journey)
+    assert_same_rows(top, stated_result(odd_dir, "top_journeys").sort_by("journey_rank").slice(0, 3))
+    assert ("collect_list" in plan_of(top)) == (long_journey == 2)
+    stalled = find_stalled_journeys(tables.leads, tables.attempts, long_journey)
+    assert_same_rows(stalled, stated_result(odd_dir, "stalled_journeys"))
