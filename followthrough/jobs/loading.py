@@ -57,7 +57,9 @@ def refresh_tables(extract_dir: str, store: Store, multiline: bool = False) -> D
     return literal_table(store.spark, schema, [(*row, is_loadable) for row in report.values()])
 
 
-def _check_lines(lead_lines: DataFrame, attempt_lines: DataFrame, draft: Draft) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _check_lines(
+    lead_lines: DataFrame, attempt_lines: DataFrame, draft: Draft
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse every line once and write the violation report. Returns both tables' typed lines and the report."""
     leads, attempts = (
         materialize(validation.check_values(validation.split_lines(lines, spec), spec))
@@ -90,7 +92,9 @@ def load_clean_files(lead_lines: DataFrame, attempt_lines: DataFrame, store: Sto
         faults = materialize(faults)
         _store_table(draft, join_spread(typed, faults, ["file_name"], ["line_no"], "left_anti"), spec)
         files = lines.groupBy("file_name").agg(F.count_if(validation.is_data_line()).alias("data_rows"))
-        return files.join(faults, "file_name", "left").fillna({"bad_rows": 0}).withColumn("loaded", F.col("bad_rows") == 0)
+        return (
+            files.join(faults, "file_name", "left").fillna({"bad_rows": 0}).withColumn("loaded", F.col("bad_rows") == 0)
+        )
 
     with store.release() as draft:
         leads, attempts, violations = _check_lines(lead_lines, attempt_lines, draft)
@@ -128,7 +132,11 @@ def load_clean_lines(
         stranded = materialize(sound(validation.orphan_lines(attempts, kept_leads), ATTEMPTS))
         kept_attempts = _store_table(draft, sound(attempts, ATTEMPTS).join(stranded, list(LINE), "left_anti"), ATTEMPTS)
 
-        with_parked_lead = attempts.join(stranded, list(LINE)).select(*LINE, "line_text", F.lit(["parked_lead:lead_id"]))
-        draft.replace(PARKED_LINES, stack_tables(faulty(leads, LEADS), faulty(attempts, ATTEMPTS).union(with_parked_lead)))
+        with_parked_lead = attempts.join(stranded, list(LINE)).select(
+            *LINE, "line_text", F.lit(["parked_lead:lead_id"])
+        )
+        draft.replace(
+            PARKED_LINES, stack_tables(faulty(leads, LEADS), faulty(attempts, ATTEMPTS).union(with_parked_lead))
+        )
         ledger = draft.replace(LEDGER, build_ledger(kept_leads, kept_attempts, zip_timezones, policy))
         return draft.replace(SCORECARD, scorecard(ledger, "source", attempts=F.sum("attempts")))

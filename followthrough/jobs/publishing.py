@@ -52,5 +52,7 @@ def refresh_dashboard(
         published = {LEDGER: ledger} | {name: draft.replace(name, rows) for name, rows in views.items()}
     store.current.register_views(*published, database=database)
 
-    sizes = (rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name, rows in published.items())
+    sizes = (
+        rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name, rows in published.items()
+    )
     return reduce(DataFrame.union, sizes).withColumn("as_of", log_clock(attempts))

@@ -50,7 +50,9 @@ def gate_actions(
 def status_changes(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The leads whose CRM status is not the one that their history calls for."""
     judged = with_crm_status(outcomes(with_duplicate_flags(leads), attempts, policy))
-    changes = judged.select("lead_id", "status", "lifecycle_status_should_be").toDF("lead_id", "old_status", "new_status")
+    changes = judged.select("lead_id", "status", "lifecycle_status_should_be").toDF(
+        "lead_id", "old_status", "new_status"
+    )
     return changes.where(~F.col("old_status").eqNullSafe(F.col("new_status")))
 
 

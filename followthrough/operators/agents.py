@@ -44,7 +44,9 @@ def find_off_hours_runs(attempts: DataFrame, gap: timedelta, policy: Policy = DE
     """
     off_hours = attempts.where(is_outside(F.hour("attempted_at"), policy.staffed_hours))
     slotted = off_hours.withColumn("slot", tick("attempted_at", gap))
-    slots = slotted.groupBy("agent_id", "slot").agg(F.min("attempted_at").alias("first"), F.max("attempted_at").alias("last"))
+    slots = slotted.groupBy("agent_id", "slot").agg(
+        F.min("attempted_at").alias("first"), F.max("attempted_at").alias("last")
+    )
 
     in_time = Window.partitionBy("agent_id").orderBy("slot")
     continues = is_true(F.col("first") - F.lag("last").over(in_time) <= gap)

@@ -31,7 +31,9 @@ def count_breaches(
         "overnight": F.col("lead_local_hour") < END_OF_NIGHT_HOUR,
         "outside_ops_hours": is_outside(F.hour("attempted_at"), policy.staffed_hours),
     }
-    per_lead = located.groupBy("lead_id", "source").agg(*(F.count_if(test).alias(rule) for rule, test in breaches.items()))
+    per_lead = located.groupBy("lead_id", "source").agg(
+        *(F.count_if(test).alias(rule) for rule, test in breaches.items())
+    )
     totals = (
         F.struct(*named({"rule": F.lit(rule), "attempts": F.sum(rule), "leads": F.count_if(F.col(rule) > 0)}))
         for rule in breaches
@@ -82,7 +84,11 @@ def list_landlines(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     A text counts as avoidable if its lead was received after the first such report for its phone.
     """
     first_error = F.min(F.when(attempt.is_terminal_error(), F.col("attempted_at")))
-    texted = attempts.where(attempt.is_text()).groupBy("lead_id").agg(F.count("*").alias("texts"), first_error.alias("first_error_at"))
+    texted = (
+        attempts.where(attempt.is_text())
+        .groupBy("lead_id")
+        .agg(F.count("*").alias("texts"), first_error.alias("first_error_at"))
+    )
     per_lead = with_phone_key(leads).where(is_dialable()).join(texted, "lead_id", "left")
     people = by_person(materialize(per_lead.select("phone_e164", *LEAD_ORDER, "texts", "first_error_at")))
     came_later = F.col("received_at") > F.col("known_since")

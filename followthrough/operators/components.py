@@ -43,7 +43,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    better_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab"))
+    better_end = F.least(
+        *(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab")
+    )
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("candidate"))
     return ends.groupBy("node").agg(F.min("candidate")["end"].alias("leader"))
 

@@ -65,7 +65,11 @@ def measure_dead_letters(deliveries: DataFrame) -> DataFrame:
         .withColumn("reason", F.explode("reasons"))
         .fillna({"source": UNKNOWN_SOURCE})
         .groupBy("source", "reason")
-        .agg(F.count("*").alias("parked"), F.count(waiting_since).alias("unresolved"), F.min(waiting_since).alias("oldest"))
+        .agg(
+            F.count("*").alias("parked"),
+            F.count(waiting_since).alias("unresolved"),
+            F.min(waiting_since).alias("oldest"),
+        )
         .withColumn("oldest_age_hours", elapsed("oldest", now, HOUR))
         .drop("oldest")
     )

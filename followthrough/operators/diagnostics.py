@@ -59,7 +59,9 @@ def find_failure_blocks(ledger: DataFrame, min_length: int = 3, ids_per_range: i
     single_leads = (
         ledger.select("source", received, failure.alias("failure"), lead_number().alias("first_number"))
         .dropna(subset=["failure", "first_number"])
-        .withColumns({"last_number": first, "leads": F.lit(1), "first_received_at": received, "last_received_at": received})
+        .withColumns(
+            {"last_number": first, "leads": F.lit(1), "first_received_at": received, "last_received_at": received}
+        )
     )
     pieces = _join_adjacent(single_leads, scope=first - first % ids_per_range)
 

@@ -60,7 +60,10 @@ def flatten(events: DataFrame) -> DataFrame:
     is_lead, is_attempt = is_usable(EventKind.LEAD), is_usable(EventKind.ATTEMPT)
     of_lead = {name: f"lead_info.{name}" for name in ("source", "phone", "consent_sms", "consent_call", "property_zip")}
     of_attempt = {name: f"attempt_info.{name}" for name in ("channel", "status")}
-    sides = ((is_lead, {"received_at": "event_time", **of_lead}), (is_attempt, {"attempted_at": "event_time", **of_attempt}))
+    sides = (
+        (is_lead, {"received_at": "event_time", **of_lead}),
+        (is_attempt, {"attempted_at": "event_time", **of_attempt}),
+    )
     fields = (F.when(applies, F.col(field)).alias(name) for applies, side in sides for name, field in side.items())
     return events.select("event_id", "event_time", "lead_id", *fields)
 

@@ -17,7 +17,9 @@ def _with_running_counts(counts: DataFrame, by: Sequence[str], order: str) -> Da
     group = Window.partitionBy(*by)
     earlier = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     with_value = F.when(F.col(order).isNotNull(), F.col("count"))
-    return counts.withColumns({"below": or_zero(F.sum(with_value).over(earlier)), "measured": F.sum(with_value).over(group)})
+    return counts.withColumns(
+        {"below": or_zero(F.sum(with_value).over(earlier)), "measured": F.sum(with_value).over(group)}
+    )
 
 
 def _holds_middle() -> tuple[Column, Column]:

@@ -78,10 +78,14 @@ def _fit_and_score(
     features = receipt_features(policy)
     is_early = F.col("received_at") < wall_clock(train_before)
     split = first_match((F.col("label").isNull(), "unlabelled"), (is_early, "train"), otherwise="test")
-    rows = materialize(judged.withColumn("label", label).select("lead_id", split.alias("split"), "label", *named(features)))
+    rows = materialize(
+        judged.withColumn("label", label).select("lead_id", split.alias("split"), "label", *named(features))
+    )
 
     training_label = F.when(F.col("split") == "train", F.col("label"))
-    profiles = rows.groupBy(*features).agg(F.count_if(training_label).alias("yes"), F.count_if(~training_label).alias("no"))
+    profiles = rows.groupBy(*features).agg(
+        F.count_if(training_label).alias("yes"), F.count_if(~training_label).alias("no")
+    )
     profiles = materialize(profiles.withColumn("interaction", F.to_json(F.struct(*interaction))).orderBy(*features))
     size, yes, no = profiles.agg(F.count("*"), F.sum("yes"), F.sum("no")).fillna(0).first()
 

@@ -173,10 +173,13 @@ def count_partner_overlap(leads: DataFrame) -> DataFrame:
     the same order are counted together, and only those distinct orders are read out into the report.
     """
     first_sent = with_phone_key(leads).groupBy("phone_e164", "source").agg(F.min("received_at").alias("sent_at"))
-    people = first_sent.groupBy("phone_e164").agg(F.sort_array(F.collect_list(F.struct("source", "sent_at"))).alias("sent"))
+    people = first_sent.groupBy("phone_e164").agg(
+        F.sort_array(F.collect_list(F.struct("source", "sent_at"))).alias("sent")
+    )
     times = F.sort_array(F.col("sent.sent_at"))
     arrival_order = F.transform(
-        "sent", lambda each: F.struct(each["source"].alias("source"), F.array_position(times, each["sent_at"]).alias("place"))
+        "sent",
+        lambda each: F.struct(each["source"].alias("source"), F.array_position(times, each["sent_at"]).alias("place")),
     )
     orders = people.where(F.size("sent") > 1).groupBy(arrival_order.alias("partners")).agg(F.count("*").alias("people"))
     later_partners = F.slice("partners", F.col("index") + 2, F.size("partners"))

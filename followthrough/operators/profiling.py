@@ -78,7 +78,9 @@ def track_null_rates(leads: DataFrame, columns: Sequence[str], min_leads: int, m
         .agg(F.count("*").alias("leads"), *null_counts)
         .unpivot(["source", "received_date", "leads"], list(columns), "column_name", "nulls")
     )
-    earlier = Window.partitionBy("source", "column_name").orderBy("received_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("source", "column_name").orderBy("received_date").rowsBetween(Window.unboundedPreceding, -1)
+    )
     days = days.withColumns({f"prior_{name}": F.sum(name).over(earlier) for name in ("leads", "nulls")})
 
     # Cross-multiplied, so that a rise of exactly the limit is never lost to floating point.

@@ -38,7 +38,9 @@ def latest_manifests(manifests: DataFrame) -> DataFrame:
 def reconcile_batches(manifests: DataFrame, hops: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For every batch known anywhere, the leads announced against the distinct leads that landed."""
     arrivals = hops.select("batch_id", "lead_id").union(deliveries.select("batch_id", "lead_id"))
-    landed = arrivals.dropna(subset=["batch_id"]).groupBy("batch_id").agg(F.count_distinct("lead_id").alias("landed_rows"))
+    landed = (
+        arrivals.dropna(subset=["batch_id"]).groupBy("batch_id").agg(F.count_distinct("lead_id").alias("landed_rows"))
+    )
     missing = F.col("expected_rows") - F.col("landed_rows")
     verdict = first_match(
         (F.col("source").isNull(), "no_manifest"),
@@ -140,7 +142,9 @@ def replay_queue(hops: DataFrame) -> DataFrame:
     """
     ingested, routed = F.col("ingested_at"), F.col("routed_at")
     messages = hops.where(F.col("skip_reason").isNull()).distinct()
-    spans = messages.select(ingested, next_tick(ingested, HOUR).alias("enters"), next_tick(routed, HOUR).alias("leaves"))
+    spans = messages.select(
+        ingested, next_tick(ingested, HOUR).alias("enters"), next_tick(routed, HOUR).alias("leaves")
+    )
 
     def change(hour: str, lagging: int, lost: int, leaver_ingested_at=None):
         values = {"hour": F.col(hour), "lagging": lagging, "lost": lost, "leaver_ingested_at": leaver_ingested_at}

@@ -53,6 +53,8 @@ def policy_outcome_moves(spark: SparkSession, data_dir: str, *, policy: Policy =
     return sensitivity.outcome_moves(tables.leads, tables.attempts, tables.scenarios, policy)
 
 
-def connect_length_sensitivity(spark: SparkSession, data_dir: str, *, min_seconds: Sequence[int] = (0, 10, 30, 60)) -> DataFrame:
+def connect_length_sensitivity(
+    spark: SparkSession, data_dir: str, *, min_seconds: Sequence[int] = (0, 10, 30, 60)
+) -> DataFrame:
     """How far the connect rate is overstated if a short completed call was no real conversation."""
     return sensitivity.connects_per_call_length(Tables(spark, data_dir).events, min_seconds)

@@ -21,7 +21,9 @@ WINTER_LEADS_OF_MAIN_PARTNERS = LedgerFilter(
     received=(date(2025, 12, 1), date(2026, 2, 28)),
     sms_consents=("Yes", "Not captured"),
 )
-LONG_STALLED_LEADS = LedgerFilter(outcomes=(DEAD_END.label, ABANDONED.label), action_statuses=("Overdue 1h+", "Overdue 24h+"))
+LONG_STALLED_LEADS = LedgerFilter(
+    outcomes=(DEAD_END.label, ABANDONED.label), action_statuses=("Overdue 1h+", "Overdue 24h+")
+)
 SAVED_SEARCH = ("9517", "L-9642", "9733", "L-9733", "9790", "951")
 
 
@@ -43,7 +45,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all seven dashboard datasets from one state of the tables, and report their sizes."""
     tables, store = Tables(spark, data_dir), open_store(spark, output_dir)
-    return refresh_dashboard(tables.leads, tables.attempts, tables.zip_timezones, tables.targets, store, policy, database)
+    return refresh_dashboard(
+        tables.leads, tables.attempts, tables.zip_timezones, tables.targets, store, policy, database
+    )
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -53,7 +57,11 @@ def kpi_summary(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_
 
 
 def filtered_kpis(
-    spark: SparkSession, data_dir: str, *, selection: LedgerFilter = WINTER_LEADS_OF_MAIN_PARTNERS, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = WINTER_LEADS_OF_MAIN_PARTNERS,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The six headline metrics over the selected leads. A lead stays a duplicate even if its twin is not selected."""
     return kpis.scorecard(_judged(Tables(spark, data_dir), policy).where(selection.condition()))
@@ -88,7 +96,9 @@ def stage_by_action_status(spark: SparkSession, data_dir: str, *, policy: Policy
 def taxonomy_counts(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The leads with each stage, critical exception, target status and risk flag."""
     tables = Tables(spark, data_dir)
-    return kpis.count_taxonomy(ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones))
+    return kpis.count_taxonomy(
+        ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones)
+    )
 
 
 def exception_queue(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -98,7 +108,11 @@ def exception_queue(spark: SparkSession, data_dir: str, *, policy: Policy = DEFA
 
 
 def sorted_ledger_view(
-    spark: SparkSession, data_dir: str, *, sort_by: Sequence[str] = ("sla_status", "source"), policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sort_by: Sequence[str] = ("sla_status", "source"),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The ledger in its four-question layout. The default order brings a partner's late leads together."""
     tables = Tables(spark, data_dir)

@@ -14,7 +14,9 @@ from followthrough.sources.tables import Tables
 TRAIN_BEFORE = datetime(2026, 2, 1)
 
 
-def approx_first_touch_percentiles(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def approx_first_touch_percentiles(
+    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """The median and tail of each partner's time to first touch, within 0.05% in rank."""
     tables = Tables(spark, data_dir)
     return estimates.estimate_latency_percentiles(outcomes(tables.leads, tables.attempts), percents, "source")

@@ -11,7 +11,9 @@ from followthrough.sources.schemas import ATTEMPTS, LEADS
 from followthrough.sources.tables import Tables
 
 
-def load_extract(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, multiline: bool = False) -> DataFrame:
+def load_extract(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Replace both tables with the folder's `leads.csv` and `outreach_log.csv`, unless any row is bad."""
     return loading.refresh_tables(data_dir, open_store(spark, output_dir), multiline)
 

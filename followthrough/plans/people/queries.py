@@ -48,6 +48,8 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_leads(Tables(spark, data_dir).leads)
 
 
-def dedupe_window_sensitivity(spark: SparkSession, data_dir: str, *, window_days: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+def dedupe_window_sensitivity(
+    spark: SparkSession, data_dir: str, *, window_days: Sequence[int] = (1, 7, 30, 90)
+) -> DataFrame:
     """How many leads a shorter or longer dedupe window would suppress, and how many of them may be a second intent."""
     return repeats_per_window(Tables(spark, data_dir).leads, window_days)

@@ -67,7 +67,9 @@ def start_missed_touch_alerts(
 
     def watch(increment: Increment) -> None:
         at_risk = increment.rows.where(F.col("lead").isNotNull() & ~is_true(F.col("first_touch_at") < fires_at))
-        expected = at_risk.select("lead_id", "lead.source", "lead.received_at", due_at.alias("due_at"), fires_at.alias("fires_at"))
+        expected = at_risk.select(
+            "lead_id", "lead.source", "lead.received_at", due_at.alias("due_at"), fires_at.alias("fires_at")
+        )
         _run_timers(increment, increment.rows.select("lead_id"), expected)
 
     return start_job(per_lead, store, watch, interval, output_mode="update")

@@ -24,7 +24,10 @@ _STAMP = "ingest_batch bigint, ingested_at timestamp_ntz"
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the lead and outreach log files that appear anywhere under a folder, not numbered yet."""
-    texts = (spark.readStream.text(folder, recursiveFileLookup=True, pathGlobFilter=spec.file_name) for spec in (LEADS, ATTEMPTS))
+    texts = (
+        spark.readStream.text(folder, recursiveFileLookup=True, pathGlobFilter=spec.file_name)
+        for spec in (LEADS, ATTEMPTS)
+    )
     return stack_tables(*map(with_file_position, texts))
 
 

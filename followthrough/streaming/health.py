@@ -41,8 +41,9 @@ def start_hourly_health(
         hours = hourly_health(increment.draft).union(additions)
         increment.draft.replace(HOURLY_HEALTH, hours.groupBy("hour_start").agg(*named(totals)))
 
+    lag = elapsed("event_time", "published_at")
     countable = events.where(is_kind(EventKind.LEAD, EventKind.ATTEMPT)).select(
-        "event_id", "event_time", "kind", "attempt_info.status", elapsed("event_time", "published_at").alias("lag_seconds")
+        "event_id", "event_time", "kind", "attempt_info.status", lag.alias("lag_seconds")
     )
     return start_job(countable, store, add, interval)
 

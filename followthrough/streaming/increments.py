@@ -90,7 +90,8 @@ def start_job(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if output_mode == "update":
-            # A stateful operator must be read exactly once, also in a replay, and its session has no adaptive execution.
+            # A stateful operator must be read exactly once, even in a replay, to commit its state. Its own
+            # session has adaptive execution turned off, so the rows are read back in the caller's.
             rows = materialize(rows, store.spark)
         if batch_id == store.current.notes.get("batch_id"):
             return

@@ -95,5 +95,12 @@ def live_ledger(release: Release, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def live_queue(release: Release, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The leads of the live ledger whose next action is overdue, oldest deadline first."""
-    columns = ("source", "current_stage", "critical_exception", "next_expected_action", "next_action_due_at", "hours_overdue")
+    columns = (
+        "source",
+        "current_stage",
+        "critical_exception",
+        "next_expected_action",
+        "next_action_due_at",
+        "hours_overdue",
+    )
     return overdue_queue(live_ledger(release, policy), columns)

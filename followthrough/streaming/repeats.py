@@ -48,7 +48,9 @@ def start_repeat_person_alerts(
         streamed = standing(of_people(read_feed(draft, STREAMED_LEADS, _STREAMED_LEAD)))
         related = streamed.unionByName(of_people(stored), allowMissingColumns=True)
         # Of a person's leads before the change, only the latest can be the predecessor of an affected one.
-        relevant = first_rows(related, ["phone_e164", F.when(is_affected, F.col("lead_id"))], [*map(F.desc, LEAD_ORDER)])
+        relevant = first_rows(
+            related, ["phone_e164", F.when(is_affected, F.col("lead_id"))], [*map(F.desc, LEAD_ORDER)]
+        )
         alerts = (
             by_person(increment.keep(relevant))
             .with_previous()

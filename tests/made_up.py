@@ -21,7 +21,12 @@ SCENARIOS = [
     ("strict", 5, 4, 3, "America/New_York", 9, 20),
     ("far_away", 60, 1, 5, "Australia/Lord_Howe", 21, 8),
 ]
-TARGETS = [("handling_success_rate", 0.1), ("process_failure_rate", 0.1), ("critical_exceptions", 1e6), ("unknown", 1.0)]
+TARGETS = [
+    ("handling_success_rate", 0.1),
+    ("process_failure_rate", 0.1),
+    ("critical_exceptions", 1e6),
+    ("unknown", 1.0),
+]
 
 _STARTS = [
     datetime(2025, 11, 2, 0, 45),
@@ -35,10 +40,20 @@ _STARTS = [
     datetime(2026, 3, 8, 2, 0),
 ]
 _GAP_SECONDS = [-90, -30, 0, 0, 0.000_5, 29.999, 30, 300, 329, 330, 900, 929.9, 930, 1200, 1800, 3600, 21_600, 86_400]
+_RETRY_SECONDS = [0, 20, 100, 300, 301]
 _PLACEHOLDER_PHONE = "000-000-0000"
 _ODD_PHONES = ["", "none", "３１２５５５０１００", "555-0100", "312-555-0100 x12", "112.555.0100", "3125550100\n"]
 _PHONE_LAYOUTS = ["312.555.01{:02}", "+131255501{:02}", "(312) 555-01{:02}", "312-555-01{:02}", "31255501{:02}"]
-_SOURCES = ["Zelmorra Homes", "Zelmorra Homes", "Brindlehatch", "brindlehatch", "Ünter, \"Oss\" ", "𝒜 Homes", "ﬁ Homes", ""]
+_SOURCES = [
+    "Zelmorra Homes",
+    "Zelmorra Homes",
+    "Brindlehatch",
+    "brindlehatch",
+    "Ünter, \"Oss\" ",
+    "𝒜 Homes",
+    "ﬁ Homes",
+    "",
+]
 _NAMES = ["Ada", "Ada ", "A", "da", "", "a,b", 'say "hi"', "back\\slash", "Zoë", "#1", "null"]
 _STATUSES = ["no_answer"] * 4 + ["delivered", "voicemail", "completed", "failed_err30006_landline"] * 2
 _ODD_STATUSES = ["busy", "Completed", "completed ", "failed", "FAILED", " failed", ""]
@@ -88,8 +103,8 @@ def heartbeat(event_id, moment):
 
 
 class _Dice(random.Random):
-    def after(self, moment):
-        return moment + timedelta(seconds=self.choice(_GAP_SECONDS))
+    def after(self, moment, gaps=_GAP_SECONDS):
+        return moment + timedelta(seconds=self.choice(gaps))
 
     def or_null(self, value, share=0.15):
         return None if self.random() < share else value
@@ -109,7 +124,9 @@ class _Dice(random.Random):
             first_name=self.choice(_NAMES),
             last_name=self.choice(_NAMES),
             phone=self.choice([_PLACEHOLDER_PHONE] * 3 + [usual_phone] * 5 + [self.choice(_ODD_PHONES)]),
-            email=self.choice([None, "", "n/a", f" U{self.randrange(40)}@Example.com", f"u{self.randrange(40)}@example.com"]),
+            email=self.choice(
+                [None, "", "n/a", f" U{self.randrange(40)}@Example.com", f"u{self.randrange(40)}@example.com"]
+            ),
             consent_sms=self.choice([True, True, False, None]),
             consent_call=self.random() < 0.8,
             property_zip=self.choice(["60601", "2108", *(code for code, _ in ZIP_ZONES)]),
@@ -119,17 +136,27 @@ class _Dice(random.Random):
 
     def attempts(self, leads, prefix):
         """A few attempts for most leads, and a long run of failures for the first."""
-        plans = [(row, self.choices(_STATUSES * 3 + _ODD_STATUSES, k=self.choice([0, 1, 1, 2, 2, 3, 5]))) for row in leads[1:]]
+        plans = [
+            (row, self.choices(_STATUSES * 3 + _ODD_STATUSES, k=self.choice([0, 1, 1, 2, 2, 3, 5])))
+            for row in leads[1:]
+        ]
         plans.append((leads[0], ["failed_err30006_landline"] * len(leads) + ["no_answer", "completed", "failed"]))
         attempts = []
         for row, statuses in plans:
             moment = row["received_at"]
             for status in statuses:
-                is_loop = row is leads[0]
-                moment = moment + timedelta(seconds=self.choice([0, 20, 100, 300, 301])) if is_loop else self.after(moment)
-                values = (row["lead_id"], self.choice(["call", "call", "sms"]), moment, status, f"A-{self.randrange(4)}")
+                moment = self.after(moment, _RETRY_SECONDS if row is leads[0] else _GAP_SECONDS)
+                values = (
+                    row["lead_id"],
+                    self.choice(["call", "call", "sms"]),
+                    moment,
+                    status,
+                    f"A-{self.randrange(4)}",
+                )
                 attempts.append(dict(zip(ATTEMPTS.columns[1:], values, strict=True)))
-        return [{"attempt_id": f"{prefix}-{index}", **row} for index, row in enumerate(self.sample(attempts, len(attempts)))]
+        return [
+            {"attempt_id": f"{prefix}-{index}", **row} for index, row in enumerate(self.sample(attempts, len(attempts)))
+        ]
 
     def as_text(self, row, fault_share):
         def spell(name, value):
@@ -160,15 +187,20 @@ class _Dice(random.Random):
             if index >= 2 and texts:
                 texts += ["", texts[0], texts[0] + ",", texts[1][:20], '"' + texts[2], texts[3] + '"', " " + texts[4]]
             numbered = enumerate([header if index < 2 else odd_headers[index - 2], *texts], start=1)
-            lines += [(f"extract-{index}/{spec.file_name}", number, text) for number, text in numbered if text is not None]
+            lines += [
+                (f"extract-{index}/{spec.file_name}", number, text) for number, text in numbered if text is not None
+            ]
         return [*lines, (f"headless/{spec.file_name}", 2, "x")]
 
 
 def _stored_leads(dice):
-    ids = [f"L-{number}" for number in (9517, 9642, 9733, *range(9940, 10_040))] + ["L-007", "X-1", "L-", "L-" + "9" * 19]
+    ids = [f"L-{number}" for number in (9517, 9642, 9733, *range(9940, 10_040))]
+    ids += ["L-007", "X-1", "L-", "L-" + "9" * 19]
     leads = [dice.lead(lead_id) for lead_id in ids]
     # One partner's untouched block, which crosses a power of two and has a gap.
-    block = [dice.lead(f"L-{number}") | {"source": "Brindlehatch"} for number in range(65_529, 65_543) if number != 65_531]
+    block = [
+        dice.lead(f"L-{number}") | {"source": "Brindlehatch"} for number in range(65_529, 65_543) if number != 65_531
+    ]
     return leads + block, dice.attempts(leads, "T")
 
 
@@ -176,7 +208,9 @@ def _deliveries(dice, leads):
     deliveries = []
     for number in dice.sample(range(1000), 150):
         is_retry = len(deliveries) % 3 == 0
-        row = dice.lead(leads[0]["lead_id"] if is_retry else dice.choice([dice.choice(leads)["lead_id"], f"L-{number % 40}"]))
+        row = dice.lead(
+            leads[0]["lead_id"] if is_retry else dice.choice([dice.choice(leads)["lead_id"], f"L-{number % 40}"])
+        )
         envelope = {
             "delivery_id": number,
             "partner_lead_id": dice.or_null("P-0" if is_retry else f"P-{dice.randrange(8)}"),
@@ -193,7 +227,9 @@ def _hops(dice, leads):
         ingested_at = dice.after(row["received_at"])
         routed_at = dice.or_null(dice.after(ingested_at), 0.5)
         reason = dice.or_null(dice.choice(["dnc", "closed", ""]), 0.7)
-        hops.append((row["lead_id"], dice.or_null(dice.randrange(12)), ingested_at, routed_at, routed_at and "dialer", reason))
+        hops.append(
+            (row["lead_id"], dice.or_null(dice.randrange(12)), ingested_at, routed_at, routed_at and "dialer", reason)
+        )
     return dice.with_repeats(hops)
 
 
@@ -204,14 +240,19 @@ def _events(dice, stored_leads, stored_attempts):
         lead_event(f"E-{index}", row | {name: dice.or_null(row[name], 0.08) for name in _LEAD_INFO})
         for index, row in enumerate(announced)
     ]
-    for row in dice.attempts([*new_leads, *stored_leads[:8], dice.lead("L-404"), dice.lead("L-405")], "S") + stored_attempts[:5]:
+    attempted = [*new_leads, *stored_leads[:8], dice.lead("L-404"), dice.lead("L-405")]
+    for row in dice.attempts(attempted, "S") + stored_attempts[:5]:
         details = {name: dice.or_null(row[name], 0.05) for name in ("channel", "status", "agent_id")}
         seconds = dice.choice([None, -1, 0, 3, 4, 200])
-        events.append(attempt_event(row["attempt_id"], row["lead_id"], row["attempted_at"], duration_seconds=seconds, **details))
+        events.append(
+            attempt_event(row["attempt_id"], row["lead_id"], row["attempted_at"], duration_seconds=seconds, **details)
+        )
     for event in dice.sample(events, 24):
         event.update(dice.choice([{"lead_id": None}, {"lead_info": None, "attempt_info": None}, {"kind": "Lead"}]))
     events += [heartbeat(f"H-{index}", dice.after(dice.choice(_STARTS))) for index in range(8)]
-    return dice.with_repeats([event | {"published_at": dice.after(dice.choice([event["event_time"], *_STARTS]))} for event in events])
+    return dice.with_repeats(
+        [event | {"published_at": dice.after(dice.choice([event["event_time"], *_STARTS]))} for event in events]
+    )
 
 
 def odd_tables(seed):
@@ -221,7 +262,12 @@ def odd_tables(seed):
     attempt_files = [dice.attempts(rows, f"F{index}") for index, rows in enumerate(lead_files)]
     attempt_files[1] += [attempt_files[2].pop()]
     manifests = [
-        (dice.randrange(2, 18), dice.choice([*_SOURCES, "Absent"]), dice.after(_STARTS[0]), dice.or_null(dice.randrange(0, 22, 3)))
+        (
+            dice.randrange(2, 18),
+            dice.choice([*_SOURCES, "Absent"]),
+            dice.after(_STARTS[0]),
+            dice.or_null(dice.randrange(0, 22, 3)),
+        )
         for _ in range(40)
     ]
     return empty_tables() | {
@@ -241,4 +287,8 @@ def empty_tables():
         *("leads", "outreach_attempts", "lead_csv_lines", "attempt_csv_lines"),
         *("lead_deliveries", "batch_manifests", "routing_hops", "lead_events"),
     )
-    return {name: [] for name in growing} | {"zip_timezones": ZIP_ZONES, "policy_scenarios": SCENARIOS, "kpi_targets": TARGETS}
+    return {name: [] for name in growing} | {
+        "zip_timezones": ZIP_ZONES,
+        "policy_scenarios": SCENARIOS,
+        "kpi_targets": TARGETS,
+    }

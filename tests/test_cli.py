@@ -46,5 +46,8 @@ def test_run_saves_the_result(spark, odd_dir, tmp_path):
 
 def test_stream_takes_in_what_has_arrived(spark, odd_dir, tmp_path):
     spark.read.parquet(f"{odd_dir}/lead_events.parquet").write.parquet(f"{tmp_path}/inbox")
-    main(["stream", "compliance_alerts", "--inbox", f"{tmp_path}/inbox", "--output-dir", f"{tmp_path}/out", "--data", odd_dir])
-    assert_same_rows(compliance_alerts(Store(spark, f"{tmp_path}/out").current), stated_result(odd_dir, "stream_compliance_alerts"))
+    folders = ["--inbox", f"{tmp_path}/inbox", "--output-dir", f"{tmp_path}/out", "--data", odd_dir]
+    main(["stream", "compliance_alerts", *folders])
+    assert_same_rows(
+        compliance_alerts(Store(spark, f"{tmp_path}/out").current), stated_result(odd_dir, "stream_compliance_alerts")
+    )

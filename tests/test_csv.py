@@ -37,31 +37,56 @@ def applied(spark, expression, texts):
 @settings(max_examples=10, deadline=None, database=None)
 @given(lines=st.lists(st.text('",,a é\\\t', max_size=10), min_size=150, max_size=150))
 def test_lines_split_as_by_hand(spark, lines):
-    assert applied(spark, F.transform(split_csv_line("text"), unquote), lines) == {line: split_by_hand(line) for line in lines}
+    assert applied(spark, F.transform(split_csv_line("text"), unquote), lines) == {
+        line: split_by_hand(line) for line in lines
+    }
 
 
 def test_very_long_lines_are_split_whole(spark):
     lines = ['a,"' + 'x,""y' * 100_000 + '"', '"' + '""' * 100_000, '"",' * 50_000]
-    assert applied(spark, F.transform(split_csv_line("text"), unquote), lines) == {line: split_by_hand(line) for line in lines}
+    assert applied(spark, F.transform(split_csv_line("text"), unquote), lines) == {
+        line: split_by_hand(line) for line in lines
+    }
 
 
 def test_times(spark):
     readable = {" 2026-05-04 7:34 ": at("2026-05-04 07:34"), "2024-02-29 23:59:59": at("2024-02-29 23:59:59")}
-    unreadable = ["", "2026-02-29 10:00", "2026-05-04", "2026-05-04 24:00", "2026-05-04 7:34\n", "2026-05-04 7:34Z", "2026-05-04 7:3"]
+    unreadable = [
+        "",
+        "2026-02-29 10:00",
+        "2026-05-04",
+        "2026-05-04 24:00",
+        "2026-05-04 7:34\n",
+        "2026-05-04 7:34Z",
+        "2026-05-04 7:3",
+    ]
     assert applied(spark, parse_time("text"), [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
 def test_booleans(spark):
-    expected = {" TRUE ": True, "On": True, "1": True, "f": False, "oFF": False, "": None, "tr": None, "\tyes": None, "10": None}
+    expected = {
+        " TRUE ": True,
+        "On": True,
+        "1": True,
+        "f": False,
+        "oFF": False,
+        "": None,
+        "tr": None,
+        "\tyes": None,
+        "10": None,
+    }
     assert applied(spark, parse_boolean("text"), expected) == expected
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     texts = ["", " a ", "a\nb", "a\r\nb", '"', '""', "\\", '\\"', "a,b", "#x", "null", "Zoë 𝒜", "007", "x" * 100_000]
     moment = at("2026-03-08 02:30:00.000123")
-    rows = [lead(text, moment, first_name=text, email=text, status=text) for text in texts] + [lead("L-1", moment, email=None)]
+    rows = [lead(text, moment, first_name=text, email=text, status=text) for text in texts]
+    rows.append(lead("L-1", moment, email=None))
     write_table(frame(spark, rows, LEADS.schema), f"{tmp_path}/leads.csv", LEADS)
-    checked = check_values(read_table(spark, f"{tmp_path}/leads.csv", LEADS, multiline=True), LEADS, fractional_seconds=True)
+    checked = check_values(
+        read_table(spark, f"{tmp_path}/leads.csv", LEADS, multiline=True), LEADS, fractional_seconds=True
+    )
     assert_same_rows(checked, [row | {"well_formed": True, "reasons": []} for row in rows])
 
 
@@ -73,6 +98,8 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
         lines = ["" if number % 7 == 3 else f"{extract}{number}" * (1 + number % 3) for number in range(length)]
         (tmp_path / extract).mkdir()
         (tmp_path / extract / "leads.csv").write_text("\r\n".join(lines) + "\r\n")
-        expected += [{"extract": extract, "line_no": number, "line_text": text} for number, text in enumerate(lines, start=1)]
+        expected += [
+            {"extract": extract, "line_no": number, "line_text": text} for number, text in enumerate(lines, start=1)
+        ]
     extract = F.split_part("file_name", F.lit("/"), F.lit(-2)).alias("extract")
     assert_same_rows(read_lines(session, str(tmp_path), LEADS).select(extract, "line_no", "line_text"), expected)

@@ -15,7 +15,7 @@ ALL_INPUTS = [("spark", "sample_dir"), ("strained_spark", "odd_dir"), ("spark",
 MODELS = {
     "connect_propensity": ("CASE outcome WHEN 5 THEN true WHEN 4 THEN false END", ["source", "lead_type", "has_email"]),
     "process_failure_risk": (
-        "CASE WHEN received_at + INTERVAL 24 HOUR <= (SELECT max(attempted_at) FROM outreach_attempts) THEN outcome <= 3 END",
+        f"CASE WHEN received_at + INTERVAL 24 HOUR <= ({statement('log_clock')}) THEN outcome <= 3 END",
         ["source", "consent"],
     ),
 }
@@ -34,11 +34,13 @@ def test_percentiles_are_close_in_rank(given):
         latencies = touched["latency"][touched["source"] == row["source"]]
         rank, error = row["percent"] / 100 * len(latencies), 0.0005 * len(latencies) + 1
         assert row["touched_leads"] == len(latencies) and row["minutes"] in latencies.values
-        assert (latencies < row["minutes"]).sum() <= rank + error and (latencies <= row["minutes"]).sum() >= rank - error
+        assert (latencies < row["minutes"]).sum() <= rank + error
+        assert (latencies <= row["minutes"]).sum() >= rank - error
 
 
 def test_people_contacted_are_within_three_percent(given):
-    sql = f"SELECT attempted_at::DATE AS day, phone_e164 FROM outreach_attempts JOIN ({statement('keyed_leads')}) USING (lead_id)"
+    leads = statement("keyed_leads")
+    sql = f"SELECT attempted_at::DATE AS day, phone_e164 FROM outreach_attempts JOIN ({leads}) USING (lead_id)"
     contacts = rows_of(run_sql(given[1], sql))
     estimates = by_key(queries.approx_people_contacted(*given), "attempt_date")
     assert estimates.keys() == {contact["day"] for contact in contacts}
@@ -52,7 +54,7 @@ def test_people_contacted_are_within_three_percent(given):
 def labelled_leads(data_dir, name):
     return run_sql(
         data_dir,
-        f"""SELECT lead_id, CASE WHEN label IS NULL THEN 'unlabelled' WHEN received_at < '2026-02-01' THEN 'train' ELSE 'test' END AS split,
+        f"""SELECT lead_id, if(label IS NULL, 'unlabelled', if(received_at < '2026-02-01', 'train', 'test')) AS split,
                    label, source, lead_type, email IS NOT NULL AS has_email, concat(consent_sms) AS consent
             FROM (SELECT *, {MODELS[name][0]} AS label FROM ({statement("lead_progress")}))""",
     )
@@ -77,14 +79,17 @@ def test_model_is_calibrated_and_beats_the_baseline_on_later_leads(spark, sample
     leads = labelled_leads(sample_dir, name).to_pandas().dropna(subset="label").astype({"label": bool}).merge(predicted)
     train, test = leads[leads["split"] == "train"], leads[leads["split"] == "test"]
     cells = MODELS[name][1]
-    baseline = test.join(train.groupby(cells)["label"].mean().rename("share"), on=cells)["share"].fillna(train["label"].mean())
+    shares = train.groupby(cells)["label"].mean().rename("share")
+    baseline = test.join(shares, on=cells)["share"].fillna(train["label"].mean())
     assert train["probability"].mean() == pytest.approx(train["label"].mean(), abs=0.005)
     assert area_under_roc(test["label"], test["probability"]) > area_under_roc(test["label"], baseline)
 
 
 def test_scores_depend_neither_on_the_crm_status_nor_on_the_results_of_later_leads(spark, sample_dir):
     tables, split_date = Tables(spark, sample_dir), at("2026-02-01")
-    early_attempts = tables.attempts.join(tables.leads.where("received_at < timestamp_ntz'2026-02-01'"), "lead_id", "left_semi")
+    early_attempts = tables.attempts.join(
+        tables.leads.where("received_at < timestamp_ntz'2026-02-01'"), "lead_id", "left_semi"
+    )
     usual = models.predict_connects(tables.leads, tables.attempts, split_date)
     blinded = models.predict_connects(tables.leads.withColumn("status", F.lit("x")), early_attempts, split_date)
     assert_same_rows(blinded.select("lead_id", "probability"), usual.select("lead_id", "probability"))

@@ -34,12 +34,18 @@ def clusters_by_search(leads):
             row = frontier.pop()
             members[row["lead_id"]] = row["source"]
             frontier += [other for link in links(row) for other in holders.pop(link, [])]
-        cluster = {"cluster_id": min(members), "cluster_leads": len(members), "cluster_partners": len(set(members.values()))}
+        cluster = {
+            "cluster_id": min(members),
+            "cluster_leads": len(members),
+            "cluster_partners": len(set(members.values())),
+        }
         found |= {member: {"lead_id": member, **cluster} for member in members}
     return list(found.values())
 
 
-@pytest.mark.parametrize(("session", "folder"), [("spark", "sample_dir"), ("strained_spark", "odd_dir"), ("spark", "empty_dir")])
+@pytest.mark.parametrize(
+    ("session", "folder"), [("spark", "sample_dir"), ("strained_spark", "odd_dir"), ("spark", "empty_dir")]
+)
 def test_clusters_equal_those_found_by_search(request, session, folder):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(folder)
     assert_same_rows(identity_clusters(spark, data_dir), clusters_by_search(rows_of(Tables(spark, data_dir).leads)))
@@ -47,9 +53,16 @@ def test_clusters_equal_those_found_by_search(request, session, folder):
 
 def test_a_long_chain_is_one_cluster_and_invalid_details_link_nothing(spark):
     moment = at("2026-01-01")
-    chain = [lead(f"L-{n}", moment, phone=f"312555{n // 2:04}", email=f"{(n + 1) // 2}@example.com") for n in range(600)]
-    loners = [lead(f"X-{n}", moment, phone="0000000000", email=email) for n, email in enumerate([None, None, "", "", "-", "-"])]
-    by_email = [lead(f"Y-{n}", moment, phone="", email=email) for n, email in enumerate(["A@example.com ", "a@example.com"])]
+    chain = [
+        lead(f"L-{n}", moment, phone=f"312555{n // 2:04}", email=f"{(n + 1) // 2}@example.com") for n in range(600)
+    ]
+    loners = [
+        lead(f"X-{n}", moment, phone="0000000000", email=email)
+        for n, email in enumerate([None, None, "", "", "-", "-"])
+    ]
+    by_email = [
+        lead(f"Y-{n}", moment, phone="", email=email) for n, email in enumerate(["A@example.com ", "a@example.com"])
+    ]
     leads = chain + loners + by_email
     clusters = rows_of(cluster_leads(frame(spark, leads, LEADS.schema), finish_edges=20))
     assert_same_rows(clusters, clusters_by_search(leads))
@@ -59,8 +72,14 @@ def test_a_long_chain_is_one_cluster_and_invalid_details_link_nothing(spark):
 def test_contraction_alone_finds_the_components(strained_spark):
     nodes = random.Random(5).sample(range(1000), 90)
     chain, star, ring, pair = nodes[:40], nodes[40:80], nodes[80:88], nodes[88:]
-    edges = [*zip(chain, chain[1:], strict=False), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1], strict=True)]
-    labels = connected_components(frame(strained_spark, [*edges, tuple(pair), tuple(pair[::-1])], "x long, y long"), finish_edges=0)
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((star[0], leaf) for leaf in star),
+        *zip(ring, ring[1:] + ring[:1], strict=True),
+    ]
+    labels = connected_components(
+        frame(strained_spark, [*edges, tuple(pair), tuple(pair[::-1])], "x long, y long"), finish_edges=0
+    )
     components = defaultdict(set)
     for node, component in labels.collect():
         components[component].add(node)

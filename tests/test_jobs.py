@@ -40,7 +40,9 @@ def test_a_loaded_extract_equals_its_source_and_can_be_queried(spark, odd, odd_d
     store = Store(spark, output)
     assert_same_rows(store.read("leads"), stated_result(odd_dir, "keyed_leads").select([*LEADS.columns, "phone_e164"]))
     assert_same_rows(store.read("outreach_attempts"), odd.attempts)
-    assert_same_rows(kpi_summary(spark, output).select("metric", "value"), stated_result(odd_dir, "kpi_summary").select([0, 1]))
+    assert_same_rows(
+        kpi_summary(spark, output).select("metric", "value"), stated_result(odd_dir, "kpi_summary").select([0, 1])
+    )
 
 
 def test_one_bad_row_keeps_both_earlier_tables(store, tmp_path):
@@ -57,10 +59,24 @@ def test_one_bad_row_keeps_both_earlier_tables(store, tmp_path):
     def attempt_line(number, old="", new=""):
         return f"T-{number},L-1,call,2026-05-04 09:05,busy,A-1".replace(old, new)
 
-    assert extract("sound", [lead_line(1)], [attempt_line(1)]) == [("leads", 1, 0, True), ("outreach_attempts", 1, 0, True)]
-    lead_faults = [("buyer", "renter"), ("02108", "021080"), ("3125550101", ""), ("9:00", "9h"), (",new", ""), ("new", "new,x")]
+    assert extract("sound", [lead_line(1)], [attempt_line(1)]) == [
+        ("leads", 1, 0, True),
+        ("outreach_attempts", 1, 0, True),
+    ]
+    lead_faults = [
+        ("buyer", "renter"),
+        ("02108", "021080"),
+        ("3125550101", ""),
+        ("9:00", "9h"),
+        (",new", ""),
+        ("new", "new,x"),
+    ]
     bad_leads = [lead_line(2), lead_line(2), *(lead_line(10 + n, *fault) for n, fault in enumerate(lead_faults))]
-    bad_attempts = [attempt_line(2, "L-1", "L-404"), attempt_line(3, "call", "email"), attempt_line(4, "L-1,call", ",fax")]
+    bad_attempts = [
+        attempt_line(2, "L-1", "L-404"),
+        attempt_line(3, "call", "email"),
+        attempt_line(4, "L-1,call", ",fax"),
+    ]
     assert extract("spoiled", [lead_line(1), *bad_leads], [attempt_line(1), *bad_attempts]) == [
         ("leads", 9, 8, False),
         ("outreach_attempts", 4, 3, False),
@@ -75,7 +91,9 @@ def test_strict_load_writes_exactly_the_rows_of_the_clean_files(spark, odd_dir,
     report = rows_of(loads.strict_extract_load(spark, odd_dir, output_dir=output))
     for table, parsed in (("leads", "read_lead_files"), ("outreach_attempts", "read_attempt_files")):
         loaded = {row["file_name"] for row in report if row["loaded"] and row["table_name"] == table}
-        rows = [dict(list(row.items())[3:]) for row in rows_of(stated_result(odd_dir, parsed)) if row["file_name"] in loaded]
+        rows = [
+            dict(list(row.items())[3:]) for row in rows_of(stated_result(odd_dir, parsed)) if row["file_name"] in loaded
+        ]
         assert rows
         assert_same_rows(Store(spark, output).read(table), rows)
 
@@ -111,7 +129,9 @@ def test_quarantine_and_replay_lose_and_double_nothing(odd, store):
     still_parked = store.read(intake.PARKED).drop("reasons")
     assert still_parked.count() == parked_at_first - released
     assert still_parked.exceptAll(odd.deliveries).isEmpty()
-    assert store.read(intake.ACCEPTED).where("length(property_zip) > 5 OR lead_type NOT IN ('buyer', 'seller')").isEmpty()
+    assert store.read(intake.ACCEPTED).where(
+        "length(property_zip) > 5 OR lead_type NOT IN ('buyer', 'seller')"
+    ).isEmpty()
 
 
 def test_deliveries_merge_alike_in_any_portions_and_order(odd, odd_dir, store):
@@ -126,7 +146,9 @@ def test_deliveries_merge_alike_in_any_portions_and_order(odd, odd_dir, store):
 
 def test_incomplete_batches_become_alerts(spark, sample_dir, output):
     batches = rows_of(controls.manifest_reconciliation(spark, sample_dir, output_dir=output))
-    assert_same_rows(Store(spark, output).read(intake.BATCH_ALERTS), [row for row in batches if row["verdict"] != "complete"])
+    assert_same_rows(
+        Store(spark, output).read(intake.BATCH_ALERTS), [row for row in batches if row["verdict"] != "complete"]
+    )
 
 
 def test_writeback_changes_only_statuses_and_only_once(spark, odd, odd_dir, output):

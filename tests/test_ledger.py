@@ -91,7 +91,9 @@ VERDICTS = {
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    return Tables(spark, write_tables(tmp_path_factory.mktemp("cases"), {"leads": LEADS, "outreach_attempts": ATTEMPTS}))
+    return Tables(
+        spark, write_tables(tmp_path_factory.mktemp("cases"), {"leads": LEADS, "outreach_attempts": ATTEMPTS})
+    )
 
 
 @pytest.fixture(scope="module")
@@ -238,6 +240,8 @@ def test_attempt_flags_and_last_stage_agree_with_the_ledger(odd, odd_rows):
         "after_connect": "flag_contact_after_connect",
     }
     for of_attempt, of_lead in flags.items():
-        assert {row["lead_id"] for row in detail if row[of_attempt]} == {row["lead_id"] for row in odd_rows if row[of_lead]}
+        assert {row["lead_id"] for row in detail if row[of_attempt]} == {
+            row["lead_id"] for row in odd_rows if row[of_lead]
+        }
     current = by_key(trace_stages(odd.leads, odd.attempts).where("left_at IS NULL"), "lead_id")
     assert all(current[row["lead_id"]]["stage"] == row["current_stage"] for row in odd_rows)

@@ -19,7 +19,9 @@ def plan(spark, sample_dir):
 
 
 def columns_read(plan):
-    return {column for schema in re.findall("ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    return {
+        column for schema in re.findall("ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)
+    }
 
 
 def test_outcomes_shuffle_each_table_once_and_read_only_what_they_need(plan):

@@ -25,7 +25,9 @@ def runs(request):
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        (case["kind"], case["name"]): pool.submit(_run, QUERIES[case["name"]], *map(request.getfixturevalue, INPUTS[case["kind"]]))
+        (case["kind"], case["name"]): pool.submit(
+            _run, QUERIES[case["name"]], *map(request.getfixturevalue, INPUTS[case["kind"]])
+        )
         for case in cases
     }
     pool.shutdown(cancel_futures=True)

@@ -36,16 +36,28 @@ def skewed(spark):
 
 
 def largest_task_share(rows):
-    return rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash("*"))).toPandas()["n"].max() / ROWS
+    return rows.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.max(F.hash("*"))
+    ).toPandas()["n"].max() / ROWS
 
 
 def test_windows_equal_plain_ones_and_are_balanced(skewed):
     group = Window.partitionBy("key")
     in_order = group.orderBy("time", "id")
     plain = skewed.withColumns(
-        {"place": F.row_number().over(in_order), "previous": F.lag(F.struct("time", "id")).over(in_order), "n": F.count("*").over(group)}
+        {
+            "place": F.row_number().over(in_order),
+            "previous": F.lag(F.struct("time", "id")).over(in_order),
+            "n": F.count("*").over(group),
+        }
+    )
+    sliced = (
+        SlicedRows.of(skewed, ["key"], ["time", "id"])
+        .with_position("place")
+        .with_previous()
+        .with_total("n", F.count("*"), F.sum)
+        .result()
     )
-    sliced = SlicedRows.of(skewed, ["key"], ["time", "id"]).with_position("place").with_previous().with_total("n", F.count("*"), F.sum).result()
     assert sliced.orderBy("id").collect() == plain.orderBy("id").collect()
     assert largest_task_share(sliced) < 0.17 < 0.33 < largest_task_share(plain)
 
@@ -73,7 +85,9 @@ def test_first_rows_are_limited_before_the_shuffle(skewed):
 
 def test_medians_are_exact(spark):
     dice = random.Random(3)
-    groups = {f"of {size}": [dice.choice([1, 1, dice.randint(-40, 40)]) for _ in range(size)] for size in (1, 2, 3, 10, 501)}
+    groups = {
+        f"of {size}": [dice.choice([1, 1, dice.randint(-40, 40)]) for _ in range(size)] for size in (1, 2, 3, 10, 501)
+    }
     groups["far apart"] = [-1000, 1000]
     cells = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
     rows = frame(spark, cells, "name string, value int")
@@ -82,7 +96,13 @@ def test_medians_are_exact(spark):
     assert whole.pop("no values")["median"] is None
     assert whole.keys() == fractions.keys() == groups.keys()
     for name, values in groups.items():
-        assert tuple(whole[name].values()) == (name, len(values) + 1, min(values), statistics.median(values), max(values))
+        assert tuple(whole[name].values()) == (
+            name,
+            len(values) + 1,
+            min(values),
+            statistics.median(values),
+            max(values),
+        )
         assert tuple(fractions[name].values()) == (name, len(values), statistics.median(values) / 64, max(values) / 64)
 
 

@@ -42,7 +42,9 @@ class Feed:
         self.inbox.mkdir(parents=True)
 
     def deliver(self, *rows, crash=None):
-        pyarrow.parquet.write_table(arrow_table(rows, self.schema), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        pyarrow.parquet.write_table(
+            arrow_table(rows, self.schema), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
+        )
         stream = read_inbox(self.spark, str(self.inbox), self.schema)
         if crash:
             with pytest.raises(Exception, match="stopped on purpose"):
@@ -63,7 +65,10 @@ def jobs(tables):
             partial(compliance.start_compliance_alerts, zip_timezones=tables.zip_timezones, **with_leads),
             compliance.compliance_alerts,
         ),
-        "stream_repeat_person_alerts": (partial(repeats.start_repeat_person_alerts, **with_leads), repeats.repeat_person_alerts),
+        "stream_repeat_person_alerts": (
+            partial(repeats.start_repeat_person_alerts, **with_leads),
+            repeats.repeat_person_alerts,
+        ),
         "stream_hourly_health": (health.start_hourly_health, health.hourly_health),
     }
 
@@ -97,7 +102,9 @@ def announce(lead_id, time, **values):
 
 def test_a_heartbeat_raises_a_missed_touch_and_a_late_touch_withdraws_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, absence.start_missed_touch_alerts)
-    assert absence.missed_touch_alerts(feed.deliver(announce("L-1", "09:00"), heartbeat("H-1", on_monday("09:15:29")))).isEmpty()
+    assert absence.missed_touch_alerts(
+        feed.deliver(announce("L-1", "09:00"), heartbeat("H-1", on_monday("09:15:29")))
+    ).isEmpty()
     [alert] = rows_of(absence.missed_touch_alerts(feed.deliver(heartbeat("H-2", on_monday("09:15:30")))))
     assert alert["due_at"] == on_monday("09:15")
     release = feed.deliver(attempt_event("T-1", "L-1", on_monday("09:15:29")))
@@ -109,14 +116,18 @@ def test_a_deadline_outlives_restarts_unless_a_connect_cancels_it(spark, tmp_pat
     feed = Feed(spark, tmp_path, absence.start_deadline_alerts)
     first_calls = [attempt_event(f"T-{n}", f"L-{n}", on_monday("09:15")) for n in (1, 2)]
     feed.deliver(announce("L-1", "09:00"), announce("L-2", "09:00"), *first_calls)
-    assert absence.deadline_alerts(feed.deliver(attempt_event("T-3", "L-2", on_monday("09:35"), status="completed"))).isEmpty()
+    assert absence.deadline_alerts(
+        feed.deliver(attempt_event("T-3", "L-2", on_monday("09:35"), status="completed"))
+    ).isEmpty()
     alerts = absence.deadline_alerts(feed.deliver(heartbeat("H-1", on_monday("09:35:01"))))
     assert list(map(tuple, alerts.collect())) == [("L-1", "Send the follow-up text", on_monday("09:35"))]
 
 
 def test_live_ledger_flags_and_clears_a_twin_and_ages_its_queue(spark, tmp_path):
     def duplicates(release):
-        return sorted(row["lead_id"] for row in rows_of(live_ledger.live_ledger(release)) if row["flag_duplicate_journey"])
+        return sorted(
+            row["lead_id"] for row in rows_of(live_ledger.live_ledger(release)) if row["flag_duplicate_journey"]
+        )
 
     feed = Feed(spark, tmp_path, live_ledger.start_live_ledger)
     assert duplicates(feed.deliver(announce("L-1", "09:00", phone="312.555.0100"))) == []
@@ -140,7 +151,10 @@ def test_an_attempt_is_held_until_its_lead_arrives(spark, tmp_path, empty_dir):
 def test_every_data_line_lands_once_with_its_file_s_stamp(request, session, folder):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(folder)
     landed = stream_file_ingest(spark, data_dir).toArrow()
-    assert_same_rows(landed.select(range(4)), [row for row in rows_of(stated_result(data_dir, "extract_lines")) if row["line_no"] > 1])
+    assert_same_rows(
+        landed.select(range(4)),
+        [row for row in rows_of(stated_result(data_dir, "extract_lines")) if row["line_no"] > 1],
+    )
     files = {(row["ingest_batch"], row["ingested_at"], row["file_name"]) for row in rows_of(landed)}
     times = [time for _, time in sorted({stamp[:2] for stamp in files})]
     assert len(files) == len({stamp[2] for stamp in files}) and len(times) == 3 and times == sorted(times)

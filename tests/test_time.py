@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from followthrough.functions.timezones import hour_of_day, instant_of, local_second, next_time_of_day
-from followthrough.functions.wallclock import HOUR, MINUTE, elapsed, elapsed_whole, next_tick, start_of_hour, tick, tick_start
+from followthrough.functions.wallclock import (
+    HOUR,
+    MINUTE,
+    elapsed,
+    elapsed_whole,
+    next_tick,
+    start_of_hour,
+    tick,
+    tick_start,
+)
 from tests.support import at, frame
 
 CLOCK_CHANGES = {
@@ -34,7 +43,11 @@ def test_repeated_and_skipped_times_are_read_as_standard_time(strained_spark, zo
 def test_durations_ignore_clock_changes_and_halves_go_away_from_zero(strained_spark):
     start = at("2026-03-08 01:59:45")
     whole_minutes = {29.999999: 0, 30: 1, -29.999999: 0, -30: -1, 150: 3, -150: -3, 7200: 120}
-    spans = frame(strained_spark, [(start, start + timedelta(seconds=gap)) for gap in whole_minutes], "a timestamp_ntz, b timestamp_ntz")
+    spans = frame(
+        strained_spark,
+        [(start, start + timedelta(seconds=gap)) for gap in whole_minutes],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
     assert dict(spans.select(elapsed("a", "b"), elapsed_whole("a", "b", MINUTE)).collect()) == whole_minutes
 
 
