@@ -35,11 +35,14 @@ def look_up(key: ColumnLike, table: Mapping[Any, Any], otherwise: Any = None) ->
     return first_match(*((key == entry, value) for entry, value in table.items()), otherwise=otherwise)
 
 
+def distinct_values(values: Column) -> Column:
+    """An array without nulls and repeats. Unlike `array_compact`, this stays inside generated code."""
+    return F.array_except(values, F.array(F.lit(None)))
+
+
 def all_matches(cases: Iterable[tuple[Column, Any]]) -> Column:
     """An array with the value of every case whose condition holds, in the order given."""
-    slots = F.array(*(F.when(condition, value) for condition, value in cases))
-    # Unlike array_compact, array_except stays inside generated code.
-    return F.array_except(slots, F.array(F.lit(None)))
+    return distinct_values(F.array(*(F.when(condition, value) for condition, value in cases)))
 
 
 def is_true(condition: ColumnLike) -> Column:

@@ -1,26 +1,37 @@
 """Reading CSV fields, times and booleans strictly. Whatever is unreadable becomes null, never an error."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from followthrough.functions.common import ColumnLike, as_column, first_match
+from followthrough.functions.wallclock import MICROSECOND, UNIX_EPOCH, wall_clock
 
 # Spellings of a boolean, accepted in any case.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-# yyyy-MM-dd H:mm. The cast that follows rejects days that don't exist.
-_TO_THE_MINUTE = r"(?!0000)\d{4}-\d\d-\d\d (?:[01]?\d|2[0-3]):[0-5]\d"
+# yyyy-MM-dd H:mm with optional seconds. The cast that follows rejects days that don't exist.
+_USUAL_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)? *\z"
 
 # One RFC 4180 field. Possessive repeats keep matching linear, however long the field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def parse_time(text: ColumnLike, fractional_seconds: bool = False) -> Column:
-    """The wall-clock time that the text spells, with or without seconds, ignoring surrounding spaces."""
+def parse_time(text: ColumnLike, other_formats: Sequence[str] = ()) -> Column:
+    """The wall-clock time that the text spells, ignoring surrounding spaces.
+
+    The usual layout is tried first and then `other_formats`, which are Spark patterns such as "M/d/yyyy H:mm".
+    """
     text = as_column(text)
-    seconds = r":[0-5]\d(?:\.\d{1,6})?" if fractional_seconds else r":[0-5]\d"
-    return F.when(text.rlike(rf"\A *{_TO_THE_MINUTE}(?:{seconds})? *\z"), text.try_cast("timestamp_ntz"))
+
+    def in_format(pattern: str) -> Column:
+        # Read as UTC, because the session's zone may skip this very time.
+        instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+        return wall_clock(UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+
+    return F.coalesce(F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp_ntz")), *map(in_format, other_formats))
 
 
 def parse_boolean(text: ColumnLike) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from followthrough.functions.common import ColumnLike, as_column
-from followthrough.functions.wallclock import DAY, HOUR, SECOND, tick, tick_start
+from followthrough.functions.wallclock import DAY, HOUR, SECOND, UNIX_EPOCH, tick, tick_start
 
-_UNIX_EPOCH_TICK = (datetime(1970, 1, 1) - datetime.min) // SECOND
+_UNIX_EPOCH_TICK = (UNIX_EPOCH - datetime.min) // SECOND
 _LARGEST_CLOCK_CHANGE = 2 * HOUR
 
 

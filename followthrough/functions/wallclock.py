@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from followthrough.functions.common import ColumnLike, as_column
 
+UNIX_EPOCH = datetime(1970, 1, 1)
+
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -46,7 +49,7 @@ def tick_start(number: ColumnLike, length: timedelta = SECOND) -> Column:
 
 def next_tick(moment: ColumnLike, length: timedelta) -> Column:
     """The number of the first calendar interval that begins at or after the moment."""
-    return tick(as_column(moment) - timedelta(microseconds=1), length) + 1
+    return tick(as_column(moment) - MICROSECOND, length) + 1
 
 
 def start_of_hour(moment: ColumnLike) -> Column:

@@ -68,7 +68,7 @@ def merge_events(
         new_attempts = draft.append(ADDED_ATTEMPTS, logged.join(known_attempts, "attempt_id", "left_anti"))
 
         all_leads, all_attempts = with_phone_key(known_leads.union(new_leads)), known_attempts.union(new_attempts)
-        touched_ids = new_leads.select("lead_id").union(new_attempts.select("lead_id"))
+        touched_ids = new_leads.select("lead_id").union(new_attempts.select("lead_id")).distinct()
         related = _leads_of_touched_people(all_leads, touched_ids)
         clock = wall_clock(all_attempts.agg(F.max("attempted_at")).first()[0])
 

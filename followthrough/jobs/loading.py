@@ -5,6 +5,8 @@
     load_clean_lines  a bad row is parked and the rest is loaded
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,27 @@ FILE_REPORT = "file_report"
 PARKED_LINES = "parked_lines"
 SCORECARD = "extract_scorecard"
 
+# How a database export writes a time that has a fraction of a second.
+EXPORTED_TIME_FORMATS = ("yyyy-MM-dd H:mm:ss.SSSSSS",)
+
 
 def _store_table(draft: Draft, rows: DataFrame, spec: TableSpec) -> DataFrame:
     table = rows.select(*spec.columns)
     return draft.replace(spec.name, with_phone_key(table) if spec is LEADS else table)
 
 
-def refresh_tables(extract_dir: str, store: Store, multiline: bool = False) -> DataFrame:
+def refresh_tables(
+    extract_dir: str, store: Store, multiline: bool = False, time_formats: Sequence[str] = EXPORTED_TIME_FORMATS
+) -> DataFrame:
     """Replace both tables with the extract's two CSV files, unless any row of either is bad.
 
+    `time_formats` are layouts to accept beside the usual one, and `multiline` allows line breaks in values.
     Returns each table's `row_count` and `bad_rows`, and whether the extract was `loaded`.
     """
 
     def checked(spec: TableSpec) -> DataFrame:
         raw = csv_files.read_table(store.spark, f"{extract_dir}/{spec.file_name}", spec, multiline)
-        rows = validation.check_values(raw, spec, fractional_seconds=True)
+        rows = validation.check_values(raw, spec, time_formats)
         return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
     leads, attempts = checked(LEADS), checked(ATTEMPTS)

@@ -1,11 +1,13 @@
 """Rolling the outreach log up to one row per lead."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.functions import attempts as attempt
 from followthrough.functions.attempts import ATTEMPT_ORDER
-from followthrough.functions.common import named
+from followthrough.functions.common import distinct_values, named
 from followthrough.operators.skew import SlicedRows, first_rows, join_spread
 from followthrough.vocabulary import EMPTY_JOURNEY, STEP_SEPARATOR
 
@@ -49,43 +51,49 @@ def join_to_leads(attempts: DataFrame, per_lead: DataFrame, how: str = "inner")
     return join_spread(attempts, per_lead, ["lead_id"], ["attempt_id"], how)
 
 
-def _written_in_order(order: Column, text: Column) -> Column:
-    """Aggregate: steps, or stretches of steps, joined into one journey."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], STEP_SEPARATOR)
+def trace_journeys(attempts: DataFrame) -> DataFrame:
+    """One row per attempted lead with `what_happened`, which has a step for every attempt, and its agents.
+
+    A hot lead's journey is sorted and written in slices, which the last task only has to put together.
+    """
+
+    def joined(parts: Column, agent_ids: Callable[[Column], Column]) -> dict[str, Column]:
+        in_order = F.sort_array(F.collect_list(parts))
+        return {
+            "opener": in_order[0]["opener"],
+            "agent_ids": distinct_values(agent_ids(in_order)),
+            "what_happened": F.array_join(in_order["what_happened"], STEP_SEPARATOR),
+        }
 
+    step = {"opener": F.struct(*ATTEMPT_ORDER, "agent_id"), "what_happened": attempt.journey_step()}
+    of_steps = joined(F.col("step"), lambda steps: steps["opener"]["agent_id"])
+    of_slices = joined(F.struct(*of_steps), lambda slices: F.flatten(slices["agent_ids"]))
+    return by_lead(attempts.withColumn("step", F.struct(*named(step)))).aggregate(of_steps, of_slices)
 
-def roll_up(attempts: DataFrame, journeys: bool = False, **sets: Column) -> DataFrame:
-    """One row per attempted lead with its tallies, its first agent and its number of agents, in one shuffle.
 
-    All of that is combined map-side, so a lead in a retry loop costs one row per map task. Its set of
-    agents is bounded by the staff roster. Spark drops whichever aggregates a query doesn't use.
+def with_activity(leads: DataFrame, attempts: DataFrame, journeys: bool = False, **more: Column) -> DataFrame:
+    """Every lead with its tallies, its first agent, its number of agents and any further aggregates.
 
-    Args:
-        journeys: also give `what_happened`, which has a step for every attempt. A hot lead's journey is
-            sorted and written in slices, which the last task only has to put together.
-        sets: further aggregates that each give a short array of distinct values.
+    Without attempts a lead's counts are 0 and its milestones null. Everything is combined map-side, so a
+    lead in a retry loop costs one row per map task. Its set of agents is bounded by the staff roster.
+    Spark drops whichever aggregates a query doesn't use.
+
+    `journeys` adds `what_happened`. That takes a second aggregation, because one that builds lists runs
+    outside generated code and would take the tallies with it.
     """
-    sets = {"agent_ids": F.collect_set("agent_id"), **sets}
-    summary = {**tallies(), **sets, "opener": F.min(F.struct(*ATTEMPT_ORDER, "agent_id"))}
+    summary = {**tallies(), **more}
+    defaults = dict.fromkeys([*COUNTS, "agents"], 0)
     if journeys:
-        summary["what_happened"] = _written_in_order(attempt.position(), attempt.journey_step())
-        merged = {
-            **merged_tallies(),
-            **{name: F.array_distinct(F.flatten(F.collect_list(name))) for name in sets},
-            "opener": F.min("opener"),
-            "what_happened": _written_in_order(F.col("opener"), F.col("what_happened")),
-        }
-        leads = by_lead(attempts).aggregate(summary, merged)
+        leads = leads.join(trace_journeys(attempts), "lead_id", "left")
+        defaults["what_happened"] = EMPTY_JOURNEY
     else:
-        leads = attempts.groupBy("lead_id").agg(*named(summary))
-    staffing = {"agents": F.size("agent_ids").cast("long"), "agent_id": F.col("opener.agent_id")}
-    return leads.withColumns(staffing).drop("agent_ids", "opener")
-
-
-def with_activity(leads: DataFrame, attempts: DataFrame, journeys: bool = False, **sets: Column) -> DataFrame:
-    """Every lead with its `roll_up`. Without attempts its counts are 0 and its milestones null."""
-    defaults = dict.fromkeys([*COUNTS, "agents"], 0) | ({"what_happened": EMPTY_JOURNEY} if journeys else {})
-    return leads.join(roll_up(attempts, journeys, **sets), "lead_id", "left").fillna(defaults)
+        summary |= {"opener": F.min(F.struct(*ATTEMPT_ORDER, "agent_id")), "agent_ids": F.collect_set("agent_id")}
+    return (
+        leads.join(attempts.groupBy("lead_id").agg(*named(summary)), "lead_id", "left")
+        .withColumns({"agents": F.array_size("agent_ids").cast("long"), "agent_id": F.col("opener.agent_id")})
+        .drop("agent_ids", "opener")
+        .fillna(defaults)
+    )
 
 
 def nth_attempt_time(attempts: DataFrame, nth: int, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 14
+PROFILES_PER_TASK = 200_000
 
 # Ridge penalty, as the precision of a normal prior on each coefficient. It keeps a partner with a
 # handful of leads near the average and fades as the data grows.
@@ -86,11 +87,13 @@ def _fit_and_score(
     profiles = rows.groupBy(*features).agg(
         F.count_if(training_label).alias("yes"), F.count_if(~training_label).alias("no")
     )
-    profiles = materialize(profiles.withColumn("interaction", F.to_json(F.struct(*interaction))).orderBy(*features))
+    profiles = materialize(profiles.withColumn("interaction", F.to_json(F.struct(*interaction))))
     size, yes, no = profiles.agg(F.count("*"), F.sum("yes"), F.sum("no")).fillna(0).first()
 
     if yes and no:
-        scored = _score_profiles(profiles, [*features, "interaction"], training_leads=yes + no)
+        # A fixed layout fixes the order of floating-point sums, so that reruns agree.
+        laid_out = profiles.repartition(size // PROFILES_PER_TASK + 1, *features).sortWithinPartitions(*features)
+        scored = _score_profiles(laid_out, [*features, "interaction"], training_leads=yes + no)
     else:
         scored = profiles.withColumn("probability", F.lit((yes + 1) / (yes + no + 2)))
     scores = scored.select(*features, F.round("probability", 6).alias("probability"))

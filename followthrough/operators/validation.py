@@ -4,6 +4,8 @@ A fault is written "rule:column". Rows are never dropped or mended here: they ke
 gain the list of `reasons`, so that each job can decide how strict to be.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, TimestampNTZType
@@ -18,15 +20,15 @@ LINE = ("file_name", "line_no")
 MALFORMED = "malformed:*"
 
 
-def typed_values(spec: TableSpec, fractional_seconds: bool = False) -> dict[str, Column]:
+def typed_values(spec: TableSpec, time_formats: Sequence[str] = ()) -> dict[str, Column]:
     """The table's time and boolean columns, read from raw text columns of the same names."""
-    parsers = {TimestampNTZType(): lambda text: parse_time(text, fractional_seconds), BooleanType(): parse_boolean}
+    parsers = {TimestampNTZType(): lambda text: parse_time(text, time_formats), BooleanType(): parse_boolean}
     return {field.name: parsers[field.dataType](field.name) for field in spec.schema if field.dataType in parsers}
 
 
-def value_faults(spec: TableSpec, fractional_seconds: bool = False) -> Column:
+def value_faults(spec: TableSpec, time_formats: Sequence[str] = ()) -> Column:
     """The sorted type, null and domain faults of a row of raw text columns."""
-    typed = typed_values(spec, fractional_seconds)
+    typed = typed_values(spec, time_formats)
     faults = {f"not_null:{field.name}": F.col(field.name).isNull() for field in spec.schema if not field.nullable}
     faults |= {f"type:{name}": F.col(name).isNotNull() & value.isNull() for name, value in typed.items()}
     faults |= {f"domain:{name}": ~F.col(name).isin(*allowed) for name, allowed in spec.allowed_values.items()}
@@ -65,10 +67,10 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return split_lines(lines, spec).withColumns(typed_values(spec)).select(*LINE, "well_formed", *spec.columns)
 
 
-def check_values(raw: DataFrame, spec: TableSpec, fractional_seconds: bool = False) -> DataFrame:
+def check_values(raw: DataFrame, spec: TableSpec, time_formats: Sequence[str] = ()) -> DataFrame:
     """Type rows of raw text that carry `well_formed`, and add the `reasons` that each row gives by itself."""
-    reasons = F.when(F.col("well_formed"), value_faults(spec, fractional_seconds)).otherwise(F.lit([MALFORMED]))
-    return raw.withColumns({**typed_values(spec, fractional_seconds), "reasons": reasons})
+    reasons = F.when(F.col("well_formed"), value_faults(spec, time_formats)).otherwise(F.lit([MALFORMED]))
+    return raw.withColumns({**typed_values(spec, time_formats), "reasons": reasons})
 
 
 def shared_keys(rows: DataFrame, spec: TableSpec, *measures: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries over CSV extracts that are not loaded yet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from followthrough.jobs import loading
@@ -12,10 +14,15 @@ from followthrough.sources.tables import Tables
 
 
 def load_extract(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    multiline: bool = False,
+    time_formats: Sequence[str] = loading.EXPORTED_TIME_FORMATS,
 ) -> DataFrame:
     """Replace both tables with the folder's `leads.csv` and `outreach_log.csv`, unless any row is bad."""
-    return loading.refresh_tables(data_dir, open_store(spark, output_dir), multiline)
+    return loading.refresh_tables(data_dir, open_store(spark, output_dir), multiline, time_formats)
 
 
 def read_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ MIN_SLICED_BYTES = Limit("spark.followthrough.minSlicedBytes", 4 << 20)
 # A hot group is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Limit("spark.followthrough.minSliceRows", 20_000)
 # Narrow lookup tables are broadcast up to this many rows, and shuffled with hot keys spread beyond it.
-BROADCAST_ROWS = Limit("spark.followthrough.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.followthrough.broadcastRows", 2_000_000)
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",

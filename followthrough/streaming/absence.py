@@ -6,7 +6,7 @@ fire on a heartbeat alone. Spark's own event-time timeouts are not used because
 which discards the late events that should cancel or withdraw an alert.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from followthrough.functions import attempts as attempt
 from followthrough.functions.common import is_true
-from followthrough.functions.wallclock import MINUTE, tick, wall_clock
+from followthrough.functions.wallclock import MICROSECOND, MINUTE, tick, wall_clock
 from followthrough.operators.activity import tallies
 from followthrough.operators.events import concerns_a_lead, flatten
 from followthrough.operators.ledger import with_deadline, with_outcome
@@ -90,7 +90,7 @@ def start_deadline_alerts(
         named_leads = new_points.select("lead_id")
         history = increment.narrow(increment.draft.read(TURNING_POINTS), named_leads).distinct()
         deadlines = unmet_deadlines(history, policy)
-        just_after = F.col("next_action_due_at") + timedelta(microseconds=1)
+        just_after = F.col("next_action_due_at") + MICROSECOND
         _run_timers(increment, named_leads, deadlines.withColumn("fires_at", just_after))
 
     return start_job(flatten(events).drop("source", "phone", "consent_call", "property_zip"), store, watch, interval)

@@ -69,9 +69,7 @@ class Increment:
         seen = in_span.select("event_id")
         if self._is_small:
             seen = F.broadcast(self.narrow(seen, events.select("event_id")))
-        # Copies are collapsed map-side. Unlike `distinct`, this keeps Spark from moving the join ahead of that.
-        once = events.groupBy("event_id").agg(F.first(F.struct(*events.columns)).alias("event")).select("event.*")
-        return self.draft.append(table, once.join(seen, "event_id", "left_anti"))
+        return self.draft.append(table, events.distinct().join(seen, "event_id", "left_anti"))
 
 
 def start_job(

@@ -14,7 +14,7 @@ from followthrough.functions.contacts import phone_key
 from followthrough.operators.activity import COUNTS, MILESTONES, merged_tallies, tallies
 from followthrough.operators.events import concerns_a_lead, flatten
 from followthrough.operators.ledger import aged, with_advice, with_handling
-from followthrough.operators.views import overdue_queue
+from followthrough.operators.views import QUEUE_COLUMNS, overdue_queue
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
 from followthrough.streaming.changes import CHANGE, net, read_feed, revision, standing
@@ -23,22 +23,28 @@ from followthrough.streaming.increments import Increment, start_job, stream_cloc
 APPLIED_EVENTS = "applied_events"
 LIVE_LEDGER = "live_ledger"
 
-_ANNOUNCEMENT = ("received_at", "announced_by", "source", "phone_e164", "consent_sms")
-_FACTS = ("lead_id", *_ANNOUNCEMENT, *COUNTS, *MILESTONES)
-_VERDICTS = (
-    *("current_stage", "primary_outcome", "sla_status", "flag_duplicate_journey"),
-    *("critical_exception", "next_expected_action", "next_action_due_at"),
-)
-_ROW_SCHEMA = ", ".join(
-    [
-        "lead_id string, received_at timestamp_ntz, announced_by string, source string, phone_e164 string",
-        "consent_sms boolean",
-        *(f"{name} bigint" for name in COUNTS),
-        *(f"{name} timestamp_ntz" for name in MILESTONES),
-        "current_stage string, primary_outcome string, sla_status string, flag_duplicate_journey boolean",
-        "critical_exception string, next_expected_action string, next_action_due_at timestamp_ntz",
-    ]
-)
+# The columns of a stored row and their types.
+_ANNOUNCEMENT = {
+    "received_at": "timestamp_ntz",
+    "announced_by": "string",
+    "source": "string",
+    "phone_e164": "string",
+    "consent_sms": "boolean",
+}
+_FACTS = {
+    "lead_id": "string",
+    **_ANNOUNCEMENT,
+    **dict.fromkeys(COUNTS, "bigint"),
+    **dict.fromkeys(MILESTONES, "timestamp_ntz"),
+}
+_VERDICTS = {
+    **dict.fromkeys(["current_stage", "primary_outcome", "sla_status", "likely_investigation_area"], "string"),
+    **dict.fromkeys(["handling_success", "cadence_eligible", "cadence_complete"], "boolean"),
+    **dict.fromkeys(["flag_duplicate_journey", "is_critical_exception"], "boolean"),
+    **dict.fromkeys(["critical_exception", "next_expected_action"], "string"),
+    "next_action_due_at": "timestamp_ntz",
+}
+_ROW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (_FACTS | _VERDICTS).items())
 
 
 def start_live_ledger(
@@ -53,10 +59,10 @@ def start_live_ledger(
         old_rows, other_rows = increment.narrow(feed, named_leads), increment.exclude(feed, named_leads)
         facts = increment.keep(_merge_facts(standing(old_rows), new_events))
 
-        people = increment.keep(_recount_people(increment, feed, old_rows, facts))
+        people = increment.keep(_recount_people(increment, feed, facts))
         twins = net(increment.narrow(other_rows, people.where("has_turned").select("phone_e164")))
 
-        flagged = increment.join(facts.unionByName(twins.select(*_FACTS)), people, ["phone_e164"], "left")
+        flagged = increment.join(facts.select(*_FACTS).union(twins.select(*_FACTS)), people, ["phone_e164"], "left")
         flagged = flagged.withColumn("flag_duplicate_journey", is_true("has_several"))
         new_rows = with_advice(with_handling(flagged, policy)).select(*_FACTS, *_VERDICTS)
         increment.draft.append(LIVE_LEDGER, revision(old_rows.unionByName(twins), new_rows))
@@ -66,41 +72,42 @@ def start_live_ledger(
 
 
 def _merge_facts(old_rows: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Each named lead's earliest announcement and tallies, over what was known and what is new."""
+    """Each named lead's earliest announcement and tallies over what was known and what is new, and its `old_phone`."""
     earliest = F.min(F.when(F.col("received_at").isNotNull(), F.struct(*_ANNOUNCEMENT))).alias("announcement")
     columns = ("lead_id", "announcement.*", *COUNTS, *MILESTONES)
     news = new_events.withColumnRenamed("event_id", "announced_by").groupBy("lead_id").agg(earliest, *named(tallies()))
-    known = old_rows.select(*_FACTS).union(news.select(*columns))
-    return known.groupBy("lead_id").agg(earliest, *named(merged_tallies())).select(*columns)
+    return (
+        old_rows.select(*_FACTS, F.col("phone_e164").alias("old_phone"))
+        .unionByName(news.select(*columns), allowMissingColumns=True)
+        .groupBy("lead_id")
+        .agg(earliest, *named(merged_tallies()), F.max("old_phone").alias("old_phone"))
+        .select(*columns, "old_phone")
+    )
 
 
-def _recount_people(increment: Increment, feed: DataFrame, old_rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """For the person of each named lead: whether they now have several leads, and whether that just turned."""
-    moves = facts.select("phone_e164", F.lit(1).alias("moved")).union(old_rows.select("phone_e164", -F.col(CHANGE)))
-    stored = increment.narrow(feed.select("phone_e164", CHANGE), moves.select("phone_e164").distinct())
+def _recount_people(increment: Increment, feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """For the person of each named lead: whether they now have several leads, and whether that just turned.
+
+    A lead moves to another person when an earlier announcement with another phone arrives late.
+    """
+    joins, leaves = facts.select("phone_e164", F.lit(1).alias("moved")), facts.select("old_phone", F.lit(-1))
+    moves = joins.union(leaves).dropna()
+    stored = increment.narrow(feed.select("phone_e164", CHANGE), moves.select("phone_e164"))
     before = or_zero(F.sum(CHANGE))
     has_several = before + F.sum("moved") > 1
     return (
-        stored.unionByName(moves.dropna(), allowMissingColumns=True)
+        stored.unionByName(moves, allowMissingColumns=True)
         .groupBy("phone_e164")
         .agg(has_several.alias("has_several"), (has_several != (before > 1)).alias("has_turned"))
     )
 
 
 def live_ledger(release: Release, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per announced lead, aged to the stream's clock."""
+    """One row per announced lead, aged to the stream's clock. The headline metrics apply to it as to any ledger."""
     announced = read_feed(release, LIVE_LEDGER, _ROW_SCHEMA).where(F.col("received_at").isNotNull())
     return aged(standing(announced), stream_clock(release), policy).drop("announced_by", "phone_e164")
 
 
 def live_queue(release: Release, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The leads of the live ledger whose next action is overdue, oldest deadline first."""
-    columns = (
-        "source",
-        "current_stage",
-        "critical_exception",
-        "next_expected_action",
-        "next_action_due_at",
-        "hours_overdue",
-    )
-    return overdue_queue(live_ledger(release, policy), columns)
+    return overdue_queue(live_ledger(release, policy), [name for name in QUEUE_COLUMNS if name != "what_happened"])

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from followthrough.functions.parsing import parse_boolean, parse_time, split_csv_line, unquote
+from followthrough.jobs.loading import EXPORTED_TIME_FORMATS
 from followthrough.operators.validation import check_values
 from followthrough.sources.csv_files import read_lines, read_table, write_table
 from followthrough.sources.schemas import LEADS
@@ -63,6 +64,15 @@ def test_times(spark):
     assert applied(spark, parse_time("text"), [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
+def test_other_time_formats_keep_a_time_that_the_session_s_zone_skips(strained_spark):
+    expected = {
+        " 3/8/2026 2:30": at("2026-03-08 02:30"),
+        "2026-03-08 2:31": at("2026-03-08 02:31"),
+        "2/30/2026 2:30": None,
+    }
+    assert applied(strained_spark, parse_time("text", ["M/d/yyyy H:mm"]), expected) == expected
+
+
 def test_booleans(spark):
     expected = {
         " TRUE ": True,
@@ -85,7 +95,7 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     rows.append(lead("L-1", moment, email=None))
     write_table(frame(spark, rows, LEADS.schema), f"{tmp_path}/leads.csv", LEADS)
     checked = check_values(
-        read_table(spark, f"{tmp_path}/leads.csv", LEADS, multiline=True), LEADS, fractional_seconds=True
+        read_table(spark, f"{tmp_path}/leads.csv", LEADS, multiline=True), LEADS, EXPORTED_TIME_FORMATS
     )
     assert_same_rows(checked, [row | {"well_formed": True, "reasons": []} for row in rows])
 

@@ -129,9 +129,8 @@ def test_quarantine_and_replay_lose_and_double_nothing(odd, store):
     still_parked = store.read(intake.PARKED).drop("reasons")
     assert still_parked.count() == parked_at_first - released
     assert still_parked.exceptAll(odd.deliveries).isEmpty()
-    assert store.read(intake.ACCEPTED).where(
-        "length(property_zip) > 5 OR lead_type NOT IN ('buyer', 'seller')"
-    ).isEmpty()
+    unrepaired = "length(property_zip) > 5 OR lead_type NOT IN ('buyer', 'seller')"
+    assert store.read(intake.ACCEPTED).where(unrepaired).isEmpty()
 
 
 def test_deliveries_merge_alike_in_any_portions_and_order(odd, odd_dir, store):

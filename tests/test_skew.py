@@ -36,9 +36,9 @@ def skewed(spark):
 
 
 def largest_task_share(rows):
-    return rows.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("n"), F.max(F.hash("*"))
-    ).toPandas()["n"].max() / ROWS
+    # The hash keeps Spark from pruning the very columns whose computation is being measured.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash("*")))
+    return max(task.n for task in tasks.collect()) / ROWS
 
 
 def test_windows_equal_plain_ones_and_are_balanced(skewed):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
+from followthrough.operators.kpis import scorecard
 from followthrough.plans.streams.queries import stream_file_ingest
 from followthrough.sources.schemas import CSV_LINES, EVENTS
 from followthrough.sources.store import Store
@@ -102,9 +103,8 @@ def announce(lead_id, time, **values):
 
 def test_a_heartbeat_raises_a_missed_touch_and_a_late_touch_withdraws_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, absence.start_missed_touch_alerts)
-    assert absence.missed_touch_alerts(
-        feed.deliver(announce("L-1", "09:00"), heartbeat("H-1", on_monday("09:15:29")))
-    ).isEmpty()
+    release = feed.deliver(announce("L-1", "09:00"), heartbeat("H-1", on_monday("09:15:29")))
+    assert absence.missed_touch_alerts(release).isEmpty()
     [alert] = rows_of(absence.missed_touch_alerts(feed.deliver(heartbeat("H-2", on_monday("09:15:30")))))
     assert alert["due_at"] == on_monday("09:15")
     release = feed.deliver(attempt_event("T-1", "L-1", on_monday("09:15:29")))
@@ -116,9 +116,8 @@ def test_a_deadline_outlives_restarts_unless_a_connect_cancels_it(spark, tmp_pat
     feed = Feed(spark, tmp_path, absence.start_deadline_alerts)
     first_calls = [attempt_event(f"T-{n}", f"L-{n}", on_monday("09:15")) for n in (1, 2)]
     feed.deliver(announce("L-1", "09:00"), announce("L-2", "09:00"), *first_calls)
-    assert absence.deadline_alerts(
-        feed.deliver(attempt_event("T-3", "L-2", on_monday("09:35"), status="completed"))
-    ).isEmpty()
+    release = feed.deliver(attempt_event("T-3", "L-2", on_monday("09:35"), status="completed"))
+    assert absence.deadline_alerts(release).isEmpty()
     alerts = absence.deadline_alerts(feed.deliver(heartbeat("H-1", on_monday("09:35:01"))))
     assert list(map(tuple, alerts.collect())) == [("L-1", "Send the follow-up text", on_monday("09:35"))]
 
@@ -136,6 +135,7 @@ def test_live_ledger_flags_and_clears_a_twin_and_ages_its_queue(spark, tmp_path)
     release = feed.deliver(announce("L-2", "08:50", phone="312.555.0199"), heartbeat("H-1", on_monday("12:00")))
     queue = by_key(live_ledger.live_queue(release), "queue_position")
     assert duplicates(release) == [] and (queue[1]["lead_id"], queue[2]["lead_id"]) == ("L-2", "L-1")
+    assert tuple(scorecard(live_ledger.live_ledger(release)).first()) == (2, 0, 1, 0, None, 0, 2)
 
 
 def test_an_attempt_is_held_until_its_lead_arrives(spark, tmp_path, empty_dir):
