@@ -8,4 +8,4 @@ from followthrough.sources.store import Store
 
 def open_store(spark: SparkSession, output_dir: str | None) -> Store:
     """The store in `output_dir`, or an empty one in the shared scratch space."""
-    return Store(spark, output_dir or scratch_folder(spark))
+    return Store(spark, output_dir or scratch_folder(spark).path)

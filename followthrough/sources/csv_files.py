@@ -1,6 +1,7 @@
 """CSV extracts on disk: whole tables by position, or line by line with line numbers."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,14 +42,14 @@ def with_file_position(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(positioned: DataFrame) -> DataFrame:
+def number_lines(positioned: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Give each line its number in its file, although the splits of a large file are read in parallel.
 
     A task reads a split's lines in order, so only the lengths of the earlier splits are missing. The
     lines must not have been shuffled since `with_file_position`.
     """
     split = ["file_name", "split_start"]
-    lines = materialize(positioned.withColumn("serial", F.monotonically_increasing_id()))
+    lines = keep(positioned.withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     shifts = splits.select(*split, (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_serial")).alias("shift"))

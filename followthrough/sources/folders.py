@@ -45,9 +45,18 @@ class Folder:
         if self.has(name) or not self._files.rename(unfinished, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def new_temporary_subfolder(self, prefix: str) -> str:
-        """Make a subfolder under a fresh name and have it removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A subfolder made under a fresh name. It is removed after its `with` block, or else with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/followthrough-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._entry())
+        self._files.deleteOnExit(self._entry())
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._entry(), True)
+        self._files.cancelDeleteOnExit(self._entry())

@@ -1,10 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they survive a lost executor."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followthrough.sources.folders import Folder
+from followthrough.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,18 +22,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).new_temporary_subfolder("followthrough")
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder inside the shared one."""
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, cut their lineage and read them back, in another session if one is given.
+def materialize_in(folder: str, spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Write the rows to a new table in the folder, and read them back in the given session."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage. The result lasts as long as the application.
 
     They are kept as Parquet rather than as a checkpoint, so later steps read only the columns they
     need and Spark knows their size when it plans a join.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_in(scratch_folder(rows.sparkSession).path, rows.sparkSession, rows)

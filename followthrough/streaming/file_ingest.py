@@ -41,7 +41,7 @@ def start_file_ingest(
 
     def land(increment: Increment) -> None:
         draft = increment.draft
-        offered = increment.rows if "line_no" in lines.columns else number_lines(increment.rows)
+        offered = increment.rows if "line_no" in lines.columns else number_lines(increment.rows, increment.keep)
 
         # The wall clock steps back once a year, but ingestion times must not.
         now = datetime.now(ZoneInfo(policy.log_zone)).replace(tzinfo=None).isoformat()

@@ -1,8 +1,8 @@
 """Running a stream into a `Store`, with exactly one release per micro-batch."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from followthrough.functions.wallclock import wall_clock
 from followthrough.operators.skew import fits_broadcast, join_counted
-from followthrough.sources.scratch import materialize
+from followthrough.sources.folders import Folder
+from followthrough.sources.scratch import materialize_in, scratch_folder
 from followthrough.sources.store import Draft, Release, Store
 
+CHECKPOINT = "_checkpoint"
+
 
 def stream_clock(release: Release) -> Column:
     """The greatest event time that the job has seen, heartbeats included."""
@@ -21,12 +24,18 @@ def stream_clock(release: Release) -> Column:
 
 
 class Increment:
-    """One micro-batch, and the draft release into which its effects are written."""
+    """One micro-batch and what a job needs to apply it.
 
-    def __init__(self, rows: DataFrame, draft: Draft, cleanup: ExitStack) -> None:
-        self._cleanup = cleanup
-        self.draft = draft
+    Attributes:
+        rows: the micro-batch.
+        draft: the release into which its effects are written.
+        keep: materializes rows until the end of the micro-batch.
+    """
+
+    def __init__(self, rows: DataFrame, draft: Draft, keep: Callable[[DataFrame], DataFrame]) -> None:
         self.rows = rows
+        self.draft = draft
+        self.keep = keep
         times = F.col("event_time") if "event_time" in rows.columns else wall_clock(None)
         size, self._earliest, self._latest = rows.agg(F.count("*"), F.min(times), F.max(times)).first()
         self._most_keys = 2 * size
@@ -34,11 +43,6 @@ class Increment:
         if self._latest:
             draft.notes["clock"] = max(self._latest.isoformat(), draft.notes.get("clock", ""))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the end of the micro-batch."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
-
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join any number of rows to a narrow table that has at most two rows per row of the micro-batch.
 
@@ -85,18 +89,21 @@ def start_job(
     With an `interval`, such as "1 minute", the job runs until stopped. Without one it takes in what has
     arrived and ends.
     """
+    if "batch_id" in store.current.notes and not Folder(store.spark, store.root).has(CHECKPOINT):
+        # Batch ids would start again from 0, and new events would be taken for replays.
+        raise RuntimeError(f"{store.root} holds the tables of a stream but not its checkpoint")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if output_mode == "update":
-            # A stateful operator must be read exactly once, even in a replay, to commit its state. Its own
-            # session has adaptive execution turned off, so the rows are read back in the caller's.
-            rows = materialize(rows, store.spark)
-        if batch_id == store.current.notes.get("batch_id"):
-            return
-        with ExitStack() as cleanup, store.release() as draft:
-            draft.notes["batch_id"] = batch_id
-            apply(Increment(rows, draft, cleanup))
+        with scratch_folder(store.spark) as folder:
+            keep = partial(materialize_in, folder, store.spark)
+            if output_mode == "update":
+                # A stateful operator must be read exactly once, even in a replay, to commit its state.
+                rows = keep(rows)
+            if batch_id > store.current.notes.get("batch_id", -1):
+                with store.release() as draft:
+                    draft.notes["batch_id"] = batch_id
+                    apply(Increment(rows, draft, keep))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
+    return writer.option("checkpointLocation", f"{store.root}/{CHECKPOINT}").start()

@@ -10,13 +10,14 @@ import pytest
 
 from followthrough.operators.kpis import scorecard
 from followthrough.plans.streams.queries import stream_file_ingest
+from followthrough.sources import scratch
 from followthrough.sources.schemas import CSV_LINES, EVENTS
 from followthrough.sources.store import Store
 from followthrough.sources.tables import Tables
 from followthrough.streaming import absence, compliance, event_log, file_ingest, health, live_ledger, repeats
 from followthrough.streaming.replay import read_inbox
 from tests.made_up import attempt_event, heartbeat, lead, lead_event, odd_tables
-from tests.support import arrow_table, assert_same_rows, at, by_key, rows_of, stated_result, write_tables
+from tests.support import arrow_table, assert_same_rows, at, by_key, frame, rows_of, stated_result, write_tables
 
 
 class CrashingStore(Store):
@@ -180,3 +181,25 @@ def test_csv_files_are_picked_up_from_a_folder(spark, store, tmp_path):
         for table, first in (("leads", "monday"), ("outreach_attempts", "tuesday"))
         for number, text in ((2, first), (3, ""), (4, "last"))
     ]
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, store, tmp_path):
+    with store.release() as draft:
+        draft.notes["batch_id"] = 7
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        event_log.start_event_log(read_inbox(spark, str(tmp_path)), store)
+
+
+def test_a_running_job_follows_its_inbox_and_leaves_no_scratch_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    feed = Feed(spark, tmp_path, absence.start_deadline_alerts)
+    store = Store(spark, feed.output)
+    job = absence.start_deadline_alerts(read_inbox(spark, str(feed.inbox)), store, interval="100 milliseconds")
+    try:
+        for alerts, event in enumerate([announce("L-1", "09:00"), heartbeat("H-1", on_monday("10:00"))]):
+            frame(spark, [event], EVENTS).write.mode("append").parquet(str(feed.inbox))
+            job.processAllAvailable()
+            assert absence.deadline_alerts(store.current).count() == alerts
+    finally:
+        job.stop()
+    assert not list((tmp_path / "shared").iterdir())
