@@ -33,18 +33,30 @@ SCORECARD = "extract_scorecard"
 EXPORTED_TIME_FORMATS = ("yyyy-MM-dd H:mm:ss.SSSSSS",)
 
 
-def _store_table(draft: Draft, rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _store_table(draft: Draft, rows: DataFrame, spec: TableSpec, sort_by_lead: bool = False) -> DataFrame:
     table = rows.select(*spec.columns)
+    if sort_by_lead:
+        # With the primary key in the order, a hot lead's attempts spread over several files.
+        table = table.orderBy("lead_id", spec.key)
     return draft.replace(spec.name, with_phone_key(table) if spec is LEADS else table)
 
 
 def refresh_tables(
-    extract_dir: str, store: Store, multiline: bool = False, time_formats: Sequence[str] = EXPORTED_TIME_FORMATS
+    extract_dir: str,
+    store: Store,
+    multiline: bool = False,
+    time_formats: Sequence[str] = EXPORTED_TIME_FORMATS,
+    sort_by_lead: bool = False,
 ) -> DataFrame:
     """Replace both tables with the extract's two CSV files, unless any row of either is bad.
 
-    `time_formats` are layouts to accept beside the usual one, and `multiline` allows line breaks in values.
     Returns each table's `row_count` and `bad_rows`, and whether the extract was `loaded`.
+
+    Args:
+        multiline: allow line breaks inside quoted values.
+        time_formats: layouts of a time to accept beside the usual one.
+        sort_by_lead: store both tables in order of lead id. For one shuffle now, a search by id reads a few
+            row groups instead of the log, and every roll-up is nearly finished before its shuffle.
     """
 
     def checked(spec: TableSpec) -> DataFrame:
@@ -58,7 +70,7 @@ def refresh_tables(
     if is_loadable:
         with store.release() as draft:
             for rows, spec in ((leads, LEADS), (attempts, ATTEMPTS)):
-                written, read = _store_table(draft, rows, spec).count(), report[spec.name].row_count
+                written, read = _store_table(draft, rows, spec, sort_by_lead).count(), report[spec.name].row_count
                 if written != read:
                     raise RuntimeError(f"{spec.name}: read {read} rows but wrote {written}")
     schema = "table_name string, row_count bigint, bad_rows bigint, loaded boolean"

@@ -68,18 +68,20 @@ def trace_journeys(attempts: DataFrame) -> DataFrame:
     step = {"opener": F.struct(*ATTEMPT_ORDER, "agent_id"), "what_happened": attempt.journey_step()}
     of_steps = joined(F.col("step"), lambda steps: steps["opener"]["agent_id"])
     of_slices = joined(F.struct(*of_steps), lambda slices: F.flatten(slices["agent_ids"]))
-    return by_lead(attempts.withColumn("step", F.struct(*named(step)))).aggregate(of_steps, of_slices)
+    traced = by_lead(attempts.withColumn("step", F.struct(*named(step)))).aggregate(of_steps, of_slices)
+    return traced.select(
+        "lead_id", "what_happened", "opener.agent_id", F.size("agent_ids").cast("long").alias("agents")
+    )
 
 
 def with_activity(leads: DataFrame, attempts: DataFrame, journeys: bool = False, **more: Column) -> DataFrame:
     """Every lead with its tallies, its first agent, its number of agents and any further aggregates.
 
     Without attempts a lead's counts are 0 and its milestones null. Everything is combined map-side, so a
-    lead in a retry loop costs one row per map task. Its set of agents is bounded by the staff roster.
-    Spark drops whichever aggregates a query doesn't use.
+    lead in a retry loop costs one row per map task, and Spark drops the aggregates that a query doesn't use.
 
     `journeys` adds `what_happened`. That takes a second aggregation, because one that builds lists runs
-    outside generated code and would take the tallies with it.
+    outside generated code and would take the tallies with it. The agents are then read off the journey.
     """
     summary = {**tallies(), **more}
     defaults = dict.fromkeys([*COUNTS, "agents"], 0)
@@ -87,13 +89,8 @@ def with_activity(leads: DataFrame, attempts: DataFrame, journeys: bool = False,
         leads = leads.join(trace_journeys(attempts), "lead_id", "left")
         defaults["what_happened"] = EMPTY_JOURNEY
     else:
-        summary |= {"opener": F.min(F.struct(*ATTEMPT_ORDER, "agent_id")), "agent_ids": F.collect_set("agent_id")}
-    return (
-        leads.join(attempts.groupBy("lead_id").agg(*named(summary)), "lead_id", "left")
-        .withColumns({"agents": F.array_size("agent_ids").cast("long"), "agent_id": F.col("opener.agent_id")})
-        .drop("agent_ids", "opener")
-        .fillna(defaults)
-    )
+        summary |= {"agent_id": F.min_by("agent_id", attempt.position()), "agents": F.count_distinct("agent_id")}
+    return leads.join(attempts.groupBy("lead_id").agg(*named(summary)), "lead_id", "left").fillna(defaults)
 
 
 def nth_attempt_time(attempts: DataFrame, nth: int, name: str) -> DataFrame:

@@ -39,7 +39,7 @@ def cluster_leads(leads: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFra
         .agg(
             F.min("lead_id").alias("cluster_id"),
             F.count("*").alias("cluster_leads"),
-            F.size(F.collect_set("source")).cast("long").alias("cluster_partners"),
+            F.count_distinct("source").alias("cluster_partners"),
         )
         .where(F.col("cluster_leads") > 1)
     )

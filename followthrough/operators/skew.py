@@ -40,21 +40,24 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
-    """A sample and the number of its rows that stand for one slice. None if all rows fit one task."""
+def _sample(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | None:
+    """A sample and the number of its rows that stand for one slice. None if no group is worth cutting.
+
+    Rows without keys are all one group, which is cut whatever its size.
+    """
     spark = rows.sparkSession
-    if _estimated_bytes(rows) < MIN_SLICED_BYTES.of(spark):
+    if keys and _estimated_bytes(rows) < MIN_SLICED_BYTES.of(spark):
         return None
     total = rows.count()
     slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(total // slices, MIN_SLICE_ROWS.of(spark))
+    slice_rows = max(total // slices, MIN_SLICE_ROWS.of(spark) if keys else SAMPLES_PER_SLICE)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     return (rows.sample(stride / slice_rows, seed=0), stride) if total > slice_rows else None
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each group that is larger than a slice, and the number of slices that it needs."""
-    if not (sampled := _sample(rows)):
+    if not (sampled := _sample(rows, keys)):
         return {}
     sample, stride = sampled
     sizes = sample.groupBy(_group_hash(keys)).count().where(F.col("count") >= stride)
@@ -111,7 +114,7 @@ class _Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
-        if not (sampled := _sample(rows)):
+        if not (sampled := _sample(rows, keys)):
             return None
         sample, stride = sampled
         places = sample.select(_group_hash(keys).alias(_GROUP), *order)

@@ -20,9 +20,10 @@ def load_extract(
     output_dir: str | None = None,
     multiline: bool = False,
     time_formats: Sequence[str] = loading.EXPORTED_TIME_FORMATS,
+    sort_by_lead: bool = False,
 ) -> DataFrame:
     """Replace both tables with the folder's `leads.csv` and `outreach_log.csv`, unless any row is bad."""
-    return loading.refresh_tables(data_dir, open_store(spark, output_dir), multiline, time_formats)
+    return loading.refresh_tables(data_dir, open_store(spark, output_dir), multiline, time_formats, sort_by_lead)
 
 
 def read_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ class Limit(NamedTuple):
 
 
 # Inputs smaller than this fit one task whole, so they are not searched for hot keys.
-MIN_SLICED_BYTES = Limit("spark.followthrough.minSlicedBytes", 4 << 20)
+MIN_SLICED_BYTES = Limit("spark.followthrough.minSlicedBytes", 1 << 20)
 # A hot group is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Limit("spark.followthrough.minSliceRows", 20_000)
 # Narrow lookup tables are broadcast up to this many rows, and shuffled with hot keys spread beyond it.

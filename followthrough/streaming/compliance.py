@@ -42,7 +42,7 @@ def start_compliance_alerts(
     def check(increment: Increment) -> None:
         draft = increment.draft
         usable = increment.rows.where(concerns_a_lead())
-        earlier_events = draft.read(CHECKED_EVENTS, if_absent=usable.schema)
+        earlier_events = draft.read(CHECKED_EVENTS, if_absent=usable.schema).select(*usable.columns)
         new_events = increment.first_deliveries(CHECKED_EVENTS, usable)
         just_announced = new_events.where(is_announcement).select("lead_id")
         attempts = new_events.unionByName(increment.narrow(earlier_events, just_announced)).where(~is_announcement)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from followthrough.operators.events import is_kind, parked_reason
 from followthrough.sources.schemas import EVENTS
 from followthrough.sources.store import Release, Store
-from followthrough.streaming.increments import Increment, start_job
+from followthrough.streaming.increments import EVENT_DATE, Increment, start_job
 from followthrough.vocabulary import EventKind
 
 EVENT_LOG = "event_log"
@@ -29,4 +29,4 @@ def start_event_log(events: DataFrame, store: Store, interval: str | None = None
 def recorded_events(release: Release) -> DataFrame:
     """The log and the dead letters together. `parked_reason` is null for the events in the log."""
     parked = release.read(DEAD_LETTERS, if_absent=f"{EVENTS}, parked_reason string")
-    return release.read(EVENT_LOG, if_absent=EVENTS).unionByName(parked, allowMissingColumns=True)
+    return release.read(EVENT_LOG, if_absent=EVENTS).unionByName(parked, allowMissingColumns=True).drop(EVENT_DATE)

@@ -15,6 +15,7 @@ from followthrough.sources.scratch import materialize_in, scratch_folder
 from followthrough.sources.store import Draft, Release, Store
 
 CHECKPOINT = "_checkpoint"
+EVENT_DATE = "event_date"
 
 
 def stream_clock(release: Release) -> Column:
@@ -65,15 +66,17 @@ class Increment:
     def first_deliveries(self, table: str, events: DataFrame) -> DataFrame:
         """Append to a table the events that it doesn't hold yet, and return them.
 
-        A redelivery is an exact copy, so only the stored events from this micro-batch's span of event
-        time are read. Parquet statistics skip the rest, however long the history is.
+        A redelivery is an exact copy, so only the stored events from this micro-batch's span of days are
+        read. The table gains an `event_date` for that, because Spark skips Parquet row groups by a date
+        but not by a wall-clock time.
         """
-        stored = self.draft.read(table, if_absent=events.schema)
-        in_span = stored.where(F.col("event_time").between(wall_clock(self._earliest), wall_clock(self._latest)))
-        seen = in_span.select("event_id")
+        dated = events.distinct().withColumn(EVENT_DATE, F.to_date("event_time"))
+        first_day, last_day = (F.to_date(wall_clock(moment)) for moment in (self._earliest, self._latest))
+        stored = self.draft.read(table, if_absent=dated.schema)
+        seen = stored.where(F.col(EVENT_DATE).between(first_day, last_day)).select("event_id")
         if self._is_small:
             seen = F.broadcast(self.narrow(seen, events.select("event_id")))
-        return self.draft.append(table, events.distinct().join(seen, "event_id", "left_anti"))
+        return self.draft.append(table, dated.join(seen, "event_id", "left_anti")).drop(EVENT_DATE)
 
 
 def start_job(

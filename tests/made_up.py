@@ -56,6 +56,7 @@ _SOURCES = [
 ]
 _NAMES = ["Ada", "Ada ", "A", "da", "", "a,b", 'say "hi"', "back\\slash", "Zoë", "#1", "null"]
 _STATUSES = ["no_answer"] * 4 + ["delivered", "voicemail", "completed", "failed_err30006_landline"] * 2
+_USUAL_JOURNEY = [("call", "no_answer"), ("sms", "delivered"), ("call", "completed")]
 _ODD_STATUSES = ["busy", "Completed", "completed ", "failed", "FAILED", " failed", ""]
 _SPOILED = {
     "received_at": ["", "pending", "2026-02-30 10:00", "2026-01-05 24:00", "2026-1-5 10:00", "2026-01-05 10:00:00.5"],
@@ -134,29 +135,26 @@ class _Dice(random.Random):
             status=self.choice(["new", "new", "New", "connected", "needs_attention"]),
         )
 
+    def steps(self, statuses):
+        return [(self.choice(["call", "call", "sms"]), status) for status in statuses]
+
+    def journey(self):
+        if self.random() < 0.3:
+            return _USUAL_JOURNEY[: self.choice([1, 2, 3, 3, 3, 3, 3])]
+        return self.steps(self.choices(_STATUSES * 3 + _ODD_STATUSES, k=self.choice([0, 1, 1, 2, 2, 3, 5])))
+
     def attempts(self, leads, prefix):
         """A few attempts for most leads, and a long run of failures for the first."""
-        plans = [
-            (row, self.choices(_STATUSES * 3 + _ODD_STATUSES, k=self.choice([0, 1, 1, 2, 2, 3, 5])))
-            for row in leads[1:]
-        ]
-        plans.append((leads[0], ["failed_err30006_landline"] * len(leads) + ["no_answer", "completed", "failed"]))
-        attempts = []
-        for row, statuses in plans:
+        loop = self.steps(["failed_err30006_landline"] * len(leads) + ["no_answer", "completed", "failed"])
+        plans = [(loop, _RETRY_SECONDS), *((self.journey(), _GAP_SECONDS) for _ in leads[1:])]
+        made = []
+        for row, (steps, gaps) in zip(leads, plans, strict=True):
             moment = row["received_at"]
-            for status in statuses:
-                moment = self.after(moment, _RETRY_SECONDS if row is leads[0] else _GAP_SECONDS)
-                values = (
-                    row["lead_id"],
-                    self.choice(["call", "call", "sms"]),
-                    moment,
-                    status,
-                    f"A-{self.randrange(4)}",
-                )
-                attempts.append(dict(zip(ATTEMPTS.columns[1:], values, strict=True)))
-        return [
-            {"attempt_id": f"{prefix}-{index}", **row} for index, row in enumerate(self.sample(attempts, len(attempts)))
-        ]
+            for channel, status in steps:
+                moment = self.after(moment, gaps)
+                made.append((row["lead_id"], channel, moment, status, f"A-{self.randrange(4)}"))
+        self.shuffle(made)
+        return [dict(zip(ATTEMPTS.columns, (f"{prefix}-{n}", *values), strict=True)) for n, values in enumerate(made)]
 
     def as_text(self, row, fault_share):
         def spell(name, value):

@@ -31,8 +31,8 @@ def output(tmp_path):
 def test_a_loaded_extract_equals_its_source_and_can_be_queried(spark, odd, odd_dir, tmp_path, output):
     write_table(odd.leads, f"{tmp_path}/leads.csv", LEADS)
     write_table(odd.attempts, f"{tmp_path}/outreach_log.csv", ATTEMPTS)
-    for _ in range(2):
-        report = loads.load_extract(spark, str(tmp_path), output_dir=output, multiline=True)
+    for is_sorted in (False, True):
+        report = loads.load_extract(spark, str(tmp_path), output_dir=output, multiline=True, sort_by_lead=is_sorted)
         assert sorted(map(tuple, report.collect())) == [
             ("leads", odd.leads.count(), 0, True),
             ("outreach_attempts", odd.attempts.count(), 0, True),

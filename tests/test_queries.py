@@ -37,6 +37,7 @@ def runs(request):
 @pytest.mark.parametrize("kind", INPUTS)
 def test_query_matches_its_statement(runs, request, kind, name):
     expected = stated_result(request.getfixturevalue(INPUTS[kind][1]), name)
+    assert expected.num_rows or kind == "empty"
     plan, actual = runs.pop((kind, name)).result()
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
