@@ -42,18 +42,21 @@ def parse_boolean(text: ColumnLike) -> Column:
 
 
 def split_csv_line(line: ColumnLike) -> Column:
-    """The fields of one CSV line, quotes still on. Null if its quoting is broken."""
+    """The values of one CSV line, or null if its quoting is broken.
+
+    An unquoted empty field is null and a quoted one is empty text.
+    """
     line = as_column(line)
-    return first_match(
+    fields = first_match(
         (~line.contains('"'), F.split(line, ",")),
         (
             line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
             F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
         ),
     )
+    return F.transform(fields, _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """The value of a CSV field. An unquoted empty field is null and a quoted one is empty text."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return first_match((field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))), (field != "", field))

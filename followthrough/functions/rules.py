@@ -4,6 +4,8 @@ Each rule reads columns by their ledger names: the lead's own, the activity coun
 from `operators.activity`, and the results of earlier rules.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -133,28 +135,30 @@ def contacted_after_connect() -> Column:
     return is_true(F.col("last_attempt_at") > F.col("first_connect_at"))
 
 
-def pending_action(policy: Policy) -> Column:
-    """The outreach still owed to the lead. Null once it has connected or had its whole cadence."""
+def outreach_owed(policy: Policy) -> dict[str, Column]:
+    """`pending_action` and its `next_action_due_at`. Both are null once a lead has connected or had its cadence."""
     text_is_owed = may_text() & (F.col("texts") == 0) & F.lit(words.SMS in policy.cadence_with_sms)
-    return look_up(
-        "primary_outcome",
-        {
-            UNTOUCHED.label: Action.FIRST_CALL,
-            DEAD_END.label: Action.CALL_INSTEAD,
-            ABANDONED.label: F.when(text_is_owed, Action.FOLLOW_UP_TEXT).otherwise(Action.FOLLOW_UP_CALL),
-        },
-    )
-
-
-def due_at(policy: Policy) -> Column:
-    """The deadline of `pending_action`."""
     timers = {
         Action.FIRST_CALL: ("received_at", policy.sla_minutes),
         Action.CALL_INSTEAD: ("last_attempt_at", policy.dead_end_retry_minutes),
         Action.FOLLOW_UP_TEXT: ("first_attempt_at", policy.text_due_minutes),
         Action.FOLLOW_UP_CALL: ("received_at", policy.second_call_due_minutes),
     }
-    return look_up("pending_action", {action: F.col(start) + wait * MINUTE for action, (start, wait) in timers.items()})
+
+    def deadline(action: str) -> Column:
+        start, minutes = timers[action]
+        return F.col(start) + minutes * MINUTE
+
+    def of_owed_action(value: Callable[[str], Column]) -> Column:
+        follow_up = F.when(text_is_owed, value(Action.FOLLOW_UP_TEXT)).otherwise(value(Action.FOLLOW_UP_CALL))
+        by_outcome = {
+            UNTOUCHED.label: value(Action.FIRST_CALL),
+            DEAD_END.label: value(Action.CALL_INSTEAD),
+            ABANDONED.label: follow_up,
+        }
+        return look_up("primary_outcome", by_outcome)
+
+    return {"pending_action": of_owed_action(F.lit), "next_action_due_at": of_owed_action(deadline)}
 
 
 def action_status(policy: Policy) -> Column:

@@ -64,8 +64,7 @@ def with_speed(activity: DataFrame, policy: Policy) -> DataFrame:
 
 def with_deadline(outcomes: DataFrame, policy: Policy) -> DataFrame:
     """Add `pending_action` and `next_action_due_at`. Both are null unless the process has failed the lead."""
-    pending = outcomes.withColumn("pending_action", rules.pending_action(policy))
-    return pending.withColumn("next_action_due_at", rules.due_at(policy))
+    return outcomes.withColumns(rules.outreach_owed(policy))
 
 
 def with_handling(activity: DataFrame, policy: Policy) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, TimestampNTZType
 
 from followthrough.functions.common import all_matches, first_match, is_true, named, or_zero
-from followthrough.functions.parsing import parse_boolean, parse_time, split_csv_line, unquote
+from followthrough.functions.parsing import parse_boolean, parse_time, split_csv_line
 from followthrough.operators.skew import join_spread
 from followthrough.sources.schemas import ATTEMPTS, LEADS, TableSpec
 
@@ -52,7 +52,7 @@ def split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     A blank line, broken quoting or the wrong number of fields leaves all those columns null.
     """
     fields = F.col("fields")
-    values = {name: F.when(F.col("well_formed"), unquote(fields[index])) for index, name in enumerate(spec.columns)}
+    values = {name: F.when(F.col("well_formed"), fields[index]) for index, name in enumerate(spec.columns)}
     return (
         lines.where(is_data_line())
         .withColumn("fields", split_csv_line("line_text"))

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from followthrough.functions.parsing import parse_boolean, parse_time, split_csv_line, unquote
+from followthrough.functions.parsing import parse_boolean, parse_time, split_csv_line
 from followthrough.jobs.loading import EXPORTED_TIME_FORMATS
 from followthrough.operators.validation import check_values
 from followthrough.sources.csv_files import read_lines, read_table, write_table
@@ -38,16 +38,12 @@ def applied(spark, expression, texts):
 @settings(max_examples=10, deadline=None, database=None)
 @given(lines=st.lists(st.text('",,a é\\\t', max_size=10), min_size=150, max_size=150))
 def test_lines_split_as_by_hand(spark, lines):
-    assert applied(spark, F.transform(split_csv_line("text"), unquote), lines) == {
-        line: split_by_hand(line) for line in lines
-    }
+    assert applied(spark, split_csv_line("text"), lines) == {line: split_by_hand(line) for line in lines}
 
 
 def test_very_long_lines_are_split_whole(spark):
     lines = ['a,"' + 'x,""y' * 100_000 + '"', '"' + '""' * 100_000, '"",' * 50_000]
-    assert applied(spark, F.transform(split_csv_line("text"), unquote), lines) == {
-        line: split_by_hand(line) for line in lines
-    }
+    assert applied(spark, split_csv_line("text"), lines) == {line: split_by_hand(line) for line in lines}
 
 
 def test_times(spark):

@@ -53,3 +53,13 @@ def test_a_sliced_join_and_its_windows_share_one_shuffle_of_the_log(strained_spa
     rows = by_lead(tables.attempts).join(tables.leads.select("lead_id")).with_position("n").with_previous().result()
     text = plan_of(rows)
     assert text.index("SortMergeJoin") < text.index("Exchange")
+
+
+@pytest.mark.parametrize(
+    "name", ["read_lead_files", "filtered_attempt_history", "taxonomy_counts", "gated_actions", "log_zone_sensitivity"]
+)
+def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark, sample_dir, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    named_queries()[name](session, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
