@@ -111,8 +111,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in named_queries().items()))
         return
 
     is_query = arguments.command == "run"

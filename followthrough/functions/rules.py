@@ -76,7 +76,8 @@ def ended_as(*outcomes: Outcome) -> Column:
 
 def outcome_attribute(name: str) -> Column:
     """The `group`, `area` or `owner` of the lead's outcome."""
-    return look_up("primary_outcome", {each.label: getattr(each, name) for each in words.OUTCOMES})
+    table = F.create_map(*(F.lit(text) for each in words.OUTCOMES for text in (each.label, getattr(each, name))))
+    return table[F.col("primary_outcome")]
 
 
 def is_process_failure() -> Column:

@@ -32,8 +32,10 @@ def elapsed(start: ColumnLike, end: ColumnLike, unit: timedelta = SECOND) -> Col
 
 
 def elapsed_whole(start: ColumnLike, end: ColumnLike, unit: timedelta) -> Column:
-    """The signed time from `start` to `end` to the nearest `unit`, with halves going away from zero."""
-    return F.round(elapsed(start, end, unit)).cast("int")
+    """The signed time from `start` to `end` to the nearest minute or hour, with halves going away from zero."""
+    # Half a minute or hour is a whole number of seconds, so dropping the fraction first changes nothing.
+    seconds = (as_column(end) - as_column(start)).cast("long")
+    return F.round(seconds / unit.total_seconds()).cast("int")
 
 
 def tick(moment: ColumnLike, length: timedelta = SECOND) -> Column:

@@ -31,6 +31,7 @@ from followthrough.sources.schemas import ATTEMPTS, LEADS
 from followthrough.sources.scratch import materialize
 from followthrough.sources.store import Store
 
+STARTING_LEDGER = "starting_ledger"
 ADDED_LEADS = "added_leads"
 ADDED_ATTEMPTS = "added_attempts"
 
@@ -51,15 +52,16 @@ def merge_events(
     """Merge the events into the store's ledger, and return that ledger with each row's `change_type`.
 
     The first run builds the starting ledger from `leads` and `attempts`, which must stay the same from then
-    on. Rows added from events are kept beside the ledger, so events that come again add nothing. An attempt
-    whose lead is not known yet waits there and counts once the lead arrives.
+    on. `change_type` compares with that ledger, so a rerun reports the same. Rows added from events are kept
+    beside the ledger, so events that come again add nothing, and neither does a second announcement of a lead.
+    An attempt whose lead is not known yet waits there and counts once the lead arrives.
     """
-    if LEDGER not in store.current:
+    if STARTING_LEDGER not in store.current:
         with store.release() as draft:
-            draft.replace(LEDGER, build_ledger(leads, attempts, zip_timezones, policy))
+            draft.replace(STARTING_LEDGER, build_ledger(leads, attempts, zip_timezones, policy))
 
     with store.release() as draft:
-        before = draft.read(LEDGER)
+        before = draft.read(LEDGER if ADDED_LEADS in draft else STARTING_LEDGER)
         known_leads = leads.select(*LEADS.columns).union(draft.read(ADDED_LEADS, if_absent=LEADS.schema))
         known_attempts = attempts.select(*ATTEMPTS.columns).union(draft.read(ADDED_ATTEMPTS, if_absent=ATTEMPTS.schema))
         announced = event.earliest_announcements(event.announcements(events)).drop("event_id")
@@ -77,7 +79,7 @@ def merge_events(
         rebuilt = judge_flagged_leads(touched, their_attempts, clock, policy, zip_timezones, journeys=True)
         carried = aged(_carry_over(before, related), clock, policy)
         after = draft.replace(LEDGER, rebuilt.select(*LEDGER_COLUMNS).union(carried))
-    return _with_change_type(after, before)
+    return _with_change_type(after, store.read(STARTING_LEDGER))
 
 
 def _leads_of_touched_people(leads: DataFrame, touched_ids: DataFrame) -> DataFrame:

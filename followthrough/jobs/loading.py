@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followthrough.jobs.parallel import side_by_side
 from followthrough.jobs.publishing import LEDGER
 from followthrough.operators import validation
 from followthrough.operators.kpis import scorecard
@@ -64,15 +65,17 @@ def refresh_tables(
         rows = validation.check_values(raw, spec, time_formats)
         return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
-    leads, attempts = checked(LEADS), checked(ATTEMPTS)
+    def load(rows: DataFrame, spec: TableSpec) -> None:
+        written, read = _store_table(draft, rows, spec, sort_by_lead).count(), report[spec.name].row_count
+        if written != read:
+            raise RuntimeError(f"{spec.name}: read {read} rows but wrote {written}")
+
+    leads, attempts = side_by_side(store.spark, checked, [(LEADS,), (ATTEMPTS,)])
     report = {row.table_name: row for row in validation.count_bad_rows(leads, attempts).collect()}
     is_loadable = not any(row.bad_rows for row in report.values())
     if is_loadable:
         with store.release() as draft:
-            for rows, spec in ((leads, LEADS), (attempts, ATTEMPTS)):
-                written, read = _store_table(draft, rows, spec, sort_by_lead).count(), report[spec.name].row_count
-                if written != read:
-                    raise RuntimeError(f"{spec.name}: read {read} rows but wrote {written}")
+            side_by_side(store.spark, load, [(leads, LEADS), (attempts, ATTEMPTS)])
     schema = "table_name string, row_count bigint, bad_rows bigint, loaded boolean"
     return literal_table(store.spark, schema, [(*row, is_loadable) for row in report.values()])
 
@@ -81,10 +84,11 @@ def _check_lines(
     lead_lines: DataFrame, attempt_lines: DataFrame, draft: Draft
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse every line once and write the violation report. Returns both tables' typed lines and the report."""
-    leads, attempts = (
-        materialize(validation.check_values(validation.split_lines(lines, spec), spec))
-        for lines, spec in ((lead_lines, LEADS), (attempt_lines, ATTEMPTS))
-    )
+
+    def checked(lines: DataFrame, spec: TableSpec) -> DataFrame:
+        return materialize(validation.check_values(validation.split_lines(lines, spec), spec))
+
+    leads, attempts = side_by_side(draft.spark, checked, [(lead_lines, LEADS), (attempt_lines, ATTEMPTS)])
     return leads, attempts, draft.replace(VIOLATIONS, validation.list_violations(leads, attempts))
 
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followthrough.jobs.parallel import side_by_side
 from followthrough.operators import kpis
 from followthrough.operators.activity import log_clock
 from followthrough.operators.history import describe_attempts
@@ -42,17 +43,18 @@ def refresh_dashboard(
     with store.release() as draft:
         ledger = draft.replace(LEDGER, build_ledger(leads, attempts, zip_timezones, policy))
         views = {
-            ATTEMPT_DETAIL: describe_attempts(leads, attempts, zip_timezones, policy),
-            "kpi_summary": kpis.compare_with_targets(ledger, targets),
-            "outcome_distribution": kpis.count_outcomes(ledger),
-            "stage_by_action_status": kpis.cross_stage_and_status(ledger, policy),
-            "exception_queue": overdue_queue(ledger),
-            "partner_scorecard": kpis.scorecard(ledger, "source"),
+            ATTEMPT_DETAIL: lambda: describe_attempts(leads, attempts, zip_timezones, policy),
+            "kpi_summary": lambda: kpis.compare_with_targets(ledger, targets),
+            "outcome_distribution": lambda: kpis.count_outcomes(ledger),
+            "stage_by_action_status": lambda: kpis.cross_stage_and_status(ledger, policy),
+            "exception_queue": lambda: overdue_queue(ledger),
+            "partner_scorecard": lambda: kpis.scorecard(ledger, "source"),
         }
-        published = {LEDGER: ledger} | {name: draft.replace(name, rows) for name, rows in views.items()}
-    store.current.register_views(*published, database=database)
+        side_by_side(store.spark, lambda name, build: draft.replace(name, build()), views.items())
+    datasets = [LEDGER, *views]
+    store.current.register_views(*datasets, database=database)
 
     sizes = (
-        rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name, rows in published.items()
+        store.read(name).select(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name in datasets
     )
     return reduce(DataFrame.union, sizes).withColumn("as_of", log_clock(attempts))

@@ -1,6 +1,7 @@
 """Telling the CRM what happened to its leads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from followthrough.operators.actions import apply_status_changes, status_changes
 from followthrough.policy import DEFAULT_POLICY, Policy
@@ -13,12 +14,14 @@ STATUS_CHANGES = "status_changes"
 def write_back_statuses(
     starting_leads: DataFrame, attempts: DataFrame, store: Store, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Publish and return the feed of wrong statuses, and apply it to the store's lead table in the same release.
+    """Find the wrong statuses, add them to the change feed and apply them to the store's lead table, all at once.
 
     `starting_leads` is copied into the store on the first run only, so a second run finds nothing to change.
+    The feed only grows, and a consumer resumes it by its `release` column. Returns this run's changes.
     """
     with store.release() as draft:
         leads = draft.read(LEADS.name) if LEADS.name in draft else draft.replace(LEADS.name, starting_leads)
-        changes = draft.replace(STATUS_CHANGES, status_changes(leads, attempts, policy))
+        found = status_changes(leads, attempts, policy).withColumn("release", F.lit(draft.number))
+        changes = draft.append(STATUS_CHANGES, found).drop("release")
         draft.replace(LEADS.name, apply_status_changes(leads, changes))
     return changes

@@ -107,7 +107,7 @@ def _score_profiles(profiles: DataFrame, inputs: list[str], training_leads: int)
         "features", F.explode(F.create_map(F.lit(1.0), "yes", F.lit(0.0), "no")).alias("label", "leads")
     )
     regression = LogisticRegression(
-        weightCol="leads", regParam=PRIOR_PRECISION / training_leads, standardization=False, maxIter=100, tol=1e-6
+        weightCol="leads", regParam=PRIOR_PRECISION / training_leads, standardization=False, maxIter=100, tol=1e-4
     )
     model = regression.fit(examples.where(F.col("leads") > 0))
     return model.transform(hashed).withColumn("probability", vector_to_array("probability")[1])

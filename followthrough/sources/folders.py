@@ -9,9 +9,10 @@ class Folder:
     """A folder, which need not exist yet, on whatever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(given).toString().rstrip("/")
 
     def _entry(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -93,7 +93,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).path
         self._releases = Folder(spark, f"{self.root}/_releases")
         self.current = Release(spark, self.root, number=0, tables={}, notes={})
         if published := [name for name in self._releases.names() if name.endswith(".json")]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from followthrough.jobs import intake, loading
 from followthrough.jobs.ledger_merge import merge_events
 from followthrough.jobs.publishing import LEDGER
+from followthrough.jobs.writeback import STATUS_CHANGES
 from followthrough.operators.actions import apply_status_changes
 from followthrough.operators.ledger import build_ledger
 from followthrough.plans.controls import queries as controls
@@ -158,6 +159,7 @@ def test_writeback_changes_only_statuses_and_only_once(spark, odd, odd_dir, outp
     assert_same_rows(copy, expected)
     assert_same_rows(apply_status_changes(copy, feed), expected)
     assert controls.crm_status_writeback(spark, odd_dir, output_dir=output).isEmpty()
+    assert_same_rows(Store(spark, output).read(STATUS_CHANGES).drop("release"), feed)
 
 
 def test_merging_events_in_portions_gives_the_whole_ledger_built_afresh(spark, odd, odd_dir, store):
@@ -171,5 +173,7 @@ def test_merging_events_in_portions_gives_the_whole_ledger_built_afresh(spark, o
     merge(odd.events.where("kind = 'attempt'"))
     with stopped_before_publishing():
         merge(odd.events)
-    assert_same_rows(merge(odd.events).drop("change_type"), afresh)
-    assert_same_rows(merge(odd.events), [row | {"change_type": "unchanged"} for row in afresh])
+    changes = by_key(stated_result(odd_dir, "incremental_ledger_merge"), "lead_id")
+    expected = [row | {"change_type": changes[row["lead_id"]]["change_type"]} for row in afresh]
+    for _ in range(2):
+        assert_same_rows(merge(odd.events), expected)

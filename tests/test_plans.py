@@ -5,6 +5,7 @@ import re
 import pytest
 
 from followthrough.operators.activity import by_lead
+from followthrough.operators.ledger import build_ledger
 from followthrough.plans.catalog import named_queries
 from followthrough.sources.tables import Tables
 from tests.support import plan_of
@@ -55,11 +56,17 @@ def test_a_sliced_join_and_its_windows_share_one_shuffle_of_the_log(strained_spa
     assert text.index("SortMergeJoin") < text.index("Exchange")
 
 
-@pytest.mark.parametrize(
-    "name", ["read_lead_files", "filtered_attempt_history", "taxonomy_counts", "gated_actions", "log_zone_sensitivity"]
-)
-def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark, sample_dir, capsys, name):
+def whole_ledger(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    return build_ledger(tables.leads, tables.attempts, tables.zip_timezones)
+
+
+WIDEST = ["read_lead_files", "filtered_attempt_history", "taxonomy_counts", "gated_actions", "log_zone_sensitivity"]
+
+
+@pytest.mark.parametrize("query", [whole_ledger, *map(named_queries().get, WIDEST)])
+def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark, sample_dir, capsys, query):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    named_queries()[name](session, sample_dir).explain("codegen")
+    query(session, sample_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
