@@ -16,7 +16,16 @@ from followthrough.plans.catalog import named_queries
 from followthrough.session import build_session
 from followthrough.sources.store import Store
 from followthrough.sources.tables import Tables
-from followthrough.streaming import absence, compliance, event_log, file_ingest, health, live_ledger, repeats
+from followthrough.streaming import (
+    absence,
+    compliance,
+    event_log,
+    file_ingest,
+    health,
+    live_ledger,
+    repeats,
+    retry_loops,
+)
 from followthrough.streaming.replay import read_inbox
 
 STREAMING_JOBS = {
@@ -28,6 +37,7 @@ STREAMING_JOBS = {
     "compliance_alerts": compliance.start_compliance_alerts,
     "repeat_person_alerts": repeats.start_repeat_person_alerts,
     "hourly_health": health.start_hourly_health,
+    "retry_loop_alerts": retry_loops.start_retry_loop_alerts,
 }
 
 

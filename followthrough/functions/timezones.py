@@ -16,6 +16,11 @@ _UNIX_EPOCH_TICK = (UNIX_EPOCH - datetime.min) // SECOND
 _LARGEST_CLOCK_CHANGE = 2 * HOUR
 
 
+def read_as_utc(moment: ColumnLike) -> Column:
+    """The wall-clock time, to the second, in the zoned type that zone functions and watermarks require."""
+    return F.timestamp_seconds(tick(moment) - _UNIX_EPOCH_TICK)
+
+
 def instant_of(moment: ColumnLike, zone: str) -> Column:
     """The instant, to the second, at which clocks in `zone` show this wall-clock time.
 
@@ -23,7 +28,7 @@ def instant_of(moment: ColumnLike, zone: str) -> Column:
     times but takes the first pass through a repeated one, so the offset in force a little later is
     used whenever it leads back to the same reading.
     """
-    reading = F.timestamp_seconds(tick(moment) - _UNIX_EPOCH_TICK)
+    reading = read_as_utc(moment)
     by_later_offset = F.to_utc_timestamp(reading + _LARGEST_CLOCK_CHANGE, zone) - _LARGEST_CLOCK_CHANGE
     leads_back = F.from_utc_timestamp(by_later_offset, zone) == reading
     return F.when(leads_back, by_later_offset).otherwise(F.to_utc_timestamp(reading, zone))

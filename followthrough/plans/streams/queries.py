@@ -10,13 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from followthrough.functions.wallclock import tick
+from followthrough.functions.common import or_zero
+from followthrough.functions.wallclock import MINUTE, elapsed, tick
 from followthrough.operators.validation import stack_tables
 from followthrough.plans.outputs import open_store
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release
 from followthrough.sources.tables import Tables
-from followthrough.streaming import absence, compliance, event_log, file_ingest, health, live_ledger, repeats
+from followthrough.streaming import (
+    absence,
+    compliance,
+    event_log,
+    file_ingest,
+    health,
+    live_ledger,
+    repeats,
+    retry_loops,
+)
 from followthrough.streaming.replay import replay
 
 
@@ -91,3 +101,13 @@ def stream_repeat_person_alerts(
 def stream_hourly_health(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep an hourly table of the feed's leads, attempts, failures, connects and publishing lag."""
     return health.hourly_health(_backfill(Tables(spark, data_dir), output_dir, health.start_hourly_health))
+
+
+def stream_retry_loop_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Report each lead and hour in which a text was retried in vain after a permanent carrier error."""
+    tables = Tables(spark, data_dir)
+    # An archive's disorder is known beforehand, so the watermark can trail far enough to lose nothing.
+    lag = elapsed("event_time", "published_at", MINUTE)
+    disorder = tables.events.agg(or_zero(F.ceil(F.max(lag) - F.min(lag)))).first()[0]
+    release = _backfill(tables, output_dir, retry_loops.start_retry_loop_alerts, max_lateness_minutes=disorder)
+    return retry_loops.retry_loop_alerts(release)

@@ -14,7 +14,16 @@ from followthrough.sources import scratch
 from followthrough.sources.schemas import CSV_LINES, EVENTS
 from followthrough.sources.store import Store
 from followthrough.sources.tables import Tables
-from followthrough.streaming import absence, compliance, event_log, file_ingest, health, live_ledger, repeats
+from followthrough.streaming import (
+    absence,
+    compliance,
+    event_log,
+    file_ingest,
+    health,
+    live_ledger,
+    repeats,
+    retry_loops,
+)
 from followthrough.streaming.replay import read_inbox
 from tests.made_up import attempt_event, heartbeat, lead, lead_event, odd_tables
 from tests.support import arrow_table, assert_same_rows, at, by_key, frame, rows_of, stated_result, write_tables
@@ -203,3 +212,15 @@ def test_a_running_job_follows_its_inbox_and_leaves_no_scratch_files(spark, tmp_
     finally:
         job.stop()
     assert not list((tmp_path / "shared").iterdir())
+
+
+def test_the_breaker_ignores_redeliveries_and_hours_long_past(spark, tmp_path):
+    def error(lead_id, time):
+        return attempt_event(f"T-{lead_id}-{time}", lead_id, on_monday(time), "sms", "failed_err30006_landline")
+
+    feed = Feed(spark, tmp_path, partial(retry_loops.start_retry_loop_alerts, max_lateness_minutes=60))
+    assert retry_loops.retry_loop_alerts(feed.deliver(error("L-1", "12:10"), error("L-1", "12:10"))).isEmpty()
+    feed.deliver(error("L-1", "12:17"), crash="after")
+    release = feed.deliver(error("L-1", "12:03"), error("L-2", "09:00"), error("L-2", "09:07"))
+    [alert] = retry_loops.retry_loop_alerts(release).collect()
+    assert tuple(alert) == ("L-1", on_monday("12:00"), on_monday("12:03"), on_monday("12:17"))
