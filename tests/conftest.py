@@ -14,7 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Many tiny jobs never repay the optimizing compiler, so leaving it off halves the time of the suite.
+        # Many tiny jobs never repay the optimizing compiler, so it is left off.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
