@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from followthrough import vocabulary as words
 from followthrough.functions.common import ColumnLike, as_column, first_match, is_true, look_up
+from followthrough.functions.contacts import is_dialable
 from followthrough.functions.wallclock import HOUR, MINUTE, elapsed_whole
 from followthrough.policy import Policy
 from followthrough.vocabulary import (
@@ -136,6 +137,20 @@ def contacted_after_connect() -> Column:
     return is_true(F.col("last_attempt_at") > F.col("first_connect_at"))
 
 
+def has_unusable_contact() -> Column:
+    """Whether the lead lacks an email or a phone that can be dialed."""
+    return F.col("email").isNull() | ~is_true(is_dialable())
+
+
+def duplicate_flags() -> dict[str, Column]:
+    """Whether the person has another lead and whether an earlier one, from `leads_for_person` and `first_seen`."""
+    has_twin = is_true(F.col("leads_for_person") > 1)
+    return {
+        "flag_duplicate_journey": has_twin,
+        "flag_repeat_lead": has_twin & (F.col("received_at") > F.col("first_seen")),
+    }
+
+
 def outreach_owed(policy: Policy) -> dict[str, Column]:
     """`pending_action` and its `next_action_due_at`. Both are null once a lead has connected or had its cadence."""
     text_is_owed = may_text() & (F.col("texts") == 0) & F.lit(words.SMS in policy.cadence_with_sms)

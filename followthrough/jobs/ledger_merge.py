@@ -5,38 +5,38 @@ A stored row can change in three ways, and each gets the least work that is righ
     it has new attempts      its row is rebuilt from its own attempts
     it has a new twin        its duplicate flags and its advice are revised
     the clock has moved      its deadline is aged
+
+Every lookup into a stored table goes through `join_counted`, so a batch of ordinary size scans those
+tables but never shuffles them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followthrough.functions.common import first_match, is_true
+from followthrough.functions.common import first_match, named
+from followthrough.functions.rules import duplicate_flags, has_unusable_contact
 from followthrough.functions.wallclock import wall_clock
 from followthrough.jobs.publishing import LEDGER
-from followthrough.operators import events as event
-from followthrough.operators.activity import join_to_leads
+from followthrough.operators.events import announcements, earliest_announcements, logged_attempts
 from followthrough.operators.ledger import (
     LEDGER_COLUMNS,
     aged,
     build_ledger,
     judge_flagged_leads,
     with_advice,
-    with_contact_flags,
     with_crm_status,
 )
-from followthrough.operators.people import LEAD_ORDER, with_phone_key
-from followthrough.operators.skew import join_spread
+from followthrough.operators.people import with_phone_key
+from followthrough.operators.skew import join_counted
 from followthrough.policy import DEFAULT_POLICY, Policy
-from followthrough.sources.schemas import ATTEMPTS, LEADS
+from followthrough.sources.schemas import ATTEMPTS, LEADS, TableSpec
 from followthrough.sources.scratch import materialize
-from followthrough.sources.store import Store
+from followthrough.sources.store import Draft, Store
 
 STARTING_LEDGER = "starting_ledger"
 ADDED_LEADS = "added_leads"
 ADDED_ATTEMPTS = "added_attempts"
 
-_DUPLICATE_FLAGS = ("flag_duplicate_journey", "flag_repeat_lead")
-
 # A stored lead counts as updated if one of these columns changes.
 _WATCHED_COLUMNS = ("attempts", "flag_duplicate_journey", "next_action_status")
 
@@ -60,45 +60,66 @@ def merge_events(
         with store.release() as draft:
             draft.replace(STARTING_LEDGER, build_ledger(leads, attempts, zip_timezones, policy))
 
+    size = events.count()
     with store.release() as draft:
         before = draft.read(LEDGER if ADDED_LEADS in draft else STARTING_LEDGER)
-        known_leads = leads.select(*LEADS.columns).union(draft.read(ADDED_LEADS, if_absent=LEADS.schema))
-        known_attempts = attempts.select(*ATTEMPTS.columns).union(draft.read(ADDED_ATTEMPTS, if_absent=ATTEMPTS.schema))
-        announced = event.earliest_announcements(event.announcements(events)).drop("event_id")
-        logged = event.logged_attempts(events).distinct()
-        new_leads = draft.append(ADDED_LEADS, announced.join(known_leads, "lead_id", "left_anti"))
-        new_attempts = draft.append(ADDED_ATTEMPTS, logged.join(known_attempts, "attempt_id", "left_anti"))
-
-        all_leads, all_attempts = with_phone_key(known_leads.union(new_leads)), known_attempts.union(new_attempts)
-        touched_ids = new_leads.select("lead_id").union(new_attempts.select("lead_id")).distinct()
-        related = _leads_of_touched_people(all_leads, touched_ids)
-        clock = wall_clock(all_attempts.agg(F.max("attempted_at")).first()[0])
-
-        touched = related.where("is_touched")
-        their_attempts = materialize(join_to_leads(all_attempts, touched.select("lead_id"), "left_semi"))
-        rebuilt = judge_flagged_leads(touched, their_attempts, clock, policy, zip_timezones, journeys=True)
-        carried = aged(_carry_over(before, related), clock, policy)
+        leads = _extend(leads, earliest_announcements(announcements(events)), size, LEADS, draft, ADDED_LEADS)
+        attempts = _extend(attempts, logged_attempts(events).distinct(), size, ATTEMPTS, draft, ADDED_ATTEMPTS)
+        clock = wall_clock(attempts.agg(F.max("attempted_at")).first()[0])
+
+        ids = leads.where("is_new").select("lead_id").union(attempts.where("is_new").select("lead_id")).distinct()
+        touched = materialize(with_phone_key(join_counted(leads, ids, size, ["lead_id"], ["lead_id"], "left_semi")))
+        of_touched = join_counted(attempts, touched.select("lead_id"), size, ["lead_id"], ["attempt_id"], "left_semi")
+        flagged, twins = _revise_duplicates(with_phone_key(leads), touched, size)
+
+        rebuilt = judge_flagged_leads(flagged, materialize(of_touched), clock, policy, zip_timezones, journeys=True)
+        others = join_counted(before, touched.select("lead_id"), size, ["lead_id"], ["lead_id"], "left_anti")
+        carried = aged(_with_new_flags(others, twins), clock, policy)
         after = draft.replace(LEDGER, rebuilt.select(*LEDGER_COLUMNS).union(carried))
     return _with_change_type(after, store.read(STARTING_LEDGER))
 
 
-def _leads_of_touched_people(leads: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """The touched leads and all that share a phone with one, with their contact flags and `is_touched`."""
-    touched = materialize(leads.join(touched_ids, "lead_id", "left_semi"))
-    same_phone = join_spread(leads, touched.select("phone_e164").distinct(), ["phone_e164"], ["lead_id"], "left_semi")
-    twins = materialize(same_phone.select("phone_e164", *LEAD_ORDER).join(touched, "lead_id", "left_anti"))
-    related = touched.withColumn("is_touched", F.lit(True)).unionByName(twins, allowMissingColumns=True)
-    return materialize(with_contact_flags(related))
+def _extend(stored: DataFrame, offered: DataFrame, size: int, spec: TableSpec, draft: Draft, added: str) -> DataFrame:
+    """Append the offered rows with an unknown key to the table `added`. Returns all rows, with `is_new`."""
+    known = stored.select(*spec.columns).union(draft.read(added, if_absent=spec.schema))
+    repeats = join_counted(known.select(spec.key), offered.select(spec.key), size, [spec.key], [spec.key], "left_semi")
+    new = draft.append(added, offered.select(*spec.columns).join(repeats, spec.key, "left_anti"))
+    return known.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+
+
+def _revise_duplicates(leads: DataFrame, touched: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The touched leads with their contact flags, and the new duplicate flags of the earlier leads they affect.
+
+    Of a person's earlier leads only the first can change, because the others are duplicates and repeats already.
+    """
+
+    def join_by_phone(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        return join_counted(rows, lookup, size, ["phone_e164"], ["lead_id"], how)
+
+    people = materialize(
+        join_by_phone(leads, touched.select("phone_e164").distinct(), "left_semi")
+        .groupBy("phone_e164")
+        .agg(
+            F.count("*").alias("leads_for_person"),
+            F.min("received_at").alias("first_seen"),
+            F.when(F.bool_or("is_new"), F.min(F.when(~F.col("is_new"), F.col("received_at")))).alias("former_first"),
+        )
+    )
+    flagged = join_by_phone(touched, people, "left").withColumns(duplicate_flags())
+    twins = join_by_phone(leads, people.dropna(subset=["former_first"]), "inner")
+    new_flags = F.struct(*named(duplicate_flags())).alias("new")
+    return (
+        flagged.withColumn("flag_unusable_contact", has_unusable_contact()),
+        materialize(twins.where(F.col("received_at") == F.col("former_first")).select("lead_id", new_flags)),
+    )
 
 
-def _carry_over(ledger: DataFrame, related: DataFrame) -> DataFrame:
-    """The stored rows that need no rebuilding, with new duplicate flags for the twins and advice to match."""
-    news = related.select("lead_id", "is_touched", F.struct(*_DUPLICATE_FLAGS).alias("new"))
+def _with_new_flags(ledger: DataFrame, twins: DataFrame) -> DataFrame:
+    """Stored rows with the twins' new duplicate flags, and with advice to match."""
     still_owed = F.when(F.col("next_action_due_at").isNotNull(), F.col("next_expected_action"))
     return (
-        ledger.join(news, "lead_id", "left")
-        .where(~is_true("is_touched"))
-        .withColumns({name: F.coalesce(F.col("new")[name], name) for name in _DUPLICATE_FLAGS})
+        join_counted(ledger, twins, twins.count(), ["lead_id"], ["lead_id"], "left")
+        .withColumns({name: F.coalesce(F.col("new")[name], name) for name in duplicate_flags()})
         .withColumn("pending_action", still_owed)
         .transform(with_advice)
         .transform(with_crm_status)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from followthrough.functions.common import is_true
 from followthrough.functions.wallclock import HOUR, elapsed
 from followthrough.operators.people import with_phone_key
-from followthrough.operators.skew import first_rows, join_spread
+from followthrough.operators.skew import first_rows, fits_broadcast, join_spread
 from followthrough.operators.validation import is_clean, typed_values, value_faults
 from followthrough.sources.schemas import LEADS
 
@@ -113,6 +113,9 @@ def merge_deliveries(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     stored, offered = with_provenance(stored), with_provenance(accepted)
     latest = first_rows(offered, ["lead_id"], [F.desc(name) for name in ARRIVAL_ORDER]).drop("nth")
     same_lead, rival = F.col("lead_id") == F.col("rival_id"), F.col("rival_arrival")
-    kept = stored.join(arrivals(latest), same_lead & (rival > arrival), "left_anti")
+    challengers = arrivals(latest)
+    if fits_broadcast(challengers, at_most=accepted.count()):
+        challengers = F.broadcast(challengers)
+    kept = stored.join(challengers, same_lead & (rival > arrival), "left_anti")
     applied = latest.join(arrivals(stored), same_lead & (rival >= arrival), "left_anti")
     return kept.union(applied)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from followthrough.functions import rules
 from followthrough.functions.common import is_true
-from followthrough.functions.contacts import is_dialable
 from followthrough.functions.timezones import instant_of
 from followthrough.functions.wallclock import HOUR, elapsed_whole, wall_clock
 from followthrough.operators.activity import COUNTS, MILESTONES, log_clock, with_activity
@@ -123,8 +122,7 @@ def handling(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POL
 
 def with_contact_flags(leads: DataFrame) -> DataFrame:
     """Add the two duplicate flags and `flag_unusable_contact`. That one comes first, so emails are never shuffled."""
-    unusable = F.col("email").isNull() | ~is_true(is_dialable())
-    return with_duplicate_flags(with_phone_key(leads).withColumn("flag_unusable_contact", unusable))
+    return with_duplicate_flags(with_phone_key(leads).withColumn("flag_unusable_contact", rules.has_unusable_contact()))
 
 
 def judge_flagged_leads(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from followthrough.functions import attempts as attempt
 from followthrough.functions.common import is_true, named
 from followthrough.functions.contacts import phone_key
-from followthrough.functions.rules import has_connected
+from followthrough.functions.rules import duplicate_flags, has_connected
 from followthrough.functions.wallclock import DAY, HOUR, elapsed
 from followthrough.operators.activity import join_to_leads, with_activity
 from followthrough.operators.skew import SlicedRows, join_spread
@@ -57,12 +57,7 @@ def with_duplicate_flags(leads: DataFrame) -> DataFrame:
         .with_total("leads_for_person", F.count("phone_e164"), combine=F.sum)
         .with_total("first_seen", F.min("received_at"), combine=F.min)
     )
-    has_twin = F.col("leads_for_person") > 1
-    flags = {
-        "flag_duplicate_journey": has_twin,
-        "flag_repeat_lead": has_twin & (F.col("received_at") > F.col("first_seen")),
-    }
-    return people.result().withColumns(flags).drop("leads_for_person", "first_seen")
+    return people.result().withColumns(duplicate_flags()).drop("leads_for_person", "first_seen")
 
 
 def repeats_previous(policy: Policy) -> Column:
