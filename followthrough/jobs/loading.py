@@ -30,6 +30,8 @@ FILE_REPORT = "file_report"
 PARKED_LINES = "parked_lines"
 SCORECARD = "extract_scorecard"
 
+LEAD_IS_PARKED = "parked_lead:lead_id"
+
 # How a database export writes a time that has a fraction of a second.
 EXPORTED_TIME_FORMATS = ("yyyy-MM-dd H:mm:ss.SSSSSS",)
 
@@ -116,9 +118,8 @@ def load_clean_files(lead_lines: DataFrame, attempt_lines: DataFrame, store: Sto
         faults = materialize(faults)
         _store_table(draft, join_spread(typed, faults, ["file_name"], ["line_no"], "left_anti"), spec)
         files = lines.groupBy("file_name").agg(F.count_if(validation.is_data_line()).alias("data_rows"))
-        return (
-            files.join(faults, "file_name", "left").fillna({"bad_rows": 0}).withColumn("loaded", F.col("bad_rows") == 0)
-        )
+        report = files.join(faults, "file_name", "left").fillna({"bad_rows": 0})
+        return report.withColumn("loaded", F.col("bad_rows") == 0)
 
     with store.release() as draft:
         leads, attempts, violations = _check_lines(lead_lines, attempt_lines, draft)
@@ -156,11 +157,9 @@ def load_clean_lines(
         stranded = materialize(sound(validation.orphan_lines(attempts, kept_leads), ATTEMPTS))
         kept_attempts = _store_table(draft, sound(attempts, ATTEMPTS).join(stranded, list(LINE), "left_anti"), ATTEMPTS)
 
-        with_parked_lead = attempts.join(stranded, list(LINE)).select(
-            *LINE, "line_text", F.lit(["parked_lead:lead_id"])
-        )
-        draft.replace(
-            PARKED_LINES, stack_tables(faulty(leads, LEADS), faulty(attempts, ATTEMPTS).union(with_parked_lead))
-        )
+        with_parked_lead = attempts.join(stranded, list(LINE)).select(*LINE, "line_text", F.lit([LEAD_IS_PARKED]))
+        parked_attempts = faulty(attempts, ATTEMPTS).union(with_parked_lead)
+        draft.replace(PARKED_LINES, stack_tables(faulty(leads, LEADS), parked_attempts))
+
         ledger = draft.replace(LEDGER, build_ledger(kept_leads, kept_attempts, zip_timezones, policy))
         return draft.replace(SCORECARD, scorecard(ledger, "source", attempts=F.sum("attempts")))

@@ -100,7 +100,7 @@ def with_crm_status(outcomes: DataFrame) -> DataFrame:
 
 
 def aged(handled: DataFrame, clock: Column, policy: Policy) -> DataFrame:
-    """Add, or bring up to date, the four columns that depend on the time of day."""
+    """Add, or bring up to date, the four columns that depend on the clock."""
     return handled.withColumn("as_of", clock).withColumns(
         {
             "lead_age_hours": elapsed_whole("received_at", "as_of", HOUR),
