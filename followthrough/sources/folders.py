@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry()))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching the others from the JVM."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._entry(name))

@@ -96,8 +96,8 @@ class Store:
         self.root = Folder(spark, root).path
         self._releases = Folder(spark, f"{self.root}/_releases")
         self.current = Release(spark, self.root, number=0, tables={}, notes={})
-        if published := [name for name in self._releases.names() if name.endswith(".json")]:
-            self.current = Release(spark, self.root, **json.loads(self._releases.read_text(published[-1])))
+        if latest := self._releases.last_name("*.json"):
+            self.current = Release(spark, self.root, **json.loads(self._releases.read_text(latest)))
 
     def read(self, name: str) -> DataFrame:
         """A table of the current release."""

@@ -39,7 +39,8 @@ def test_small_appends_are_merged_without_loss(spark, store, monkeypatch):
     for number in range(7):
         with store.release() as draft:
             assert ids(draft.append("a", spark.range(number, number + 1))) == [number]
-    assert (ids(store.read("a")), len(store.current.folders("a"))) == (list(range(7)), 3)
+    reopened = Store(spark, store.root)
+    assert (ids(reopened.read("a")), len(reopened.current.folders("a"))) == (list(range(7)), 3)
 
 
 def test_the_later_of_two_overlapping_writers_fails(spark, store):
