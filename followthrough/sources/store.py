@@ -12,7 +12,7 @@ A folder has one writer at a time. Of two that overlap, the later one fails when
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
@@ -72,12 +72,17 @@ class Draft(Release):
         """Make these rows the whole table, and return them as read back."""
         return self._write(name, rows, beside=[], appends=0)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add these rows to the table, and return them as read back."""
+    def append(
+        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add these rows to the table, and return them as read back.
+
+        When earlier appends are merged into one folder, they pass through `condense`.
+        """
         if name not in self:
             return self._write(name, rows, beside=[], appends=1)
         if (appends := self.tables[name]["appends"]) >= APPENDS_PER_FOLDER:
-            small_folders = self._scan(name, self.folders(name)[-appends:])
+            small_folders = condense(self._scan(name, self.folders(name)[-appends:]))
             self._write(name, small_folders, beside=self.tables[name]["folders"][:-appends], appends=0)
         return self._write(name, rows, beside=self.tables[name]["folders"], appends=self.tables[name]["appends"] + 1)
 

@@ -21,7 +21,7 @@ from followthrough.operators.ledger import with_deadline, with_outcome
 from followthrough.operators.skew import first_rows
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
-from followthrough.streaming.changes import read_feed, revision, standing
+from followthrough.streaming.changes import read_feed, revise, standing
 from followthrough.streaming.increments import Increment, start_job, stream_clock
 from followthrough.vocabulary import FAILURE_PREFIX
 
@@ -41,7 +41,7 @@ def _run_timers(increment: Increment, named_leads: DataFrame, expected: DataFram
     timers = increment.keep(still_waiting.unionByName(expected))
     draft.replace(TIMERS, timers.where(~has_fired))
     raised = timers.where(has_fired).drop("fires_at")
-    draft.append(ALERTS, revision(increment.narrow(read_feed(draft, ALERTS, raised.schema), named_leads), raised))
+    revise(draft, ALERTS, increment.narrow(read_feed(draft, ALERTS, raised.schema), named_leads), raised)
 
 
 def start_missed_touch_alerts(

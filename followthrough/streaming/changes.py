@@ -1,14 +1,15 @@
 """Tables kept as change feeds, which is how a stream upserts into plain Parquet.
 
 A row with `change` +1 came into force and one with -1 was withdrawn. An update is one of each. A
-micro-batch thus writes only what changed, and a consumer can act on the feed as it grows.
+micro-batch thus writes only what changed, as one new folder on which a consumer can act. When old
+folders are merged, the changes that cancel each other are left out.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from followthrough.sources.store import Release
+from followthrough.sources.store import Draft, Release
 
 CHANGE = "change"
 
@@ -30,7 +31,7 @@ def standing(changes: DataFrame) -> DataFrame:
     return net(changes).drop(CHANGE)
 
 
-def revision(earlier_changes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The changes that replace what `earlier_changes` left standing with `rows`."""
+def revise(draft: Draft, table: str, earlier_changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Append to a feed the changes that replace what `earlier_changes` left standing with `rows`, and return them."""
     withdrawn = earlier_changes.withColumn(CHANGE, -F.col(CHANGE))
-    return net(rows.withColumn(CHANGE, F.lit(1)).unionByName(withdrawn))
+    return draft.append(table, net(rows.withColumn(CHANGE, F.lit(1)).unionByName(withdrawn)), condense=net)

@@ -13,7 +13,7 @@ from followthrough.operators.skew import first_rows
 from followthrough.operators.zones import ZoneMap
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
-from followthrough.streaming.changes import read_feed, revision, standing
+from followthrough.streaming.changes import read_feed, revise, standing
 from followthrough.streaming.increments import Increment, start_job
 
 ALERTS = "alerts"
@@ -55,7 +55,7 @@ def start_compliance_alerts(
 
         with_lead = increment.join(attempts.drop(*_PERMISSIONS[1:]), zones.locate(leads), ["lead_id"], "left")
         outdated = increment.narrow(read_feed(draft, ALERTS, _ALERT), just_announced)
-        draft.append(ALERTS, revision(outdated, _breaches(zones.with_local_hour(with_lead), policy)))
+        revise(draft, ALERTS, outdated, _breaches(zones.with_local_hour(with_lead), policy))
 
     return start_job(flatten(events).drop("source", "phone"), store, check, interval)
 

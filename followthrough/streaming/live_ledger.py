@@ -17,7 +17,7 @@ from followthrough.operators.ledger import aged, with_advice, with_handling
 from followthrough.operators.views import QUEUE_COLUMNS, overdue_queue
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
-from followthrough.streaming.changes import CHANGE, net, read_feed, revision, standing
+from followthrough.streaming.changes import CHANGE, net, read_feed, revise, standing
 from followthrough.streaming.increments import Increment, start_job, stream_clock
 
 APPLIED_EVENTS = "applied_events"
@@ -65,7 +65,7 @@ def start_live_ledger(
         flagged = increment.join(facts.select(*_FACTS).union(twins.select(*_FACTS)), people, ["phone_e164"], "left")
         flagged = flagged.withColumn("flag_duplicate_journey", is_true("has_several"))
         new_rows = with_advice(with_handling(flagged, policy)).select(*_FACTS, *_VERDICTS)
-        increment.draft.append(LIVE_LEDGER, revision(old_rows.unionByName(twins), new_rows))
+        revise(increment.draft, LIVE_LEDGER, old_rows.unionByName(twins), new_rows)
 
     needed = flatten(events).withColumn("phone_e164", phone_key()).drop("phone", "consent_call", "property_zip")
     return start_job(needed, store, upsert, interval)

@@ -9,7 +9,7 @@ from followthrough.operators.people import LEAD_ORDER, by_person, repeats_previo
 from followthrough.operators.skew import first_rows
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
-from followthrough.streaming.changes import CHANGE, read_feed, revision, standing
+from followthrough.streaming.changes import CHANGE, read_feed, revise, standing
 from followthrough.streaming.increments import Increment, start_job
 
 ALERTS = "alerts"
@@ -63,7 +63,7 @@ def start_repeat_person_alerts(
             )
         )
         outdated = of_people(read_feed(draft, ALERTS, _ALERT)).where(is_affected).select(*alerts.columns, CHANGE)
-        draft.append(ALERTS, revision(outdated, alerts))
+        revise(draft, ALERTS, outdated, alerts)
 
     announced = with_phone_key(announcements(events)).select("lead_id", "phone_e164", "received_at", "event_id")
     return start_job(announced, store, match, interval)
@@ -76,7 +76,7 @@ def _record_new_leads(increment: Increment, stored: DataFrame) -> DataFrame:
     known = increment.narrow(read_feed(increment.draft, STREAMED_LEADS, _STREAMED_LEAD), named_leads)
     earliest = earliest_announcements(increment.rows.unionByName(standing(known)))
     new_leads = increment.exclude(earliest, already_stored)
-    return increment.draft.append(STREAMED_LEADS, revision(known, new_leads))
+    return revise(increment.draft, STREAMED_LEADS, known, new_leads)
 
 
 def repeat_person_alerts(release: Release) -> DataFrame:

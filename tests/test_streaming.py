@@ -84,7 +84,8 @@ def jobs(tables):
     }
 
 
-def test_order_of_arrival_and_crashes_change_no_result(spark, tmp_path):
+def test_order_of_arrival_crashes_and_merged_folders_change_no_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("followthrough.sources.store.APPENDS_PER_FOLDER", 2)
     tables = odd_tables(seed=2)
     data_dir = write_tables(tmp_path / "tables", tables)
     events = random.Random(0).sample(tables["lead_events"], len(tables["lead_events"]))
