@@ -1,83 +1,61 @@
 """Connected components by randomized contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-In each pass every node merges into the neighbour with the lowest hash, which shrinks any graph by a
-constant factor. A chain of a million links therefore takes a few dozen passes, not a million.
+The method is that of Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+contractions" (2018). In each pass every node merges into the node with the lowest hash within two
+links of it. A star of any size takes one pass, and a chain of a million links about ten.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.operators.skew import join_spread
-from followthrough.sources.scratch import materialize
-
-# Once no more edges than this remain, one task finishes them faster than further passes would.
-FINISH_EDGES = 100_000
+from followthrough.sources.scratch import materialize, materialize_in, scratch_folder
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on an edge between two different nodes, a member of its `component` that stands for it.
 
-    `edges` has two columns of one type, and direction doesn't matter.
+    `edges` has two columns of one type, and direction doesn't matter. The result is materialized, and the
+    tables of the passes are freed.
     """
-    edges = _simplified(edges.toDF("a", "b"))
-    passes = []
-    while edges.count() > finish_edges:
-        leaders = materialize(_elect_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = _simplified(_follow(materialize(_follow(edges, "a", leaders).distinct()), "b", leaders))
-
-    components = _finish(edges)
-    for leaders in reversed(passes):
-        of_leaders = components.withColumnRenamed("node", "leader")
-        labelled = join_spread(leaders, of_leaders, ["leader"], ["node"], "left")
-        components = materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
-    return components
+    spark = edges.sparkSession
+    with scratch_folder(spark) as folder:
+        keep = partial(materialize_in, folder, spark)
+        edges = keep(_simplified(edges.toDF("a", "b")))
+        passes = []
+        while edges.count():
+            leaders = keep(_elect_leaders(edges, seed=len(passes)))
+            passes.append(leaders)
+            edges = keep(_simplified(_follow(keep(_follow(edges, "a", leaders)), "b", leaders)))
+
+        components = (passes.pop() if passes else edges).toDF("node", "component")
+        for leaders in reversed(passes):
+            of_leaders = components.withColumnRenamed("node", "leader")
+            labelled = join_spread(leaders, of_leaders, ["leader"], ["node"], "left")
+            components = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(components)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     between_two = edges.where(F.col("a") != F.col("b"))
-    return materialize(between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, the one with the lowest hash among those at most two links away."""
+    arcs = edges.union(edges.select("b", "a"))
     better_end = F.least(
         *(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab")
     )
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("candidate"))
-    return ends.groupBy("node").agg(F.min("candidate")["end"].alias("leader"))
+    nearby = arcs.groupBy("b").agg(F.min(better_end).alias("candidate"))
+    offers = join_spread(arcs, nearby, ["b"], ["a"])
+    return offers.groupBy(F.col("a").alias("node")).agg(F.min("candidate")["end"].alias("leader"))
 
 
 def _follow(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
     """Move one end of every edge to that node's leader."""
     joined = join_spread(edges, leaders.withColumnRenamed("node", end), [end], ["a", "b"])
     return joined.withColumn(end, F.col("leader")).select("a", "b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that remain."""
-
-    def label(batches):
-        import pyarrow
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        node_type = None
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                lesser, greater = sorted((root(a), root(b)))
-                parent[greater] = lesser
-        if parent:
-            columns = {"node": list(parent), "component": [root(node) for node in parent]}
-            yield pyarrow.record_batch({name: pyarrow.array(nodes, node_type) for name, nodes in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.functions.contacts import email_key, is_dialable
-from followthrough.operators.components import FINISH_EDGES, connected_components
+from followthrough.operators.components import connected_components
 from followthrough.operators.people import with_phone_key
 from followthrough.operators.skew import join_spread
 from followthrough.sources.scratch import materialize
 
 
-def cluster_leads(leads: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def cluster_leads(leads: DataFrame) -> DataFrame:
     """Each lead with its cluster's least lead id, number of leads and number of partners.
 
     Leads with the same phone are one node from the start, and a shared email ties each of its phones to
@@ -30,7 +30,7 @@ def cluster_leads(leads: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFra
     anchored = join_spread(keys, shared_emails, ["email"], ["lead_id"], "left")
     nodes = materialize(anchored.select("lead_id", "source", F.coalesce("phone", "anchor").alias("node"), "anchor"))
 
-    components = materialize(connected_components(nodes.select("node", "anchor"), finish_edges))
+    components = connected_components(nodes.select("node", "anchor"))
     merged = join_spread(nodes, components, ["node"], ["lead_id"], "left")
     members = materialize(merged.select("lead_id", "source", F.coalesce("component", "node").alias("cluster")))
     clusters = (

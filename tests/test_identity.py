@@ -9,7 +9,9 @@ import pytest
 from followthrough.operators.components import connected_components
 from followthrough.operators.identity import cluster_leads
 from followthrough.plans.people.queries import identity_clusters
+from followthrough.sources.folders import Folder
 from followthrough.sources.schemas import LEADS
+from followthrough.sources.scratch import shared_folder
 from followthrough.sources.tables import Tables
 from tests.made_up import lead
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -64,12 +66,12 @@ def test_a_long_chain_is_one_cluster_and_invalid_details_link_nothing(spark):
         lead(f"Y-{n}", moment, phone="", email=email) for n, email in enumerate(["A@example.com ", "a@example.com"])
     ]
     leads = chain + loners + by_email
-    clusters = rows_of(cluster_leads(frame(spark, leads, LEADS.schema), finish_edges=20))
+    clusters = rows_of(cluster_leads(frame(spark, leads, LEADS.schema)))
     assert_same_rows(clusters, clusters_by_search(leads))
     assert {row["cluster_leads"] for row in clusters} == {600, 1, 2}
 
 
-def test_contraction_alone_finds_the_components(strained_spark):
+def test_contraction_finds_the_components_of_a_chain_a_star_and_a_ring(strained_spark):
     nodes = random.Random(5).sample(range(1000), 90)
     chain, star, ring, pair = nodes[:40], nodes[40:80], nodes[80:88], nodes[88:]
     edges = [
@@ -77,10 +79,16 @@ def test_contraction_alone_finds_the_components(strained_spark):
         *((star[0], leaf) for leaf in star),
         *zip(ring, ring[1:] + ring[:1], strict=True),
     ]
-    labels = connected_components(
-        frame(strained_spark, [*edges, tuple(pair), tuple(pair[::-1])], "x long, y long"), finish_edges=0
-    )
+    labels = connected_components(frame(strained_spark, [*edges, tuple(pair), tuple(pair[::-1])], "x long, y long"))
     components = defaultdict(set)
     for node, component in labels.collect():
         components[component].add(node)
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, (chain, star, ring, pair)))
+
+
+def test_contraction_keeps_only_its_result_in_the_shared_folder(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    labels = connected_components(frame(spark, [(n, n + 1) for n in range(30)], "x long, y long"))
+    assert labels.select("component").distinct().count() == 1
+    assert len(set(shared.names()) - before) == 1
