@@ -74,10 +74,10 @@ class LineRuns:
         return live
 
     def compact(self) -> None:
-        """Merge the newest runs for as long as they fill a level."""
+        """Merge the newest runs, bucket by bucket, for as long as they fill a level."""
         while len(full := self.live_runs()[-self._fanout :]) == self._fanout and full[0].level == full[-1].level:
-            merged = reduce(DataFrame.union, map(self._read, full)).repartition(self._buckets, "hash")
-            self._write(merged, full[0].first, full[-1].last, full[0].level + 1)
+            merged = reduce(DataFrame.union, map(self._read, full)).groupBy("hash").agg(F.min("owner").alias("owner"))
+            self._write(merged.repartition(self._buckets, "hash"), full[0].first, full[-1].last, full[0].level + 1)
 
     def unseen(self, keys: DataFrame) -> DataFrame:
         """The rows whose `hash` is in no run, partitioned like a run."""
