@@ -10,54 +10,33 @@ from followthrough.functions.common import first_match, or_zero, share_of_total
 from followthrough.functions.wallclock import MINUTE, elapsed
 from followthrough.operators.activity import join_to_leads, with_activity
 from followthrough.operators.medians import summarize_fractions
-from followthrough.operators.skew import first_rows, hot_groups
+from followthrough.operators.skew import first_rows
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.literals import literal_table
 from followthrough.sources.scratch import materialize
 from followthrough.vocabulary import EMPTY_JOURNEY, STEP_SEPARATOR
 
-# Journeys of this many steps are written out only if the ranking cannot be settled without them.
-LONG_JOURNEY = 1000
-
 
 def _commonest(lead_journeys: DataFrame, k: int) -> DataFrame:
     counts = lead_journeys.groupBy("what_happened").agg(F.count("*").alias("leads"))
     return counts.orderBy(F.desc("leads"), "what_happened").limit(k)
 
 
-def _contending_journeys(leads: DataFrame, attempts: DataFrame, k: int, long_journey: int) -> DataFrame:
-    """Each lead's journey, except the long ones that provably are not among the `k` commonest.
-
-    Equal journeys are equally long, so a long one has no more leads than share its length. If `k` short
-    journeys each have more, the retry loops are never written out. Otherwise every journey is.
-    """
-
-    def journeys_of(leads: DataFrame, attempts: DataFrame) -> DataFrame:
-        return with_activity(leads, attempts, journeys=True).select("lead_id", "what_happened")
-
-    if hot_groups(attempts, ["lead_id"]):
-        lengths = attempts.groupBy("lead_id").agg(F.count("*").alias("steps"))
-        long_ones = materialize(lengths.where(F.col("steps") >= long_journey))
-        most_alike = long_ones.groupBy("steps").count().agg(or_zero(F.max("count"))).first()[0]
-        other_leads = leads.join(long_ones, "lead_id", "left_anti")
-        short = materialize(journeys_of(other_leads, join_to_leads(attempts, long_ones, "left_anti")))
-        if _commonest(short, k).where(F.col("leads") > most_alike).count() == k:
-            return short
-    return journeys_of(leads, attempts)
+def _journeys(leads: DataFrame, attempts: DataFrame) -> DataFrame:
+    return with_activity(leads, attempts, journeys=True).select("lead_id", "what_happened")
 
 
-def rank_journeys(leads: DataFrame, attempts: DataFrame, k: int, long_journey: int = LONG_JOURNEY) -> DataFrame:
+def rank_journeys(leads: DataFrame, attempts: DataFrame, k: int) -> DataFrame:
     """The `k` journeys with the most leads. Ties go to the lesser text."""
     rank = F.row_number().over(Window.orderBy(F.desc("leads"), "what_happened"))
     share = F.col("leads") / leads.agg(F.count("*")).scalar()
-    top = _commonest(_contending_journeys(leads, attempts, k, long_journey), k)
+    top = _commonest(_journeys(leads, attempts), k)
     return top.select("what_happened", rank.alias("journey_rank"), "leads", share.alias("share"))
 
 
-def find_stalled_journeys(leads: DataFrame, attempts: DataFrame, long_journey: int = LONG_JOURNEY) -> DataFrame:
+def find_stalled_journeys(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     """The leads whose whole journey is a beginning of the commonest one, with the step that never came."""
-    # The commonest journey of all may be the empty one, so two must be certain.
-    worked = _contending_journeys(leads, attempts, 2, long_journey).where(F.col("what_happened") != EMPTY_JOURNEY)
+    worked = materialize(_journeys(leads, attempts).where(F.col("what_happened") != EMPTY_JOURNEY))
     dominant = _commonest(worked, 1).select("what_happened").scalar()
     steps_done = F.size(F.split("what_happened", STEP_SEPARATOR))
     return (

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -13,8 +14,10 @@ from followthrough.operators.ledger import outcomes
 from followthrough.operators.medians import summarize_fractions, summarize_whole_numbers
 from followthrough.operators.skew import SlicedRows, first_rows, join_spread, number_all
 from followthrough.session import MIN_SLICE_ROWS, MIN_SLICED_BYTES
+from followthrough.sources.schemas import ATTEMPTS, LEADS
 from followthrough.sources.tables import Tables
-from tests.support import assert_same_rows, by_key, frame, plan_of, stated_result
+from tests.made_up import lead
+from tests.support import assert_same_rows, at, by_key, frame, plan_of, stated_result
 
 ROWS = 30_000
 
@@ -113,11 +116,11 @@ def test_id_blocks_are_joined_across_ranges(spark, sample_dir, ids_per_range):
     assert_same_rows(blocks, stated_result(sample_dir, "failure_id_blocks"))
 
 
-@pytest.mark.parametrize("long_journey", [2, 50])
-def test_long_journeys_are_skipped_only_where_that_changes_nothing(strained_spark, odd_dir, long_journey):
-    tables = Tables(strained_spark, odd_dir)
-    top = rank_journeys(tables.leads, tables.attempts, 3, long_journey)
-    assert_same_rows(top, stated_result(odd_dir, "top_journeys").sort_by("journey_rank").slice(0, 3))
-    assert ("collect_list" in plan_of(top)) == (long_journey == 2)
-    stalled = find_stalled_journeys(tables.leads, tables.attempts, long_journey)
-    assert_same_rows(stalled, stated_result(odd_dir, "stalled_journeys"))
+def test_the_journeys_of_hot_leads_are_ranked_whole(strained_spark):
+    lengths, start = {"L-1": 1200, "L-2": 1200, "L-3": 1100}, at("2026-05-04")
+    leads = frame(strained_spark, [lead(lead_id, start) for lead_id in lengths], LEADS.schema)
+    calls = [(lead_id, start + timedelta(minutes=n)) for lead_id, length in lengths.items() for n in range(length)]
+    log = [(f"T-{n}", lead_id, "call", moment, "voicemail", "A-0") for n, (lead_id, moment) in enumerate(calls)]
+    attempts = frame(strained_spark, log, ATTEMPTS.schema)
+    assert rank_journeys(leads, attempts, 1).collect() == [(" > ".join(["call:voicemail"] * 1200), 1, 2, 2 / 3)]
+    assert find_stalled_journeys(leads, attempts).select("lead_id", "steps_done").collect() == [("L-3", 1100)]
