@@ -19,8 +19,6 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_LARGEST_INT = 2**31 - 1
-
 
 def wall_clock(moment: datetime | None) -> Column:
     """A wall-clock literal."""
@@ -37,11 +35,15 @@ def elapsed_whole(start: ColumnLike, end: ColumnLike, unit: timedelta) -> Column
     """The signed time from `start` to `end` to the nearest minute or hour, with halves going away from zero."""
     # Half a minute or hour is a whole number of seconds, so dropping the fraction first changes nothing.
     seconds = (as_column(end) - as_column(start)).cast("long")
-    whole = F.round(seconds / unit.total_seconds()).try_cast("int")
-    if (datetime.max - datetime.min) / unit < _LARGEST_INT:
-        return whole
-    # A stand-in date such as 9999-12-31 lies more minutes away than an int holds, and must not fail the job.
-    return F.coalesce(whole, (F.signum(seconds) * _LARGEST_INT).cast("int"))
+    return F.round(seconds / unit.total_seconds()).cast("long")
+
+
+def as_int(duration: ColumnLike) -> Column:
+    """A whole duration for a published int column. It is null if it doesn't fit, as 4,000 years in minutes don't.
+
+    Rules and medians read the duration before this step.
+    """
+    return as_column(duration).try_cast("int")
 
 
 def tick(moment: ColumnLike, length: timedelta = SECOND) -> Column:

@@ -21,6 +21,7 @@ from followthrough.operators.events import announcements, earliest_announcements
 from followthrough.operators.ledger import (
     LEDGER_COLUMNS,
     aged,
+    as_published,
     build_ledger,
     judge_flagged_leads,
     with_advice,
@@ -75,7 +76,7 @@ def merge_events(
         rebuilt = judge_flagged_leads(flagged, materialize(of_touched), clock, policy, zip_timezones, journeys=True)
         others = join_counted(before, touched.select("lead_id"), size, ["lead_id"], ["lead_id"], "left_anti")
         carried = aged(_with_new_flags(others, twins), clock, policy)
-        after = draft.replace(LEDGER, rebuilt.select(*LEDGER_COLUMNS).union(carried))
+        after = draft.replace(LEDGER, as_published(rebuilt).union(carried))
     return _with_change_type(after, store.read(STARTING_LEDGER))
 
 

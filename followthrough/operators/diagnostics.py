@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from followthrough.functions import rules
 from followthrough.functions.common import first_match, named, or_zero
 from followthrough.functions.lead_ids import lead_number
-from followthrough.functions.wallclock import is_on_the_hour
+from followthrough.functions.wallclock import as_int, is_on_the_hour
 from followthrough.operators.medians import summarize_whole_numbers
 from followthrough.operators.skew import SlicedRows
 from followthrough.vocabulary import UNTOUCHED, Sla
@@ -18,7 +18,9 @@ IDS_PER_RANGE = 1 << 16
 def summarize_latency(ledger: DataFrame, *by: str) -> DataFrame:
     """The leads per group, and the least, median and greatest minutes to their first touch."""
     summary = summarize_whole_numbers(ledger, by, "minutes_to_first_touch")
-    return summary.toDF(*by, "leads", "min_minutes", "median_minutes", "max_minutes")
+    return summary.select(*by, "rows", as_int("min"), "median", as_int("max")).toDF(
+        *by, "leads", "min_minutes", "median_minutes", "max_minutes"
+    )
 
 
 def daily_failure_trend(ledger: DataFrame, prior_days: int = 7) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followthrough.functions.wallclock import as_int
 from followthrough.operators.people import with_phone_key
 
 # A percentile's rank is off by at most one part in this many.
@@ -26,7 +27,7 @@ def estimate_latency_percentiles(ledger: DataFrame, percents: Sequence[int], *by
         )
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "minutes")
-    return groups.select("*", by_percent).select(*by, "percent", "touched_leads", "minutes")
+    return groups.select("*", by_percent).select(*by, "percent", "touched_leads", as_int("minutes").alias("minutes"))
 
 
 def _attempts_per_lead(leads: DataFrame, attempts: DataFrame, *by: str) -> DataFrame:

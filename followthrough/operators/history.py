@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from followthrough.functions import attempts as attempt
 from followthrough.functions.common import is_true
 from followthrough.functions.rules import may_text
-from followthrough.functions.wallclock import MINUTE, elapsed_whole, is_outside, wall_clock
+from followthrough.functions.wallclock import MINUTE, as_int, elapsed_whole, is_outside, wall_clock
 from followthrough.operators.activity import by_lead, nth_attempt_time, tallies, with_activity
 from followthrough.operators.skew import SlicedRows
 from followthrough.operators.zones import ZoneMap
@@ -20,7 +20,7 @@ def _numbered(attempts: DataFrame, leads: DataFrame) -> SlicedRows:
 
 
 def _minutes_since_received() -> Column:
-    return elapsed_whole("received_at", "attempted_at", MINUTE).alias("minutes_since_received")
+    return as_int(elapsed_whole("received_at", "attempted_at", MINUTE)).alias("minutes_since_received")
 
 
 def attempts_of(leads: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def describe_attempts(
             *ATTEMPTS.columns,
             "attempt_number",
             _minutes_since_received(),
-            elapsed_whole("previous.attempted_at", "attempted_at", MINUTE).alias("minutes_since_prev_attempt"),
+            as_int(elapsed_whole("previous.attempted_at", "attempted_at", MINUTE)).alias("minutes_since_prev_attempt"),
             "lead_local_hour",
             "what_it_meant",
             "should_have_triggered",

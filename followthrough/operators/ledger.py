@@ -9,6 +9,7 @@ It is built in layers, so that a query pays only for what it reads:
 Duplicates and the clock come from whole tables, so filter the ledger and never its inputs.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from followthrough.functions import rules
 from followthrough.functions.common import is_true
 from followthrough.functions.timezones import instant_of
-from followthrough.functions.wallclock import HOUR, elapsed_whole, wall_clock
+from followthrough.functions.wallclock import HOUR, as_int, elapsed_whole, wall_clock
 from followthrough.operators.activity import COUNTS, MILESTONES, log_clock, with_activity
 from followthrough.operators.people import with_duplicate_flags, with_phone_key
 from followthrough.operators.zones import ZoneMap
@@ -103,9 +104,9 @@ def aged(handled: DataFrame, clock: Column, policy: Policy) -> DataFrame:
     """Add, or bring up to date, the four columns that depend on the clock."""
     return handled.withColumn("as_of", clock).withColumns(
         {
-            "lead_age_hours": elapsed_whole("received_at", "as_of", HOUR),
+            "lead_age_hours": as_int(elapsed_whole("received_at", "as_of", HOUR)),
             "next_action_status": rules.action_status(policy),
-            "hours_overdue": F.when(rules.is_overdue(), elapsed_whole("next_action_due_at", "as_of", HOUR)),
+            "hours_overdue": F.when(rules.is_overdue(), as_int(elapsed_whole("next_action_due_at", "as_of", HOUR))),
         }
     )
 
@@ -178,7 +179,12 @@ def build_ledger(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The whole ledger: one row per lead, contacted or not, with the `LEDGER_COLUMNS`."""
-    return judge_leads(leads, attempts, policy, as_of, zip_timezones, journeys=True).select(*LEDGER_COLUMNS)
+    return as_published(judge_leads(leads, attempts, policy, as_of, zip_timezones, journeys=True))
+
+
+def as_published(judged: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+    """Judged leads cut down to published columns, in their published types."""
+    return judged.withColumn("minutes_to_first_touch", as_int("minutes_to_first_touch")).select(*columns)
 
 
 def rewind(leads: DataFrame, attempts: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from followthrough.functions.common import first_match, named, or_zero
 from followthrough.functions.wallclock import (
     HOUR,
     MINUTE,
+    as_int,
     elapsed,
     elapsed_whole,
     next_tick,
@@ -130,7 +131,7 @@ def measure_backlog(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFA
         F.count_if(F.col("as_of") > F.col("received_at") + policy.sla_minutes * MINUTE).alias("past_sla"),
         F.min_by("lead_id", F.struct(*LEAD_ORDER)).alias("oldest_lead_id"),
         F.min("received_at").alias("oldest_received_at"),
-        elapsed_whole(F.min("received_at"), F.max("as_of"), HOUR).alias("oldest_age_hours"),
+        as_int(elapsed_whole(F.min("received_at"), F.max("as_of"), HOUR)).alias("oldest_age_hours"),
     )
 
 

@@ -71,10 +71,11 @@ def lead_outcomes(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAUL
 def first_touch_sla(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each lead's time to first touch against the limit, and whether it was handled successfully."""
     tables = Tables(spark, data_dir)
-    return ledger.handling(tables.leads, tables.attempts, policy).select(
+    columns = (
         *("lead_id", "minutes_to_first_touch", "sla_minutes", "sla_status"),
         *("flag_late_first_touch", "first_touch_bucket", "handling_success"),
     )
+    return ledger.as_published(ledger.handling(tables.leads, tables.attempts, policy), columns)
 
 
 def lead_risk_flags(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -51,10 +51,11 @@ def test_durations_ignore_clock_changes_and_halves_go_away_from_zero(strained_sp
     assert dict(spans.select(elapsed("a", "b"), elapsed_whole("a", "b", MINUTE)).collect()) == whole_minutes
 
 
-def test_minutes_to_a_far_date_saturate(spark):
+def test_minutes_to_a_far_date_are_exact(spark):
     now, never = at("2026-01-01"), at("9999-12-31")
     spans = frame(spark, [(now, never), (never, now), (now, None)], "a timestamp_ntz, b timestamp_ntz")
-    assert [row[0] for row in spans.select(elapsed_whole("a", "b", MINUTE)).collect()] == [2**31 - 1, 1 - 2**31, None]
+    minutes = (never - now) // MINUTE
+    assert [row[0] for row in spans.select(elapsed_whole("a", "b", MINUTE)).collect()] == [minutes, -minutes, None]
 
 
 @pytest.mark.parametrize(
