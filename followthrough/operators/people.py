@@ -3,7 +3,7 @@
 Placeholder phones make a few very large people, so nothing here windows or joins on the bare key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followthrough.functions import attempts as attempt
@@ -14,6 +14,7 @@ from followthrough.functions.wallclock import DAY, HOUR, elapsed
 from followthrough.operators.activity import join_to_leads, with_activity
 from followthrough.operators.skew import SlicedRows, join_spread
 from followthrough.policy import DEFAULT_POLICY, Policy
+from followthrough.session import shuffle_partitions
 from followthrough.sources.literals import literal_table
 from followthrough.sources.scratch import materialize
 
@@ -168,20 +169,17 @@ def count_partner_overlap(leads: DataFrame) -> DataFrame:
     the same order are counted together, and only those distinct orders are read out into the report.
     """
     first_sent = with_phone_key(leads).groupBy("phone_e164", "source").agg(F.min("received_at").alias("sent_at"))
-    people = first_sent.groupBy("phone_e164").agg(
-        F.sort_array(F.collect_list(F.struct("source", "sent_at"))).alias("sent")
-    )
-    times = F.sort_array(F.col("sent.sent_at"))
-    arrival_order = F.transform(
-        "sent",
-        lambda each: F.struct(each["source"].alias("source"), F.array_position(times, each["sent_at"]).alias("place")),
-    )
-    orders = people.where(F.size("sent") > 1).groupBy(arrival_order.alias("partners")).agg(F.count("*").alias("people"))
+    place = F.rank().over(Window.partitionBy("phone_e164").orderBy("sent_at"))
+    ranked = first_sent.withColumn("place", place).groupBy("phone_e164")
+    people = ranked.agg(F.sort_array(F.collect_list(F.struct("source", "place"))).alias("partners"))
+    orders = people.where(F.size("partners") > 1).groupBy("partners").agg(F.count("*").alias("people"))
     later_partners = F.slice("partners", F.col("index") + 2, F.size("partners"))
     lead_over_b = F.col("b.place") - F.col("a.place")
     return (
         orders.select("*", F.posexplode("partners").alias("index", "a"))
-        .select("people", "a", F.explode(later_partners).alias("b"))
+        .select("people", "a", later_partners.alias("later"))
+        .repartition(shuffle_partitions(leads), "a", "later")
+        .select("people", "a", F.explode("later").alias("b"))
         .groupBy(F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b"))
         .agg(
             F.sum("people").alias("shared_people"),

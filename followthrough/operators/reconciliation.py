@@ -6,7 +6,7 @@ before it is joined.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from followthrough.functions.common import first_match, named, or_zero
@@ -26,8 +26,12 @@ from followthrough.operators.medians import summarize_fractions
 from followthrough.operators.people import LEAD_ORDER
 from followthrough.operators.skew import first_rows
 from followthrough.policy import DEFAULT_POLICY, Policy
+from followthrough.session import shuffle_partitions
+from followthrough.sources.scratch import materialize
 
 COMPLETE_BATCH = "complete"
+# The whole calendar, from year 1 to 9999, has about ten thousand blocks of so many hours.
+HOURS_PER_BLOCK = 8192
 
 
 def latest_manifests(manifests: DataFrame) -> DataFrame:
@@ -139,7 +143,7 @@ def replay_queue(hops: DataFrame) -> DataFrame:
     """The routing queue at every full hour: messages routed later, messages never routed, and the oldest lag.
 
     Each message is counted once where it enters the queue and once where it leaves. The running totals
-    that follow are over one row per hour, so their cost depends on the calendar and not on the log.
+    that follow are taken within blocks of hours and then across the blocks, so a stand-in date fills no single task.
     """
     ingested, routed = F.col("ingested_at"), F.col("routed_at")
     messages = hops.where(F.col("skip_reason").isNull()).distinct()
@@ -155,36 +159,41 @@ def replay_queue(hops: DataFrame) -> DataFrame:
         (F.col("leaves").isNull(), F.array(change("enters", 0, 1))),
         (F.col("leaves") > F.col("enters"), F.array(change("enters", 1, 0), change("leaves", -1, 0, ingested))),
     )
-    calendar = hops.agg(F.sequence(tick(F.min(ingested), HOUR), tick(F.max(ingested), HOUR)).alias("hours"))
-    reported = calendar.select(F.explode("hours").alias("hour"), F.lit(True).alias("is_reported"))
-    hours = (
-        spans.select(F.inline(changes))
-        .unionByName(reported, allowMissingColumns=True)
-        .groupBy("hour")
-        .agg(
-            F.sum("lagging").alias("lagging"),
-            F.sum("lost").alias("lost"),
-            F.min("leaver_ingested_at").alias("leaver_ingested_at"),
-            F.bool_or("is_reported").alias("is_reported"),
-        )
-    )
-
-    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    at_hour, oldest = tick_start("hour", HOUR), F.col("oldest_still_to_leave")
+    totals = {"lagging": F.sum("lagging"), "lost": F.sum("lost"), "leaver_ingested_at": F.min("leaver_ingested_at")}
+    block = F.floor(F.col("hour") / HOURS_PER_BLOCK).alias("block")
+    changed = materialize(spans.select(F.inline(changes)).groupBy(block, "hour").agg(*named(totals)))
+    blocks = _calendar_blocks(hops)
+    reported = blocks.select("block", F.explode("hours").alias("hour"), F.lit(True).alias("is_reported"))
+
+    def in_order(group: WindowSpec, step: str, last_counted: int) -> list[Column]:
+        so_far = group.orderBy(step).rowsBetween(Window.unboundedPreceding, last_counted)
+        later = group.orderBy(F.desc(step)).rowsBetween(Window.unboundedPreceding, -1)
+        sums = [or_zero(F.sum(name).over(so_far)).alias(f"{name}_by_{step}") for name in ("lagging", "lost")]
+        return [*sums, F.min("leaver_ingested_at").over(later).alias(f"oldest_by_{step}")]
+
+    per_block = changed.unionByName(blocks.select("block"), allowMissingColumns=True).groupBy("block")
+    carried = per_block.agg(*named(totals)).select("block", *in_order(Window.partitionBy(), "block", -1))
+    per_hour = changed.unionByName(reported, allowMissingColumns=True).groupBy("block", "hour")
+    at_hour, oldest = tick_start("hour", HOUR), F.least("oldest_by_hour", "oldest_by_block")
     return (
-        hours.withColumns(
-            {
-                "lagging": or_zero(F.sum("lagging").over(so_far)),
-                "never_routed": or_zero(F.sum("lost").over(so_far)),
-                "oldest_still_to_leave": F.min("leaver_ingested_at").over(later),
-            }
-        )
+        per_hour.agg(*named(totals), F.bool_or("is_reported").alias("is_reported"))
+        .select("block", "hour", "is_reported", *in_order(Window.partitionBy("block"), "hour", 0))
         .where("is_reported")
+        .join(carried, "block")
         .select(
             at_hour.alias("at_hour"),
-            "lagging",
-            "never_routed",
+            (F.col("lagging_by_block") + F.col("lagging_by_hour")).alias("lagging"),
+            (F.col("lost_by_block") + F.col("lost_by_hour")).alias("never_routed"),
             F.when(oldest <= at_hour, elapsed(oldest, at_hour, MINUTE)).alias("oldest_lag_minutes"),
         )
     )
+
+
+def _calendar_blocks(hops: DataFrame) -> DataFrame:
+    """The `hours` from the earliest to the latest ingestion, one `block` of them per row, spread over all tasks."""
+    ends = hops.agg(tick(F.min("ingested_at"), HOUR).alias("first"), tick(F.max("ingested_at"), HOUR).alias("last"))
+    numbers = F.sequence(F.floor(F.col("first") / HOURS_PER_BLOCK), F.floor(F.col("last") / HOURS_PER_BLOCK))
+    blocks = ends.withColumn("block", F.explode(numbers)).repartition(shuffle_partitions(hops), "block")
+    start = F.col("block") * HOURS_PER_BLOCK
+    hours = F.sequence(F.greatest("first", start), F.least("last", start + HOURS_PER_BLOCK - 1))
+    return blocks.select("block", hours.alias("hours"))

@@ -16,6 +16,7 @@ from followthrough.operators.activity import join_to_leads
 from followthrough.operators.events import announcements, is_usable
 from followthrough.operators.ledger import outcomes
 from followthrough.operators.people import by_person, repeats_previous
+from followthrough.operators.skew import join_counted
 from followthrough.operators.zones import ZoneMap
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.vocabulary import EventKind
@@ -37,7 +38,8 @@ def _rescore(leads: DataFrame, attempts: DataFrame, scenarios: DataFrame, policy
     )
     owed = F.create_map(F.lit(True), "touches_with_sms", F.lit(False), "touches_without_sms")
     promises = scenarios.select("scenario", "sla_minutes", F.explode(owed).alias("consent_sms", "owed"))
-    return kinds.join(promises, "consent_sms").withColumn("primary_outcome", rules.outcome("owed"))
+    paired = join_counted(kinds, promises, 2 * scenarios.count(), ["consent_sms"], kinds.columns)
+    return paired.withColumn("primary_outcome", rules.outcome("owed"))
 
 
 def metrics_per_scenario(leads: DataFrame, attempts: DataFrame, scenarios: DataFrame) -> DataFrame:

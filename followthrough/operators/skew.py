@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from followthrough.functions.common import ColumnLike, named, or_zero
-from followthrough.session import BROADCAST_ROWS, MIN_SLICE_ROWS, MIN_SLICED_BYTES
+from followthrough.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_SLICE_ROWS, MIN_SLICED_BYTES, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 50
@@ -49,7 +49,7 @@ def _sample(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | Non
     if keys and _estimated_bytes(rows) < MIN_SLICED_BYTES.of(spark):
         return None
     total = rows.count()
-    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows)
     slice_rows = max(total // slices, MIN_SLICE_ROWS.of(spark) if keys else SAMPLES_PER_SLICE)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     return (rows.sample(stride / slice_rows, seed=0), stride) if total > slice_rows else None
@@ -82,8 +82,9 @@ def join_spread(
 
 
 def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
-    """Whether a narrow table that is known to have `at_most` rows may be sent to every executor."""
-    return at_most <= BROADCAST_ROWS.of(rows.sparkSession)
+    """Whether a table of `at_most` rows, as wide as Spark estimates from its types, may go to every executor."""
+    spark, row_bytes = rows.sparkSession, rows._jdf.schema().defaultSize()
+    return at_most <= BROADCAST_ROWS.of(spark) and at_most * row_bytes <= BROADCAST_BYTES.of(spark)
 
 
 def join_counted(
@@ -225,6 +226,17 @@ class SlicedRows:
         carry = _Carry(name, aggregate, of_group, lambda own, whole: F.coalesce(whole, own))
         return self._with(aggregate.over(Window.partitionBy(*self._partition)), carry)
 
+    def with_running_max(self, name: str, column: str) -> "SlicedRows":
+        """Add the greatest value of an original column among the group's rows up to and including this one."""
+        carry = _Carry(name, F.max(column), F.max(name).over(self._earlier_slices), F.greatest)
+        return self._with(F.max(column).over(self._in_order), carry)
+
+    def with_next(self, name: str) -> "SlicedRows":
+        """Add the first order column of the row after, if any."""
+        of_next_slice = F.lead(name).over(Window.partitionBy(*self.keys).orderBy(_SLICE))
+        carry = _Carry(name, F.min(self.order[0]), of_next_slice, F.coalesce)
+        return self._with(F.lead(self.order[0]).over(self._in_order), carry)
+
     def result(self) -> DataFrame:
         """The rows with everything added so far."""
         rows = self.rows

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Limit(NamedTuple):
@@ -21,8 +21,9 @@ class Limit(NamedTuple):
 MIN_SLICED_BYTES = Limit("spark.followthrough.minSlicedBytes", 1 << 20)
 # A hot group is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Limit("spark.followthrough.minSliceRows", 20_000)
-# Narrow lookup tables are broadcast up to this many rows, and shuffled with hot keys spread beyond it.
+# Lookup tables are broadcast up to this many rows and estimated bytes, and shuffled with hot keys spread beyond.
 BROADCAST_ROWS = Limit("spark.followthrough.broadcastRows", 2_000_000)
+BROADCAST_BYTES = Limit("spark.followthrough.broadcastBytes", 64 << 20)
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,6 +42,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The width of a shuffle in the rows' session. Given to `repartition`, it keeps Spark from merging small tasks."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("followthrough").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
