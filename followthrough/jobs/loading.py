@@ -1,8 +1,9 @@
-"""Loading CSV extracts into the lead and attempt tables, at three levels of strictness.
+"""Loading CSV extracts into the lead and attempt tables, at four levels of strictness.
 
-    refresh_tables    one bad row fails the whole extract
-    load_clean_files  one bad row fails its file
-    load_clean_lines  a bad row is parked and the rest is loaded
+    refresh_tables       one bad row fails the whole load
+    load_clean_extracts  one bad row fails its extract, which is a folder of files
+    load_clean_files     one bad row fails its file
+    load_clean_lines     a bad row is parked and the rest is loaded
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ from followthrough.operators.validation import LINE, stack_tables
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources import csv_files
 from followthrough.sources.literals import literal_table
-from followthrough.sources.schemas import ATTEMPTS, LEADS, TableSpec
+from followthrough.sources.schemas import ATTEMPTS, LEADS, STORED_MONTH, TableSpec
 from followthrough.sources.scratch import materialize
 from followthrough.sources.store import Draft, Store
 
@@ -29,6 +30,7 @@ VIOLATIONS = "extract_violations"
 FILE_REPORT = "file_report"
 PARKED_LINES = "parked_lines"
 SCORECARD = "extract_scorecard"
+FAILURE_REPORT = "load_failure_report"
 
 LEAD_IS_PARKED = "parked_lead:lead_id"
 
@@ -36,12 +38,13 @@ LEAD_IS_PARKED = "parked_lead:lead_id"
 EXPORTED_TIME_FORMATS = ("yyyy-MM-dd H:mm:ss.SSSSSS",)
 
 
-def _store_table(draft: Draft, rows: DataFrame, spec: TableSpec, sort_by_lead: bool = False) -> DataFrame:
-    table = rows.select(*spec.columns)
-    if sort_by_lead:
-        # With the primary key in the order, a hot lead's attempts spread over several files.
-        table = table.orderBy("lead_id", spec.key)
-    return draft.replace(spec.name, with_phone_key(table) if spec is LEADS else table)
+def _table_rows(rows: DataFrame, spec: TableSpec, *further: str) -> DataFrame:
+    table = rows.select(*spec.columns, *further)
+    return with_phone_key(table) if spec is LEADS else table
+
+
+def _store_table(draft: Draft, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return draft.replace(spec.name, _table_rows(rows, spec))
 
 
 def refresh_tables(
@@ -53,37 +56,50 @@ def refresh_tables(
 ) -> DataFrame:
     """Replace both tables with the extract's two CSV files, unless any row of either is bad.
 
-    Returns each table's `row_count` and `bad_rows`, and whether the extract was `loaded`.
+    Returns each table's `row_count` and `bad_rows`, and whether the extract was `loaded`. A blank line and broken
+    quoting are bad rows too. The typed rows are written once, by month, and checked there. If any is bad, only
+    `extract_violations` is published, which names the file, line and reason of each.
 
     Args:
         multiline: allow line breaks inside quoted values.
         time_formats: layouts of a time to accept beside the usual one.
-        sort_by_lead: store both tables in order of lead id. For one shuffle now, a search by id reads a few
-            row groups instead of the log, and every roll-up is nearly finished before its shuffle.
+        sort_by_lead: sort each month by lead id as a whole, and not just file by file. For one shuffle now, a
+            search by id reads a few row groups, and every roll-up is nearly finished before its shuffle.
     """
+    findings = [*LINE, "reasons"]
+
+    def write(spec: TableSpec) -> tuple[DataFrame, int]:
+        records = csv_files.read_records(store.spark, f"{extract_dir}/{spec.file_name}", multiline)
+        checked = validation.check_values(validation.split_lines(records, spec), spec, time_formats)
+        month = 100 * F.year(spec.time_column) + F.month(spec.time_column)
+        rows = _table_rows(checked, spec, *findings).withColumn(STORED_MONTH, month)
+        # With the primary key in the order, a hot lead's attempts spread over several files.
+        in_order = (rows.orderBy if sort_by_lead else rows.sortWithinPartitions)(STORED_MONTH, "lead_id", spec.key)
+        written = draft.replace(spec.name, in_order, partition_by=[STORED_MONTH], unlisted=findings)
+        return written, records.where(validation.is_data_line()).count()
 
-    def checked(spec: TableSpec) -> DataFrame:
-        raw = csv_files.read_table(store.spark, f"{extract_dir}/{spec.file_name}", spec, multiline)
-        rows = validation.check_values(raw, spec, time_formats)
-        return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-
-    def load(rows: DataFrame, spec: TableSpec) -> None:
-        written, read = _store_table(draft, rows, spec, sort_by_lead).count(), report[spec.name].row_count
-        if written != read:
-            raise RuntimeError(f"{spec.name}: read {read} rows but wrote {written}")
-
-    leads, attempts = side_by_side(store.spark, checked, [(LEADS,), (ATTEMPTS,)])
-    report = {row.table_name: row for row in validation.count_bad_rows(leads, attempts).collect()}
-    is_loadable = not any(row.bad_rows for row in report.values())
-    if is_loadable:
-        with store.release() as draft:
-            side_by_side(store.spark, load, [(leads, LEADS), (attempts, ATTEMPTS)])
+    with store.release() as draft:
+        (leads, lead_records), (attempts, attempt_records) = side_by_side(store.spark, write, [(LEADS,), (ATTEMPTS,)])
+        report = {row.table_name: row for row in validation.count_bad_rows(leads, attempts).collect()}
+        _confirm(LEADS, lead_records, report[LEADS.name].row_count)
+        _confirm(ATTEMPTS, attempt_records, report[ATTEMPTS.name].row_count)
+        is_loadable = not any(row.bad_rows for row in report.values())
+        if not is_loadable:
+            draft.revert(store.current)
+            draft.replace(VIOLATIONS, validation.list_violations(leads, attempts))
+        elif VIOLATIONS in draft:
+            draft.replace(VIOLATIONS, draft.read(VIOLATIONS).limit(0))
     schema = "table_name string, row_count bigint, bad_rows bigint, loaded boolean"
     return literal_table(store.spark, schema, [(*row, is_loadable) for row in report.values()])
 
 
+def _confirm(spec: TableSpec, read: int, written: int) -> None:
+    if written != read:
+        raise RuntimeError(f"{spec.name}: read {read} rows but wrote {written}")
+
+
 def _check_lines(
-    lead_lines: DataFrame, attempt_lines: DataFrame, draft: Draft
+    lead_lines: DataFrame, attempt_lines: DataFrame, draft: Draft, within: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse every line once and write the violation report. Returns both tables' typed lines and the report."""
 
@@ -91,7 +107,7 @@ def _check_lines(
         return materialize(validation.check_values(validation.split_lines(lines, spec), spec))
 
     leads, attempts = side_by_side(draft.spark, checked, [(lead_lines, LEADS), (attempt_lines, ATTEMPTS)])
-    return leads, attempts, draft.replace(VIOLATIONS, validation.list_violations(leads, attempts))
+    return leads, attempts, draft.replace(VIOLATIONS, validation.list_violations(leads, attempts, within))
 
 
 def _of_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -105,6 +121,40 @@ def report_violations(lead_lines: DataFrame, attempt_lines: DataFrame, store: St
     return store.read(VIOLATIONS)
 
 
+def load_clean_extracts(lead_lines: DataFrame, attempt_lines: DataFrame, store: Store) -> DataFrame:
+    """Load each extract whole or not at all, and report every bad line, or line 0 for a file without one.
+
+    An extract is the files of one folder, and keys hold within it. `extract_leads` and `extract_outreach_attempts`
+    keep the rows of each `extract` from the last run in which it was clean.
+    """
+    folder = F.regexp_extract("file_name", r"(?s)\A(.*)/", 1)
+    lead_lines, attempt_lines = (lines.withColumn("extract", folder) for lines in (lead_lines, attempt_lines))
+
+    def load(spec: TableSpec, typed: DataFrame) -> None:
+        name, loaded = f"extract_{spec.name}", files.where("loaded").select("extract").distinct()
+        rows = _table_rows(join_spread(typed, loaded, ["extract"], LINE, "left_semi"), spec, "extract")
+        earlier = draft.read(name, if_absent=rows.schema)
+        kept = join_spread(earlier, loaded, ["extract"], [spec.key], "left_anti")
+        written = draft.replace(name, rows.unionByName(kept)).count() - kept.count()
+        _confirm(spec, _of_table(files, spec).where("loaded").agg(F.sum("data_rows")).first()[0] or 0, written)
+
+    with store.release() as draft:
+        leads, attempts, violations = _check_lines(lead_lines, attempt_lines, draft, within=["extract"])
+        lines, file = stack_tables(lead_lines, attempt_lines), ["table_name", "file_name"]
+        sizes = lines.groupBy(*file, "extract").agg(F.count_if(validation.is_data_line()).alias("data_rows"))
+        failed = violations.select(folder.alias("extract"), F.lit(False).alias("loaded")).distinct()
+        files = materialize(sizes.join(failed, "extract", "left").fillna({"loaded": True}))
+        side_by_side(store.spark, load, [(LEADS, leads), (ATTEMPTS, attempts)])
+
+        bad_lines = materialize(lines.drop("extract").join(validation.reasons_per_line(violations), [*file, "line_no"]))
+        sound_files = files.join(violations.select(*file).distinct(), file, "left_anti")
+        report = join_spread(bad_lines, files, file, ["line_no"]).unionByName(
+            sound_files.withColumns({"line_no": F.lit(0), "reasons": F.array()}), allowMissingColumns=True
+        )
+        columns = [*file, "line_no", "line_text", "reasons", "data_rows", "loaded"]
+        return draft.replace(FAILURE_REPORT, report.select(columns))
+
+
 def load_clean_files(lead_lines: DataFrame, attempt_lines: DataFrame, store: Store) -> DataFrame:
     """Replace both tables with the rows of the files that have no bad line, and return a report per file.
 
@@ -142,10 +192,9 @@ def load_clean_lines(
     Every data line ends up either in its table or among the parked lines. A sound attempt whose lead was
     parked is parked with it.
     """
-    reason = F.concat_ws(":", "rule", "column_name")
     with store.release() as draft:
         leads, attempts, violations = _check_lines(lead_lines, attempt_lines, draft)
-        faults = violations.groupBy("table_name", *LINE).agg(F.sort_array(F.collect_list(reason)).alias("reasons"))
+        faults = validation.reasons_per_line(violations)
 
         def sound(lines: DataFrame, spec: TableSpec) -> DataFrame:
             return lines.join(_of_table(violations, spec), list(LINE), "left_anti")

@@ -73,46 +73,52 @@ def check_values(raw: DataFrame, spec: TableSpec, time_formats: Sequence[str] =
     return raw.withColumns({**typed_values(spec, time_formats), "reasons": reasons})
 
 
-def shared_keys(rows: DataFrame, spec: TableSpec, *measures: Column) -> DataFrame:
+def shared_keys(rows: DataFrame, spec: TableSpec, *measures: Column, within: Sequence[str] = ()) -> DataFrame:
     """The primary keys that more than one row holds."""
-    holders = rows.dropna(subset=[spec.key]).groupBy(spec.key).agg(F.count("*").alias("holders"), *measures)
+    holders = rows.dropna(subset=[spec.key]).groupBy(*within, spec.key).agg(F.count("*").alias("holders"), *measures)
     return holders.where(F.col("holders") > 1)
 
 
-def repeated_key_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def repeated_key_lines(lines: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> DataFrame:
     """The lines whose primary key an earlier line, of any file, already holds."""
-    first_holders = shared_keys(lines, spec, F.min(F.struct(*LINE)).alias("first_holder"))
-    holders = join_spread(lines, first_holders, [spec.key], LINE)
+    first_holders = shared_keys(lines, spec, F.min(F.struct(*LINE)).alias("first_holder"), within=within)
+    holders = join_spread(lines, first_holders, [*within, spec.key], LINE)
     return holders.where(F.struct(*LINE) > F.col("first_holder")).select(*LINE)
 
 
-def orphan_lines(attempt_lines: DataFrame, leads: DataFrame) -> DataFrame:
+def orphan_lines(attempt_lines: DataFrame, leads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The attempt lines that name a lead which is not among `leads`."""
-    naming = attempt_lines.dropna(subset=["lead_id"])
-    return join_spread(naming, leads.select("lead_id").distinct(), ["lead_id"], LINE, "left_anti").select(*LINE)
+    naming, key = attempt_lines.dropna(subset=["lead_id"]), [*within, "lead_id"]
+    return join_spread(naming, leads.select(*key).distinct(), key, LINE, "left_anti").select(*LINE)
 
 
-def list_violations(lead_lines: DataFrame, attempt_lines: DataFrame) -> DataFrame:
-    """One row per checked line and broken rule. Keys span all files and count lines with other faults too."""
+def list_violations(lead_lines: DataFrame, attempt_lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per checked line and broken rule.
+
+    Keys count lines with other faults too. They span all files, or all lines that agree in the columns `within`.
+    """
 
     def own_faults(lines: DataFrame, spec: TableSpec) -> DataFrame:
-        repeats = repeated_key_lines(lines, spec).withColumn("reason", F.lit(f"primary_key:{spec.key}"))
+        repeats = repeated_key_lines(lines, spec, within).withColumn("reason", F.lit(f"primary_key:{spec.key}"))
         return lines.select(*LINE, F.explode("reasons").alias("reason")).union(repeats)
 
-    orphans = orphan_lines(attempt_lines, lead_lines).withColumn("reason", F.lit("foreign_key:lead_id"))
+    orphans = orphan_lines(attempt_lines, lead_lines, within).withColumn("reason", F.lit("foreign_key:lead_id"))
     faults = stack_tables(own_faults(lead_lines, LEADS), own_faults(attempt_lines, ATTEMPTS).union(orphans))
     parts = F.split("reason", ":")
     return faults.select("table_name", *LINE, parts[0].alias("rule"), parts[1].alias("column_name"))
 
 
-def count_bad_rows(leads: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per table of checked rows, its size and the rows with any fault, a shared id or an unknown lead.
+def reasons_per_line(violations: DataFrame) -> DataFrame:
+    """One row per line with a violation, with all its sorted `reasons`."""
+    reasons = F.sort_array(F.collect_list(F.concat_ws(":", "rule", "column_name")))
+    return violations.groupBy("table_name", *LINE).agg(reasons.alias("reasons"))
 
-    The rows must carry a unique `row_id`, by which those of a hot key are spread.
-    """
+
+def count_bad_rows(leads: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per table of checked lines, its size and the rows with any fault, a shared id or an unknown lead."""
 
     def judged(rows: DataFrame, spec: TableSpec) -> DataFrame:
-        keyed = join_spread(rows, shared_keys(rows, spec), [spec.key], ["row_id"], "left")
+        keyed = join_spread(rows, shared_keys(rows, spec), [spec.key], LINE, "left")
         return keyed.withColumn("is_bad", ~is_clean() | F.col("holders").isNotNull())
 
     def totals(rows: DataFrame, row_count: Column, bad_rows: Column) -> DataFrame:

@@ -106,7 +106,7 @@ def ledger_at_cutoff(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2026, 1, 15, 12), policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The ledger as it stood at a past moment. Nothing dated after the cutoff has any effect."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, until=cutoff)
     leads, attempts = ledger.rewind(tables.leads, tables.attempts, cutoff)
     return ledger.judge_leads(leads, attempts, policy, as_of=cutoff).select(
         *("lead_id", "as_of", "attempts", "primary_outcome", "sla_status", "flag_duplicate_journey"),

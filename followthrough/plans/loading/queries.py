@@ -26,6 +26,12 @@ def load_extract(
     return loading.refresh_tables(data_dir, open_store(spark, output_dir), multiline, time_formats, sort_by_lead)
 
 
+def load_extracts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load each subfolder's CSV files whole or not at all, and report the file, line and reasons of every failure."""
+    tables = Tables(spark, data_dir)
+    return loading.load_clean_extracts(tables.lead_lines, tables.attempt_lines, open_store(spark, output_dir))
+
+
 def read_lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the lead files as a typed row with its phone key, faulty lines included."""
     return with_phone_key(validation.parse_lines(Tables(spark, data_dir).lead_lines, LEADS))

@@ -1,35 +1,27 @@
-"""CSV extracts on disk: whole tables by position, or line by line with line numbers."""
+"""CSV extracts on disk, read as numbered lines or records so that nothing in them can go missing unseen.
+
+Spark's own CSV reader is not used: it skips blank lines, accepts stray quotes, and lets an open one swallow rows.
+"""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followthrough.functions.common import or_zero
+from followthrough.operators.skew import SlicedRows
+from followthrough.sources.folders import Folder
 from followthrough.sources.schemas import TableSpec
 from followthrough.sources.scratch import materialize
 
 # RFC 4180 with a header: a quote is escaped by doubling it, and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_UNPARSED = "_unparsed"
-
-
-def read_table(spark: SparkSession, path: str, spec: TableSpec, multiline: bool = False) -> DataFrame:
-    """The records of a CSV file, or a folder of them, as raw text columns by position, with `well_formed`.
-
-    An unquoted empty field is null and a quoted one is empty text. `multiline` allows line breaks inside
-    quoted values, at the price that each file is read by a single task.
-    """
-    schema = ", ".join(f"{name} string" for name in [*spec.columns, _UNPARSED])
-    # Spark keeps the two kinds of empty field apart only if some other text stands for null.
-    options = {"nullValue": uuid.uuid4().hex, "multiLine": multiline, "columnNameOfCorruptRecord": _UNPARSED}
-    records = spark.read.schema(schema).csv(path, mode="PERMISSIVE", **_DIALECT, **options)
-    return records.withColumn("well_formed", F.col(_UNPARSED).isNull()).drop(_UNPARSED)
+# A quote that stays open for more lines than this is taken to be unclosed, which makes its line malformed.
+MAX_RECORD_LINES = 100_000
 
 
 def write_table(rows: DataFrame, path: str, spec: TableSpec) -> None:
-    """Write a new folder of CSV files that `read_table` reads back value for value."""
+    """Write a new folder of CSV files that a load reads back value for value."""
     rows.select(*(F.col(name).cast("string") for name in spec.columns)).write.csv(path, **_DIALECT)
 
 
@@ -57,7 +49,38 @@ def number_lines(positioned: DataFrame, keep: Callable[[DataFrame], DataFrame] =
     return numbered.drop("split_start", "serial", "shift")
 
 
-def read_lines(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The numbered lines of all the table's CSV files anywhere under a folder."""
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=spec.file_name)
-    return number_lines(with_file_position(text)).select("file_name", "line_no", "line_text")
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The numbered lines of all files with a matching name anywhere under a folder. Names are relative to it."""
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    # Spark gives each path as a URI, in which a plus sign is no space.
+    path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.lit(len(Folder(spark, folder).path) + 2))
+    return number_lines(with_file_position(text)).select(relative.alias("file_name"), "line_no", "line_text")
+
+
+def read_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The records of a CSV file, or a folder of them, each under the number of its first line.
+
+    With `multiline`, a line that leaves a quote open is joined with the following ones up to the line that closes
+    it. If none does, it stays a record of its own. A large file is read by many tasks either way.
+    """
+    lines = number_lines(with_file_position(spark.read.text(path, lineSep="\n" if multiline else None)))
+    if not multiline:
+        return lines
+    place, text = ["file_name", "line_no"], F.col("line_text")
+    continued = materialize(_lines_of_long_records(lines))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    joined = lines.join(continued, place).groupBy("file_name", "first_line").agg(F.array_join(in_order, "\n"))
+    records = lines.join(continued, place, "left_anti").select(*place, text).union(joined)
+    return records.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each line of a record that spans several, with its `first_line`. Lines with an odd number of quotes pair up."""
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    odd = materialize(lines.where((quotes % 2 == 1) & (F.col("line_no") > 1)).select("file_name", "line_no"))
+    in_turn = SlicedRows.of(odd, ["file_name"], ["line_no"]).with_position("nth").with_previous().result()
+    first_line = F.col("previous.line_no")
+    closers = in_turn.where((F.col("nth") % 2 == 0) & (F.col("line_no") - first_line < MAX_RECORD_LINES))
+    spanned = F.explode(F.sequence(first_line, "line_no"))
+    return closers.select("file_name", spanned.alias("line_no"), first_line.alias("first_line"))

@@ -31,6 +31,11 @@ class TableSpec:
         """The primary key."""
         return self.columns[0]
 
+    @property
+    def time_column(self) -> str:
+        """The column that dates a row."""
+        return next(column.name for column in self.schema if column.dataType == TimestampNTZType())
+
 
 LEADS = TableSpec(
     name="leads",
@@ -71,6 +76,9 @@ ATTEMPTS = TableSpec(
     allowed_values={"channel": CHANNELS},
 )
 
+# A full refresh partitions both tables by this column: the year of a row's date times 100, plus its month.
+STORED_MONTH = "month"
+
 CSV_LINES = "file_name string, line_no bigint, line_text string"
 
 DELIVERIES = "delivery_id bigint, partner_lead_id string, batch_id bigint, ingested_at timestamp_ntz, " + ", ".join(
@@ -100,3 +108,5 @@ POLICY_SCENARIOS = """
 """
 
 KPI_TARGETS = "metric string, target_value double"
+
+PARTNER_PRICES = "source string, cost_per_lead double, close_rate double, revenue_per_close double"

@@ -12,7 +12,7 @@ A folder has one writer at a time. Of two that overlap, the later one fails when
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
@@ -25,6 +25,8 @@ from followthrough.sources.literals import literal_table
 
 # After this many appends to a table, their small folders are rewritten as one.
 APPENDS_PER_FOLDER = 64
+# A table whose rows can cancel each other is rewritten whole once it has this many merged folders.
+MERGES_PER_SNAPSHOT = 8
 
 
 class Release:
@@ -52,8 +54,17 @@ class Release:
             raise KeyError(f"no table {name!r} is published in {self.root}")
         return literal_table(self.spark, if_absent)
 
+    def read_since(self, name: str, number: int) -> DataFrame:
+        """The rows written after a release. They include all that were appended since, and any merged with them."""
+        newer = [path for path in self.folders(name) if int(path.rpartition("/")[2].partition("-")[0]) > number]
+        return self._scan(name, newer) if newer else literal_table(self.spark, self._schema(name))
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"])).parquet(*folders)
+        schema = self._schema(name)
+        return self.spark.read.schema(schema).parquet(*folders).select(*map(_quoted, schema.names))
 
     def register_views(self, *names: str, database: str | None = None) -> None:
         """Let SQL users query tables by name: in this session or, given a database, through its catalog."""
@@ -68,27 +79,41 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. It reads its own writes, which nobody else sees yet."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return them as read back."""
-        return self._write(name, rows, beside=[], appends=0)
-
-    def append(
-        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), unlisted: Sequence[str] = ()
     ) -> DataFrame:
+        """Make these rows the whole table, and return them as read back.
+
+        The columns `partition_by` and `unlisted` are written and returned, but are no part of the table.
+        """
+        written = self._write(name, rows, beside=[], appends=0, partition_by=partition_by)
+        self.tables[name]["schema"] = rows.drop(*partition_by, *unlisted).schema.jsonValue()
+        return written
+
+    def append(self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add these rows to the table, and return them as read back.
 
         When earlier appends are merged into one folder, they pass through `condense`.
         """
         if name not in self:
             return self._write(name, rows, beside=[], appends=1)
-        if (appends := self.tables[name]["appends"]) >= APPENDS_PER_FOLDER:
-            small_folders = condense(self._scan(name, self.folders(name)[-appends:]))
-            self._write(name, small_folders, beside=self.tables[name]["folders"][:-appends], appends=0)
+        folders, merging = self.tables[name]["folders"], self.tables[name]["appends"]
+        if merging >= APPENDS_PER_FOLDER:
+            if condense and len(folders) - merging >= MERGES_PER_SNAPSHOT:
+                merging = len(folders)
+            merged = self._scan(name, self.folders(name)[-merging:])
+            self._write(name, condense(merged) if condense else merged, beside=folders[:-merging], appends=0)
         return self._write(name, rows, beside=self.tables[name]["folders"], appends=self.tables[name]["appends"] + 1)
 
-    def _write(self, name: str, rows: DataFrame, beside: list[str], appends: int) -> DataFrame:
+    def revert(self, earlier: Release) -> None:
+        """Forget what was written since an earlier release. Its rows stay readable for whoever holds them."""
+        self.tables = deepcopy(earlier.tables)
+
+    def _write(
+        self, name: str, rows: DataFrame, beside: list[str], appends: int, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         folder = f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}")
+        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by) or None)
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*beside, folder], "appends": appends}
         return self._scan(name, self.folders(name)[-1:])
 

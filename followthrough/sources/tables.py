@@ -1,11 +1,14 @@
 """The input tables in one data folder."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from followthrough.sources import schemas
+from followthrough.sources.csv_files import read_lines
 from followthrough.sources.folders import Folder
 from followthrough.sources.literals import literal_table
 from followthrough.sources.store import Store
@@ -24,11 +27,13 @@ STARTER_ZIP_ZONES = (
 class Tables:
     """Reads each table from what a load job published in the folder, or else from `<name>.parquet`.
 
-    A table's files are listed once, so everything computed from one instance sees the same rows.
+    A table's files are listed once, so everything computed from one instance sees the same rows. A caller that
+    needs no lead or attempt after some time may say so in `until`, and the later months of a loaded store go unread.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, until: datetime = datetime.max) -> None:
         self._spark = spark
+        self._last_month = 100 * until.year + until.month
         self._folder = Folder(spark, data_dir)
         self._published = Store(spark, data_dir).current
 
@@ -37,7 +42,15 @@ class Tables:
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         paths = self._published.folders(name) if name in self._published else [f"{self._folder.path}/{name}.parquet"]
-        return self._spark.read.schema(schema).parquet(*paths)
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        if schemas.STORED_MONTH in rows.columns:
+            return rows.where(F.col(schemas.STORED_MONTH) <= self._last_month).drop(schemas.STORED_MONTH)
+        return rows
+
+    def _lines(self, name: str, spec: schemas.TableSpec) -> DataFrame:
+        if self._has(name):
+            return self._read(name, schemas.CSV_LINES)
+        return read_lines(self._spark, self._folder.path, spec.file_name)
 
     @cached_property
     def leads(self) -> DataFrame:
@@ -51,13 +64,13 @@ class Tables:
 
     @cached_property
     def lead_lines(self) -> DataFrame:
-        """The lines of lead CSV files that are not loaded yet."""
-        return self._read("lead_csv_lines", schemas.CSV_LINES)
+        """The lines of lead CSV files that are not loaded yet: from their table, or else from the files."""
+        return self._lines("lead_csv_lines", schemas.LEADS)
 
     @cached_property
     def attempt_lines(self) -> DataFrame:
-        """The lines of outreach log CSV files that are not loaded yet."""
-        return self._read("attempt_csv_lines", schemas.CSV_LINES)
+        """The lines of outreach log CSV files that are not loaded yet: from their table, or else from the files."""
+        return self._lines("attempt_csv_lines", schemas.ATTEMPTS)
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -97,3 +110,10 @@ class Tables:
         if self._has("kpi_targets"):
             return self._read("kpi_targets", schemas.KPI_TARGETS)
         return literal_table(self._spark, schemas.KPI_TARGETS)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        """What each partner's leads cost and earn. A folder without this table prices no partner."""
+        if self._has("partner_prices"):
+            return self._read("partner_prices", schemas.PARTNER_PRICES)
+        return literal_table(self._spark, schemas.PARTNER_PRICES)

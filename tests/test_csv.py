@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from followthrough.functions.parsing import parse_boolean, parse_time, split_csv_line
 from followthrough.jobs.loading import EXPORTED_TIME_FORMATS
-from followthrough.operators.validation import check_values
-from followthrough.sources.csv_files import read_lines, read_table, write_table
+from followthrough.operators.validation import check_values, split_lines
+from followthrough.sources.csv_files import read_lines, read_records, write_table
 from followthrough.sources.schemas import LEADS
 from tests.made_up import lead
 from tests.support import assert_same_rows, at, frame
@@ -90,9 +90,10 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     rows = [lead(text, moment, first_name=text, email=text, status=text) for text in texts]
     rows.append(lead("L-1", moment, email=None))
     write_table(frame(spark, rows, LEADS.schema), f"{tmp_path}/leads.csv", LEADS)
-    checked = check_values(
-        read_table(spark, f"{tmp_path}/leads.csv", LEADS, multiline=True), LEADS, EXPORTED_TIME_FORMATS
-    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    records = split_lines(read_records(session, f"{tmp_path}/leads.csv", multiline=True), LEADS)
+    checked = check_values(records, LEADS, EXPORTED_TIME_FORMATS).select(*LEADS.columns, "well_formed", "reasons")
     assert_same_rows(checked, [row | {"well_formed": True, "reasons": []} for row in rows])
 
 
@@ -100,12 +101,13 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 300)
     expected = []
-    for extract, length in (("a", 200), ("b", 1)):
+    for extract, length in (("a", 200), ("b + 100% é", 1)):
         lines = ["" if number % 7 == 3 else f"{extract}{number}" * (1 + number % 3) for number in range(length)]
         (tmp_path / extract).mkdir()
         (tmp_path / extract / "leads.csv").write_text("\r\n".join(lines) + "\r\n")
         expected += [
             {"extract": extract, "line_no": number, "line_text": text} for number, text in enumerate(lines, start=1)
         ]
-    extract = F.split_part("file_name", F.lit("/"), F.lit(-2)).alias("extract")
-    assert_same_rows(read_lines(session, str(tmp_path), LEADS).select(extract, "line_no", "line_text"), expected)
+    extract = F.split_part("file_name", F.lit("/"), F.lit(1)).alias("extract")
+    found = read_lines(session, str(tmp_path), LEADS.file_name)
+    assert_same_rows(found.select(extract, "line_no", "line_text"), expected)
