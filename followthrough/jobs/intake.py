@@ -47,16 +47,17 @@ def replay_parked(store: Store, repairs: delivery.Repairs = delivery.STANDARD_RE
 
 
 def upsert_leads(starting_leads: DataFrame, deliveries: DataFrame, store: Store) -> DataFrame:
-    """Check the deliveries, merge all accepted so far into the store's lead table, and return that table.
+    """Check the deliveries, merge those accepted since the last merge into the store's lead table, and return it.
 
-    `starting_leads` is copied into the store on the first run only.
+    Every run also copies in those of `starting_leads` that the table lacks.
     """
-    if LEADS.name not in store.current:
-        with store.release() as draft:
-            draft.replace(LEADS.name, delivery.with_provenance(starting_leads))
     quarantine(deliveries, store)
+    source = delivery.with_provenance(starting_leads)
     with store.release() as draft:
-        return draft.replace(LEADS.name, delivery.merge_deliveries(draft.read(LEADS.name), draft.read(ACCEPTED)))
+        leads = delivery.with_missing_leads(draft.read(LEADS.name, if_absent=source.schema), source)
+        unmerged = draft.read_since(ACCEPTED, draft.notes.get("merged_through", 0))
+        draft.notes["merged_through"] = draft.number
+        return draft.replace(LEADS.name, delivery.merge_deliveries(leads, unmerged))
 
 
 def audit_batches(manifests: DataFrame, hops: DataFrame, deliveries: DataFrame, store: Store) -> DataFrame:

@@ -4,19 +4,20 @@ A stored row can change in three ways, and each gets the least work that is righ
 
     it has new attempts      its row is rebuilt from its own attempts
     it has a new twin        its duplicate flags and its advice are revised
-    the clock has moved      its deadline is aged
+    the clock has moved      its deadline is aged when the ledger is read
 
-Every lookup into a stored table goes through `join_counted`, so a batch of ordinary size scans those
-tables but never shuffles them.
+Only rows of the first two kinds are written, to a table of revisions beside the starting ledger. Every lookup into
+a stored table goes through `join_counted`, so a batch of ordinary size scans those tables but never shuffles them.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.functions.common import first_match, named
 from followthrough.functions.rules import duplicate_flags, has_unusable_contact
 from followthrough.functions.wallclock import wall_clock
-from followthrough.jobs.publishing import LEDGER
 from followthrough.operators.events import announcements, earliest_announcements, logged_attempts
 from followthrough.operators.ledger import (
     LEDGER_COLUMNS,
@@ -32,9 +33,10 @@ from followthrough.operators.skew import join_counted
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.schemas import ATTEMPTS, LEADS, TableSpec
 from followthrough.sources.scratch import materialize
-from followthrough.sources.store import Draft, Store
+from followthrough.sources.store import Draft, Release, Store
 
 STARTING_LEDGER = "starting_ledger"
+REVISED_ROWS = "revised_rows"
 ADDED_LEADS = "added_leads"
 ADDED_ATTEMPTS = "added_attempts"
 
@@ -50,34 +52,61 @@ def merge_events(
     store: Store,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Merge the events into the store's ledger, and return that ledger with each row's `change_type`.
+    """Merge the events into the store's ledger, and return the `merged_ledger`.
 
-    The first run builds the starting ledger from `leads` and `attempts`, which must stay the same from then
-    on. `change_type` compares with that ledger, so a rerun reports the same. Rows added from events are kept
-    beside the ledger, so events that come again add nothing, and neither does a second announcement of a lead.
-    An attempt whose lead is not known yet waits there and counts once the lead arrives.
+    The first run builds the starting ledger from `leads` and `attempts`, and a later one refuses them if their ids
+    have changed. Rows added from events are kept beside the ledger, so events that come again add nothing, and
+    neither does a second announcement of a lead. An attempt whose lead is not known yet waits there and counts once
+    the lead arrives.
     """
+    source = [_digest(leads, LEADS), _digest(attempts, ATTEMPTS)]
     if STARTING_LEDGER not in store.current:
         with store.release() as draft:
+            draft.notes["source"] = source
             draft.replace(STARTING_LEDGER, build_ledger(leads, attempts, zip_timezones, policy))
+    if store.current.notes.get("source") != source:
+        raise ValueError(f"the stored leads or attempts have changed since {store.root} was started; use a new folder")
 
     size = events.count()
     with store.release() as draft:
-        before = draft.read(LEDGER if ADDED_LEADS in draft else STARTING_LEDGER)
         leads = _extend(leads, earliest_announcements(announcements(events)), size, LEADS, draft, ADDED_LEADS)
         attempts = _extend(attempts, logged_attempts(events).distinct(), size, ATTEMPTS, draft, ADDED_ATTEMPTS)
-        clock = wall_clock(attempts.agg(F.max("attempted_at")).first()[0])
+        latest = attempts.agg(F.max("attempted_at")).first()[0]
+        draft.notes["clock"], clock = latest and latest.isoformat(), wall_clock(latest)
 
         ids = leads.where("is_new").select("lead_id").union(attempts.where("is_new").select("lead_id")).distinct()
-        touched = materialize(with_phone_key(join_counted(leads, ids, size, ["lead_id"], ["lead_id"], "left_semi")))
+        touched = materialize(with_phone_key(_by_id(leads, ids, size, "left_semi")))
         of_touched = join_counted(attempts, touched.select("lead_id"), size, ["lead_id"], ["attempt_id"], "left_semi")
         flagged, twins = _revise_duplicates(with_phone_key(leads), touched, size)
-
         rebuilt = judge_flagged_leads(flagged, materialize(of_touched), clock, policy, zip_timezones, journeys=True)
-        others = join_counted(before, touched.select("lead_id"), size, ["lead_id"], ["lead_id"], "left_anti")
-        carried = aged(_with_new_flags(others, twins), clock, policy)
-        after = draft.replace(LEDGER, as_published(rebuilt).union(carried))
-    return _with_change_type(after, store.read(STARTING_LEDGER))
+
+        starting = draft.read(STARTING_LEDGER)
+        revised = draft.read(REVISED_ROWS, if_absent=starting.schema)
+        new_twins = _by_id(starting, twins, twins.count(), "left_semi").join(revised, "lead_id", "left_anti")
+        others = _by_id(revised.unionByName(new_twins), touched, size, "left_anti")
+        draft.replace(REVISED_ROWS, as_published(rebuilt).union(_with_new_flags(others, twins)))
+    return merged_ledger(store.current, policy)
+
+
+def merged_ledger(release: Release, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ledger after all merges, aged to their clock. Each row's `change_type` compares with the starting ledger."""
+    watched, earlier = F.struct(*_WATCHED_COLUMNS), F.col("earlier")
+    starting, revised = release.read(STARTING_LEDGER).withColumn("earlier", watched), release.read(REVISED_ROWS)
+    size, clock = revised.count(), release.notes["clock"]
+    replaced = _by_id(starting.select("lead_id", "earlier"), revised, size, "left_semi")
+    rows = _by_id(starting, revised, size, "left_anti").unionByName(revised.join(replaced, "lead_id", "left"))
+    change_type = first_match((earlier.isNull(), "inserted"), (earlier != watched, "updated"), otherwise="unchanged")
+    now = wall_clock(clock and datetime.fromisoformat(clock))
+    return aged(rows, now, policy).select(*LEDGER_COLUMNS, change_type.alias("change_type"))
+
+
+def _digest(rows: DataFrame, spec: TableSpec) -> list[int | None]:
+    """Two numbers that change when an id is added, removed or replaced."""
+    return list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(spec.key))).first())
+
+
+def _by_id(rows: DataFrame, named_leads: DataFrame, at_most: int, how: str) -> DataFrame:
+    return join_counted(rows, named_leads.select("lead_id"), at_most, ["lead_id"], ["lead_id"], how)
 
 
 def _extend(stored: DataFrame, offered: DataFrame, size: int, spec: TableSpec, draft: Draft, added: str) -> DataFrame:
@@ -126,10 +155,3 @@ def _with_new_flags(ledger: DataFrame, twins: DataFrame) -> DataFrame:
         .transform(with_crm_status)
         .select(*LEDGER_COLUMNS)
     )
-
-
-def _with_change_type(after: DataFrame, before: DataFrame) -> DataFrame:
-    watched, earlier = F.struct(*_WATCHED_COLUMNS), F.col("earlier")
-    change_type = first_match((earlier.isNull(), "inserted"), (earlier != watched, "updated"), otherwise="unchanged")
-    compared = after.join(before.select("lead_id", watched.alias("earlier")), "lead_id", "left")
-    return compared.withColumn("change_type", change_type).drop("earlier")

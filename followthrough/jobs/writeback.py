@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.operators.actions import apply_status_changes, status_changes
+from followthrough.operators.deliveries import with_missing_leads
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.schemas import LEADS
+from followthrough.sources.scratch import materialize
 from followthrough.sources.store import Store
 
 STATUS_CHANGES = "status_changes"
@@ -16,11 +18,11 @@ def write_back_statuses(
 ) -> DataFrame:
     """Find the wrong statuses, add them to the change feed and apply them to the store's lead table, all at once.
 
-    `starting_leads` is copied into the store on the first run only, so a second run finds nothing to change.
+    Every run copies in those of `starting_leads` that the store lacks, so a second run reports only what is new.
     The feed only grows, and a consumer resumes it by its `release` column. Returns this run's changes.
     """
     with store.release() as draft:
-        leads = draft.read(LEADS.name) if LEADS.name in draft else draft.replace(LEADS.name, starting_leads)
+        leads = materialize(with_missing_leads(draft.read(LEADS.name, starting_leads.schema), starting_leads))
         found = status_changes(leads, attempts, policy).withColumn("release", F.lit(draft.number))
         changes = draft.append(STATUS_CHANGES, found).drop("release")
         draft.replace(LEADS.name, apply_status_changes(leads, changes))

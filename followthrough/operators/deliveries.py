@@ -98,6 +98,11 @@ def with_provenance(leads: DataFrame) -> DataFrame:
     return with_phone_key(leads).withColumns(missing).select(*LEADS.columns, "phone_e164", *PROVENANCE_TYPES)
 
 
+def with_missing_leads(copy: DataFrame, source: DataFrame) -> DataFrame:
+    """A stored copy of the lead table, and the leads of its source that it doesn't have yet."""
+    return copy.unionByName(source.join(copy, "lead_id", "left_anti"))
+
+
 def merge_deliveries(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The lead table with each lead replaced or added by its latest accepted delivery.
 
