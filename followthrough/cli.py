@@ -18,6 +18,7 @@ from followthrough.sources.store import Store
 from followthrough.sources.tables import Tables
 from followthrough.streaming import (
     absence,
+    after_connect,
     compliance,
     event_log,
     file_ingest,
@@ -38,8 +39,12 @@ STREAMING_JOBS = {
     "repeat_person_alerts": repeats.start_repeat_person_alerts,
     "hourly_health": health.start_hourly_health,
     "retry_loop_alerts": retry_loops.start_retry_loop_alerts,
+    "after_connect_alerts": after_connect.start_after_connect_alerts,
 }
 
+# The parameters through which a streaming job takes a stored table, and that table.
+_STORED_TABLES = {"stored_leads": "leads", "stored_attempts": "attempts", "zip_timezones": "zip_timezones"}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="followthrough", description=__doc__)
@@ -56,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMING_JOBS, metavar="JOB", help=", ".join(STREAMING_JOBS))
     stream.add_argument("--inbox", required=True, help="folder with Parquet files of events, or CSV files to ingest")
     stream.add_argument("--output-dir", required=True, help="folder for the job's tables and checkpoint")
-    stream.add_argument("--data", help="folder with the stored leads, for the jobs that match against them")
+    stream.add_argument("--data", help="folder with the stored tables, for the jobs that match against them")
 
     for command in (run, stream):
         command.add_argument(
@@ -110,7 +115,7 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
 
 def _stream(spark: SparkSession, start: Callable, arguments: argparse.Namespace, settings: dict[str, Any]) -> None:
     read = file_ingest.watch_csv_folder if start is file_ingest.start_file_ingest else read_inbox
-    for parameter, table in {"stored_leads": "leads", "zip_timezones": "zip_timezones"}.items():
+    for parameter, table in _STORED_TABLES.items():
         if parameter in inspect.signature(start).parameters:
             settings[parameter] = getattr(Tables(spark, arguments.data), table)
     start(read(spark, arguments.inbox), Store(spark, arguments.output_dir), **settings).awaitTermination()
@@ -126,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     is_query = arguments.command == "run"
     function = (named_queries() if is_query else STREAMING_JOBS)[arguments.name]
-    if "stored_leads" in inspect.signature(function).parameters and not arguments.data:
+    if _STORED_TABLES.keys() & inspect.signature(function).parameters and not arguments.data:
         parser.error(f"{arguments.name} needs --data")
     if is_query and arguments.output_dir:
         arguments.set.append(f"output_dir={json.dumps(arguments.output_dir)}")

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from followthrough.functions.common import or_zero
-from followthrough.functions.wallclock import MINUTE, elapsed, tick
+from followthrough.functions.wallclock import tick
 from followthrough.operators.validation import stack_tables
 from followthrough.plans.outputs import open_store
 from followthrough.policy import DEFAULT_POLICY, Policy
@@ -19,6 +18,7 @@ from followthrough.sources.store import Release
 from followthrough.sources.tables import Tables
 from followthrough.streaming import (
     absence,
+    after_connect,
     compliance,
     event_log,
     file_ingest,
@@ -105,9 +105,12 @@ def stream_hourly_health(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def stream_retry_loop_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Report each lead and hour in which a text was retried in vain after a permanent carrier error."""
-    tables = Tables(spark, data_dir)
-    # An archive's disorder is known beforehand, so the watermark can trail far enough to lose nothing.
-    lag = elapsed("event_time", "published_at", MINUTE)
-    disorder = tables.events.agg(or_zero(F.ceil(F.max(lag) - F.min(lag)))).first()[0]
-    release = _backfill(tables, output_dir, retry_loops.start_retry_loop_alerts, max_lateness_minutes=disorder)
+    release = _backfill(Tables(spark, data_dir), output_dir, retry_loops.start_retry_loop_alerts)
     return retry_loops.retry_loop_alerts(release)
+
+
+def stream_after_connect_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Alert on each streamed call or text to a lead that has already been reached."""
+    tables = Tables(spark, data_dir)
+    release = _backfill(tables, output_dir, after_connect.start_after_connect_alerts, stored_attempts=tables.attempts)
+    return after_connect.after_connect_alerts(release)

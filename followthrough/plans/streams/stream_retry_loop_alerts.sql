@@ -1,7 +1,9 @@
 -- uses: streamed_attempts
-SELECT lead_id, date_trunc('hour', attempted_at) AS hour_start,
-       min(attempted_at) AS first_error_at, max(attempted_at) AS last_error_at
-FROM streamed_attempts
-WHERE channel = 'sms' AND status = 'failed_err30006_landline'
+WITH retries AS (
+    SELECT * FROM streamed_attempts
+    WHERE channel = 'sms' AND status = 'failed_err30006_landline'
+    QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY attempted_at, attempt_id) > 1
+)
+SELECT lead_id, date_trunc('hour', attempted_at) AS hour_start, max(attempted_at) AS last_retry_at
+FROM retries
 GROUP BY lead_id, hour_start
-HAVING count(DISTINCT attempted_at) > 1

@@ -2,7 +2,7 @@
 
 The feed delivers at least once, and events can be days late. Each result depends only on the set of
 events received, not on their order, on repeats or on restarts, and a late event that proves an alert
-wrong withdraws it. The one exception is the circuit breaker in `retry_loops`, which has a lateness limit.
+wrong withdraws it.
 
 Every job has a `start_...` function that takes a streaming DataFrame and a `Store`.
 """

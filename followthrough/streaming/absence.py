@@ -22,7 +22,7 @@ from followthrough.operators.skew import first_rows
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
 from followthrough.streaming.changes import read_feed, revise, standing
-from followthrough.streaming.increments import Increment, start_job, stream_clock
+from followthrough.streaming.increments import EVENT_DATE, Increment, start_job, stream_clock
 from followthrough.vocabulary import FAILURE_PREFIX
 
 ALERTS = "alerts"
@@ -33,15 +33,23 @@ _MISSED_TOUCH = "lead_id string, source string, received_at timestamp_ntz, due_a
 _EXPIRED_DEADLINE = "lead_id string, next_expected_action string, next_action_due_at timestamp_ntz"
 
 
-def _run_timers(increment: Increment, named_leads: DataFrame, expected: DataFrame) -> None:
-    """Replace the named leads' timers and alerts with `expected`, and raise each whose `fires_at` has come."""
+def _run_timers(increment: Increment, named_leads: DataFrame, expected: DataFrame, not_before: Column) -> None:
+    """Replace the named leads' timers and alerts with `expected`, and raise each whose `fires_at` has come.
+
+    `not_before` is a time before which no alert of those leads can have fired. Earlier alerts go unread.
+    """
     draft = increment.draft
     still_waiting = increment.exclude(draft.read(TIMERS, if_absent=expected.schema), named_leads)
     has_fired = F.col("fires_at") <= stream_clock(draft)
     timers = increment.keep(still_waiting.unionByName(expected))
     draft.replace(TIMERS, timers.where(~has_fired))
-    raised = timers.where(has_fired).drop("fires_at")
-    revise(draft, ALERTS, increment.narrow(read_feed(draft, ALERTS, raised.schema), named_leads), raised)
+    raised = timers.where(has_fired).withColumn(EVENT_DATE, F.to_date("fires_at")).drop("fires_at")
+    in_question = read_feed(draft, ALERTS, raised.schema).where(F.col(EVENT_DATE) >= F.to_date(not_before))
+    revise(draft, ALERTS, increment.narrow(in_question, named_leads), raised)
+
+
+def _earliest(rows: DataFrame, moment: Column) -> Column:
+    return wall_clock(rows.agg(F.min(moment)).first()[0])
 
 
 def start_missed_touch_alerts(
@@ -70,14 +78,15 @@ def start_missed_touch_alerts(
         expected = at_risk.select(
             "lead_id", "lead.source", "lead.received_at", due_at.alias("due_at"), fires_at.alias("fires_at")
         )
-        _run_timers(increment, increment.rows.select("lead_id"), expected)
+        first_receipt = _earliest(increment.rows, F.col("lead.received_at"))
+        _run_timers(increment, increment.rows.select("lead_id"), expected, first_receipt)
 
     return start_job(per_lead, store, watch, interval, output_mode="update")
 
 
 def missed_touch_alerts(release: Release) -> DataFrame:
     """The missed-touch alerts that stand."""
-    return standing(read_feed(release, ALERTS, _MISSED_TOUCH))
+    return standing(read_feed(release, ALERTS, _MISSED_TOUCH)).drop(EVENT_DATE)
 
 
 def start_deadline_alerts(
@@ -88,17 +97,16 @@ def start_deadline_alerts(
     def watch(increment: Increment) -> None:
         new_points = increment.draft.append(TURNING_POINTS, turning_points(increment.rows, policy))
         named_leads = new_points.select("lead_id")
-        history = increment.narrow(increment.draft.read(TURNING_POINTS), named_leads).distinct()
-        deadlines = unmet_deadlines(history, policy)
-        just_after = F.col("next_action_due_at") + MICROSECOND
-        _run_timers(increment, named_leads, deadlines.withColumn("fires_at", just_after))
+        history = increment.keep(increment.narrow(increment.draft.read(TURNING_POINTS), named_leads).distinct())
+        expected = unmet_deadlines(history, policy).withColumn("fires_at", F.col("next_action_due_at") + MICROSECOND)
+        _run_timers(increment, named_leads, expected, _earliest(history, F.coalesce("received_at", "attempted_at")))
 
     return start_job(flatten(events).drop("source", "phone", "consent_call", "property_zip"), store, watch, interval)
 
 
 def deadline_alerts(release: Release) -> DataFrame:
     """The deadline alerts that stand."""
-    return standing(read_feed(release, ALERTS, _EXPIRED_DEADLINE))
+    return standing(read_feed(release, ALERTS, _EXPIRED_DEADLINE)).drop(EVENT_DATE)
 
 
 def turning_points(events: DataFrame, policy: Policy) -> DataFrame:

@@ -40,7 +40,6 @@ class Increment:
         times = F.col("event_time") if "event_time" in rows.columns else wall_clock(None)
         size, self._earliest, self._latest = rows.agg(F.count("*"), F.min(times), F.max(times)).first()
         self._most_keys = 2 * size
-        self._is_small = fits_broadcast(rows, self._most_keys)
         if self._latest:
             draft.notes["clock"] = max(self._latest.isoformat(), draft.notes.get("clock", ""))
 
@@ -61,7 +60,12 @@ class Increment:
         return self._filter(rows, keys, "left_anti")
 
     def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return self.join(rows, keys if self._is_small else keys.distinct(), keys.columns, how).select(*rows.columns)
+        lookup = keys if fits_broadcast(keys, self._most_keys) else keys.distinct()
+        return self.join(rows, lookup, keys.columns, how).select(*rows.columns)
+
+    def recent(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose `event_date` is not before this micro-batch's earliest day. Older ones go unread."""
+        return rows.where(F.col(EVENT_DATE) >= F.to_date(wall_clock(self._earliest)))
 
     def first_deliveries(self, table: str, events: DataFrame) -> DataFrame:
         """Append to a table the events that it doesn't hold yet, and return them.
@@ -74,7 +78,7 @@ class Increment:
         first_day, last_day = (F.to_date(wall_clock(moment)) for moment in (self._earliest, self._latest))
         stored = self.draft.read(table, if_absent=dated.schema)
         seen = stored.where(F.col(EVENT_DATE).between(first_day, last_day)).select("event_id")
-        if self._is_small:
+        if fits_broadcast(seen, self._most_keys):
             seen = F.broadcast(self.narrow(seen, events.select("event_id")))
         return self.draft.append(table, dated.join(seen, "event_id", "left_anti")).drop(EVENT_DATE)
 

@@ -56,8 +56,9 @@ def start_live_ledger(
         new_events = increment.first_deliveries(APPLIED_EVENTS, increment.rows.where(concerns_a_lead()))
         named_leads = new_events.select("lead_id")
         feed = read_feed(increment.draft, LIVE_LEDGER, _ROW_SCHEMA)
-        old_rows, other_rows = increment.narrow(feed, named_leads), increment.exclude(feed, named_leads)
-        facts = increment.keep(_merge_facts(standing(old_rows), new_events))
+        old_rows = increment.keep(net(increment.narrow(feed, named_leads)))
+        other_rows = increment.exclude(feed, named_leads)
+        facts = increment.keep(_merge_facts(old_rows, new_events))
 
         people = increment.keep(_recount_people(increment, feed, facts))
         twins = net(increment.narrow(other_rows, people.where("has_turned").select("phone_e164")))

@@ -5,46 +5,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from followthrough.functions.attempts import is_terminal_error
-from followthrough.functions.timezones import read_as_utc
 from followthrough.functions.wallclock import start_of_hour
 from followthrough.operators.events import flatten
 from followthrough.sources.store import Release, Store
-from followthrough.streaming.increments import Increment, start_job
+from followthrough.streaming.changes import read_feed, revise, standing
+from followthrough.streaming.increments import EVENT_DATE, Increment, start_job
 
-SIGHTINGS = "retry_loop_sightings"
+ALERTS = "alerts"
+ERROR_HOURS = "error_hours"
 
-_SIGHTING = "lead_id string, first_error_at timestamp_ntz, last_error_at timestamp_ntz"
+_ALERT = f"lead_id string, hour_start timestamp_ntz, {EVENT_DATE} date, last_retry_at timestamp_ntz"
 
 
-def start_retry_loop_alerts(
-    events: DataFrame, store: Store, max_lateness_minutes: int = 24 * 60, interval: str | None = None
-) -> StreamingQuery:
-    """Report a lead as soon as it hits the permanent error a second time within one clock hour.
+def start_retry_loop_alerts(events: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Report each hour in which a lead hits the permanent error again, however long after its first one.
 
-    The point is to stop a loop while it runs, so this job alone uses a watermark. It forgets an hour once
-    that is `max_lateness_minutes` in the past, which keeps its state small and spares it any stored history.
+    Spark's state store holds the first and last error of each lead, and of each of its hours. They are ordered by
+    time and event id, so a redelivery changes nothing. A late error can turn only later ones into retries, so a
+    micro-batch reads no stored row from before its earliest day.
     """
-    loops = (
+    error, hour = F.struct("attempted_at", "event_id"), F.col("hour_start")
+    own_hour_and_all_hours = F.array(start_of_hour("attempted_at"), F.lit(None))
+    spans = (
         flatten(events)
         .where(is_terminal_error())
-        .withColumn("moment", read_as_utc("attempted_at"))
-        .withWatermark("moment", f"{max_lateness_minutes} minutes")
-        .groupBy("lead_id", F.window("moment", "1 hour"))
-        .agg(F.min("attempted_at").alias("first_error_at"), F.max("attempted_at").alias("last_error_at"))
-        .where(F.col("last_error_at") > F.col("first_error_at"))
-        .drop("window")
+        .withColumn("hour_start", F.explode(own_hour_and_all_hours))
+        .groupBy("lead_id", hour)
+        .agg(F.min(error).alias("first_error"), F.max(error).alias("last_error"))
+        .withColumn("event_time", hour)
     )
 
     def report(increment: Increment) -> None:
-        increment.draft.append(SIGHTINGS, increment.rows)
+        draft, rows = increment.draft, increment.rows.withColumn(EVENT_DATE, F.to_date(hour))
+        draft.append(ERROR_HOURS, rows.where(hour.isNotNull()).select("lead_id", hour, EVENT_DATE, "last_error"))
+        leads = rows.where(hour.isNull()).select("lead_id", "first_error")
+        alerts = (
+            increment.join(increment.recent(draft.read(ERROR_HOURS)), leads, ["lead_id"])
+            .where(F.col("last_error") > F.col("first_error"))
+            .groupBy("lead_id", hour, EVENT_DATE)
+            .agg(F.max("last_error.attempted_at").alias("last_retry_at"))
+        )
+        outdated = increment.narrow(increment.recent(read_feed(draft, ALERTS, _ALERT)), leads.select("lead_id"))
+        revise(draft, ALERTS, outdated, alerts)
 
-    return start_job(loops, store, report, interval, output_mode="update")
+    return start_job(spans, store, report, interval, output_mode="update")
 
 
 def retry_loop_alerts(release: Release) -> DataFrame:
-    """One row per lead and hour with a loop, and how far the loop has been seen to reach."""
-    return (
-        release.read(SIGHTINGS, if_absent=_SIGHTING)
-        .groupBy("lead_id", start_of_hour("first_error_at").alias("hour_start"))
-        .agg(F.min("first_error_at").alias("first_error_at"), F.max("last_error_at").alias("last_error_at"))
-    )
+    """One row per lead and hour with a retry, and the time of the latest retry in that hour."""
+    return standing(read_feed(release, ALERTS, _ALERT)).drop(EVENT_DATE)

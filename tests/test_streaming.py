@@ -16,6 +16,7 @@ from followthrough.sources.store import Store
 from followthrough.sources.tables import Tables
 from followthrough.streaming import (
     absence,
+    after_connect,
     compliance,
     event_log,
     file_ingest,
@@ -81,6 +82,11 @@ def jobs(tables):
             repeats.repeat_person_alerts,
         ),
         "stream_hourly_health": (health.start_hourly_health, health.hourly_health),
+        "stream_retry_loop_alerts": (retry_loops.start_retry_loop_alerts, retry_loops.retry_loop_alerts),
+        "stream_after_connect_alerts": (
+            partial(after_connect.start_after_connect_alerts, stored_attempts=tables.attempts),
+            after_connect.after_connect_alerts,
+        ),
     }
 
 
@@ -215,13 +221,39 @@ def test_a_running_job_follows_its_inbox_and_leaves_no_scratch_files(spark, tmp_
     assert not list((tmp_path / "shared").iterdir())
 
 
-def test_the_breaker_ignores_redeliveries_and_hours_long_past(spark, tmp_path):
-    def error(lead_id, time):
-        return attempt_event(f"T-{lead_id}-{time}", lead_id, on_monday(time), "sms", "failed_err30006_landline")
+def test_the_breaker_reports_the_hour_of_every_error_after_a_lead_s_first(spark, tmp_path):
+    def error(lead_id, moment, copy=""):
+        return attempt_event(f"T-{lead_id}-{moment}{copy}", lead_id, moment, "sms", "failed_err30006_landline")
+
+    def errors(lead_id, *times):
+        return [error(lead_id, on_monday(time)) for time in times]
+
+    feed = Feed(spark, tmp_path, retry_loops.start_retry_loop_alerts)
+    first = [*errors("redelivered", "12:10", "12:10"), *errors("across", "10:55"), *errors("late", "09:30")]
+    assert retry_loops.retry_loop_alerts(feed.deliver(*first, error("far ahead", at("2027-05-04")))).isEmpty()
+    release = feed.deliver(
+        *errors("redelivered", "12:10"),
+        *errors("across", "11:02"),
+        *errors("hourly", "01:00", "02:00", "03:00"),
+        *(error("same instant", on_monday("15:20"), copy) for copy in "ab"),
+        error("late", at("2026-04-29 08:00")),
+    )
+    assert sorted(map(tuple, retry_loops.retry_loop_alerts(release).collect())) == [
+        ("across", on_monday("11:00"), on_monday("11:02")),
+        ("hourly", on_monday("02:00"), on_monday("02:00")),
+        ("hourly", on_monday("03:00"), on_monday("03:00")),
+        ("late", on_monday("09:00"), on_monday("09:30")),
+        ("same instant", on_monday("15:00"), on_monday("15:20")),
+    ]
+
 
-    feed = Feed(spark, tmp_path, partial(retry_loops.start_retry_loop_alerts, max_lateness_minutes=60))
-    assert retry_loops.retry_loop_alerts(feed.deliver(error("L-1", "12:10"), error("L-1", "12:10"))).isEmpty()
-    feed.deliver(error("L-1", "12:17"), crash="after")
-    release = feed.deliver(error("L-1", "12:03"), error("L-2", "09:00"), error("L-2", "09:07"))
-    [alert] = retry_loops.retry_loop_alerts(release).collect()
-    assert tuple(alert) == ("L-1", on_monday("12:00"), on_monday("12:03"), on_monday("12:17"))
+def test_a_late_connect_raises_and_corrects_alerts(spark, tmp_path, empty_dir):
+    start, read = jobs(Tables(spark, empty_dir))["stream_after_connect_alerts"]
+    feed = Feed(spark, tmp_path, start)
+    connect = attempt_event("C-2", "L-1", on_monday("10:00"), status="completed")
+    calls = [attempt_event(f"T-{time}", "L-1", on_monday(time)) for time in ("10:00", "11:00")]
+    assert read(feed.deliver(connect, *calls)).select("event_id", "connect_attempt_id").collect() == [("T-11:00", "C-2")]
+    alerts = read(feed.deliver(attempt_event("C-1", "L-1", at("2026-05-01 09:00"), "sms", "completed")))
+    assert {row.event_id: row.connect_attempt_id for row in alerts.collect()} == dict.fromkeys(
+        ["C-2", "T-10:00", "T-11:00"], "C-1"
+    )
