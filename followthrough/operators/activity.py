@@ -1,6 +1,7 @@
 """Rolling the outreach log up to one row per lead."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from followthrough.functions import attempts as attempt
 from followthrough.functions.attempts import ATTEMPT_ORDER
 from followthrough.functions.common import distinct_values, named
+from followthrough.functions.wallclock import wall_clock
 from followthrough.operators.skew import SlicedRows, first_rows, join_spread
 from followthrough.vocabulary import EMPTY_JOURNEY, STEP_SEPARATOR
 
@@ -16,14 +18,18 @@ FIRST_TIMES = ("first_attempt_at", "first_touch_at", "first_connect_at")
 MILESTONES = (*FIRST_TIMES, "last_attempt_at")
 
 
-def tallies() -> dict[str, Column]:
-    """Aggregates over a lead's attempts: the counts and milestones on which every rule rests."""
-    at, touch = F.col("attempted_at"), attempt.is_touch()
+def tallies(counted: Column | None = None) -> dict[str, Column]:
+    """Aggregates over a lead's attempts, or the `counted` ones: the counts and milestones on which every rule rests."""
+
+    def only(value: Column) -> Column:
+        return value if counted is None else F.when(counted, value)
+
+    at, touch = only(F.col("attempted_at")), only(attempt.is_touch())
     return {
         "attempts": F.count(at),
         "reachable_attempts": F.count_if(touch),
-        "calls": F.count_if(attempt.is_call()),
-        "texts": F.count_if(attempt.is_text()),
+        "calls": F.count_if(only(attempt.is_call())),
+        "texts": F.count_if(only(attempt.is_text())),
         "failed_attempts": F.count_if(~touch),
         "first_attempt_at": F.min(at),
         "first_touch_at": F.min(F.when(touch, at)),
@@ -51,10 +57,11 @@ def join_to_leads(attempts: DataFrame, per_lead: DataFrame, how: str = "inner")
     return join_spread(attempts, per_lead, ["lead_id"], ["attempt_id"], how)
 
 
-def trace_journeys(attempts: DataFrame) -> DataFrame:
-    """One row per attempted lead with `what_happened`, which has a step for every attempt, and its agents.
+def trace_journeys(attempts: DataFrame, only: DataFrame | None = None, **sets: Column) -> DataFrame:
+    """One row per attempted lead with its tallies, its agents and `what_happened`, a step for every attempt.
 
-    A hot lead's journey is sorted and written in slices, which the last task only has to put together.
+    Each attempt is shuffled once. A hot lead is summed, sorted and written in slices, which the last task only has
+    to put together. `only` names the leads to trace, and `sets` are further aggregates that give arrays.
     """
 
     def joined(parts: Column, agent_ids: Callable[[Column], Column]) -> dict[str, Column]:
@@ -68,29 +75,36 @@ def trace_journeys(attempts: DataFrame) -> DataFrame:
     step = {"opener": F.struct(*ATTEMPT_ORDER, "agent_id"), "what_happened": attempt.journey_step()}
     of_steps = joined(F.col("step"), lambda steps: steps["opener"]["agent_id"])
     of_slices = joined(F.struct(*of_steps), lambda slices: F.flatten(slices["agent_ids"]))
-    traced = by_lead(attempts.withColumn("step", F.struct(*named(step)))).aggregate(of_steps, of_slices)
-    return traced.select(
-        "lead_id", "what_happened", "opener.agent_id", F.size("agent_ids").cast("long").alias("agents")
+    unions = {name: F.array_distinct(F.flatten(F.collect_list(name))) for name in sets}
+    sliced = by_lead(attempts.withColumn("step", F.struct(*named(step))))
+    traced = (sliced if only is None else sliced.join(only.select("lead_id"))).aggregate(
+        {**tallies(), **sets, **of_steps}, {**merged_tallies(), **unions, **of_slices}
     )
+    agents = F.size("agent_ids").cast("long").alias("agents")
+    return traced.select("lead_id", *COUNTS, *MILESTONES, *sets, "what_happened", "opener.agent_id", agents)
 
 
-def with_activity(leads: DataFrame, attempts: DataFrame, journeys: bool = False, **more: Column) -> DataFrame:
-    """Every lead with its tallies, its first agent, its number of agents and any further aggregates.
+def with_activity(leads: DataFrame, attempts: DataFrame, journeys: bool = False, **sets: Column) -> DataFrame:
+    """Every lead with its tallies, its first agent, its number of agents and any further aggregates of arrays.
 
     Without attempts a lead's counts are 0 and its milestones null. Everything is combined map-side, so a
     lead in a retry loop costs one row per map task, and Spark drops the aggregates that a query doesn't use.
 
-    `journeys` adds `what_happened`. That takes a second aggregation, because one that builds lists runs
-    outside generated code and would take the tallies with it. The agents are then read off the journey.
+    `journeys` adds `what_happened`. Building lists takes the whole aggregation out of generated code.
     """
-    summary = {**tallies(), **more}
     defaults = dict.fromkeys([*COUNTS, "agents"], 0)
     if journeys:
-        leads = leads.join(trace_journeys(attempts), "lead_id", "left")
-        defaults["what_happened"] = EMPTY_JOURNEY
+        activity, defaults["what_happened"] = trace_journeys(attempts, **sets), EMPTY_JOURNEY
     else:
-        summary |= {"agent_id": F.min_by("agent_id", attempt.position()), "agents": F.count_distinct("agent_id")}
-    return leads.join(attempts.groupBy("lead_id").agg(*named(summary)), "lead_id", "left").fillna(defaults)
+        agents = {"agent_id": F.min_by("agent_id", attempt.position()), "agents": F.count_distinct("agent_id")}
+        activity = attempts.groupBy("lead_id").agg(*named({**tallies(), **sets, **agents}))
+    return leads.join(activity, "lead_id", "left").fillna(defaults)
+
+
+def with_journeys(leads: DataFrame, attempts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Add `what_happened` to some leads without tracing any others. `only` may name them more cheaply."""
+    traced = trace_journeys(attempts, leads if only is None else only).select("lead_id", "what_happened")
+    return leads.join(traced, "lead_id", "left").fillna({"what_happened": EMPTY_JOURNEY})
 
 
 def nth_attempt_time(attempts: DataFrame, nth: int, name: str) -> DataFrame:
@@ -99,6 +113,6 @@ def nth_attempt_time(attempts: DataFrame, nth: int, name: str) -> DataFrame:
     return opening.where(F.col("nth") == nth).select("lead_id", F.col("attempted_at").alias(name))
 
 
-def log_clock(attempts: DataFrame) -> Column:
-    """The data's own "now": the latest attempt in the whole log, as a scalar subquery."""
-    return attempts.agg(F.max("attempted_at")).scalar()
+def log_clock(attempts: DataFrame, as_of: datetime | None = None) -> Column:
+    """The given time or else the data's own "now": the latest attempt in the whole log, as a scalar subquery."""
+    return attempts.agg(F.max("attempted_at")).scalar() if as_of is None else wall_clock(as_of)

@@ -167,7 +167,7 @@ def judge_leads(
         zip_timezones: needed for `flag_quiet_hours_risk`, which is left out without it.
         journeys: whether to build `what_happened`.
     """
-    clock = log_clock(attempts) if as_of is None else wall_clock(as_of)
+    clock = log_clock(attempts, as_of)
     return judge_flagged_leads(with_contact_flags(leads), attempts, clock, policy, zip_timezones, journeys)
 
 
