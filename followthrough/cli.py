@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 from itertools import cycle
 from types import UnionType
@@ -82,6 +82,8 @@ def _convert(value: Any, annotation: Any) -> Any:
     if get_origin(annotation) in (tuple, Sequence, Collection):
         item_types = cycle(kind for kind in get_args(annotation) if kind is not Ellipsis)
         return tuple(map(_convert, value if isinstance(value, list) else [value], item_types))
+    if get_origin(annotation) is Mapping:
+        return {name: _convert(item, get_args(annotation)[1]) for name, item in dict(value).items()}
     if annotation in (datetime, date):
         return annotation.fromisoformat(value)
     return annotation(value) if annotation in (str, int, float) else value

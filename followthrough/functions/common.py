@@ -55,9 +55,9 @@ def share_where(condition: ColumnLike) -> Column:
     return F.avg(as_column(condition).cast("double"))
 
 
-def share_of_total(count: str) -> Column:
-    """A row's part of the column total. It sees all rows at once, so it is for short summaries only."""
-    return F.try_divide(count, F.sum(count).over(Window.partitionBy()))
+def share_of_total(count: str, *by: str) -> Column:
+    """A row's part of its group's total. It sees a whole group at once, so it is for short summaries only."""
+    return F.try_divide(count, F.sum(count).over(Window.partitionBy(*by)))
 
 
 def or_zero(count: ColumnLike) -> Column:

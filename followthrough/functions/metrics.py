@@ -1,25 +1,27 @@
 """The shared metrics, as aggregates that apply to any selection or grouping of ledger rows."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from followthrough.functions import rules
-from followthrough.functions.common import share_where
 from followthrough.vocabulary import CONNECTED, Sla
 
 # The headline metrics whose target is a ceiling. All others have a floor.
 LOWER_IS_BETTER = ("process_failure_rate", "critical_exceptions")
 
 
+def _leads_where(condition: Column, weight: Column | None) -> Column:
+    return F.count_if(condition) if weight is None else F.sum(F.when(condition, weight).otherwise(0))
+
+
 def process_metrics(weight: Column | None = None) -> dict[str, Column]:
     """The four rates that move only when the outreach process does.
 
     `weight` is the number of leads that a row stands for, if that is not one.
     """
-
-    def leads_where(condition: Column) -> Column:
-        return F.count_if(condition) if weight is None else F.sum(F.when(condition, weight).otherwise(0))
-
+    leads_where = partial(_leads_where, weight=weight)
     everyone = leads_where(F.lit(True))
     return {
         "handling_success_rate": F.try_divide(leads_where(F.col("handling_success")), everyone),
@@ -31,12 +33,13 @@ def process_metrics(weight: Column | None = None) -> dict[str, Column]:
     }
 
 
-def headline_metrics() -> dict[str, Column]:
+def headline_metrics(weight: Column | None = None) -> dict[str, Column]:
     """The six headline metrics: the process rates, the business result and the risk guardrail."""
+    leads_where = partial(_leads_where, weight=weight)
     return {
-        **process_metrics(),
-        "connect_rate": share_where(rules.ended_as(CONNECTED)),
-        "critical_exceptions": F.count_if("is_critical_exception"),
+        **process_metrics(weight),
+        "connect_rate": F.try_divide(leads_where(rules.ended_as(CONNECTED)), leads_where(F.lit(True))),
+        "critical_exceptions": leads_where(F.col("is_critical_exception")),
     }
 
 

@@ -1,22 +1,39 @@
 """Publishing the datasets that the dashboard and SQL users read."""
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followthrough.functions.common import all_matches
 from followthrough.jobs.parallel import side_by_side
 from followthrough.operators import kpis
-from followthrough.operators.activity import log_clock
+from followthrough.operators.activity import join_to_leads, log_clock
 from followthrough.operators.history import describe_attempts
 from followthrough.operators.ledger import build_ledger
-from followthrough.operators.views import overdue_queue
+from followthrough.operators.skew import SlicedRows
+from followthrough.operators.views import FOUR_QUESTION_COLUMNS, QUEUE_COLUMNS, LedgerFilter, overdue_queue
 from followthrough.policy import DEFAULT_POLICY, Policy
-from followthrough.sources.store import Store
+from followthrough.sources.literals import literal_table
+from followthrough.sources.scratch import materialize
+from followthrough.sources.store import Release, Store
 
 LEDGER = "outreach_ledger"
 ATTEMPT_DETAIL = "attempt_detail"
 
+# The column that names the rows of each chart, and its figures. None stands for all its other columns.
+CHARTS = {
+    "kpi_summary": ("metric", ["value"]),
+    "outcome_distribution": ("primary_outcome", ["leads", "share"]),
+    "stage_by_action_status": ("current_stage", None),
+    "partner_scorecard": ("source", None),
+    "exception_queue": ("lead_id", ["queue_position"]),
+    "sorted_ledger_view": ("lead_id", ["sort_position"]),
+    ATTEMPT_DETAIL: ("attempt_id", ["attempt_number"]),
+}
+
 
 def publish(name: str, rows: DataFrame, store: Store, database: str | None = None) -> DataFrame:
     """Replace one dataset, make it available to SQL under its name, and return it as read back."""
@@ -34,16 +51,17 @@ def refresh_dashboard(
     store: Store,
     policy: Policy = DEFAULT_POLICY,
     database: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Replace all seven dashboard datasets in one release, and return the size of each.
 
     The ledger is computed once and every lead-level view is cut from its written copy, so no two charts
-    can disagree.
+    can disagree. Its files and those of the attempt history are sorted by lead id, so a search skips most of them.
     """
     with store.release() as draft:
-        ledger = draft.replace(LEDGER, build_ledger(leads, attempts, zip_timezones, policy))
+        ledger = draft.replace(LEDGER, _by_lead(build_ledger(leads, attempts, zip_timezones, policy, as_of)))
         views = {
-            ATTEMPT_DETAIL: lambda: describe_attempts(leads, attempts, zip_timezones, policy),
+            ATTEMPT_DETAIL: lambda: _by_lead(describe_attempts(leads, attempts, zip_timezones, policy)),
             "kpi_summary": lambda: kpis.compare_with_targets(ledger, targets),
             "outcome_distribution": lambda: kpis.count_outcomes(ledger),
             "stage_by_action_status": lambda: kpis.cross_stage_and_status(ledger, policy),
@@ -57,4 +75,70 @@ def refresh_dashboard(
     sizes = (
         store.read(name).select(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name in datasets
     )
-    return reduce(DataFrame.union, sizes).withColumn("as_of", log_clock(attempts))
+    return reduce(DataFrame.union, sizes).withColumn("as_of", log_clock(attempts, as_of))
+
+
+def _by_lead(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("lead_id")
+
+
+def publish_selections(
+    leads: DataFrame,
+    attempts: DataFrame,
+    zip_timezones: DataFrame,
+    targets: DataFrame,
+    selections: Mapping[str, LedgerFilter],
+    sort_by: Sequence[str],
+    store: Store,
+    policy: Policy = DEFAULT_POLICY,
+    as_of: datetime | None = None,
+) -> None:
+    """Replace the seven `CHARTS` of every selection, as tables named `selected_<chart>` with a column `selection`.
+
+    One ledger serves all selections, and each chart is computed once for all of them. Shares and sort positions count
+    within a selection. Duplicates, the clock and a lead's place in the queue come from all leads.
+    """
+    memberships = all_matches((selection.condition(), name) for name, selection in selections.items())
+    judged = build_ledger(leads, attempts, zip_timezones, policy, as_of)
+    ledger = materialize(judged.withColumn("selection", memberships.cast("array<string>")))
+    names = literal_table(store.spark, "selection string", [(name,) for name in selections])
+
+    def per_selection(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("selection", F.explode("selection"))
+
+    def in_order() -> DataFrame:
+        numbered = SlicedRows.of(chosen, ["selection"], [*dict.fromkeys([*sort_by, "lead_id"])])
+        columns = ["selection", "lead_id", "sort_position", *FOUR_QUESTION_COLUMNS]
+        return numbered.with_position("sort_position").result().select(columns)
+
+    def history() -> DataFrame:
+        members = ledger.where(F.size("selection") > 0).select("lead_id", "selection")
+        theirs = materialize(join_to_leads(attempts, members.select("lead_id"), "left_semi"))
+        detail = materialize(describe_attempts(leads, theirs, zip_timezones, policy))
+        return per_selection(join_to_leads(detail, members))
+
+    chosen = per_selection(ledger)
+    charts = {
+        "kpi_summary": lambda: kpis.compare_with_targets(chosen, targets, groups=names),
+        "outcome_distribution": lambda: kpis.count_outcomes(chosen, "selection"),
+        "stage_by_action_status": lambda: kpis.cross_stage_and_status(chosen, policy, "selection"),
+        "partner_scorecard": lambda: kpis.scorecard(chosen, "selection", "source"),
+        "exception_queue": lambda: per_selection(overdue_queue(ledger, [*QUEUE_COLUMNS, "selection"])),
+        "sorted_ledger_view": in_order,
+        ATTEMPT_DETAIL: history,
+    }
+    with store.release() as draft:
+        side_by_side(store.spark, lambda name, build: draft.replace(f"selected_{name}", build()), charts.items())
+
+
+def chart_figures(release: Release) -> DataFrame:
+    """Every figure that `publish_selections` wrote: one row per selection, chart, row of the chart and measure."""
+
+    def figures(chart: str, key: str, measures: list[str] | None) -> DataFrame:
+        rows = release.read(f"selected_{chart}")
+        measures = measures or [name for name in rows.columns if name not in ("selection", key)]
+        labels = ["selection", F.lit(chart).alias("chart"), F.col(key).alias("row_key")]
+        wide = rows.select(*labels, *(F.col(name).cast("double") for name in measures))
+        return wide.unpivot(["selection", "chart", "row_key"], measures, "measure", "value")
+
+    return reduce(DataFrame.union, (figures(chart, *layout) for chart, layout in CHARTS.items()))

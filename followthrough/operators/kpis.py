@@ -28,10 +28,17 @@ def scorecard(ledger: DataFrame, *by: str, **more: Column) -> DataFrame:
     return ledger.groupBy(*by).agg(*named({"leads": F.count("*"), **more, **headline_metrics()}))
 
 
-def compare_with_targets(ledger: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per headline metric with its value, its target if it has one, and whether that is met."""
+def compare_with_targets(ledger: DataFrame, targets: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """One row per headline metric with its value, its target if it has one, and whether that is met.
+
+    Given a table of `groups`, each of them gets those rows, even if it has no lead.
+    """
     metrics = {name: value.cast("double") for name, value in headline_metrics().items()}
-    values = ledger.agg(*named(metrics)).unpivot([], list(metrics), "metric", "value")
+    by = [] if groups is None else groups.columns
+    measured = ledger.groupBy(*by).agg(*named(metrics))
+    if by:
+        measured = groups.join(measured, by, "left").fillna({"critical_exceptions": 0.0})
+    values = measured.unpivot(by, list(metrics), "metric", "value")
     value, target = F.col("value"), F.col("target_value")
     on_target = F.when(F.col("metric").isin(*LOWER_IS_BETTER), value <= target).otherwise(value >= target)
     return values.join(targets, "metric", "left").withColumn("on_target", on_target)
@@ -54,18 +61,18 @@ def promise_scorecard(ledger: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def count_outcomes(ledger: DataFrame) -> DataFrame:
-    """The number and share of leads per outcome, with the team that answers for it."""
-    counts = ledger.groupBy("primary_outcome").agg(F.count("*").alias("leads"))
+def count_outcomes(ledger: DataFrame, *by: str) -> DataFrame:
+    """The number and share of leads per outcome, overall or per group, with the team that answers for it."""
+    counts = ledger.groupBy(*by, "primary_outcome").agg(F.count("*").alias("leads"))
     owner = rules.outcome_attribute("owner").alias("outcome_owner")
-    return counts.select("primary_outcome", owner, "leads", share_of_total("leads").alias("share"))
+    return counts.select(*by, "primary_outcome", owner, "leads", share_of_total("leads", *by).alias("share"))
 
 
-def cross_stage_and_status(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The leads in each stage, with one column per status of their next action."""
+def cross_stage_and_status(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, *by: str) -> DataFrame:
+    """The leads in each stage, overall or per group, with one column per status of their next action."""
     statuses = (ActionStatus.COMPLETE, ActionStatus.NOT_YET_DUE, *(label for label, _ in policy.overdue_tiers))
     cells = {_column_name(status): F.count_if(F.col("next_action_status") == status) for status in statuses}
-    return ledger.groupBy("current_stage").agg(F.count("*").alias("leads"), *named(cells))
+    return ledger.groupBy(*by, "current_stage").agg(F.count("*").alias("leads"), *named(cells))
 
 
 def count_taxonomy(ledger: DataFrame) -> DataFrame:

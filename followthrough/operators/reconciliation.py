@@ -127,9 +127,11 @@ def explain_untouched(leads: DataFrame, attempts: DataFrame, hops: DataFrame) ->
     )
 
 
-def measure_backlog(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def measure_backlog(
+    leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY, as_of: datetime | None = None
+) -> DataFrame:
     """Per partner, the leads still waiting for a first attempt and the one that has waited longest."""
-    waiting = untouched_leads(leads, attempts).withColumn("as_of", log_clock(attempts))
+    waiting = untouched_leads(leads, attempts).withColumn("as_of", log_clock(attempts, as_of))
     return waiting.groupBy("source").agg(
         F.count("*").alias("waiting"),
         F.count_if(F.col("as_of") > F.col("received_at") + policy.sla_minutes * MINUTE).alias("past_sla"),

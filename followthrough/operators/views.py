@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from followthrough.functions.lead_ids import full_lead_id
 from followthrough.functions.rules import is_overdue
-from followthrough.operators.activity import log_clock
+from followthrough.operators.activity import log_clock, with_journeys
 from followthrough.operators.history import describe_attempts
 from followthrough.operators.ledger import aged, handling, with_advice
 from followthrough.operators.people import resolve_people, with_phone_key
-from followthrough.operators.skew import number_all
+from followthrough.operators.skew import join_counted, number_all
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.scratch import materialize
 
@@ -28,6 +28,7 @@ FOUR_QUESTION_COLUMNS = (
     *("source", "expected_cadence", "what_happened", "sla_status", "next_action_status", "hours_overdue"),
     *("next_expected_action", "likely_investigation_area", "crm_status_today", "lifecycle_status_should_be"),
 )
+_VERDICT = ("primary_outcome", "flag_duplicate_journey", "next_expected_action", "next_action_status")
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,10 @@ class LedgerFilter:
         return reduce(lambda both, test: both & test, tests, F.lit(True))
 
 
+ALL_LEADS = LedgerFilter()
+FILTERED_COLUMNS = ("lead_id", "source", "received_date", "primary_outcome", "next_action_status", "sms_consent")
+
+
 def _in_order(ledger: DataFrame, order: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
     order = list(dict.fromkeys([*order, "lead_id"]))
     rows = materialize(ledger.select(*dict.fromkeys([*order, *columns])))
@@ -73,6 +78,18 @@ def overdue_queue(ledger: DataFrame, columns: Sequence[str] = QUEUE_COLUMNS) ->
     return _in_order(ledger.where(is_overdue()), ["next_action_due_at"], "queue_position", columns)
 
 
+def traced_queue(judged: DataFrame, attempts: DataFrame, selection: LedgerFilter = ALL_LEADS) -> DataFrame:
+    """The `overdue_queue` of leads that lack their journey. Only the selected ones in the queue are traced.
+
+    Positions are places in the whole queue.
+    """
+    needed = dict.fromkeys(name for name in (*FILTERED_COLUMNS, *QUEUE_COLUMNS) if name != "what_happened")
+    overdue = materialize(judged.where(is_overdue()).select(*needed))
+    queue = number_all(overdue, ["next_action_due_at", "lead_id"], "queue_position").where(selection.condition())
+    traced = with_journeys(queue, attempts, only=overdue.where(selection.condition()))
+    return traced.select("lead_id", "queue_position", *QUEUE_COLUMNS)
+
+
 def sorted_view(ledger: DataFrame, sort_by: Sequence[str]) -> DataFrame:
     """The ledger in its four-question layout, numbered by ascending `sort_by` and then by lead id."""
     return _in_order(ledger, sort_by, "sort_position", FOUR_QUESTION_COLUMNS)
@@ -84,6 +101,7 @@ def investigate(
     zip_timezones: DataFrame,
     terms: Collection[str],
     policy: Policy = DEFAULT_POLICY,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The verdict on each lead that a search term names, beside each of its attempts.
 
@@ -94,21 +112,23 @@ def investigate(
     keyed = with_phone_key(leads)
     found, their_attempts = keyed.where(is_wanted), attempts.where(is_wanted)
 
-    # Each term finds at most one lead, which bounds these broadcasts.
-    people = resolve_people(keyed.join(F.broadcast(found.select("phone_e164")), "phone_e164", "left_semi"))
+    def by_phone(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        return join_counted(rows, lookup, len(terms), ["phone_e164"], ["lead_id"], how)
+
+    people = resolve_people(by_phone(keyed, found.select("phone_e164").distinct(), "left_semi"))
     twins = people.select("phone_e164", (F.col("leads_for_person") > 1).alias("flag_duplicate_journey"))
-    verdict = ("primary_outcome", "flag_duplicate_journey", "next_expected_action", "next_action_status")
-    verdicts = (
-        handling(found.join(F.broadcast(twins), "phone_e164"), their_attempts, policy)
-        .transform(with_advice)
-        .transform(aged, log_clock(attempts), policy)
-        .select("lead_id", "attempts", *verdict)
-    )
-    verdicts = materialize(verdicts)
+    handled = handling(by_phone(found, twins, "inner"), their_attempts, policy)
+    verdicts = aged(with_advice(handled), log_clock(attempts, as_of), policy).select("lead_id", "attempts", *_VERDICT)
+    return look_up_leads(materialize(verdicts), describe_attempts(found, their_attempts, zip_timezones, policy), terms)
 
-    history = describe_attempts(found, their_attempts, zip_timezones, policy).join(F.broadcast(verdicts), "lead_id")
+
+def look_up_leads(ledger: DataFrame, detail: DataFrame, terms: Collection[str]) -> DataFrame:
+    """What `investigate` gives, read off a finished ledger and attempt history. Each term finds at most one lead."""
+    is_wanted = LedgerFilter(lead_ids=terms).condition()
+    verdicts = ledger.where(is_wanted).select("lead_id", "attempts", *_VERDICT)
+    history = join_counted(detail.where(is_wanted), verdicts, len(terms), ["lead_id"], ["attempt_id"])
     never_attempted = verdicts.where(F.col("attempts") == 0).withColumn("attempt_number", F.lit(0).cast("long"))
     return history.unionByName(never_attempted, allowMissingColumns=True).select(
-        *("lead_id", "attempt_number", *verdict),
+        *("lead_id", "attempt_number", *_VERDICT),
         *("attempt_id", "attempted_at", "channel", "status", "lead_local_hour", "what_it_meant"),
     )

@@ -1,5 +1,7 @@
 """Queries that make every loss between the partner and the dialer visible, and that act on the ledger."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from followthrough.jobs import intake
@@ -66,10 +68,12 @@ def untouched_lead_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.explain_untouched(tables.leads, tables.attempts, tables.hops)
 
 
-def backlog_age(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def backlog_age(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each partner's waiting leads and the age of the oldest, which throughput figures hide."""
     tables = Tables(spark, data_dir)
-    return reconciliation.measure_backlog(tables.leads, tables.attempts, policy)
+    return reconciliation.measure_backlog(tables.leads, tables.attempts, policy, as_of)
 
 
 def routing_queue_history(spark: SparkSession, data_dir: str) -> DataFrame:

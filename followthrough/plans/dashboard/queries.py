@@ -1,21 +1,30 @@
-"""The dashboard's cards, charts and tables. All are cuts of the ledger."""
+"""The dashboard's cards, charts and tables. All are cuts of the ledger.
 
-from collections.abc import Sequence
-from datetime import date
+A `selection` narrows a chart to some leads. It applies to the finished ledger, so a lead stays a duplicate even if its
+twin is not selected. `as_of` is the time at which deadlines are judged, by default that of the latest attempt.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followthrough.jobs.publishing import refresh_dashboard
+from followthrough.functions.wallclock import wall_clock
+from followthrough.jobs import publishing
+from followthrough.jobs.kpi_history import backfill_history
+from followthrough.jobs.sweeps import sweep_queue
 from followthrough.operators import kpis, ledger, views
 from followthrough.operators.activity import log_clock
 from followthrough.operators.history import attempts_of
-from followthrough.operators.views import LedgerFilter
+from followthrough.operators.views import ALL_LEADS, LedgerFilter
 from followthrough.plans.outputs import open_store
 from followthrough.policy import DEFAULT_POLICY, Policy
+from followthrough.sources.store import Store
 from followthrough.sources.tables import Tables
 from followthrough.vocabulary import ABANDONED, DEAD_END
 
-# The saved selections that apply when a caller gives none.
+# The saved selections and settings that apply when a caller gives none.
 WINTER_LEADS_OF_MAIN_PARTNERS = LedgerFilter(
     sources=("Zelmorra Homes", "Tavnor Leads", "Brindlehatch"),
     received=(date(2025, 12, 1), date(2026, 2, 28)),
@@ -25,14 +34,30 @@ LONG_STALLED_LEADS = LedgerFilter(
     outcomes=(DEAD_END.label, ABANDONED.label), action_statuses=("Overdue 1h+", "Overdue 24h+")
 )
 SAVED_SEARCH = ("9517", "L-9642", "9733", "L-9733", "9790", "951")
+SAVED_SELECTIONS = {
+    "abandoned": LedgerFilter(outcomes=(ABANDONED.label,)),
+    "partners": LedgerFilter(sources=("Brindlehatch", "Tavnor Leads")),
+    "search": LedgerFilter(lead_ids=("9642", "L-9733")),
+    "overdue": LedgerFilter(
+        received=(date(2026, 1, 1), date(2026, 1, 31)), action_statuses=("Overdue 24h+",), sms_consents=("Yes",)
+    ),
+}
+LATE_LEADS_TOGETHER = ("sla_status", "source")
+SAVED_SWEEPS = (
+    datetime(2026, 3, 12, 15, 30),
+    datetime(2026, 3, 12, 22),
+    datetime(2026, 3, 13, 16),
+    datetime(2026, 3, 14, 8),
+)
 
 
-def _judged(tables: Tables, policy: Policy) -> DataFrame:
-    return ledger.judge_leads(tables.leads, tables.attempts, policy)
+def _judged(tables: Tables, selection: LedgerFilter, as_of: datetime | None, policy: Policy, **layers) -> DataFrame:
+    return ledger.judge_leads(tables.leads, tables.attempts, policy, as_of, **layers).where(selection.condition())
 
 
-def _aged_handling(tables: Tables, policy: Policy) -> DataFrame:
-    return ledger.aged(ledger.handling(tables.leads, tables.attempts, policy), log_clock(tables.attempts), policy)
+def _handled(tables: Tables, selection: LedgerFilter, as_of: datetime | None, policy: Policy) -> DataFrame:
+    handled = ledger.handling(tables.leads, tables.attempts, policy)
+    return ledger.aged(handled, log_clock(tables.attempts, as_of), policy).where(selection.condition())
 
 
 def dashboard_refresh(
@@ -41,19 +66,45 @@ def dashboard_refresh(
     *,
     output_dir: str | None = None,
     database: str | None = None,
+    as_of: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Publish all seven dashboard datasets from one state of the tables, and report their sizes."""
     tables, store = Tables(spark, data_dir), open_store(spark, output_dir)
-    return refresh_dashboard(
-        tables.leads, tables.attempts, tables.zip_timezones, tables.targets, store, policy, database
+    return publishing.refresh_dashboard(
+        tables.leads, tables.attempts, tables.zip_timezones, tables.targets, store, policy, database, as_of
+    )
+
+
+def filtered_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    selections: Mapping[str, LedgerFilter] = SAVED_SELECTIONS,
+    sort_by: Sequence[str] = LATE_LEADS_TOGETHER,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Publish every chart for each named selection of leads, and return all their figures."""
+    tables, store = Tables(spark, data_dir), open_store(spark, output_dir)
+    publishing.publish_selections(
+        tables.leads, tables.attempts, tables.zip_timezones, tables.targets, selections, sort_by, store, policy, as_of
     )
+    return publishing.chart_figures(store.current)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The six headline metrics over all leads, each against its target."""
+def kpi_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The six headline metrics, each against its target."""
     tables = Tables(spark, data_dir)
-    return kpis.compare_with_targets(_judged(tables, policy), tables.targets)
+    return kpis.compare_with_targets(_judged(tables, selection, as_of, policy), tables.targets)
 
 
 def filtered_kpis(
@@ -61,75 +112,181 @@ def filtered_kpis(
     data_dir: str,
     *,
     selection: LedgerFilter = WINTER_LEADS_OF_MAIN_PARTNERS,
+    as_of: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The six headline metrics over the selected leads. A lead stays a duplicate even if its twin is not selected."""
-    return kpis.scorecard(_judged(Tables(spark, data_dir), policy).where(selection.condition()))
+    """The number of selected leads and their six headline metrics."""
+    return kpis.scorecard(_judged(Tables(spark, data_dir), selection, as_of, policy))
 
 
-def partner_scorecard(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def partner_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """The six headline metrics per partner, which show whether a problem is global or has one source."""
-    return kpis.scorecard(_judged(Tables(spark, data_dir), policy), "source")
+    return kpis.scorecard(_judged(Tables(spark, data_dir), selection, as_of, policy), "source")
 
 
-def segment_kpis(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def segment_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """The six headline metrics by SMS consent and by day of receipt, with the overall figures."""
-    return kpis.segment_scorecard(_judged(Tables(spark, data_dir), policy), "sms_consent", "received_date")
+    judged = _judged(Tables(spark, data_dir), selection, as_of, policy)
+    return kpis.segment_scorecard(judged, "sms_consent", "received_date")
 
 
-def promise_kept_scorecard(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def promise_kept_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """Each partner's promise-kept rate, coverage, median time to first touch and texts per connect."""
-    return kpis.promise_scorecard(_judged(Tables(spark, data_dir), policy), "source")
+    return kpis.promise_scorecard(_judged(Tables(spark, data_dir), selection, as_of, policy), "source")
 
 
-def outcome_distribution(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Where all leads end up, with each outcome's share and the team that answers for it."""
-    tables = Tables(spark, data_dir)
-    return kpis.count_outcomes(ledger.outcomes(tables.leads, tables.attempts, policy))
+def outcome_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Where the leads end up, with each outcome's share and the team that answers for it."""
+    return kpis.count_outcomes(_handled(Tables(spark, data_dir), selection, as_of, policy))
 
 
-def stage_by_action_status(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def stage_by_action_status(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """The leads in each lifecycle stage, split by whether their next action is done, pending or overdue."""
-    return kpis.cross_stage_and_status(_aged_handling(Tables(spark, data_dir), policy), policy)
+    return kpis.cross_stage_and_status(_handled(Tables(spark, data_dir), selection, as_of, policy), policy)
 
 
-def taxonomy_counts(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def taxonomy_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """The leads with each stage, critical exception, target status and risk flag."""
     tables = Tables(spark, data_dir)
-    return kpis.count_taxonomy(
-        ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones)
-    )
+    return kpis.count_taxonomy(_judged(tables, selection, as_of, policy, zip_timezones=tables.zip_timezones))
 
 
-def exception_queue(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every lead whose next action is overdue, oldest first, with what went wrong and what to do."""
+def exception_queue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Every lead whose next action is overdue, with its place in the whole queue, what went wrong and what to do."""
     tables = Tables(spark, data_dir)
-    return views.overdue_queue(ledger.judge_leads(tables.leads, tables.attempts, policy, journeys=True))
+    return views.traced_queue(_judged(tables, ALL_LEADS, as_of, policy), tables.attempts, selection)
 
 
 def sorted_ledger_view(
     spark: SparkSession,
     data_dir: str,
     *,
-    sort_by: Sequence[str] = ("sla_status", "source"),
+    sort_by: Sequence[str] = LATE_LEADS_TOGETHER,
+    selection: LedgerFilter = ALL_LEADS,
+    as_of: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The ledger in its four-question layout. The default order brings a partner's late leads together."""
+    return views.sorted_view(_judged(Tables(spark, data_dir), selection, as_of, policy, journeys=True), sort_by)
+
+
+def filtered_attempt_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: LedgerFilter = LONG_STALLED_LEADS,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """All calls and texts of the selected leads, as a click on a chart shows them."""
     tables = Tables(spark, data_dir)
-    return views.sorted_view(ledger.build_ledger(tables.leads, tables.attempts, tables.zip_timezones, policy), sort_by)
+    return attempts_of(_handled(tables, selection, as_of, policy), tables.attempts)
 
 
 def lead_lookup(
-    spark: SparkSession, data_dir: str, *, terms: Sequence[str] = SAVED_SEARCH, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: Sequence[str] = SAVED_SEARCH,
+    dashboard_dir: str | None = None,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The verdict on each lead searched for, by full id or bare number, beside all its calls and texts."""
-    tables = Tables(spark, data_dir)
-    return views.investigate(tables.leads, tables.attempts, tables.zip_timezones, terms, policy)
+    """The verdict on each lead searched for, by full id or bare number, beside all its calls and texts.
 
+    Given the folder of a `dashboard_refresh`, it reads just those leads' published rows and no source table.
+    """
+    if dashboard_dir is None:
+        tables = Tables(spark, data_dir)
+        return views.investigate(tables.leads, tables.attempts, tables.zip_timezones, terms, policy, as_of)
+    published, detail = map(Store(spark, dashboard_dir).read, (publishing.LEDGER, publishing.ATTEMPT_DETAIL))
+    current = published if as_of is None else ledger.aged(published, wall_clock(as_of), policy)
+    return views.look_up_leads(current, detail, terms)
 
-def filtered_attempt_history(
-    spark: SparkSession, data_dir: str, *, selection: LedgerFilter = LONG_STALLED_LEADS, policy: Policy = DEFAULT_POLICY
+
+def kpi_history_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    dates: tuple[date, date] = (date(2025, 10, 21), date(2026, 3, 13)),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """All calls and texts of the selected leads, as a click on a chart shows them."""
+    """Publish each partner's headline metrics and overdue count as they stood at the start of each of the dates."""
+    tables = Tables(spark, data_dir, until=datetime.combine(dates[1], datetime.min.time()))
+    return backfill_history(tables.leads, tables.attempts, *dates, open_store(spark, output_dir), policy)
+
+
+def queue_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Publish the exception queue as of one time, by default the present, and return the log of escalations."""
+    now = datetime.now(ZoneInfo(policy.log_zone)).replace(tzinfo=None)
+    return live_queue_sweeps(spark, data_dir, output_dir=output_dir, sweeps=[as_of or now], policy=policy)
+
+
+def live_queue_sweeps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    sweeps: Sequence[datetime] = SAVED_SWEEPS,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Sweep the exception queue at several times, and return the log of leads that turned overdue or more so."""
     tables = Tables(spark, data_dir)
-    return attempts_of(_aged_handling(tables, policy).where(selection.condition()), tables.attempts)
+    return sweep_queue(tables.leads, tables.attempts, sweeps, open_store(spark, output_dir), policy)

@@ -85,11 +85,13 @@ def lead_risk_flags(spark: SparkSession, data_dir: str, *, policy: Policy = DEFA
     return flagged.select("lead_id", *ledger.RISK_FLAGS)
 
 
-def action_deadlines(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each lead's next deadline and how overdue it is at the time of the latest attempt in the log."""
+def action_deadlines(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each lead's next deadline and how overdue it is at `as_of`, by default the time of the latest attempt."""
     tables = Tables(spark, data_dir)
     deadlines = ledger.with_deadline(ledger.outcomes(tables.leads, tables.attempts, policy), policy)
-    return ledger.aged(deadlines, activity.log_clock(tables.attempts), policy).select(
+    return ledger.aged(deadlines, activity.log_clock(tables.attempts, as_of), policy).select(
         "lead_id", "as_of", "lead_age_hours", "next_action_due_at", "next_action_status", "hours_overdue"
     )
 
