@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followthrough.operators import compliance
+from followthrough.operators import compliance, consent, guards
 from followthrough.operators.sensitivity import quiet_hours_per_scenario
+from followthrough.plans.outputs import open_store
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.tables import Tables
 
@@ -36,3 +37,18 @@ def known_landlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones never to text again, learned from carrier errors, with the texts that later leads wasted on them."""
     tables = Tables(spark, data_dir)
     return compliance.list_landlines(tables.leads, tables.attempts)
+
+
+def guardrail_backtest(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What each send-time guard would have blocked per partner, and how the headline metrics would have moved."""
+    tables = Tables(spark, data_dir)
+    return guards.backtest_guards(tables.leads, tables.attempts, tables.zip_timezones, policy)
+
+
+def send_time_consent_audit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Publish each lead's `consent_history`, and a `consent_audit` of every text by the consent then in force."""
+    tables = Tables(spark, data_dir)
+    periods = consent.consent_periods(tables.leads, tables.deliveries, tables.events)
+    texts = consent.all_texts(tables.attempts, tables.events)
+    with open_store(spark, output_dir).release() as draft:
+        return draft.replace("consent_audit", consent.judge_texts(texts, draft.replace("consent_history", periods)))
