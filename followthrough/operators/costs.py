@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from followthrough.functions import rules
 from followthrough.functions.common import named
 from followthrough.functions.contacts import is_dialable
+from followthrough.operators.skew import first_rows
 from followthrough.vocabulary import CONNECTED
 
 
 @dataclass(frozen=True)
 class CostAssumptions:
-    """Prices that the data doesn't hold, in dollars. The defaults are placeholders for finance to replace.
+    """Prices for what the price table lacks, in its currency. The defaults are placeholders for finance to replace.
 
     Attributes:
         cost_per_lead: what a partner is paid for one lead.
@@ -28,7 +29,7 @@ class CostAssumptions:
     damages_per_breach: float = 500.0
 
 
-def estimate_leakage(ledger: DataFrame, prices: CostAssumptions) -> DataFrame:
+def estimate_leakage(ledger: DataFrame, partner_prices: DataFrame, prices: CostAssumptions) -> DataFrame:
     """Per partner, the leads lost to the process, the revenue they stand for and the legal exposure.
 
     A failed lead is recoverable if it can still be worked: it has a dialable number, allows calls and
@@ -37,6 +38,9 @@ def estimate_leakage(ledger: DataFrame, prices: CostAssumptions) -> DataFrame:
 
     Consent exposure counts every text sent without consent. Quiet-hours exposure counts one breach per
     flagged lead and is kept apart, because it rests on the assumed zone of the log.
+
+    A partner finds its row of `partner_prices` whatever its case and surrounding spaces. Where that row or one of
+    its figures is missing, `prices` stands in and `has_own_prices` is false.
     """
     workable = is_dialable() & F.col("consent_call") & ~F.col("flag_repeat_lead")
     failed = rules.is_process_failure()
@@ -49,21 +53,29 @@ def estimate_leakage(ledger: DataFrame, prices: CostAssumptions) -> DataFrame:
         "finished": F.count_if(F.col("workable") & ~failed),
         "connected": F.count_if(F.col("workable") & rules.ended_as(CONNECTED)),
     }
-    partners = ledger.withColumn("workable", workable).groupBy("source").agg(*named(counts))
+    partner, figures = F.lower(F.trim("source")).alias("partner"), ("cost_per_lead", "close_rate", "revenue_per_close")
+    listed = first_rows(partner_prices.select(partner, "*"), ["partner"], ["source"]).select("partner", *figures)
+    counted = ledger.withColumn("workable", workable).groupBy("source").agg(*named(counts))
+    partners = (
+        counted.select("*", partner)
+        .join(listed, "partner", "left")
+        .withColumn("has_own_prices", F.least(*(F.col(name).isNotNull() for name in figures)))
+        .fillna({name: getattr(prices, name) for name in figures})
+    )
 
     all_partners = Window.partitionBy()
     overall_rate = F.try_divide(F.sum("connected").over(all_partners), F.sum("finished").over(all_partners))
     connect_rate = F.coalesce(F.try_divide("connected", "finished"), overall_rate, F.lit(0.0))
     lost_connects = F.col("recoverable_leads") * F.col("expected_connect_rate")
-    dollars = {
-        "revenue_at_risk": lost_connects * prices.close_rate * prices.revenue_per_close,
-        "wasted_lead_spend": F.col("process_failures") * prices.cost_per_lead,
+    amounts = {
+        "revenue_at_risk": lost_connects * F.col("close_rate") * F.col("revenue_per_close"),
+        "wasted_lead_spend": F.col("process_failures") * F.col("cost_per_lead"),
         "consent_exposure": F.col("texts_without_consent") * prices.damages_per_breach,
         "quiet_hours_exposure": F.col("quiet_hours_leads") * prices.damages_per_breach,
     }
     return (
         partners.withColumn("expected_connect_rate", connect_rate)
         .withColumn("lost_connects", lost_connects)
-        .withColumns({name: amount.cast("double") for name, amount in dollars.items()})
-        .drop("finished", "connected")
+        .withColumns({name: amount.cast("double") for name, amount in amounts.items()})
+        .drop("finished", "connected", "partner", *figures)
     )

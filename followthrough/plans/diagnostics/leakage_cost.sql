@@ -11,8 +11,13 @@ WITH judged AS (
            coalesce(avg(connected), (SELECT avg(connected) FROM judged), 0) AS expected_connect_rate
     FROM judged
     GROUP BY source
+), listed AS (
+    SELECT lower(trim(source, ' ')) AS partner, cost_per_lead, close_rate, revenue_per_close FROM partner_prices
+    QUALIFY row_number() OVER (PARTITION BY partner ORDER BY source) = 1
 )
-SELECT *, recoverable_leads * expected_connect_rate AS lost_connects,
-       lost_connects * 0.05 * 3000 AS revenue_at_risk, process_failures * 40::DOUBLE AS wasted_lead_spend,
+SELECT partners.*, (cost_per_lead + close_rate + revenue_per_close) IS NOT NULL AS has_own_prices,
+       recoverable_leads * expected_connect_rate AS lost_connects,
+       lost_connects * coalesce(close_rate, 0.05) * coalesce(revenue_per_close, 3000) AS revenue_at_risk,
+       process_failures * coalesce(cost_per_lead, 40) AS wasted_lead_spend,
        texts_without_consent * 500::DOUBLE AS consent_exposure, quiet_hours_leads * 500::DOUBLE AS quiet_hours_exposure
-FROM partners
+FROM partners LEFT JOIN listed ON partner = lower(trim(source, ' '))

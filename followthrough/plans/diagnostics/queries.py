@@ -71,6 +71,5 @@ def leakage_cost(
 ) -> DataFrame:
     """What process failures cost per partner: recoverable leads, revenue at risk and legal exposure."""
     tables = Tables(spark, data_dir)
-    return estimate_leakage(
-        ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones), prices
-    )
+    judged = ledger.judge_leads(tables.leads, tables.attempts, policy, zip_timezones=tables.zip_timezones)
+    return estimate_leakage(judged, tables.prices, prices)

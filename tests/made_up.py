@@ -289,4 +289,5 @@ def empty_tables():
         "zip_timezones": ZIP_ZONES,
         "policy_scenarios": SCENARIOS,
         "kpi_targets": TARGETS,
+        "partner_prices": [("Zelmorra Homes", 12.5, 0.1, 900.0), ("tavnor leads ", 0.0, None, 700.0)],
     }

@@ -30,6 +30,7 @@ SCHEMAS = {
     "zip_timezones": schemas.ZIP_TIMEZONES,
     "policy_scenarios": schemas.POLICY_SCENARIOS,
     "kpi_targets": schemas.KPI_TARGETS,
+    "partner_prices": schemas.PARTNER_PRICES,
 }
 
 
@@ -101,6 +102,14 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(result, metric):
+    """Run a query and add up one metric, such as "numFiles", over its file scans. Adaptive planning must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply(metric).value() for scan in scans if scan.metrics().contains("numFiles"))
+
+
 @contextmanager
 def stopped_before_publishing(after=0):
     """Let `after` releases through, then stop the job with its tables written but not published."""
