@@ -72,7 +72,8 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
     joined = lines.join(continued, place).groupBy("file_name", "first_line").agg(F.array_join(in_order, "\n"))
     records = lines.join(continued, place, "left_anti").select(*place, text).union(joined)
-    return records.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", without_return)
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:

@@ -10,13 +10,25 @@ from followthrough.jobs.writeback import STATUS_CHANGES
 from followthrough.operators.actions import apply_status_changes
 from followthrough.operators.ledger import build_ledger
 from followthrough.plans.controls import queries as controls
-from followthrough.plans.dashboard.queries import dashboard_refresh, kpi_summary
+from followthrough.plans.dashboard.queries import dashboard_refresh, kpi_summary, lead_lookup
+from followthrough.plans.ledger.queries import incremental_ledger_merge, ledger_at_cutoff
 from followthrough.plans.loading import queries as loads
 from followthrough.sources.csv_files import write_table
 from followthrough.sources.schemas import ATTEMPTS, LEADS
 from followthrough.sources.store import Store
 from followthrough.sources.tables import Tables
-from tests.support import assert_same_rows, by_key, frame, rows_of, stated_result, stopped_before_publishing
+from tests.made_up import empty_tables, lead
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    frame,
+    rows_of,
+    scanned,
+    stated_result,
+    stopped_before_publishing,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -45,6 +57,11 @@ def test_a_loaded_extract_equals_its_source_and_can_be_queried(spark, odd, odd_d
         kpi_summary(spark, output).select("metric", "value"), stated_result(odd_dir, "kpi_summary").select([0, 1])
     )
 
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    early, late = (ledger_at_cutoff(session, output, cutoff=at(day)) for day in ("2025-12-01", "2030-01-01"))
+    assert 0 < scanned(early, "numFiles") < scanned(late, "numFiles")
+
 
 def test_one_bad_row_keeps_both_earlier_tables(store, tmp_path):
     # Made-up extracts. Each line after the sound ones is corrupt in one way.
@@ -86,6 +103,57 @@ def test_one_bad_row_keeps_both_earlier_tables(store, tmp_path):
     assert (kept["email"], kept["consent_sms"], kept["property_zip"]) == ("", None, "02108")
 
 
+def write_extract(folder, statuses, attempted=()):
+    """A made-up extract with one lead line per status, which is the last field. None stands for a blank line."""
+    start = "alpha,2026-05-04 9:00,A,Z,3125550101,,,TRUE,02108,buyer"
+    leads = [f"L-{n},{start},{status}" if status else "" for n, status in enumerate(statuses)]
+    attempts = [f"T-{n},L-{n},call,2026-05-04 09:05,busy,A-1" for n in attempted]
+    folder.mkdir(parents=True)
+    for spec, lines in ((LEADS, leads), (ATTEMPTS, attempts)):
+        (folder / spec.file_name).write_text("\r\n".join([",".join(spec.columns), *lines, ""]))
+    return str(folder)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_broken_quotes_and_blank_lines_fail_a_load_and_are_named(store, tmp_path, multiline):
+    loading.refresh_tables(write_extract(tmp_path / "sound", ["kept"]), store, multiline)
+    broken = write_extract(tmp_path / "broken", ["new", '"ne"w', None, 'n"e"w', '"open', "new"])
+    report = loading.refresh_tables(broken, store, multiline)
+    assert by_key(report, "table_name")["leads"] == dict(table_name="leads", row_count=6, bad_rows=4, loaded=False)
+    assert [row["status"] for row in rows_of(store.read("leads"))] == ["kept"]
+    faults = sorted((row["line_no"], row["file_name"], row["rule"]) for row in rows_of(store.read(loading.VIOLATIONS)))
+    assert faults == [(line, f"file:{broken}/leads.csv", "malformed") for line in (3, 4, 5, 6)]
+
+
+def test_a_failed_extract_keeps_its_earlier_rows_and_the_others_are_replaced(spark, tmp_path, output):
+    for day, (one, two) in {"first": (["old"], ["old"]), "second": (["new", '"open'], ["new"])}.items():
+        write_extract(tmp_path / day / "one", one, attempted=[0])
+        write_extract(tmp_path / day / "two", two, attempted=[0])
+        report = loads.load_extracts(spark, str(tmp_path / day), output_dir=output)
+    assert sorted(map(tuple, report.select("file_name", "line_no", "reasons", "data_rows", "loaded").collect())) == [
+        ("one/leads.csv", 3, ["malformed:*"], 2, False),
+        ("one/outreach_log.csv", 0, [], 1, False),
+        ("two/leads.csv", 0, [], 1, True),
+        ("two/outreach_log.csv", 0, [], 1, True),
+    ]
+    kept = Store(spark, output).read("extract_leads").select("extract", "status", "phone_e164")
+    assert sorted(map(tuple, kept.collect())) == [("one", "old", "+13125550101"), ("two", "new", "+13125550101")]
+
+
+def test_a_lead_added_to_the_source_is_taken_in_or_refused_on_a_rerun(spark, tmp_path):
+    leads = [lead(f"L-{n}", at("2026-05-04")) for n in (1, 2)]
+    before, after = (write_tables(tmp_path / f"{n}", empty_tables() | {"leads": leads[:n]}) for n in (1, 2))
+
+    def rerun(job):
+        job(spark, before, output_dir=f"{tmp_path}/{job.__name__}")
+        return sorted(by_key(job(spark, after, output_dir=f"{tmp_path}/{job.__name__}"), "lead_id"))
+
+    assert rerun(controls.crm_status_writeback) == ["L-2"]
+    assert rerun(controls.delivery_upsert) == ["L-1", "L-2"]
+    with pytest.raises(ValueError, match="have changed"):
+        rerun(incremental_ledger_merge)
+
+
 def test_strict_load_writes_exactly_the_rows_of_the_clean_files(spark, odd_dir, output):
     with stopped_before_publishing():
         loads.strict_extract_load(spark, odd_dir, output_dir=output)
@@ -119,6 +187,11 @@ def test_dashboard_datasets_are_right_and_named_after_a_stopped_run(spark, odd_d
     for name in sizes:
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), stated_result(odd_dir, name))
 
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    assert_same_rows(lead_lookup(session, "unread", dashboard_dir=output), stated_result(odd_dir, "lead_lookup"))
+    assert scanned(lead_lookup(session, "unread", dashboard_dir=output, terms=["~"]), "numOutputRows") == 0
+
 
 def test_quarantine_and_replay_lose_and_double_nothing(odd, store):
     parked_at_first = intake.quarantine(odd.deliveries, store).where("NOT accepted").count()

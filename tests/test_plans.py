@@ -37,16 +37,21 @@ def test_metrics_scan_each_table_once_and_build_no_journeys_or_agent_sets(plan,
     assert text.count("FileScan") == 2 and "collect_" not in text and "agent_id" not in columns_read(text)
 
 
-@pytest.mark.parametrize(
-    ("name", "pushed"),
-    [
-        ("lead_lookup", "In(lead_id"),
-        ("ledger_at_cutoff", "LessThanOrEqual(attempted_at"),
-        ("ledger_at_cutoff", "LessThanOrEqual(received_at"),
-    ],
-)
-def test_filters_reach_the_scan(plan, name, pushed):
-    assert pushed in plan(name)
+def test_a_search_reaches_the_scan(plan):
+    assert "In(lead_id" in plan("lead_lookup")
+
+
+def test_the_ledger_shuffles_the_log_once_and_slices_hot_leads(spark, sample_dir, strained_spark, odd_dir):
+    assert re.search(r"hashpartitioning\(lead_id#\d+, _slice", plan_of(whole_ledger(strained_spark, odd_dir)))
+    text = plan_of(whole_ledger(spark, sample_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(lead_id.*\n.*partial_", text)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*channel", text)) == 1
+
+
+def test_the_queue_traces_only_its_own_leads(plan):
+    text = plan("exception_queue")
+    below_the_lists = text[text.index("partial_collect_list") :]
+    assert below_the_lists.index("Join") < below_the_lists.index("outreach_attempts")
 
 
 def test_a_sliced_join_and_its_windows_share_one_shuffle_of_the_log(strained_spark, odd_dir):

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from followthrough.plans.catalog import has_statement, named_queries
 from tests.support import assert_same_rows, plan_of, stated_result
@@ -14,14 +15,32 @@ STATED = [name for name in QUERIES if has_statement(name)]
 INPUTS = {"sample": ("spark", "sample_dir"), "odd": ("strained_spark", "odd_dir"), "empty": ("spark", "empty_dir")}
 
 
+def _assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "Python", "InArrow") if step in plan], plan
+
+
 def _run(query, spark, data_dir):
     result = query(spark, data_dir)
-    return plan_of(result), result.toArrow()
+    _assert_scalable(result)
+    return result.toArrow()
 
 
 @pytest.fixture(scope="module")
 def runs(request):
-    """All selected cases, started side by side because each leaves most of the machine idle."""
+    """All selected cases, started side by side because each leaves most of the machine idle.
+
+    The plan of every table that they write on the way is checked too.
+    """
+    start_writer = DataFrameWriter.__init__
+
+    def start_checked_writer(writer, rows):
+        _assert_scalable(rows)
+        start_writer(writer, rows)
+
+    patch = pytest.MonkeyPatch()
+    patch.setattr(DataFrameWriter, "__init__", start_checked_writer)
+    request.addfinalizer(patch.undo)
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
@@ -38,14 +57,13 @@ def runs(request):
 def test_query_matches_its_statement(runs, request, kind, name):
     expected = stated_result(request.getfixturevalue(INPUTS[kind][1]), name)
     assert expected.num_rows or kind == "empty"
-    plan, actual = runs.pop((kind, name)).result()
+    actual = runs.pop((kind, name)).result()
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
 def test_only_open_ended_queries_lack_a_statement():
     assert set(QUERIES) - set(STATED) == {
         *("load_extract", "stream_file_ingest", "identity_clusters", "connect_propensity", "process_failure_risk"),
-        *("approx_first_touch_percentiles", "approx_people_contacted"),
+        *("approx_first_touch_percentiles", "approx_people_contacted", "load_extracts", "queue_sweep"),
     }

@@ -1,6 +1,7 @@
 """Hot groups are really split, and splitting them changes no result."""
 
 import random
+import re
 import statistics
 from datetime import timedelta
 
@@ -12,9 +13,12 @@ from followthrough.operators.cadence import find_stalled_journeys, rank_journeys
 from followthrough.operators.diagnostics import find_failure_blocks
 from followthrough.operators.ledger import outcomes
 from followthrough.operators.medians import summarize_fractions, summarize_whole_numbers
-from followthrough.operators.skew import SlicedRows, first_rows, join_spread, number_all
+from followthrough.operators.people import count_partner_overlap
+from followthrough.operators.reconciliation import replay_queue
+from followthrough.operators.skew import SlicedRows, first_rows, fits_broadcast, join_spread, number_all
+from followthrough.plans.cadence.queries import policy_sensitivity
 from followthrough.session import MIN_SLICE_ROWS, MIN_SLICED_BYTES
-from followthrough.sources.schemas import ATTEMPTS, LEADS
+from followthrough.sources.schemas import ATTEMPTS, LEADS, ROUTING_HOPS
 from followthrough.sources.tables import Tables
 from tests.made_up import lead
 from tests.support import assert_same_rows, at, by_key, frame, plan_of, stated_result
@@ -124,3 +128,31 @@ def test_the_journeys_of_hot_leads_are_ranked_whole(strained_spark):
     attempts = frame(strained_spark, log, ATTEMPTS.schema)
     assert rank_journeys(leads, attempts, 1).collect() == [(" > ".join(["call:voicemail"] * 1200), 1, 2, 2 / 3)]
     assert find_stalled_journeys(leads, attempts).select("lead_id", "steps_done").collect() == [("L-3", 1100)]
+
+
+def test_a_wide_table_is_not_broadcast_however_few_its_rows(spark):
+    narrow = spark.range(1)
+    assert fits_broadcast(narrow, 1_000_000) and not fits_broadcast(narrow.select(["id"] * 20), 1_000_000)
+
+
+def test_a_far_date_spreads_the_queue_history_over_many_tasks(skewed):
+    start, far = at("2026-01-01"), at("2076-01-01")
+    hops = [("L-1", 1, start, far, "A", None), ("L-2", 1, start, None, None, None), ("L-3", 1, far, far, "A", None)]
+    history = replay_queue(frame(skewed.sparkSession, hops, ROUTING_HOPS))
+    hours = (far - start) // timedelta(hours=1)
+    totals = history.agg(F.count("*"), F.sum("lagging"), F.sum("never_routed"), F.max("oldest_lag_minutes")).first()
+    assert totals == (hours + 1, hours, hours + 1, 60 * (hours - 1))
+    assert largest_task_share(history) * ROWS < hours / 4
+
+
+def test_the_partners_of_one_phone_are_paired_after_a_shuffle(spark):
+    leads = [lead(f"L-{n}", at("2026-01-01") + timedelta(days=n // 2), phone="0", source=f"{n:03}") for n in range(100)]
+    overlap = count_partner_overlap(frame(spark, leads, LEADS.schema))
+    assert re.findall("Generate|REPARTITION_BY_NUM", plan_of(overlap)) == ["Generate", "REPARTITION_BY_NUM", "Generate"]
+    assert overlap.agg(F.count("*"), F.sum("a_first"), F.sum("b_first")).first() == (4950, 4900, 0)
+
+
+def test_scenarios_are_broadcast_even_if_spark_would_not(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin [consent_sms" in plan_of(policy_sensitivity(session, odd_dir))

@@ -43,6 +43,22 @@ def test_small_appends_are_merged_without_loss(spark, store, monkeypatch):
     assert (ids(reopened.read("a")), len(reopened.current.folders("a"))) == (list(range(7)), 3)
 
 
+def test_a_table_that_condenses_is_rewritten_whole_from_time_to_time(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_FOLDER", 1)
+    monkeypatch.setattr(store_module, "MERGES_PER_SNAPSHOT", 2)
+    for _ in range(4):
+        with store.release() as draft:
+            draft.append("a", spark.range(1), condense=lambda rows: rows.distinct())
+    assert ids(store.read("a")) == [0, 0]
+
+
+def test_a_reader_can_go_on_from_a_release(spark, store):
+    for number in range(3):
+        with store.release() as draft:
+            draft.append("a", spark.range(number, number + 1))
+    assert [ids(store.current.read_since("a", number)) for number in (1, 3)] == [[1, 2], []]
+
+
 def test_the_later_of_two_overlapping_writers_fails(spark, store):
     rival = Store(spark, store.root)
     with store.release() as draft:

@@ -252,7 +252,8 @@ def test_a_late_connect_raises_and_corrects_alerts(spark, tmp_path, empty_dir):
     feed = Feed(spark, tmp_path, start)
     connect = attempt_event("C-2", "L-1", on_monday("10:00"), status="completed")
     calls = [attempt_event(f"T-{time}", "L-1", on_monday(time)) for time in ("10:00", "11:00")]
-    assert read(feed.deliver(connect, *calls)).select("event_id", "connect_attempt_id").collect() == [("T-11:00", "C-2")]
+    alerts = read(feed.deliver(connect, *calls))
+    assert alerts.select("event_id", "connect_attempt_id").collect() == [("T-11:00", "C-2")]
     alerts = read(feed.deliver(attempt_event("C-1", "L-1", at("2026-05-01 09:00"), "sms", "completed")))
     assert {row.event_id: row.connect_attempt_id for row in alerts.collect()} == dict.fromkeys(
         ["C-2", "T-10:00", "T-11:00"], "C-1"
