@@ -19,6 +19,7 @@ from followthrough.sources.folders import Folder
 from followthrough.sources.scratch import materialize, scratch_folder
 
 MIN_KEY_LENGTH = 10
+_RUN = "hash binary, owner bigint"
 _RUN_NAME = re.compile(r"run-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-[0-9a-f]+")
 
 
@@ -74,9 +75,9 @@ class LineRuns:
         return live
 
     def compact(self) -> None:
-        """Merge the newest runs, bucket by bucket, for as long as they fill a level."""
+        """Merge the newest runs for as long as they fill a level."""
         while len(full := self.live_runs()[-self._fanout :]) == self._fanout and full[0].level == full[-1].level:
-            merged = reduce(DataFrame.union, map(self._read, full)).groupBy("hash").agg(F.min("owner").alias("owner"))
+            merged = self._spark.read.schema(_RUN).parquet(*(run.path for run in full))
             self._write(merged.repartition(self._buckets, "hash"), full[0].first, full[-1].last, full[0].level + 1)
 
     def unseen(self, keys: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ class LineRuns:
     def _read(self, run: Run) -> DataFrame:
         table, location = f"line_run_{uuid.uuid4().hex}", re.sub(r"(['\\])", r"\\\1", run.path)
         self._spark.sql(
-            f"CREATE TABLE {table} (hash binary, owner bigint) USING parquet "
+            f"CREATE TABLE {table} ({_RUN}) USING parquet "
             f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
         )
         try:
