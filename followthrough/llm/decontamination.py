@@ -69,7 +69,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = DE
     hits = passages.select("document", "start", F.inline(F.arrays_zip("places", "seeds")).alias("place", "seed"))
     diagonal, slack = F.col("place") - F.col("offset"), F.ceil(F.col("length") / 2)
     meetings = (
-        hits.join(seeds, "seed")
+        join_spread(hits, seeds, ["seed"], ["document"])
         .groupBy("document", "start", "item", F.floor(diagonal / F.col("length")))
         .agg(
             F.greatest(F.min(diagonal - slack), F.lit(0)).alias("low"),

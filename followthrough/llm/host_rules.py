@@ -4,6 +4,7 @@ A host's failure rate is shrunk towards that of all hosts by a beta prior fitted
 not condemn a small host, while a host with many bad pages also loses those that slipped through the rules.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -122,7 +123,7 @@ def _repeated_words(all_words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_twin(entries: Column, key) -> Column:
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key another entry has too. Sorting the entries must bring equal keys together."""
 
     def twins(ordered: Column) -> Column:

@@ -23,6 +23,7 @@ from followthrough.llm.shingle_sets import shingle_sets
 from followthrough.llm.text import document_key
 from followthrough.operators.components import connected_components
 from followthrough.operators.skew import first_rows, join_spread
+from followthrough.session import shuffle_partitions
 
 # The average size of the packs that a large cohort is cut into.
 PACK_SETS = 256
@@ -158,7 +159,7 @@ class JaccardJoin:
         several = (F.col("packs") > 1) | (F.size("members.size") > 1)
         tiles = across.union(packs.where(~F.col("joined") & several).select(whole, whole)).distinct()
         for side in ("left", "right"):
-            spread = tiles.repartition(*tiles.columns)
+            spread = tiles.repartition(shuffle_partitions(tiles), *tiles.columns)
             numbered = spread.withColumn("number", F.explode(F.sequence(F.lit(0), F.col(f"{side}.packs") - 1)))
             tiles = numbered.withColumn(f"{side}_pack", F.struct(f"{side}.cohort", "number"))
         return tiles.where(F.col("left_pack") <= F.col("right_pack")).select("left_pack", "right_pack")

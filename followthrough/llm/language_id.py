@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followthrough.llm.dataflow import settle, shuffle_partitions, sum_over_tasks
+from followthrough.llm.dataflow import settle, sum_over_tasks
 from followthrough.llm.ragged import Ragged
 from followthrough.llm.text import uniform
 from followthrough.operators.skew import first_rows
+from followthrough.session import shuffle_partitions
 
 UNDETERMINED = "und"
 NGRAM_BITS = 16
