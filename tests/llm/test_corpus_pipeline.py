@@ -47,9 +47,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_each_stage_takes_odd_rows(spark, tmp_path):
     data_dir, table = write_corpus(tmp_path, benchmark=[(1, prose(9010, 80))]), documents(spark, odd_documents())
     results = (stage(spark, table, data_dir) for _, stage in corpus_pipeline.STAGES)
-    kept = [Counter(result.toArrow()["doc_id"].to_pylist()) for result in results]
+    good, distinct, clean, mixed, sharded = (Counter(result.toArrow()["doc_id"].to_pylist()) for result in results)
     given = Counter(row[0] for row in odd_documents())
-    assert [given - ids for ids in kept] == [{}, {9008: 1}, {None: 1}, {9001: 1, 9002: 1, 9003: 1}, {}]
+    assert good == sharded == given
+    assert (distinct, clean) == (given - Counter([9008]), given - Counter([None]))
+    # The tiny source is taken three times, so the large one falls ten words short and its one-word text goes.
+    assert mixed == {9005: 3, 9006: 1, 9007: 1, 9008: 3, None: 1}
 
 
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
