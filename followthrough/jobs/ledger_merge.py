@@ -33,7 +33,7 @@ from followthrough.operators.skew import join_counted
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.schemas import ATTEMPTS, LEADS, TableSpec
 from followthrough.sources.scratch import materialize
-from followthrough.sources.store import Draft, Release, Store
+from followthrough.sources.store import Draft, Release, Store, digest
 
 STARTING_LEDGER = "starting_ledger"
 REVISED_ROWS = "revised_rows"
@@ -59,7 +59,7 @@ def merge_events(
     neither does a second announcement of a lead. An attempt whose lead is not known yet waits there and counts once
     the lead arrives.
     """
-    source = [_digest(leads, LEADS), _digest(attempts, ATTEMPTS)]
+    source = [digest(leads.select(LEADS.key)), digest(attempts.select(ATTEMPTS.key))]
     if STARTING_LEDGER not in store.current:
         with store.release() as draft:
             draft.notes["source"] = source
@@ -100,11 +100,6 @@ def merged_ledger(release: Release, policy: Policy = DEFAULT_POLICY) -> DataFram
     return aged(rows, now, policy).select(*LEDGER_COLUMNS, change_type.alias("change_type"))
 
 
-def _digest(rows: DataFrame, spec: TableSpec) -> list[int | None]:
-    """Two numbers that change when an id is added, removed or replaced."""
-    return list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(spec.key))).first())
-
-
 def _by_id(rows: DataFrame, named_leads: DataFrame, at_most: int, how: str) -> DataFrame:
     return join_counted(rows, named_leads.select("lead_id"), at_most, ["lead_id"], ["lead_id"], how)
 

@@ -75,7 +75,7 @@ def refresh_tables(
         rows = _table_rows(checked, spec, *findings).withColumn(STORED_MONTH, month)
         # With the primary key in the order, a hot lead's attempts spread over several files.
         in_order = (rows.orderBy if sort_by_lead else rows.sortWithinPartitions)(STORED_MONTH, "lead_id", spec.key)
-        written = draft.replace(spec.name, in_order, partition_by=[STORED_MONTH], unlisted=findings)
+        written = draft.replace_partitioned(spec.name, in_order, STORED_MONTH, unlisted=findings)
         return written, records.where(validation.is_data_line()).count()
 
     with store.release() as draft:

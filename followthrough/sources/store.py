@@ -18,6 +18,7 @@ from copy import deepcopy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from followthrough.sources.folders import Folder
@@ -27,6 +28,8 @@ from followthrough.sources.literals import literal_table
 APPENDS_PER_FOLDER = 64
 # A table whose rows can cancel each other is rewritten whole once it has this many merged folders.
 MERGES_PER_SNAPSHOT = 8
+# A lookup in a sorted table reads a whole page for each key.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 class Release:
@@ -79,41 +82,55 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. It reads its own writes, which nobody else sees yet."""
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), unlisted: Sequence[str] = ()
-    ) -> DataFrame:
-        """Make these rows the whole table, and return them as read back.
+    def replace(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+        """Make these rows the whole table, and return them as read back. `sort_by` lays it out for lookups."""
+        return self._write(name, _in_ranges(rows, sort_by), beside=[], appends=0, sort_by=sort_by)
 
-        The columns `partition_by` and `unlisted` are written and returned, but are no part of the table.
-        """
-        written = self._write(name, rows, beside=[], appends=0, partition_by=partition_by)
-        self.tables[name]["schema"] = rows.drop(*partition_by, *unlisted).schema.jsonValue()
+    def replace_partitioned(self, name: str, rows: DataFrame, by: str, unlisted: Sequence[str] = ()) -> DataFrame:
+        """`replace` with a folder per value of a column. It and the `unlisted` ones are returned but not published."""
+        written = self._write(name, rows, beside=[], appends=0, partition_by=by)
+        self.tables[name]["schema"] = rows.drop(by, *unlisted).schema.jsonValue()
         return written
 
-    def append(self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        sort_by: str | None = None,
+    ) -> DataFrame:
         """Add these rows to the table, and return them as read back.
 
         When earlier appends are merged into one folder, they pass through `condense`.
         """
         if name not in self:
-            return self._write(name, rows, beside=[], appends=1)
+            return self._write(name, rows, beside=[], appends=1, sort_by=sort_by)
         folders, merging = self.tables[name]["folders"], self.tables[name]["appends"]
         if merging >= APPENDS_PER_FOLDER:
             if condense and len(folders) - merging >= MERGES_PER_SNAPSHOT:
                 merging = len(folders)
             merged = self._scan(name, self.folders(name)[-merging:])
-            self._write(name, condense(merged) if condense else merged, beside=folders[:-merging], appends=0)
-        return self._write(name, rows, beside=self.tables[name]["folders"], appends=self.tables[name]["appends"] + 1)
+            merged = _in_ranges(condense(merged) if condense else merged, sort_by)
+            self._write(name, merged, beside=folders[:-merging], appends=0, sort_by=sort_by)
+        table = self.tables[name]
+        return self._write(name, rows, beside=table["folders"], appends=table["appends"] + 1, sort_by=sort_by)
 
     def revert(self, earlier: Release) -> None:
         """Forget what was written since an earlier release. Its rows stay readable for whoever holds them."""
         self.tables = deepcopy(earlier.tables)
 
     def _write(
-        self, name: str, rows: DataFrame, beside: list[str], appends: int, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        beside: list[str],
+        appends: int,
+        sort_by: str | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         folder = f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.sortWithinPartitions(sort_by).write.options(**_SMALL_PAGES) if sort_by else rows.write
+        writer.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*beside, folder], "appends": appends}
         return self._scan(name, self.folders(name)[-1:])
 
@@ -150,5 +167,15 @@ class Store:
         return sorted({f"{table.path}/{folder}" for table in tables for folder in table.names()} - in_use)
 
 
+def digest(rows: DataFrame) -> list[int | None]:
+    """Two numbers for a release's notes that change when a row is added, removed or altered."""
+    return list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
+def _in_ranges(rows: DataFrame, key: str | None) -> DataFrame:
+    """Give each task one range of the key, if there is one. A hot key may fill several."""
+    return rows.repartitionByRange(key, F.xxhash64(*rows.columns)) if key else rows
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -95,9 +95,9 @@ def start_deadline_alerts(
     """Raise an alert for every action whose deadline passes while it is still the lead's next one."""
 
     def watch(increment: Increment) -> None:
-        new_points = increment.draft.append(TURNING_POINTS, turning_points(increment.rows, policy))
+        new_points = increment.draft.append(TURNING_POINTS, turning_points(increment.rows, policy), sort_by="lead_id")
         named_leads = new_points.select("lead_id")
-        history = increment.keep(increment.narrow(increment.draft.read(TURNING_POINTS), named_leads).distinct())
+        history = increment.keep(increment.seek(increment.draft.read(TURNING_POINTS), named_leads).distinct())
         expected = unmet_deadlines(history, policy).withColumn("fires_at", F.col("next_action_due_at") + MICROSECOND)
         _run_timers(increment, named_leads, expected, _earliest(history, F.coalesce("received_at", "attempted_at")))
 

@@ -9,6 +9,7 @@ from followthrough.operators.events import logged_attempts
 from followthrough.sources.store import Release, Store
 from followthrough.streaming.changes import read_feed, revise, standing
 from followthrough.streaming.increments import EVENT_DATE, Increment, start_job
+from followthrough.streaming.lookups import SortedCopy
 
 ALERTS = "alerts"
 STREAMED_ATTEMPTS = "streamed_attempts"
@@ -30,18 +31,17 @@ def start_after_connect_alerts(
     job's own attempts and alerts only the days from the micro-batch's earliest on are read.
     """
     stored = stored_attempts.withColumnsRenamed(_AS_EVENT)
-
-    def connects_among(attempts: DataFrame) -> DataFrame:
-        return attempts.where(is_connect()).select("lead_id", "event_time", "event_id")
+    stored_ids = SortedCopy("stored_ids", stored.select("event_id"), "event_id")
+    stored_connects = SortedCopy("stored_connects", _connects_among(stored), "lead_id")
 
     def check(increment: Increment) -> None:
         draft = increment.draft
-        logged = increment.narrow(stored.select("event_id"), increment.rows.select("event_id"))
+        logged = increment.seek(stored_ids.read(draft), increment.rows.select("event_id"))
         new = increment.first_deliveries(STREAMED_ATTEMPTS, increment.keep(increment.exclude(increment.rows, logged)))
-        draft.append(STREAMED_CONNECTS, connects_among(new))
+        draft.append(STREAMED_CONNECTS, _connects_among(new), sort_by="lead_id")
 
         named_leads = new.select("lead_id")
-        connects = increment.narrow(connects_among(stored).unionByName(draft.read(STREAMED_CONNECTS)), named_leads)
+        connects = increment.seek(stored_connects.read(draft).unionByName(draft.read(STREAMED_CONNECTS)), named_leads)
         firsts = connects.groupBy("lead_id").agg(F.min(F.struct("event_time", "event_id")).alias("connect"))
         attempts = increment.join(increment.recent(draft.read(STREAMED_ATTEMPTS)), firsts, ["lead_id"])
         alerts = attempts.where(F.col("event_time") > F.col("connect.event_time")).select(
@@ -56,6 +56,10 @@ def start_after_connect_alerts(
     return start_job(logged_attempts(events).withColumnsRenamed(_AS_EVENT), store, check, interval)
 
 
+def _connects_among(attempts: DataFrame) -> DataFrame:
+    return attempts.where(is_connect()).select("lead_id", "event_time", "event_id")
+
+
 def after_connect_alerts(release: Release) -> DataFrame:
     """The alerts that stand, each with the connect that should have ended the outreach."""
     return standing(read_feed(release, ALERTS, _ALERT)).drop(EVENT_DATE)

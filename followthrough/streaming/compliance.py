@@ -15,9 +15,11 @@ from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
 from followthrough.streaming.changes import read_feed, revise, standing
 from followthrough.streaming.increments import Increment, start_job
+from followthrough.streaming.lookups import SortedCopy
 
 ALERTS = "alerts"
 CHECKED_EVENTS = "checked_events"
+HELD_EVENTS = "held_events"
 
 _ALERT = "event_id string, rule string, lead_id string, attempted_at timestamp_ntz"
 _PERMISSIONS = ("lead_id", "consent_sms", "consent_call", "property_zip")
@@ -33,29 +35,31 @@ def start_compliance_alerts(
 ) -> StreamingQuery:
     """Raise an alert for every rule that an attempt breaks.
 
-    An attempt whose lead is neither stored nor announced raises "unknown_lead" and is held. When an
-    announcement arrives, all attempts of that lead are checked again and their alerts corrected.
+    An attempt whose lead is neither stored nor announced raises "unknown_lead". The events of leads that are not
+    stored are held, and when an announcement arrives, that lead's attempts are checked again and alerts corrected.
     """
     zones = ZoneMap(zip_timezones, policy)
+    permissions = SortedCopy("stored_permissions", stored_leads.select(*_PERMISSIONS), "lead_id")
     is_announcement = F.col("received_at").isNotNull()
 
     def check(increment: Increment) -> None:
         draft = increment.draft
-        usable = increment.rows.where(concerns_a_lead())
-        earlier_events = draft.read(CHECKED_EVENTS, if_absent=usable.schema).select(*usable.columns)
-        new_events = increment.first_deliveries(CHECKED_EVENTS, usable)
-        just_announced = new_events.where(is_announcement).select("lead_id")
-        attempts = new_events.unionByName(increment.narrow(earlier_events, just_announced)).where(~is_announcement)
+        new_events = increment.first_deliveries(CHECKED_EVENTS, increment.rows.where(concerns_a_lead()))
+        named_leads, just_announced = new_events.select("lead_id"), new_events.where(is_announcement).select("lead_id")
+        stored = increment.keep(increment.seek(permissions.read(draft), named_leads))
+        reopened = increment.seek(draft.read(HELD_EVENTS, if_absent=new_events.schema), just_announced)
+        draft.append(HELD_EVENTS, increment.exclude(new_events, stored.select("lead_id")), sort_by="lead_id")
+        attempts = new_events.unionByName(reopened).where(~is_announcement)
 
         # A stored lead has no announcement time here, so it sorts before all announcements.
-        announced = draft.read(CHECKED_EVENTS).where(is_announcement).select(*_PERMISSIONS, "received_at", "event_id")
-        candidates = announced.unionByName(stored_leads.select(*_PERMISSIONS), allowMissingColumns=True)
-        candidates = increment.narrow(candidates, new_events.select("lead_id"))
+        announced = increment.seek(draft.read(HELD_EVENTS), named_leads).where(is_announcement)
+        candidates = announced.unionByName(stored, allowMissingColumns=True)
         leads = first_rows(candidates, ["lead_id"], ["received_at", "event_id"]).select(*_PERMISSIONS)
 
         with_lead = increment.join(attempts.drop(*_PERMISSIONS[1:]), zones.locate(leads), ["lead_id"], "left")
-        outdated = increment.narrow(read_feed(draft, ALERTS, _ALERT), just_announced)
-        revise(draft, ALERTS, outdated, _breaches(zones.with_local_hour(with_lead), policy))
+        of_announced = increment.seek(read_feed(draft, ALERTS, _ALERT), just_announced)
+        outdated = of_announced.join(reopened, "event_id", "left_semi")
+        revise(draft, ALERTS, outdated, _breaches(zones.with_local_hour(with_lead), policy), key="lead_id")
 
     return start_job(flatten(events).drop("source", "phone"), store, check, interval)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from followthrough.operators.skew import fits_broadcast, join_counted
 from followthrough.sources.folders import Folder
 from followthrough.sources.scratch import materialize_in, scratch_folder
 from followthrough.sources.store import Draft, Release, Store
+from followthrough.streaming.lookups import key_bounds
 
 CHECKPOINT = "_checkpoint"
 EVENT_DATE = "event_date"
@@ -31,12 +32,14 @@ class Increment:
         rows: the micro-batch.
         draft: the release into which its effects are written.
         keep: materializes rows until the end of the micro-batch.
+        bounds: the `key_bounds` of some keys, worked out once.
     """
 
     def __init__(self, rows: DataFrame, draft: Draft, keep: Callable[[DataFrame], DataFrame]) -> None:
         self.rows = rows
         self.draft = draft
         self.keep = keep
+        self.bounds = cache(key_bounds)
         times = F.col("event_time") if "event_time" in rows.columns else wall_clock(None)
         size, self._earliest, self._latest = rows.agg(F.count("*"), F.min(times), F.max(times)).first()
         self._most_keys = 2 * size
@@ -55,6 +58,10 @@ class Increment:
         """The rows that match one of `keys`, which come from the micro-batch and may repeat."""
         return self._filter(rows, keys, "left_semi")
 
+    def seek(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """`narrow` for a table that is sorted by the one column of `keys`. Only the pages around them are read."""
+        return self.narrow(rows.where(self.bounds(keys)), keys)
+
     def exclude(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows that `narrow` leaves out."""
         return self._filter(rows, keys, "left_anti")

@@ -3,6 +3,7 @@
 A micro-batch rewrites only the leads that it names and the twins whose duplicate flag it turns. A
 lead's tallies are merged with those of its new attempts, so its history is never read again. The
 columns that depend on the clock are derived on reading, so a heartbeat rewrites nothing.
+The ledger is sorted by lead and two narrow tables by phone, so no lookup has to scan.
 """
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,11 @@ from followthrough.streaming.increments import Increment, start_job, stream_cloc
 
 APPLIED_EVENTS = "applied_events"
 LIVE_LEDGER = "live_ledger"
+PEOPLE = "people"
+PHONE_HOLDERS = "phone_holders"
+
+_PERSON = "phone_e164 string, leads bigint"
+_HOLDER = "phone_e164 string, lead_id string"
 
 # The columns of a stored row and their types.
 _ANNOUNCEMENT = {
@@ -56,17 +62,20 @@ def start_live_ledger(
         new_events = increment.first_deliveries(APPLIED_EVENTS, increment.rows.where(concerns_a_lead()))
         named_leads = new_events.select("lead_id")
         feed = read_feed(increment.draft, LIVE_LEDGER, _ROW_SCHEMA)
-        old_rows = increment.keep(net(increment.narrow(feed, named_leads)))
-        other_rows = increment.exclude(feed, named_leads)
+        old_rows = increment.keep(net(increment.seek(feed, named_leads)))
         facts = increment.keep(_merge_facts(old_rows, new_events))
 
-        people = increment.keep(_recount_people(increment, feed, facts))
-        twins = net(increment.narrow(other_rows, people.where("has_turned").select("phone_e164")))
+        people = _recount_people(increment, facts)
+        holders = read_feed(increment.draft, PHONE_HOLDERS, _HOLDER)
+        of_turned = standing(increment.seek(holders, people.where("has_turned").select("phone_e164")))
+        twin_ids = increment.keep(increment.exclude(of_turned, named_leads).select("lead_id"))
+        twins = net(increment.seek(feed, twin_ids))
+        increment.draft.append(PHONE_HOLDERS, net(_moves(facts)), condense=net, sort_by="phone_e164")
 
         flagged = increment.join(facts.select(*_FACTS).union(twins.select(*_FACTS)), people, ["phone_e164"], "left")
         flagged = flagged.withColumn("flag_duplicate_journey", is_true("has_several"))
         new_rows = with_advice(with_handling(flagged, policy)).select(*_FACTS, *_VERDICTS)
-        revise(increment.draft, LIVE_LEDGER, old_rows.unionByName(twins), new_rows)
+        revise(increment.draft, LIVE_LEDGER, old_rows.unionByName(twins), new_rows, key="lead_id")
 
     needed = flatten(events).withColumn("phone_e164", phone_key()).drop("phone", "consent_call", "property_zip")
     return start_job(needed, store, upsert, interval)
@@ -86,21 +95,26 @@ def _merge_facts(old_rows: DataFrame, new_events: DataFrame) -> DataFrame:
     )
 
 
-def _recount_people(increment: Increment, feed: DataFrame, facts: DataFrame) -> DataFrame:
-    """For the person of each named lead: whether they now have several leads, and whether that just turned.
+def _moves(facts: DataFrame) -> DataFrame:
+    """Each named lead leaving its old phone and joining its new one, which mostly is the same.
 
-    A lead moves to another person when an earlier announcement with another phone arrives late.
+    It is another when an earlier announcement with another phone arrives late.
     """
-    joins, leaves = facts.select("phone_e164", F.lit(1).alias("moved")), facts.select("old_phone", F.lit(-1))
-    moves = joins.union(leaves).dropna()
-    stored = increment.narrow(feed.select("phone_e164", CHANGE), moves.select("phone_e164"))
-    before = or_zero(F.sum(CHANGE))
-    has_several = before + F.sum("moved") > 1
-    return (
-        stored.unionByName(moves, allowMissingColumns=True)
-        .groupBy("phone_e164")
-        .agg(has_several.alias("has_several"), (has_several != (before > 1)).alias("has_turned"))
-    )
+    joins = facts.select("phone_e164", "lead_id", F.lit(1).alias(CHANGE))
+    return joins.union(facts.select("old_phone", "lead_id", F.lit(-1))).dropna()
+
+
+def _recount_people(increment: Increment, facts: DataFrame) -> DataFrame:
+    """Store the number of leads of each named lead's person. Returns if that is several, and if this just turned."""
+    moves = _moves(facts).select("phone_e164", F.col(CHANGE).alias("moved"))
+    stored = increment.seek(read_feed(increment.draft, PEOPLE, _PERSON), moves.select("phone_e164"))
+    before = or_zero(F.sum(F.col("leads") * F.col(CHANGE)))
+    by_person = stored.unionByName(moves, allowMissingColumns=True).groupBy("phone_e164")
+    counts = increment.keep(by_person.agg((before + F.sum("moved")).alias("leads"), before.alias("before")))
+    revise(increment.draft, PEOPLE, stored, counts.drop("before"), key="phone_e164")
+    has_several = F.col("leads") > 1
+    has_turned = has_several != (F.col("before") > 1)
+    return counts.select("phone_e164", has_several.alias("has_several"), has_turned.alias("has_turned"))
 
 
 def live_ledger(release: Release, policy: Policy = DEFAULT_POLICY) -> DataFrame:

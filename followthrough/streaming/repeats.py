@@ -9,11 +9,14 @@ from followthrough.operators.people import LEAD_ORDER, by_person, repeats_previo
 from followthrough.operators.skew import first_rows
 from followthrough.policy import DEFAULT_POLICY, Policy
 from followthrough.sources.store import Release, Store
-from followthrough.streaming.changes import CHANGE, read_feed, revise, standing
+from followthrough.streaming.changes import CHANGE, net, read_feed, revise, standing
 from followthrough.streaming.increments import Increment, start_job
+from followthrough.streaming.lookups import SortedCopy
 
 ALERTS = "alerts"
+# The same feed twice: sorted by lead, and by phone.
 STREAMED_LEADS = "streamed_leads"
+STREAMED_PEOPLE = "streamed_people"
 
 _STREAMED_LEAD = "lead_id string, phone_e164 string, received_at timestamp_ntz, event_id string"
 _ALERT = """
@@ -35,18 +38,22 @@ def start_repeat_person_alerts(
     the earliest receipt that the micro-batch changes.
     """
     stored = with_phone_key(stored_leads).select("lead_id", "phone_e164", "received_at")
+    stored_ids = SortedCopy("stored_ids", stored.select("lead_id"), "lead_id")
+    stored_people = SortedCopy("stored_people", stored, "phone_e164")
     is_affected = F.col("received_at") >= F.col("changed_from")
 
     def match(increment: Increment) -> None:
         draft = increment.draft
-        changes = _record_new_leads(increment, stored)
+        changes = _record_new_leads(increment, stored_ids.read(draft))
+        draft.append(STREAMED_PEOPLE, changes, condense=net, sort_by="phone_e164")
         people = changes.groupBy("phone_e164").agg(F.min("received_at").alias("changed_from"))
+        is_near = increment.bounds(changes.select("phone_e164"))
 
         def of_people(rows: DataFrame) -> DataFrame:
-            return increment.join(rows, people, ["phone_e164"])
+            return increment.join(rows.where(is_near), people, ["phone_e164"])
 
-        streamed = standing(of_people(read_feed(draft, STREAMED_LEADS, _STREAMED_LEAD)))
-        related = streamed.unionByName(of_people(stored), allowMissingColumns=True)
+        streamed = standing(of_people(read_feed(draft, STREAMED_PEOPLE, _STREAMED_LEAD)))
+        related = streamed.unionByName(of_people(stored_people.read(draft)), allowMissingColumns=True)
         # Of a person's leads before the change, only the latest can be the predecessor of an affected one.
         relevant = first_rows(
             related, ["phone_e164", F.when(is_affected, F.col("lead_id"))], [*map(F.desc, LEAD_ORDER)]
@@ -63,20 +70,20 @@ def start_repeat_person_alerts(
             )
         )
         outdated = of_people(read_feed(draft, ALERTS, _ALERT)).where(is_affected).select(*alerts.columns, CHANGE)
-        revise(draft, ALERTS, outdated, alerts)
+        revise(draft, ALERTS, outdated, alerts, key="phone_e164")
 
     announced = with_phone_key(announcements(events)).select("lead_id", "phone_e164", "received_at", "event_id")
     return start_job(announced, store, match, interval)
 
 
-def _record_new_leads(increment: Increment, stored: DataFrame) -> DataFrame:
+def _record_new_leads(increment: Increment, stored_ids: DataFrame) -> DataFrame:
     """Keep the earliest announcement of each lead that is not stored, and return what that changed."""
     named_leads = increment.rows.select("lead_id")
-    already_stored = increment.narrow(stored.select("lead_id"), named_leads)
-    known = increment.narrow(read_feed(increment.draft, STREAMED_LEADS, _STREAMED_LEAD), named_leads)
+    already_stored = increment.seek(stored_ids, named_leads)
+    known = increment.seek(read_feed(increment.draft, STREAMED_LEADS, _STREAMED_LEAD), named_leads)
     earliest = earliest_announcements(increment.rows.unionByName(standing(known)))
     new_leads = increment.exclude(earliest, already_stored)
-    return revise(increment.draft, STREAMED_LEADS, known, new_leads)
+    return revise(increment.draft, STREAMED_LEADS, known, new_leads, key="lead_id")
 
 
 def repeat_person_alerts(release: Release) -> DataFrame:
