@@ -119,7 +119,8 @@ def _draw_examples(labelled: DataFrame, counts: dict[str, int], per_language: in
         rows = (row for present in _presence(texts, longest) for row in np.packbits(present, axis=1))
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
-    rates = F.create_map(*(F.lit(entry) for lang, count in counts.items() for entry in (lang, per_language / count)))
+    enough = 1.05 * per_language + 30
+    rates = F.create_map(*(F.lit(entry) for lang, count in counts.items() for entry in (lang, enough / count)))
     drawn = labelled.withColumn("draw", uniform("text")).where(F.col("draw") < rates[F.col("lang")])
     bitmaps = settle(drawn.select("lang", "draw", bitmap("text").alias("ngrams")).dropDuplicates(["lang", "draw"]))
     numbers = first_rows(bitmaps.select("lang", "draw"), ["lang"], ["draw"], per_language)
