@@ -61,8 +61,8 @@ class JaccardJoin:
         ids = self._sets.groupBy("set_id").agg(F.min("document.doc_id"))
         for end in "ab":
             links = join_spread(links, ids.toDF(end, f"{end}_id"), [end], ["a", "b"])
-        lesser, greater = F.least("a_id", "b_id"), F.greatest("a_id", "b_id")
-        return links.select(lesser.alias("left_id"), greater.alias("right_id"), "similarity")
+        ends = F.sort_array(F.array("a_id", "b_id"))
+        return links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
 
     def components(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`, the least id that links lead to."""
