@@ -1,9 +1,11 @@
 -- uses: keyed_leads, lead_activity
--- An outcome's number, and a stage's, is one more than the hurdles that the lead has cleared. A connect clears all.
+-- Outcomes and stages are given by their numbers. Their labels are in lead_outcomes.
 SELECT *,
-       if(first_connect_at IS NULL,
-          1 + (attempts > 0)::INT + (reachable_attempts > 0)::INT + (reachable_attempts >= touches_owed)::INT,
-          5) AS outcome,
-       if(first_connect_at IS NULL, 1 + (attempts > 0)::INT + least(reachable_attempts, 2), 5) AS stage,
+       CASE WHEN first_connect_at IS NOT NULL THEN 5
+            WHEN reachable_attempts >= touches_owed THEN 4
+            WHEN reachable_attempts > 0 THEN 3
+            WHEN attempts > 0 THEN 2
+            ELSE 1 END AS outcome,
+       CASE WHEN outcome NOT IN (3, 4) THEN outcome WHEN reachable_attempts > 1 THEN 4 ELSE 3 END AS stage,
        round(date_diff('microsecond', received_at, first_touch_at) / 6e7)::INT AS latency
 FROM keyed_leads JOIN lead_activity USING (lead_id)
