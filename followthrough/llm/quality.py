@@ -131,11 +131,12 @@ class QualityClassifier:
 
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from the difference of the log-densities. Null and empty texts get one too."""
+        poor, good = self.poor, self.good
 
         @F.arrow_udf("double")
         def probability(statistics: pa.Array) -> pa.Array:
             points = _points(statistics)
-            return pa.array(np.exp(-np.logaddexp(0, self.poor.log_density(points) - self.good.log_density(points))))
+            return pa.array(np.exp(-np.logaddexp(0, poor.log_density(points) - good.log_density(points))))
 
         return probability(text_statistics(text))
 
