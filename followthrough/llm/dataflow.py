@@ -2,33 +2,44 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followthrough.session import shuffle_partitions
-from followthrough.sources.scratch import materialize
+from followthrough.sources.scratch import materialize_in, scratch_folder
 
 # A block is the text that one Python call holds at once. A row costs a little even if its text is empty.
 BLOCK_BYTES = 8 << 20
 ROW_BYTES = 64
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FAN_IN = 16
 _GRID = 2.0**30
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` the rows and have Spark free their shuffle files at once, as nothing can need them again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Materialize the rows and have Spark free their shuffle files at once, as nothing can need them again."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize_in(folder or scratch_folder(spark).path, spark, rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """A `settle` whose tables are freed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield partial(settle, folder=folder)
 
 
 def deal_blocks(documents: DataFrame) -> tuple[DataFrame, int]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followthrough.llm.alignment import MATCH, align
-from followthrough.llm.dataflow import settle
+from followthrough.llm.dataflow import settle, workspace
 from followthrough.llm.ragged import Ragged, offsets_of, spans
 from followthrough.llm.text import document_key
 from followthrough.llm.tokens import ngrams, pieces, split_words
@@ -61,28 +61,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = DE
     ones included, match nothing on either side. Repeated rows count once, null ids are reported as null, and other
     columns are ignored. If either table is empty, so is the result.
     """
-    items = settle(_items(benchmark, rules.seed_words))
-    seeds = settle(_rare_seeds(items, documents, rules))
-    reach = 2 * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
-    passages = settle(_passages(documents, _Sieve.of(seeds.select("seed")), rules.seed_words, reach))
-
-    hits = passages.select("document", "start", F.inline(F.arrays_zip("places", "seeds")).alias("place", "seed"))
-    diagonal, slack = F.col("place") - F.col("offset"), F.ceil(F.col("length") / 2)
-    meetings = (
-        join_spread(hits, seeds, ["seed"], ["document"])
-        .groupBy("document", "start", "item", F.floor(diagonal / F.col("length")))
-        .agg(
-            F.greatest(F.min(diagonal - slack), F.lit(0)).alias("low"),
-            F.max(diagonal + F.col("length") + slack).alias("high"),
-        )
-    )
-    window = F.slice("words", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int"))
-    windows = meetings.join(passages, ["document", "start"]).select(
-        "document", "item", (F.col("start") + F.col("low")).alias("start"), window.alias("window")
-    )
-    paired = join_spread(settle(windows), items.select("item", "item_words"), ["item"], ["document"])
-    length, best = F.size("item_words").alias("length"), align("item_words", "window").alias("best")
-    aligned = settle(paired.select("document", "item", "start", length, best))
+    with workspace(documents.sparkSession) as keep:
+        items = keep(_items(benchmark, rules.seed_words))
+        counts = keep(_word_counts(documents, _Sieve.of(items.select(F.explode("item_words")))))
+        seeds = keep(_rare_seeds(items, counts, rules))
+        reach = 2 * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
+        passages = keep(_passages(documents, _Sieve.of(seeds.select("seed")), rules.seed_words, reach))
+        paired = join_spread(keep(_windows(passages, seeds)), items.drop("ngrams"), ["item"], ["document"])
+        length, best = F.size("item_words").alias("length"), align("item_words", "window").alias("best")
+        aligned = settle(paired.select("document", "item", "start", length, best))
     leaks = aligned.where(F.col("best.points") >= rules.points_needed(F.col("length")))
     return leaks.select(
         "document",
@@ -174,9 +161,8 @@ def _word_counts(documents: DataFrame, sieve: _Sieve) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _rare_seeds(items: DataFrame, documents: DataFrame, rules: LeakRules) -> DataFrame:
+def _rare_seeds(items: DataFrame, counts: DataFrame, rules: LeakRules) -> DataFrame:
     """Each rare `seed` with its `item`, its `offset` there and the item's `length`."""
-    counts = settle(_word_counts(documents, _Sieve.of(items.select(F.explode("item_words")))))
     total = 1 + (counts.where(F.col("word") == _ALL_WORDS).agg(F.sum("uses")).first()[0] or 0)
 
     def spelled(seed: Column, offset: Column) -> Column:
@@ -224,3 +210,21 @@ def _passages(documents: DataFrame, sieve: _Sieve, seed_words: int, reach: int)
             )
 
     return documents.select(document_key().alias("document"), "text").mapInArrow(cut, _PASSAGES)
+
+
+def _windows(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """For each item whose seeds a passage holds, the `window` of words in which a copy would lie, and its `start`."""
+    hits = passages.select("document", "start", F.inline(F.arrays_zip("places", "seeds")).alias("place", "seed"))
+    diagonal, slack = F.col("place") - F.col("offset"), F.ceil(F.col("length") / 2)
+    meetings = (
+        join_spread(hits, seeds, ["seed"], ["document"])
+        .groupBy("document", "start", "item", F.floor(diagonal / F.col("length")))
+        .agg(
+            F.greatest(F.min(diagonal - slack), F.lit(0)).alias("low"),
+            F.max(diagonal + F.col("length") + slack).alias("high"),
+        )
+    )
+    window = F.slice("words", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int"))
+    return meetings.join(passages, ["document", "start"]).select(
+        "document", "item", (F.col("start") + F.col("low")).alias("start"), window.alias("window")
+    )
