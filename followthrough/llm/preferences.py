@@ -6,12 +6,15 @@ with a mask of the spans that the loss is computed on.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followthrough.functions.common import is_true, named
+from followthrough.llm.dataflow import settle
 from followthrough.llm.text import or_empty
+from followthrough.operators.skew import SlicedRows
 
-TURNS_PER_PART = 1024
+MESSAGES_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
 SIDES = ("chosen", "rejected")
 
@@ -53,7 +56,7 @@ CHATML = ChatTemplate()
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML, messages_per_part: int = MESSAGES_PER_PART
 ) -> DataFrame:
     """One row per pair with its `prompt`, its `chosen` and `rejected` completions, and their masks and turn counts.
 
@@ -61,59 +64,49 @@ def format_preferences(
     turn number at which they differ. A pair is `usable` if both completions have a trained message, so equal
     conversations and those without a partner are not.
 
-    No row holds more than `turns_per_part` turn numbers. A longer pair goes on in further rows, numbered in `part`
-    from 0, whose texts are meant to be appended; masks count from the start of their own part.
+    No row holds more than `messages_per_part` different messages. A longer pair goes on in further rows, numbered in
+    `part` from 0, whose texts are meant to be appended; masks count from the start of their own part.
 
     A repeated row counts once, and messages with one turn number are ordered by role and text. A null turn counts
     as -1, a null role as "unknown" and a null text as empty. Rows with a null `conv_id` form one pair. Other columns
     are ignored, and empty tables give an empty result.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    role = F.coalesce("role", F.lit(UNKNOWN_ROLE))
-    columns = [
-        F.struct("conv_id").alias("pair"),
-        F.call_function("div", turn, F.lit(turns_per_part)).alias("stretch"),
-        F.struct(turn.alias("turn"), role.alias("role"), or_empty("text").alias("text")).alias("message"),
-    ]
-    inputs = zip(SIDES, (chosen, rejected), strict=True)
-    sides = [rows.select(*columns, F.lit(side).alias("side")) for side, rows in inputs]
-    said = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side) for side in SIDES]
-    parts = DataFrame.union(*sides).groupBy("pair", "stretch").agg(*said)
-
-    def is_common(message: Column) -> Column:
-        return F.col("fork").isNull() | (message["turn"] < F.col("fork"))
-
-    sections = {side: F.filter(side, lambda message: ~is_common(message)) for side in SIDES}
-    split = parts.join(_forks(parts, template), ["pair", "stretch"]).withColumns(
-        {"prompt": F.filter("chosen", is_common), **sections}
-    )
-    return split.select(
+    turn, fork, is_trained = F.col("turn"), F.col("fork"), F.col("role").isin(*template.trained_roles)
+    in_order = SlicedRows.of(_messages(chosen, rejected), ["pair"], ["turn", "role", "opening", "text_hash"])
+    first_difference = F.min(F.when(F.col("chosen") != F.col("rejected"), turn))
+    in_order = in_order.with_position("nth").with_total("fork", first_difference, combine=F.min)
+    for side in SIDES:
+        in_order = in_order.with_total(f"last_{side}", F.max(F.when(F.col(side) & is_trained, turn)), combine=F.max)
+
+    has_forked = is_true(turn >= fork)
+    sections = {"prompt": ~has_forked, **{side: has_forked & F.col(side) for side in SIDES}}
+    message = F.struct("turn", "role", "text")
+    part = F.floor((F.col("nth") - 1) / messages_per_part).cast("int").alias("part")
+    usable = is_true((F.col("last_chosen") >= fork) & (F.col("last_rejected") >= fork)).alias("usable")
+    gathered = (F.sort_array(F.collect_list(F.when(holds, message))).alias(name) for name, holds in sections.items())
+    parts = in_order.result().groupBy("pair", part, usable).agg(*gathered)
+    return parts.select(
         "pair.conv_id",
         "part",
-        *(template.render(F.col(section)).alias(section) for section in ("prompt", *SIDES)),
+        *(template.render(F.col(name)).alias(name) for name in sections),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
-        *(F.size(section).alias(f"{section}_turns") for section in ("prompt", *SIDES)),
+        *(F.size(name).alias(f"{name}_turns") for name in sections),
         "usable",
     )
 
 
-def _forks(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part its number, the turn at which its pair's conversations part ways, and whether that is usable."""
-
-    def last_trained(side: str) -> Column:
-        return F.array_max(F.filter(side, lambda message: message["role"].isin(*template.trained_roles))["turn"])
+def _messages(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Each distinct message of a pair, and whether the `chosen` and the `rejected` conversation hold it.
 
-    differing = F.concat(F.array_except(*SIDES), F.array_except(*reversed(SIDES)))
-    summaries = parts.select(
-        "pair", "stretch", F.array_min(differing["turn"]).alias("differs"), *(last_trained(s).alias(s) for s in SIDES)
-    )
-    of_pair = Window.partitionBy("pair")
-    fork = F.min("differs").over(of_pair)
-    usable = (F.max("chosen").over(of_pair) >= fork) & (F.max("rejected").over(of_pair) >= fork)
-    return summaries.select(
-        "pair",
-        "stretch",
-        (F.row_number().over(of_pair.orderBy("stretch")) - 1).alias("part"),
-        fork.alias("fork"),
-        F.coalesce(usable, F.lit(False)).alias("usable"),
-    )
+    The `opening` and hash of its text break ties, so that the cuts of a long pair need not spell out whole texts.
+    """
+    message = {
+        "pair": F.struct("conv_id"),
+        "turn": F.coalesce(F.col("turn").cast("long"), F.lit(-1)),
+        "role": F.coalesce("role", F.lit(UNKNOWN_ROLE)),
+        "text": or_empty("text"),
+    }
+    inputs = zip(SIDES, (chosen, rejected), strict=True)
+    said = DataFrame.union(*(rows.select(*named(message), F.lit(side).alias("side")) for side, rows in inputs))
+    distinct = settle(said.groupBy(*message).agg(*(F.bool_or(F.col("side") == side).alias(side) for side in SIDES)))
+    return distinct.withColumns({"opening": F.left("text", F.lit(64)), "text_hash": F.xxhash64("text")})

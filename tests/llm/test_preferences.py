@@ -57,12 +57,20 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 def test_the_parts_of_a_long_pair_add_up_to_the_whole(strained_spark):
     chosen = [(1, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(50)]
     rejected = [(*row[:3], "other") if row[1] == 21 else row for row in chosen]
-    [whole], parts = (formatted(strained_spark, chosen, rejected, turns_per_part=size) for size in (1024, 8))
+    [whole], parts = (formatted(strained_spark, chosen, rejected, messages_per_part=size) for size in (1024, 8))
     assert [part["part"] for part in parts] == list(range(7)) and all(part["usable"] for part in parts)
     for section in ("prompt", "chosen", "rejected"):
         assert "".join(part[section] for part in parts) == whole[section]
     assert [text for part in parts for text in masked(part, "rejected")] == masked(whole, "rejected")
 
 
+def test_parts_are_bounded_by_messages_whatever_their_turn_numbers(strained_spark):
+    tied = [(1, 0, "user", f"{number:02}") for number in range(30)]
+    sparse = [(2, turn * 10**12, "user", "far apart") for turn in range(4)]
+    rows = formatted(strained_spark, tied + sparse, tied + sparse, messages_per_part=10)
+    assert [(row["conv_id"], row["prompt_turns"]) for row in rows] == [(1, 10), (1, 10), (1, 10), (2, 4)]
+    assert "".join(row["prompt"] for row in rows[:3]) == "".join(f"<user>{row[3]};" for row in tied)
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert formatted(spark, [], []) == []
