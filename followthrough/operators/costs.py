@@ -56,12 +56,7 @@ def estimate_leakage(ledger: DataFrame, partner_prices: DataFrame, prices: CostA
     partner, figures = F.lower(F.trim("source")).alias("partner"), ("cost_per_lead", "close_rate", "revenue_per_close")
     listed = first_rows(partner_prices.select(partner, "*"), ["partner"], ["source"]).select("partner", *figures)
     counted = ledger.withColumn("workable", workable).groupBy("source").agg(*named(counts))
-    partners = (
-        counted.select("*", partner)
-        .join(listed, "partner", "left")
-        .withColumn("has_own_prices", F.least(*(F.col(name).isNotNull() for name in figures)))
-        .fillna({name: getattr(prices, name) for name in figures})
-    )
+    partners = counted.select("*", partner).join(listed, "partner", "left")
 
     all_partners = Window.partitionBy()
     overall_rate = F.try_divide(F.sum("connected").over(all_partners), F.sum("finished").over(all_partners))
@@ -75,6 +70,8 @@ def estimate_leakage(ledger: DataFrame, partner_prices: DataFrame, prices: CostA
     }
     return (
         partners.withColumn("expected_connect_rate", connect_rate)
+        .withColumn("has_own_prices", F.least(*(F.col(name).isNotNull() for name in figures)))
+        .fillna({name: getattr(prices, name) for name in figures})
         .withColumn("lost_connects", lost_connects)
         .withColumns({name: amount.cast("double") for name, amount in amounts.items()})
         .drop("finished", "connected", "partner", *figures)
