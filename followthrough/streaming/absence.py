@@ -45,7 +45,7 @@ def _run_timers(increment: Increment, named_leads: DataFrame, expected: DataFram
     draft.replace(TIMERS, timers.where(~has_fired))
     raised = timers.where(has_fired).withColumn(EVENT_DATE, F.to_date("fires_at")).drop("fires_at")
     in_question = read_feed(draft, ALERTS, raised.schema).where(F.col(EVENT_DATE) >= F.to_date(not_before))
-    revise(draft, ALERTS, increment.narrow(in_question, named_leads), raised)
+    revise(draft, ALERTS, increment.narrow(in_question, named_leads), raised, key=EVENT_DATE)
 
 
 def _earliest(rows: DataFrame, moment: Column) -> Column:

@@ -51,7 +51,8 @@ def start_after_connect_alerts(
             F.col("connect.event_time").alias("first_connect_at"),
             EVENT_DATE,
         )
-        revise(draft, ALERTS, increment.narrow(increment.recent(read_feed(draft, ALERTS, _ALERT)), named_leads), alerts)
+        outdated = increment.narrow(increment.recent(read_feed(draft, ALERTS, _ALERT)), named_leads)
+        revise(draft, ALERTS, outdated, alerts, key=EVENT_DATE)
 
     return start_job(logged_attempts(events).withColumnsRenamed(_AS_EVENT), store, check, interval)
 

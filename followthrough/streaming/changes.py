@@ -31,10 +31,10 @@ def standing(changes: DataFrame) -> DataFrame:
     return net(changes).drop(CHANGE)
 
 
-def revise(draft: Draft, table: str, earlier_changes: DataFrame, rows: DataFrame, key: str | None = None) -> DataFrame:
+def revise(draft: Draft, table: str, earlier_changes: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Append to a feed the changes that replace what `earlier_changes` left standing with `rows`, and return them.
 
-    `key` is the column by which the feed will be searched, unless that is its date.
+    `key` is the column by which the feed will be searched.
     """
     withdrawn = earlier_changes.withColumn(CHANGE, -F.col(CHANGE))
     return draft.append(table, net(rows.withColumn(CHANGE, F.lit(1)).unionByName(withdrawn)), condense=net, sort_by=key)

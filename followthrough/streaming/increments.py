@@ -87,7 +87,7 @@ class Increment:
         seen = stored.where(F.col(EVENT_DATE).between(first_day, last_day)).select("event_id")
         if fits_broadcast(seen, self._most_keys):
             seen = F.broadcast(self.narrow(seen, events.select("event_id")))
-        return self.draft.append(table, dated.join(seen, "event_id", "left_anti")).drop(EVENT_DATE)
+        return self.draft.append(table, dated.join(seen, "event_id", "left_anti"), sort_by=EVENT_DATE).drop(EVENT_DATE)
 
 
 def start_job(

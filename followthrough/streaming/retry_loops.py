@@ -37,7 +37,8 @@ def start_retry_loop_alerts(events: DataFrame, store: Store, interval: str | Non
 
     def report(increment: Increment) -> None:
         draft, rows = increment.draft, increment.rows.withColumn(EVENT_DATE, F.to_date(hour))
-        draft.append(ERROR_HOURS, rows.where(hour.isNotNull()).select("lead_id", hour, EVENT_DATE, "last_error"))
+        hours = rows.where(hour.isNotNull()).select("lead_id", hour, EVENT_DATE, "last_error")
+        draft.append(ERROR_HOURS, hours, sort_by=EVENT_DATE)
         leads = rows.where(hour.isNull()).select("lead_id", "first_error")
         alerts = (
             increment.join(increment.recent(draft.read(ERROR_HOURS)), leads, ["lead_id"])
@@ -46,7 +47,7 @@ def start_retry_loop_alerts(events: DataFrame, store: Store, interval: str | Non
             .agg(F.max("last_error.attempted_at").alias("last_retry_at"))
         )
         outdated = increment.narrow(increment.recent(read_feed(draft, ALERTS, _ALERT)), leads.select("lead_id"))
-        revise(draft, ALERTS, outdated, alerts)
+        revise(draft, ALERTS, outdated, alerts, key=EVENT_DATE)
 
     return start_job(spans, store, report, interval, output_mode="update")
 

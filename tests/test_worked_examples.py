@@ -19,7 +19,7 @@ from followthrough.jobs.sweeps import QUEUE
 from followthrough.operators.views import LedgerFilter
 from followthrough.plans.catalog import named_queries
 from followthrough.sources.store import Store
-from tests.made_up import empty_tables, lead, lead_event
+from tests.made_up import attempt_event, empty_tables, lead, lead_event
 from tests.support import at, rows_of, stopped_before_publishing, write_tables
 
 QUERIES = named_queries()
@@ -110,6 +110,10 @@ EXAMPLES = {
         *("dedupe_window_sensitivity", {}, "window_days repeat_leads from_other_partner"),
         [(1, 0, 0), (7, 1, 0), (30, 1, 0), (90, 1, 0)],
     ),
+    "a call of thirty seconds": (
+        *("connect_length_sensitivity", {"min_seconds": [30, 31]}, "min_seconds leads connected too_short"),
+        [(30, 1, 1, 0), (31, 1, 0, 1)],
+    ),
     "actions wait for the morning or are withheld": (
         *("gated_actions", {}, "lead_id allowed_at skip_reason"),
         [
@@ -149,7 +153,10 @@ def data_dir(spark, tmp_path_factory):
     tables = {
         "leads": LEADS,
         "outreach_attempts": attempts,
-        "lead_events": [lead_event("E-1", lead("L-7", may("05 12:00"), consent_sms=False))],
+        "lead_events": [
+            lead_event("E-1", lead("L-7", may("05 12:00"), consent_sms=False)),
+            attempt_event("E-2", "L-7", may("05 12:30"), status="completed", duration_seconds=30),
+        ],
         "partner_prices": [("ACME ", 10.0, 0.25, 1000.0)],
     }
     return write_tables(tmp_path_factory.mktemp("worked"), empty_tables() | tables)
