@@ -120,9 +120,11 @@ class LanguageModel:
                 }
             )
 
-        blocks = deal_blocks(documents)[0].groupBy("block")
+        dealt, tasks = deal_blocks(documents)
+        blocks = dealt.repartitionById(tasks, "block").groupBy("block")
         answers = blocks.applyInArrow(ask, "asker int, token long").join(self.counts, "token")
-        return blocks.cogroup(answers.groupBy("asker")).applyInArrow(score_block, _SCORES)
+        by_asker = answers.repartitionById(tasks, "asker").groupBy("asker")
+        return blocks.cogroup(by_asker).applyInArrow(score_block, _SCORES)
 
 
 def _tokens(texts: pa.Array) -> Ragged:

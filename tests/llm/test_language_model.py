@@ -12,7 +12,7 @@ from followthrough.llm.ragged import Ragged, offsets_of
 from followthrough.llm.recurrent import Network
 from tests.llm.made_up import documents, lowered, odd_documents, prose, words_of
 from tests.llm.support import run_sql
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 NETWORK = Network(hidden=3, class_bounds=np.array([0, 2, 5, 6]))
 
@@ -97,7 +97,9 @@ def test_empty_tables(spark):
 
 
 def test_the_query_equals_its_statement_and_beats_the_unigrams_on_held_out_texts(spark, sample_dir):
-    scores = queries.language_model_scores(spark, sample_dir).toArrow()
+    result = queries.language_model_scores(spark, sample_dir)
+    assert "hashpartitioning(block" not in plan_of(result), "every block has a task of its own"
+    scores = result.toArrow()
     assert_same_rows(scores.drop_columns("score"), run_sql(sample_dir, queries.statement("unigram_scores")))
     held_out = [row for row in rows_of(scores) if row["held_out"]]
     assert sum(row["score"] - row["base_score"] for row in held_out) > 0.2 * sum(row["n_tokens"] for row in held_out)
