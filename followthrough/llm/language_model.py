@@ -3,7 +3,7 @@
 Spark counts every token of the training texts. The most frequent ones are the network's own, and all others share
 one output, within which their counts decide. The counts stay a table, however large the vocabulary grows.
 
-Training goes once through all the texts, in rounds. In each, every task trains a copy of the network on its share,
+Training goes once through all the texts, in phases. In each, every task trains a copy of the network on its share,
 and the copies are averaged. The network starts as the unigram model, so whatever it gains comes from context.
 """
 
@@ -60,7 +60,7 @@ class LanguageModel:
         own_tokens: int = 2048,
         classes: int = 24,
         hidden: int = 16,
-        rounds: int = 3,
+        phases: int = 3,
         rate: float = 0.03,
     ) -> "LanguageModel":
         """Learn from every `text`. A null text is empty, repeated rows count again, and other columns are ignored.
@@ -80,9 +80,9 @@ class LanguageModel:
         frequencies = np.append(shortlist.counts + 1, _mass_of_others(shortlist, train_tokens, vocabulary))
         network = Network(hidden, _class_bounds(frequencies, classes))
         weights = network.initial(frequencies)
-        for number in range(rounds):
-            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-            weights = _train_round(share, shortlist, network, weights, rate * (1 - number / rounds), train_tokens)
+        for number in range(phases):
+            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == number)
+            weights = _train_phase(share, shortlist, network, weights, rate * (1 - number / phases), train_tokens)
         return cls(counts, train_tokens, vocabulary, shortlist, network, weights)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def _class_bounds(frequencies: np.ndarray, classes: int) -> np.ndarray:
     return np.unique([0, *cuts, len(roots), len(frequencies)])
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, shortlist: Shortlist, network: Network, weights: np.ndarray, rate: float, train_tokens: int
 ) -> np.ndarray:
     """The average of the tasks' trained copies, each weighted by the tokens that it saw."""

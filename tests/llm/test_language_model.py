@@ -72,7 +72,7 @@ def test_counts_and_base_scores_of_odd_rows(strained_spark):
         for row in rows
         if row[0] != 9008
     ]
-    untrained = LanguageModel.fit(documents(strained_spark, training), own_tokens=20, classes=3, rounds=0)
+    untrained = LanguageModel.fit(documents(strained_spark, training), own_tokens=20, classes=3, phases=0)
     scores = untrained.score(documents(strained_spark, rows))
     assert_same_rows(scores.where("doc_id IS DISTINCT FROM 9008").drop("score"), expected)
     found = rows_of(scores)
@@ -90,7 +90,7 @@ def test_the_model_learns_word_order(spark):
 
 
 def test_empty_tables(spark):
-    model = LanguageModel.fit(documents(spark, []), rounds=1)
+    model = LanguageModel.fit(documents(spark, []), phases=1)
     assert model.score(documents(spark, [])).collect() == []
     row = model.score(documents(spark, [(1, "never seen")])).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -math.inf < row.score < 0
