@@ -16,7 +16,7 @@ from followthrough.llm.ragged import Ragged, offsets_of, spans
 END = 0
 # Gradients flow back through a window of so many tokens. The state itself is carried on.
 WINDOW = 16
-MAX_LANES = 256
+MAX_LANES = 512
 MIN_UPDATES = 32
 TOKENS_PER_SCORING_WINDOW = 8192
 
@@ -117,13 +117,14 @@ class Network(NamedTuple):
         """Backpropagate through one window of steps by lanes. Returns the gradient, the last state and the loss."""
         gradient = np.zeros_like(vector)
         weights, slopes = self.unflatten(vector), self.unflatten(gradient)
-        embedded = weights.embeddings[inputs.ravel()]
+        embedded = weights.embeddings.take(inputs.ravel(), axis=0)
         drives = (embedded @ weights.from_input + weights.input_bias).reshape(3, *inputs.shape, self.hidden)
-        goes_on = (inputs != END).astype(vector.dtype)[:, :, None]
+        restarts = [np.flatnonzero(lanes == END) for lanes in inputs]
 
         steps = []
         for time in range(len(inputs)):
-            before = state * goes_on[time]
+            before = state.copy()
+            before[restarts[time]] = 0
             state, gates, proposal, recalled = _step(weights, drives[:, time], before)
             steps.append((state, before, recalled, gates, proposal))
         states, befores, recalls = (np.concatenate([step[part] for step in steps]) for part in range(3))
@@ -140,7 +141,8 @@ class Network(NamedTuple):
             by_drive[0, time] = taken * (proposal - before) * (1 - update)
             by_drive[1, time] = by_recalled * recalled * (1 - reset)
             by_update, by_reset = by_drive[:2, time] @ from_gates
-            by_state = (by_state - taken + by_recalled * reset + by_update + by_reset) * goes_on[time]
+            by_state = by_state - taken + by_recalled * reset + by_update + by_reset
+            by_state[restarts[time]] = 0
 
         by_drive = by_drive.reshape(3, -1, self.hidden)
         slopes.to_gates[:] = befores.T @ by_drive[:2]
@@ -157,19 +159,25 @@ class Network(NamedTuple):
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log-probability. Given `slopes` to fill, also the gradient of the loss by the states."""
         classes = np.repeat(np.arange(len(self.class_bounds) - 1, dtype=np.int16), np.diff(self.class_bounds))[targets]
+        order, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes)).tolist()
+        states, targets = states.take(order, axis=0), targets[order]
         class_slopes = slopes and (slopes.to_class, slopes.class_bias)
-        result, by_states = _softmax(weights.to_class, weights.class_bias, states, classes, class_slopes)
-        by_class = Ragged(np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes)))
-        for number in np.flatnonzero(by_class.sizes):
-            own, rows = slice(*self.class_bounds[number : number + 2]), by_class.row(number)
-            if own.stop - own.start > 1:
+        result, by_states = _softmax(weights.to_class, weights.class_bias, states, classes[order], class_slopes)
+        for rows, own in zip(_slices(bounds), _slices(self.class_bounds.tolist()), strict=False):
+            if rows.stop > rows.start and own.stop - own.start > 1:
                 token_slopes = slopes and (slopes.to_token[own], slopes.token_bias[own])
                 layer = weights.to_token[own], weights.token_bias[own]
                 within, by_rows = _softmax(*layer, states[rows], targets[rows] - own.start, token_slopes)
                 result[rows] += within
                 if slopes:
                     by_states[rows] += by_rows
-        return result, by_states
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return result[back], slopes and by_states.take(back, axis=0)
+
+
+def _slices(bounds: list[int]) -> Iterable[slice]:
+    return map(slice, bounds, bounds[1:])
 
 
 def _step(weights: Weights, drives: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -192,13 +200,13 @@ def _softmax(
     scores = matrix @ states.T
     scores += bias
     scores -= scores.max(axis=0)
-    picked = (chosen, np.arange(len(chosen)))
-    logits = scores[picked]
-    totals = np.exp(scores, out=scores).sum(axis=0)
+    cells, picked = scores.ravel(), chosen * np.intp(len(chosen)) + np.arange(len(chosen))
+    logits = cells[picked]
+    totals = np.ones(len(scores), scores.dtype) @ np.exp(scores, out=scores)
     if slopes is None:
         return logits - np.log(totals), None
-    scores /= totals
-    scores[picked] -= 1
-    slopes[0][:] = scores @ states
-    slopes[1][:] = scores.sum(axis=1, keepdims=True)
+    scores *= 1 / totals
+    cells[picked] -= 1
+    np.matmul(scores, states, out=slopes[0])
+    np.matmul(scores, np.ones((len(chosen), 1), scores.dtype), out=slopes[1])
     return logits - np.log(totals), scores.T @ matrix
