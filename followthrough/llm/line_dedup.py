@@ -55,16 +55,15 @@ class LineRuns:
         the key, and all others lose theirs. Rows with one id are one document and each gets a result. A null id comes
         after all others, a null or empty text is one empty line, and other columns are ignored. A batch may be empty.
         """
-        texts = documents.select("doc_id", document_key().alias("document"), "text")
-        keyed = materialize(self._keyed_lines(texts))
+        return remove_lines(documents, self.claim(number, documents))
+
+    def claim(self, number: int, documents: DataFrame) -> DataFrame:
+        """Add a batch's run, and return each `document` and `line` number whose key belongs to another document."""
+        keyed = materialize(self._keyed_lines(documents))
         earlier_try = (run for run in self._finished() if run.first == run.last == number)
         owners = self._read(next(earlier_try, None) or self._add_run(number, keyed))
-
         is_owner = (keyed["hash"] == owners["hash"]) & keyed["document.doc_id"].eqNullSafe(owners["owner"])
-        dropped = keyed.join(owners, is_owner, "left_anti").groupBy("document").agg(F.collect_set("line").alias("gone"))
-        gone = F.coalesce("gone", F.array().cast("array<int>"))
-        rewritten = let(lines("text"), lambda all_lines: _without(all_lines, gone)).alias("rewritten")
-        return texts.join(dropped, "document", "left").select("doc_id", rewritten).select("doc_id", "rewritten.*")
+        return keyed.join(owners, is_owner, "left_anti").select("document", "line")
 
     def live_runs(self) -> list[Run]:
         """The runs that no compaction has replaced, oldest first. The others serve only to repeat a batch."""
@@ -87,7 +86,8 @@ class LineRuns:
             keys = keys.join(self._read(run).hint("merge"), "hash", "left_anti")
         return keys
 
-    def _keyed_lines(self, texts: DataFrame) -> DataFrame:
+    def _keyed_lines(self, documents: DataFrame) -> DataFrame:
+        texts = documents.select(document_key().alias("document"), "text")
         numbered = texts.select("document", F.posexplode(lines("text")).alias("line", "content"))
         stripped = F.btrim("content", F.lit(WHITESPACE))
         long_enough = numbered.where(F.length(stripped) >= self._min_length)
@@ -127,6 +127,15 @@ class LineRuns:
             self._spark.sql(f"DROP TABLE {table}")
 
 
+def remove_lines(documents: DataFrame, lost: DataFrame) -> DataFrame:
+    """Rewrite the documents without the lines that `LineRuns.claim` returned for them."""
+    texts = documents.select("doc_id", document_key().alias("document"), "text")
+    dropped = lost.groupBy("document").agg(F.collect_set("line").alias("gone"))
+    gone = F.coalesce("gone", F.array().cast("array<int>"))
+    rewritten = let(lines("text"), lambda all_lines: _without(all_lines, gone)).alias("rewritten")
+    return texts.join(dropped, "document", "left").select("doc_id", rewritten).select("doc_id", "rewritten.*")
+
+
 def _without(all_lines: Column, gone: Column) -> Column:
     staying = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone)
     return F.struct(
@@ -139,9 +148,10 @@ def _without(all_lines: Column, gone: Column) -> Column:
 def dedupe_lines(
     documents: DataFrame, batches: int = 4, fanout: int = 3, min_length: int = MIN_KEY_LENGTH, folder: str | None = None
 ) -> DataFrame:
-    """Feed a whole table to `LineRuns.add_batch` in ascending ranges of `doc_id`, so each key stays in its least id.
+    """Feed a whole table to `LineRuns` in ascending ranges of `doc_id`, so each key stays in its least id.
 
-    The result is the same for any number of `batches`. Give a new `folder` to keep the runs for later batches.
+    The result is that of `LineRuns.add_batch`, and the same for any number of `batches`. The texts are rewritten once,
+    after the last. Give a new `folder` to keep the runs for later batches.
     """
     spark, doc_id = documents.sparkSession, F.col("doc_id")
     runs = LineRuns(spark, folder or scratch_folder(spark).path, shuffle_partitions(documents), fanout, min_length)
@@ -150,8 +160,8 @@ def dedupe_lines(
     shares = [number / batches for number in range(batches)]
     cuts = sorted(set(documents.agg(F.percentile_approx(doc_id, shares)).first()[0] or []))[1:]
 
-    results, rest = [], documents
+    lost, rest = [], documents
     for cut in cuts:
-        results.append(runs.add_batch(len(results), rest.where(doc_id < cut)))
+        lost.append(runs.claim(len(lost), rest.where(doc_id < cut)))
         rest = documents.where((doc_id >= cut) | doc_id.isNull())
-    return reduce(DataFrame.union, results, runs.add_batch(len(results), rest))
+    return remove_lines(documents, reduce(DataFrame.union, lost, runs.claim(len(lost), rest)))
