@@ -93,7 +93,9 @@ class Network(NamedTuple):
 
         A stream is cut into parallel lanes, and each update takes the next window of every lane.
         """
-        vector, momentum, energy = vector.copy(), np.zeros_like(vector), np.zeros_like(vector)
+        # An unpickled array has its own copy of its type, with which `np.add.at` takes a far slower path.
+        vector = vector.astype(np.float32)
+        momentum, energy = np.zeros_like(vector), np.zeros_like(vector)
         seen = updates = 0
         for stream in streams:
             lanes = min(max(len(stream) // (WINDOW * MIN_UPDATES), 1), MAX_LANES)
