@@ -51,6 +51,7 @@ LOG = [
     ("L-7", "sms", "04 12:02", "completed"),
     ("L-7", "sms", "05 12:00", "delivered"),
 ]
+MONDAY, WEDNESDAY = date(2026, 5, 4), date(2026, 5, 6)
 ABANDONED = LedgerFilter(outcomes=["3. Abandoned"])
 ACME, BOLT = LedgerFilter(sources=["Acme"]), LedgerFilter(sources=["Bolt"])
 
@@ -144,6 +145,109 @@ EXAMPLES = {
         *("send_time_consent_audit", {}, "lead_id verdict"),
         [*((f"L-{n}", "consented") for n in (1, 6, 7)), *[("L-4", "not_captured")] * 3, ("L-7", "withdrawn")],
     ),
+    "every lead is accounted for": (
+        *("reconciliation_funnel", {}, "source leads_worked attempts_logged untouched dead_end abandoned connected"),
+        [("Acme", 2, 4, 2, 0, 1, 1), ("Bolt", 3, 6, 0, 2, 0, 1)],
+    ),
+    "the median of two latencies lies between them": (
+        *("latency_by_partner", {}, "source sla_status leads min_minutes median_minutes max_minutes"),
+        [
+            ("Acme", "Met", 2, 2, 3.5, 5),
+            ("Bolt", "Late", 1, 240, 240, 240),
+            *((partner, "No touch", 2, None, None, None) for partner in ("Acme", "Bolt")),
+        ],
+    ),
+    "a day is compared with the week before": (
+        *("partner_daily_trend", {}, "source received_date failure_rate prior_leads prior_failure_rate"),
+        [
+            ("Acme", MONDAY, 2 / 3, 0, None),
+            ("Acme", WEDNESDAY, 1, 3, 2 / 3),
+            ("Bolt", MONDAY, 0.5, 0, None),
+            ("Bolt", WEDNESDAY, 1, 2, 0.5),
+        ],
+    ),
+    "a day without leads uses up the days before": (
+        *("partner_daily_trend", {"prior_days": 1}, "prior_leads"),
+        [(0,)] * 4,
+    ),
+    "neighbouring ids that failed alike": (
+        *("failure_id_blocks", {"min_length": 1}, "first_number last_number source failure last_received_at"),
+        [(2, 3, "Acme", "untouched", may("06 10:00")), (5, 5, "Bolt", "late", may("04 10:00"))],
+    ),
+    "equal receipts are not out of order": (
+        *("batch_signatures", {}, "source on_the_hour out_of_order out_of_order_share"),
+        [("Acme", 4, 1, 0.25), ("Bolt", 3, 0, 0)],
+    ),
+    "untouched leads have no agent": (
+        *("outcome_spread", {}, "primary_outcome leads agents partners top_agent_share top_partner_share"),
+        [
+            ("1. Untouched", 2, 0, 1, None, 1),
+            ("2. Dead-end", 2, 1, 1, 1, 1),
+            ("3. Abandoned", 1, 1, 1, 1, 1),
+            ("5. Connected", 2, 1, 2, 1, 0.5),
+        ],
+    ),
+    "one agent's work": (
+        *("agent_workload", {}, "agent_id attempts leads_attempted leads_owned connected abandoned"),
+        [("A-1", 10, 5, 5, 2, 1)],
+    ),
+    "a single call at night is a run": (
+        *("agent_off_hours_runs", {}, "run_start run_end attempts leads"),
+        [(may("05 02:00"), may("05 02:00"), 1, 1)],
+    ),
+    "a call as long as the limit is short": (
+        *("call_duration_watch", {"short_call_seconds": 30}, "calls avg_duration_seconds short_calls connect_share"),
+        [(1, 30, 1, 1)],
+    ),
+    "phone formats": (
+        *("phone_format_profile", {}, "source phone_format leads invalid_leads"),
+        [("Acme", "digits_only", 4, 0), ("Bolt", "digits_only", 2, 0), ("Bolt", "parenthesized", 1, 0)],
+    ),
+    "even a failed attempt makes a new status stale": (
+        *("lead_quality_flags", {}, "lead_id flag_consent_unknown flag_status_stale"),
+        [("L-2", False, False), ("L-3", False, False), *((f"L-{n}", n == 4, True) for n in (1, 4, 5, 6, 7))],
+    ),
+    "a falling null rate is no drift": (
+        "null_rate_drift",
+        {"min_leads": 1, "min_rise": 0},
+        "source received_date column_name null_rate prior_null_rate drifted",
+        [
+            *(("Acme", MONDAY, column, 0, None, False) for column in ("consent_sms", "email")),
+            *(("Acme", WEDNESDAY, column, 0, 0, True) for column in ("consent_sms", "email")),
+            ("Bolt", MONDAY, "consent_sms", 0.5, None, False),
+            ("Bolt", MONDAY, "email", 0, None, False),
+            ("Bolt", WEDNESDAY, "consent_sms", 0, 0.5, False),
+            ("Bolt", WEDNESDAY, "email", 0, 0, True),
+        ],
+    ),
+    "a null is no distinct value": (
+        *("column_profile", {}, "row_count column_name null_count distinct_count top_count"),
+        [
+            *((7, name, 0, 7, 1) for name in ("lead_id", "phone", "email")),
+            *((7, name, 0, 1, 7) for name in ("first_name", "last_name", "property_zip", "lead_type", "status")),
+            (7, "source", 0, 2, 4),
+            (7, "received_at", 0, 5, 2),
+            (7, "consent_sms", 1, 1, 6),
+            (7, "consent_call", 0, 2, 6),
+            *((10, name, 0, 10, 1) for name in ("attempt_id", "attempted_at")),
+            (10, "lead_id", 0, 5, 3),
+            (10, "channel", 0, 2, 7),
+            (10, "status", 0, 4, 4),
+            (10, "agent_id", 0, 1, 10),
+        ],
+    ),
+    "unknown consent is listed as a value": (
+        *("value_frequencies", {}, "column_name value row_count"),
+        [
+            *(("source", "Acme", 4), ("source", "Bolt", 3)),
+            *(("consent_sms", "true", 6), ("consent_sms", "null", 1)),
+            *(("consent_call", "true", 6), ("consent_call", "false", 1)),
+            *(("property_zip", "60601", 7), ("lead_type", "seller", 7), ("status", "new", 7)),
+            *(("channel", "call", 3), ("channel", "sms", 7), ("agent_id", "A-1", 10)),
+            *(("status", status, 2) for status in ("no_answer", "delivered", "completed")),
+            ("status", LANDLINE, 4),
+        ],
+    ),
 }
 
 
