@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followthrough.llm.curriculum import plan_mix, training_order
-from followthrough.llm.dataflow import settle
+from followthrough.llm.dataflow import Keep, settle, workspace
 from followthrough.llm.decontamination import drop_contaminated
 from followthrough.llm.jaccard import JaccardJoin
 from followthrough.llm.queries import QUALITY_THRESHOLD, SHARDS, fit_quality, rotating_schedules
@@ -56,7 +56,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    return _after_stages(spark, sf_dir, len(STAGES), settle)
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int, keep: Keep) -> DataFrame:
+    """What the first `count` stages leave. Each one's output is freed as soon as the next has written its own."""
+    if not count:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
+    with workspace(spark) as keep_input:
+        return keep(stage(spark, _after_stages(spark, sf_dir, count - 1, keep_input), sf_dir))

@@ -1,6 +1,8 @@
 """The stages one after the other, on a corpus with planted junk, copies and leaks."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet
 
@@ -55,6 +57,21 @@ def test_each_stage_takes_odd_rows(spark, tmp_path):
     assert mixed == {9005: 3, 9006: 1, 9007: 1, 9008: 3, None: 1}
 
 
+def test_only_the_latest_output_is_stored_beside_the_input(spark, tmp_path, monkeypatch):
+    inputs, stored = [], []
+
+    def pass_on(spark, docs, data_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        stored.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass_on", pass_on)] * 3)
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[{"doc_id": 1, "text": prose(1, 5)}]))
+    assert [row.doc_id for row in result.collect()] == [1]
+    assert stored == [[True], [True, True], [True, False, True]]
+    assert [path.exists() for path in inputs] == [True, False, False]
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.collect() == [] and result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
