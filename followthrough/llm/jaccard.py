@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followthrough.llm.dataflow import settle
+from followthrough.llm.dataflow import settle, workspace
 from followthrough.llm.ragged import Ragged
 from followthrough.llm.shingle_sets import shingle_sets
 from followthrough.llm.text import document_key
@@ -56,8 +56,9 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two `classes`: `left_id`, the lesser, `right_id` and their `similarity`."""
-        cohorts = self._linkable().withColumns({"cohort": F.col("family"), "joined": F.lit(False)})
-        links = settle(self._compare(cohorts, _all_links, "a binary, b binary, similarity double"))
+        with workspace(self._sets.sparkSession) as keep:
+            cohorts = keep(self._linkable()).withColumns({"cohort": F.col("family"), "joined": F.lit(False)})
+            links = settle(self._compare(keep(_packs(cohorts)), _all_links, "a binary, b binary, similarity double"))
         ids = self._sets.groupBy("set_id").agg(F.min("document.doc_id"))
         for end in "ab":
             links = join_spread(links, ids.toDF(end, f"{end}_id"), [end], ["a", "b"])
@@ -80,21 +81,30 @@ class JaccardJoin:
         """One `member` per distinct set that may link with another."""
         member = F.struct("set_id", "size", "shared", "prefixes").alias("member")
         distinct = self._sets.where(F.col("family").isNotNull()).dropDuplicates(["set_id"])
-        return settle(distinct.select("family", member))
+        return distinct.select("family", member)
 
-    def _grouped(self) -> DataFrame:
-        """Each document with a `group` that stands for its component."""
-        members = self._linkable()
+    def _tested_against_heads(self, members: DataFrame) -> DataFrame:
+        """Each `member` with the `set_id` of its family's head, and whether it has `joined` that head by a link."""
         own_share = 1 - F.size("member.shared") / F.col("member.size")
         heads = members.groupBy("family").agg(F.min_by("member", F.struct(own_share, "member.set_id")).alias("head"))
         joined = self._are_linked(F.col("member"), F.col("head")).alias("joined")
-        tested = join_spread(members, heads, ["family"], ["member.set_id"]).select("head.set_id", "member", joined)
-        cohorts = settle(tested).withColumn("cohort", F.struct("set_id", "joined"))
+        return join_spread(members, heads, ["family"], ["member.set_id"]).select("head.set_id", "member", joined)
+
+    def _set_components(self) -> DataFrame:
+        """The `component` of each set that has a link. Each copy of the shingles is freed once the next is written."""
+        spark = self._sets.sparkSession
+        with workspace(spark) as keep_packs:
+            with workspace(spark) as keep_tested:
+                with workspace(spark) as keep_members:
+                    tested = keep_tested(self._tested_against_heads(keep_members(self._linkable())))
+                packs = keep_packs(_packs(tested.withColumn("cohort", F.struct("set_id", "joined"))))
+            to_heads = packs.where("joined").select("pack.cohort.set_id", F.explode("members.set_id")).toDF("a", "b")
+            return connected_components(to_heads.union(self._compare(packs, _spanning_links, "a binary, b binary")))
 
-        to_heads = cohorts.where("joined").select("set_id", "member.set_id").toDF("a", "b")
-        components = connected_components(to_heads.union(self._compare(cohorts, _spanning_links, "a binary, b binary")))
+    def _grouped(self) -> DataFrame:
+        """Each document with a `group` that stands for its component."""
         sets = self._sets.select("document", "size", F.col("set_id").alias("node"))
-        labelled = join_spread(sets, components, ["node"], ["document"], "left")
+        labelled = join_spread(sets, self._set_components(), ["node"], ["document"], "left")
         return settle(labelled.select("document", "size", F.coalesce("component", "node").alias("group")))
 
     @staticmethod
@@ -112,15 +122,9 @@ class JaccardJoin:
         return candidate & _reaches(self._threshold, overlap, one["size"] + other["size"])
 
     def _compare(
-        self, cohorts: DataFrame, report: Callable[[pa.StructArray, _Links], pa.RecordBatch], schema: str
+        self, packs: DataFrame, report: Callable[[pa.StructArray, _Links], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """What `report` makes of the links between every two packs that may hold one."""
-        needed = F.greatest(F.count("*") / PACK_SETS, F.sum("member.size") / PACK_SHINGLES)
-        cuts = cohorts.groupBy("cohort").agg(F.ceil(needed).alias("packs"))
-        cut = join_spread(cohorts, cuts, ["cohort"], ["member.set_id"])
-        pack = F.struct("cohort", F.pmod(F.xxhash64("member.set_id"), "packs").alias("number")).alias("pack")
-        packs = settle(cut.groupBy(pack, "packs", "joined").agg(F.collect_list("member").alias("members")))
-
         tiles = self._tiles(packs)
         for side in ("left", "right"):
             tiles = tiles.join(packs.select("pack", "members").toDF(f"{side}_pack", side), f"{side}_pack")
@@ -165,6 +169,15 @@ class JaccardJoin:
         return tiles.where(F.col("left_pack") <= F.col("right_pack")).select("left_pack", "right_pack")
 
 
+def _packs(cohorts: DataFrame) -> DataFrame:
+    """Cut each cohort into as many `packs` of `members` as keep them small enough for one task."""
+    needed = F.greatest(F.count("*") / PACK_SETS, F.sum("member.size") / PACK_SHINGLES)
+    cuts = cohorts.groupBy("cohort").agg(F.ceil(needed).alias("packs"))
+    cut = join_spread(cohorts, cuts, ["cohort"], ["member.set_id"])
+    pack = F.struct("cohort", F.pmod(F.xxhash64("member.set_id"), "packs").alias("number")).alias("pack")
+    return cut.groupBy(pack, "packs", "joined").agg(F.collect_list("member").alias("members"))
+
+
 def _reaches(threshold: Fraction, overlap, total_size):
     """Whether two sets with this overlap and these sizes added up are similar enough, in columns or in arrays."""
     return overlap * threshold.denominator >= (total_size - overlap) * threshold.numerator

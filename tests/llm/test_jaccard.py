@@ -9,6 +9,8 @@ import pytest
 
 from followthrough.llm import jaccard, queries
 from followthrough.llm.jaccard import JaccardJoin
+from followthrough.sources.folders import Folder
+from followthrough.sources.scratch import shared_folder
 from tests.llm.made_up import documents, edited, lowered, odd_documents, prose, words_of
 from tests.llm.support import run_sql
 from tests.support import assert_same_rows, rows_of
@@ -83,12 +85,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_near_copies_of_their_head_are_not_compared_with_each_other(spark, monkeypatch):
-    tiles, find_tiles = [], JaccardJoin._tiles
+    counts, find_tiles = [], JaccardJoin._tiles
+
+    def counted_tiles(*given):
+        counts.append((tiles := find_tiles(*given)).count())
+        return tiles
+
     monkeypatch.setattr(jaccard, "PACK_SETS", 1)
-    monkeypatch.setattr(JaccardJoin, "_tiles", lambda *given: tiles.append(find_tiles(*given)) or tiles[-1])
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted_tiles)
     rows = [(number, f"{prose(1, 200)} own{number}") for number in range(400)]
     assert {row.component_id for row in JaccardJoin(documents(spark, rows)).components().collect()} == {0}
-    assert tiles[0].count() == 0
+    assert counts == [0]
 
 
 def test_a_pair_is_verified_only_if_every_order_proposes_it():
@@ -99,6 +106,15 @@ def test_a_pair_is_verified_only_if_every_order_proposes_it():
     assert (links([2]), links([3])) == (1, 0)
 
 
+def test_the_working_copies_of_the_shingles_are_freed(spark):
+    text, shared = prose(1, 200), Folder(spark, shared_folder(spark))
+    join = JaccardJoin(documents(spark, [(1, text), (2, edited(text, {9}))]))
+    before = set(shared.names())
+    assert [row.component_id for row in join.components().collect()] == [1, 1]
+    left = [spark.read.parquet(f"{shared.path}/{name}/*").columns for name in set(shared.names()) - before]
+    assert sorted(left) == [["document", "size", "group"], ["node", "component"]]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
 
