@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from followthrough.plans.catalog import statement
+from followthrough.plans.catalog import named_queries, statement
 from followthrough.sources import schemas
 from followthrough.sources.folders import Folder
 
@@ -38,6 +39,10 @@ def at(text):
     return datetime.fromisoformat(text)
 
 
+def may(day_and_time):
+    return at(f"2026-05-{day_and_time}")
+
+
 def arrow_table(rows, schema):
     """Rows given as tuples or as dictionaries, in which missing columns are null."""
     row_type = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
@@ -61,6 +66,21 @@ def rows_of(result):
     return (result if isinstance(result, pyarrow.Table) else result.toArrow()).to_pylist()
 
 
+def values(result, columns):
+    return sorted(tuple(row.values()) for row in rows_of(result.select(columns.split())))
+
+
+def run_examples(spark, data_dir, examples):
+    """Run (query, settings, columns, expected rows) examples side by side, and give a future of each one's rows."""
+    queries = named_queries()
+
+    def run(name, settings, columns, _):
+        return values(queries[name](spark, data_dir, **settings), columns)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {title: pool.submit(run, *example) for title, example in examples.items()}
+
+
 def by_key(result, key):
     rows = rows_of(result)
     keyed = {row[key]: row for row in rows}

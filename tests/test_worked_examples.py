@@ -9,7 +9,6 @@ L-6  Bolt  the person of L-4 two days later, texted once in vain
 L-7  Acme  connected at once by a text; withdraws consent and is texted again
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -20,16 +19,11 @@ from followthrough.operators.views import LedgerFilter
 from followthrough.plans.catalog import named_queries
 from followthrough.sources.store import Store
 from tests.made_up import attempt_event, empty_tables, lead, lead_event
-from tests.support import at, rows_of, stopped_before_publishing, write_tables
+from tests.support import at, may, run_examples, stopped_before_publishing, values, write_tables
 
 QUERIES = named_queries()
 LANDLINE = "failed_err30006_landline"
 
-
-def may(day_and_time):
-    return at(f"2026-05-{day_and_time}")
-
-
 LEADS = [
     lead("L-1", may("04 09:00"), source="Acme"),
     lead("L-2", may("04 22:00"), source="Acme"),
@@ -266,17 +260,9 @@ def data_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("worked"), empty_tables() | tables)
 
 
-def values(result, columns):
-    return sorted(tuple(row.values()) for row in rows_of(result.select(columns.split())))
-
-
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    def run(name, settings, columns, _):
-        return values(QUERIES[name](spark, data_dir, **settings), columns)
-
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {title: pool.submit(run, *example) for title, example in EXAMPLES.items()}
+    return run_examples(spark, data_dir, EXAMPLES)
 
 
 @pytest.mark.parametrize("title", EXAMPLES)
