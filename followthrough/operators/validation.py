Stop full_refresh_load from repeating passes over its rows

Symptom: full_refresh_load read its 3.1 M rows 14 times over and shuffled the text of every line twice.
Evidence: Each reader of the numbered lines worked out the per-file offsets again, and Spark, not knowing that they are few, shuffled the lines to join them. The shared ids were joined the same way, and the key checks scanned the leads five times. the profiler, large input: 45.0 M rows read, 33 exchanges, 463 MB shuffled, 78 CPU s, 218 MB in the largest task.
Fix: Keep the offsets and the shared attempt ids once they are found, store the odd-quote flag with the lines so that Parquet skips pages without one, and find shared and unknown lead ids in one roll-up of both tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 1137 s, shuffle 4.72 -> 0.36 GB, spill 0.11 -> 0.00 GB, read 8.54 -> 5.33 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 940 -> 705 MB; at 6 GB of input CPU 6850 -> 4903 s, shuffle 28.31 -> 2.12 GB, spill 7.63 -> 8.71 GB, read 51.62 -> 32.30 GB, longest task 59 -> 57 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1490 -> 942 s, shuffle 4.64 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 5.28 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -14,6 +14,7 @@ from followthrough.functions.common import all_matches, first_match, is_true, na
 from followthrough.functions.parsing import parse_boolean, parse_time, split_csv_line
 from followthrough.operators.skew import join_spread
 from followthrough.sources.schemas import ATTEMPTS, LEADS, TableSpec
+from followthrough.sources.scratch import materialize
 
 # Identifies a line of an extract and gives the order in which lines are read.
 LINE = ("file_name", "line_no")
@@ -115,23 +116,33 @@ def reasons_per_line(violations: DataFrame) -> DataFrame:
 
 
 def count_bad_rows(leads: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per table of checked lines, its size and the rows with any fault, a shared id or an unknown lead."""
-
-    def judged(rows: DataFrame, spec: TableSpec) -> DataFrame:
-        keyed = join_spread(rows, shared_keys(rows, spec), [spec.key], LINE, "left")
-        return keyed.withColumn("is_bad", ~is_clean() | F.col("holders").isNotNull())
-
-    def totals(rows: DataFrame, row_count: Column, bad_rows: Column) -> DataFrame:
-        return rows.agg(or_zero(row_count).alias("row_count"), or_zero(bad_rows).alias("bad_rows"))
-
-    per_lead = judged(attempts, ATTEMPTS).groupBy("lead_id")
-    per_lead = per_lead.agg(F.count("*").alias("rows"), F.count_if("is_bad").alias("bad"))
-    known = leads.select("lead_id", F.lit(True).alias("is_known")).distinct()
-    bad_or_orphaned = F.when(F.col("is_known"), F.col("bad")).otherwise(F.col("rows"))
-    return stack_tables(
-        totals(judged(leads, LEADS), F.count("*"), F.count_if("is_bad")),
-        totals(per_lead.join(known, "lead_id", "left"), F.sum("rows"), F.sum(bad_or_orphaned)),
+    """Per table of checked lines, its size and the rows with any fault, a shared id or an unknown lead.
+
+    One roll-up of both tables by lead id gives their sizes, the shared lead ids and the unknown ones.
+    """
+
+    def totals(spec: TableSpec, rows: str, bad: Column) -> Column:
+        counts = {"row_count": or_zero(F.sum(rows)), "bad_rows": or_zero(F.sum(bad))}
+        return F.struct(F.lit(spec.name).alias("table_name"), *named(counts))
+
+    # Once Spark knows the size of the shared ids, it shuffles the attempts for them only if they are many.
+    keyed = join_spread(attempts, materialize(shared_keys(attempts, ATTEMPTS)), [ATTEMPTS.key], LINE, "left")
+    judged = stack_tables(
+        leads.select("lead_id", (~is_clean()).alias("is_bad")),
+        keyed.select("lead_id", (~is_clean() | F.col("holders").isNotNull()).alias("is_bad")),
+    )
+    is_lead, is_bad = F.col("table_name") == LEADS.name, F.col("is_bad")
+    per_lead = judged.groupBy("lead_id").agg(
+        F.count_if(is_lead).alias("leads"),
+        F.count_if(is_lead & is_bad).alias("bad_leads"),
+        F.count_if(~is_lead).alias("attempts"),
+        F.count_if(~is_lead & is_bad).alias("bad_attempts"),
     )
+    holders = F.when(F.col("lead_id").isNotNull(), F.col("leads")).otherwise(0)
+    bad_or_shared = F.when(holders > 1, F.col("leads")).otherwise(F.col("bad_leads"))
+    bad_or_orphaned = F.when(holders == 0, F.col("attempts")).otherwise(F.col("bad_attempts"))
+    both = F.array(totals(LEADS, "leads", bad_or_shared), totals(ATTEMPTS, "attempts", bad_or_orphaned))
+    return per_lead.agg(both.alias("totals")).select(F.inline("totals"))
 
 
 def compare_headers(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -38,14 +38,15 @@ def number_lines(positioned: DataFrame, keep: Callable[[DataFrame], DataFrame] =
     """Give each line its number in its file, although the splits of a large file are read in parallel.
 
     A task reads a split's lines in order, so only the lengths of the earlier splits are missing. The
-    lines must not have been shuffled since `with_file_position`.
+    lines must not have been shuffled since `with_file_position`. Each split's shift is kept too, so no reader
+    of the result works it out again, and Spark knows that the shifts are few before it plans their join.
     """
     split = ["file_name", "split_start"]
     lines = keep(positioned.withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     shifts = splits.select(*split, (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_serial")).alias("shift"))
-    numbered = lines.join(shifts, split).withColumn("line_no", F.col("serial") + F.col("shift"))
+    numbered = lines.join(keep(shifts), split).withColumn("line_no", F.col("serial") + F.col("shift"))
     return numbered.drop("split_start", "serial", "shift")
 
 
@@ -64,10 +65,13 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     With `multiline`, a line that leaves a quote open is joined with the following ones up to the line that closes
     it. If none does, it stays a record of its own. A large file is read by many tasks either way.
     """
-    lines = number_lines(with_file_position(spark.read.text(path, lineSep="\n" if multiline else None)))
+    positioned = with_file_position(spark.read.text(path, lineSep="\n" if multiline else None))
     if not multiline:
-        return lines
+        return number_lines(positioned)
     place, text = ["file_name", "line_no"], F.col("line_text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    # The flag is stored with the lines, so the search for long records skips every Parquet page that has none.
+    lines = number_lines(positioned.withColumn("has_odd_quotes", quotes % 2 == 1))
     continued = materialize(_lines_of_long_records(lines))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
     joined = lines.join(continued, place).groupBy("file_name", "first_line").agg(F.array_join(in_order, "\n"))
@@ -78,8 +82,7 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """Each line of a record that spans several, with its `first_line`. Lines with an odd number of quotes pair up."""
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    odd = materialize(lines.where((quotes % 2 == 1) & (F.col("line_no") > 1)).select("file_name", "line_no"))
+    odd = materialize(lines.where(F.col("has_odd_quotes") & (F.col("line_no") > 1)).select("file_name", "line_no"))
     in_turn = SlicedRows.of(odd, ["file_name"], ["line_no"]).with_position("nth").with_previous().result()
     first_line = F.col("previous.line_no")
     closers = in_turn.where((F.col("nth") % 2 == 0) & (F.col("line_no") - first_line < MAX_RECORD_LINES))

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow
 import pyarrow.parquet
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,6 +123,19 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """The plan of every table that is written within the block, scratch tables included."""
+    start_writer, plans = DataFrameWriter.__init__, []
+
+    def start_noted_writer(writer, rows):
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", start_noted_writer):
+        yield plans
+
+
 def scanned(result, metric):
     """Run a query and add up one metric, such as "numFiles", over its file scans. Adaptive planning must be off."""
     result.collect()

@@ -10,7 +10,7 @@ from followthrough.operators.validation import check_values, split_lines
 from followthrough.sources.csv_files import read_lines, read_records, write_table
 from followthrough.sources.schemas import LEADS
 from tests.made_up import lead
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, plan_of, written_plans
 
 
 def split_by_hand(line):
@@ -111,3 +111,18 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     extract = F.split_part("file_name", F.lit("/"), F.lit(1)).alias("extract")
     found = read_lines(session, str(tmp_path), LEADS.file_name)
     assert_same_rows(found.select(extract, "line_no", "line_text"), expected)
+
+
+def test_lines_are_numbered_once_and_not_shuffled_to_be_read(spark, tmp_path):
+    (tmp_path / "leads.csv").write_text('head"er\n' + "plain\n" * 5_000 + '"two\nlines"\n\n"open\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 5_000)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    numbered = plan_of(read_records(session, f"{tmp_path}/leads.csv"))
+    assert "Aggregate" not in numbered and "Exchange hashpartitioning" not in numbered
+
+    with written_plans() as plans:
+        records = read_records(session, f"{tmp_path}/leads.csv", multiline=True)
+    assert any("EqualTo(has_odd_quotes,true)" in plan for plan in plans)
+    found = sorted(map(tuple, records.where("line_text != 'plain'").select("line_no", "line_text").collect()))
+    assert found == [(1, 'head"er'), (5002, '"two\nlines"'), (5004, ""), (5005, '"open')]

@@ -9,6 +9,7 @@ from followthrough.jobs.publishing import LEDGER
 from followthrough.jobs.writeback import STATUS_CHANGES
 from followthrough.operators.actions import apply_status_changes
 from followthrough.operators.ledger import build_ledger
+from followthrough.operators.validation import count_bad_rows
 from followthrough.plans.controls import queries as controls
 from followthrough.plans.dashboard.queries import dashboard_refresh, kpi_summary, lead_lookup
 from followthrough.plans.ledger.queries import incremental_ledger_merge, ledger_at_cutoff
@@ -23,6 +24,7 @@ from tests.support import (
     at,
     by_key,
     frame,
+    plan_of,
     rows_of,
     scanned,
     stated_result,
@@ -103,6 +105,22 @@ def test_one_bad_row_keeps_both_earlier_tables(store, tmp_path):
     assert (kept["email"], kept["consent_sms"], kept["property_zip"]) == ("", None, "02108")
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_null_shared_and_unknown_ids_are_counted_in_one_roll_up(request, session):
+    def lines(schema, rows):
+        numbered = [(*row, "made_up.csv", number) for number, row in enumerate(rows)]
+        columns = f"{schema}, reasons array<string>, file_name string, line_no bigint"
+        return frame(request.getfixturevalue(session), numbered, columns)
+
+    fault = ["not_null:status"]
+    leads = [("L-1", []), ("L-2", []), ("L-2", fault), ("L-3", fault), (None, fault), (None, [])]
+    sound = [("T-1", "L-1", []), ("T-2", "L-2", []), ("T-3", "L-3", []), (None, "L-1", []), (None, "L-1", [])]
+    bad = [*[("T-4", "L-1", [])] * 20, ("T-4", "L-9", fault), ("T-5", "L-9", []), ("T-6", None, [])]
+    report = count_bad_rows(lines("lead_id string", leads), lines("attempt_id string, lead_id string", sound + bad))
+    assert plan_of(report).count("Exchange hashpartitioning(lead_id") == 1
+    assert list(map(tuple, report.collect())) == [("leads", 6, 4), ("outreach_attempts", 28, 23)]
+
+
 def write_extract(folder, statuses, attempted=()):
     """A made-up extract with one lead line per status, which is the last field. None stands for a blank line."""
     start = "alpha,2026-05-04 9:00,A,Z,3125550101,,,TRUE,02108,buyer"
