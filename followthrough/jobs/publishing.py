@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followthrough.functions.common import all_matches
+from followthrough.functions.rules import is_overdue
 from followthrough.jobs.parallel import side_by_side
 from followthrough.operators import kpis
 from followthrough.operators.activity import join_to_leads, log_clock
@@ -33,6 +34,11 @@ CHARTS = {
     "sorted_ledger_view": ("lead_id", ["sort_position"]),
     ATTEMPT_DETAIL: ("attempt_id", ["attempt_number"]),
 }
+# The ledger columns that those charts show or are computed from.
+_CHARTED_COLUMNS = (
+    *("lead_id", "as_of", "primary_outcome", "handling_success", "cadence_eligible", "cadence_complete"),
+    *("is_critical_exception", *QUEUE_COLUMNS, *FOUR_QUESTION_COLUMNS),
+)
 
 
 def publish(name: str, rows: DataFrame, store: Store, database: str | None = None) -> DataFrame:
@@ -96,11 +102,14 @@ def publish_selections(
     """Replace the seven `CHARTS` of every selection, as tables named `selected_<chart>` with a column `selection`.
 
     One ledger serves all selections, and each chart is computed once for all of them. Shares and sort positions count
-    within a selection. Duplicates, the clock and a lead's place in the queue come from all leads.
+    within a selection. Duplicates, the clock and a lead's place in the queue come from all leads. Of the finished
+    ledger, the charts need only the selected leads and the overdue ones, which hold the places in the queue.
     """
     memberships = all_matches((selection.condition(), name) for name, selection in selections.items())
     judged = build_ledger(leads, attempts, zip_timezones, policy, as_of)
-    ledger = materialize(judged.withColumn("selection", memberships.cast("array<string>")))
+    labelled = judged.withColumn("selection", memberships.cast("array<string>"))
+    is_selected, needed = F.size("selection") > 0, dict.fromkeys([*_CHARTED_COLUMNS, *sort_by, "selection"])
+    ledger = materialize(labelled.where(is_selected | is_overdue()).select(*needed))
     names = literal_table(store.spark, "selection string", [(name,) for name in selections])
 
     def per_selection(rows: DataFrame) -> DataFrame:
@@ -112,10 +121,12 @@ def publish_selections(
         return numbered.with_position("sort_position").result().select(columns)
 
     def history() -> DataFrame:
-        members = ledger.where(F.size("selection") > 0).select("lead_id", "selection")
-        theirs = materialize(join_to_leads(attempts, members.select("lead_id"), "left_semi"))
-        detail = materialize(describe_attempts(leads, theirs, zip_timezones, policy))
-        return per_selection(join_to_leads(detail, members))
+        # With one row per id, a lead that the source holds twice doesn't double its attempts before they are numbered.
+        of_lead = F.flatten(F.collect_list("selection")).alias("selection")
+        members = materialize(ledger.where(is_selected).groupBy("lead_id").agg(of_lead))
+        theirs = materialize(join_to_leads(attempts, members))
+        detail = describe_attempts(leads, theirs, zip_timezones, policy, further=["selection"])
+        return per_selection(detail).select(*dict.fromkeys(["lead_id", *detail.columns]))
 
     chosen = per_selection(ledger)
     charts = {

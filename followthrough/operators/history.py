@@ -1,5 +1,7 @@
 """Each lead's past in full: every attempt in order, and every stage that it went through."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,16 @@ def attempts_of(leads: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def describe_attempts(
-    leads: DataFrame, attempts: DataFrame, zip_timezones: DataFrame, policy: Policy = DEFAULT_POLICY
+    leads: DataFrame,
+    attempts: DataFrame,
+    zip_timezones: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    further: Sequence[str] = (),
 ) -> DataFrame:
-    """Every attempt with its place in the lead's sequence, its timing, its meaning and its risk flags."""
+    """Every attempt with its place in the lead's sequence, its timing, its meaning and its risk flags.
+
+    `further` names columns of `attempts`, beyond those of the log, to pass through.
+    """
     zones = ZoneMap(zip_timezones, policy)
     context = zones.locate(leads).select("lead_id", "received_at", "consent_sms", "lead_timezone")
     in_sequence = (
@@ -61,6 +70,7 @@ def describe_attempts(
             is_outside(F.hour("attempted_at"), policy.staffed_hours).alias("is_outside_ops_hours"),
             (attempt.is_text() & ~may_text()).alias("sms_without_consent"),
             is_true(F.col("attempted_at") > F.col("first_connect_at")).alias("after_connect"),
+            *further,
         )
     )
 

@@ -10,8 +10,9 @@ from followthrough.jobs.writeback import STATUS_CHANGES
 from followthrough.operators.actions import apply_status_changes
 from followthrough.operators.ledger import build_ledger
 from followthrough.operators.validation import count_bad_rows
+from followthrough.operators.views import LedgerFilter
 from followthrough.plans.controls import queries as controls
-from followthrough.plans.dashboard.queries import dashboard_refresh, kpi_summary, lead_lookup
+from followthrough.plans.dashboard.queries import dashboard_refresh, filtered_dashboard, kpi_summary, lead_lookup
 from followthrough.plans.ledger.queries import incremental_ledger_merge, ledger_at_cutoff
 from followthrough.plans.loading import queries as loads
 from followthrough.sources.csv_files import write_table
@@ -24,12 +25,15 @@ from tests.support import (
     at,
     by_key,
     frame,
+    may,
     plan_of,
     rows_of,
     scanned,
     stated_result,
     stopped_before_publishing,
+    values,
     write_tables,
+    written_plans,
 )
 
 
@@ -211,6 +215,37 @@ def test_dashboard_datasets_are_right_and_named_after_a_stopped_run(spark, odd_d
     assert scanned(lead_lookup(session, "unread", dashboard_dir=output, terms=["~"]), "numOutputRows") == 0
 
 
+def test_selected_charts_keep_only_what_they_show_and_join_the_log_once(spark, tmp_path, output):
+    # Made-up rows. L-1 is unselected but first in the queue, L-2 is stored twice, and one lead has no id.
+    leads = [
+        lead("L-1", may("04 08:00"), source="other"),
+        *[lead("L-2", may("04 09:00"), source="chosen", property_zip="20000")] * 2,
+        lead("L-3", may("04 10:00"), source="chosen", property_zip="10000"),
+        lead("L-4", may("04 11:00"), source="chosen", property_zip="30000") | {"lead_id": None},
+    ]
+    attempts = [
+        ("T-1", "L-2", "call", may("04 09:05"), "completed", "A-1"),
+        ("T-2", None, "call", may("06 09:00"), "no_answer", "A-1"),
+    ]
+    data = write_tables(tmp_path / "data", empty_tables() | {"leads": leads, "outreach_attempts": attempts})
+    selections = {"partner": LedgerFilter(sources=["chosen"]), "search": LedgerFilter(lead_ids=["2"])}
+    with written_plans() as plans:
+        filtered_dashboard(spark, data, output_dir=output, selections=selections, sort_by=["property_zip"])
+
+    published = Store(spark, output)
+    queue, in_order = published.read("selected_exception_queue"), published.read("selected_sorted_ledger_view")
+    assert values(queue, "queue_position lead_id") == [(2, "L-3"), (3, None)]
+    places = values(in_order.where("selection = 'partner'"), "sort_position lead_id")
+    assert places == [(1, "L-3"), (2, "L-2"), (3, "L-2"), (4, None)]
+    detail = published.read("selected_attempt_detail")
+    assert (detail.columns[:2], detail.columns[-1]) == (["lead_id", "attempt_id"], "selection")
+    numbered = [(name, "T-1", number) for name in selections for number in (1, 1, 2, 2)]
+    assert values(detail, "selection attempt_id attempt_number") == numbered
+
+    assert not any("quiet_zones" in plan for plan in plans)
+    assert sum("attempt_number" in plan for plan in plans) == 1
+
+
 def test_quarantine_and_replay_lose_and_double_nothing(odd, store):
     parked_at_first = intake.quarantine(odd.deliveries, store).where("NOT accepted").count()
     released = intake.replay_parked(store).where("released").count()
