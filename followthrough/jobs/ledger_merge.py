@@ -59,32 +59,38 @@ def merge_events(
     neither does a second announcement of a lead. An attempt whose lead is not known yet waits there and counts once
     the lead arrives.
     """
-    source = [digest(leads.select(LEADS.key)), digest(attempts.select(ATTEMPTS.key))]
+    *attempts_digest, stored_until = digest(attempts, ATTEMPTS.key, F.max("attempted_at"))
+    source = [digest(leads, LEADS.key), attempts_digest]
     if STARTING_LEDGER not in store.current:
         with store.release() as draft:
             draft.notes["source"] = source
-            draft.replace(STARTING_LEDGER, build_ledger(leads, attempts, zip_timezones, policy))
+            draft.replace(STARTING_LEDGER, build_ledger(leads, attempts, zip_timezones, policy, stored_until))
     if store.current.notes.get("source") != source:
         raise ValueError(f"the stored leads or attempts have changed since {store.root} was started; use a new folder")
 
     size = events.count()
     with store.release() as draft:
-        leads = _extend(leads, earliest_announcements(announcements(events)), size, LEADS, draft, ADDED_LEADS)
-        attempts = _extend(attempts, logged_attempts(events).distinct(), size, ATTEMPTS, draft, ADDED_ATTEMPTS)
-        latest = attempts.agg(F.max("attempted_at")).first()[0]
+        leads, attempts = _known(leads, LEADS, draft, ADDED_LEADS), _known(attempts, ATTEMPTS, draft, ADDED_ATTEMPTS)
+        announced, logged, key = announcements(events), logged_attempts(events), [ATTEMPTS.key]
+        repeats = join_counted(attempts.select(key), logged.select(key).distinct(), size, key, key, "left_semi")
+        new_attempts = _extend(logged.distinct(), repeats, ATTEMPTS, draft, ADDED_ATTEMPTS)
+        latest = draft.read(ADDED_ATTEMPTS).agg(F.greatest(F.max("attempted_at"), wall_clock(stored_until))).first()[0]
         draft.notes["clock"], clock = latest and latest.isoformat(), wall_clock(latest)
 
-        ids = leads.where("is_new").select("lead_id").union(attempts.where("is_new").select("lead_id")).distinct()
-        touched = materialize(with_phone_key(_by_id(leads, ids, size, "left_semi")))
+        mentioned = _mentioned_leads(leads, announced, new_attempts, size)
+        new_leads = _extend(earliest_announcements(announced), mentioned, LEADS, draft, ADDED_LEADS)
+        touched = with_phone_key(mentioned.where("has_new_attempts").select(*LEADS.columns).union(new_leads))
+        leads = leads.withColumn("is_new", F.lit(False)).union(new_leads.withColumn("is_new", F.lit(True)))
+        attempts = attempts.union(new_attempts)
         of_touched = join_counted(attempts, touched.select("lead_id"), size, ["lead_id"], ["attempt_id"], "left_semi")
         flagged, twins = _revise_duplicates(with_phone_key(leads), touched, size)
         rebuilt = judge_flagged_leads(flagged, materialize(of_touched), clock, policy, zip_timezones, journeys=True)
 
-        starting = draft.read(STARTING_LEDGER)
+        starting, twin_count = draft.read(STARTING_LEDGER), twins.count()
         revised = draft.read(REVISED_ROWS, if_absent=starting.schema)
-        new_twins = _by_id(starting, twins, twins.count(), "left_semi").join(revised, "lead_id", "left_anti")
+        new_twins = _by_id(starting, twins, twin_count, "left_semi").join(revised, "lead_id", "left_anti")
         others = _by_id(revised.unionByName(new_twins), touched, size, "left_anti")
-        draft.replace(REVISED_ROWS, as_published(rebuilt).union(_with_new_flags(others, twins)))
+        draft.replace(REVISED_ROWS, as_published(rebuilt).union(_with_new_flags(others, twins, twin_count)))
     return merged_ledger(store.current, policy)
 
 
@@ -104,12 +110,22 @@ def _by_id(rows: DataFrame, named_leads: DataFrame, at_most: int, how: str) -> D
     return join_counted(rows, named_leads.select("lead_id"), at_most, ["lead_id"], ["lead_id"], how)
 
 
-def _extend(stored: DataFrame, offered: DataFrame, size: int, spec: TableSpec, draft: Draft, added: str) -> DataFrame:
-    """Append the offered rows with an unknown key to the table `added`. Returns all rows, with `is_new`."""
-    known = stored.select(*spec.columns).union(draft.read(added, if_absent=spec.schema))
-    repeats = join_counted(known.select(spec.key), offered.select(spec.key), size, [spec.key], [spec.key], "left_semi")
-    new = draft.append(added, offered.select(*spec.columns).join(repeats, spec.key, "left_anti"))
-    return known.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+def _known(stored: DataFrame, spec: TableSpec, draft: Draft, added: str) -> DataFrame:
+    """The stored rows, and those that earlier merges put into the table `added`."""
+    return stored.select(*spec.columns).union(draft.read(added, if_absent=spec.schema))
+
+
+def _extend(offered: DataFrame, known: DataFrame, spec: TableSpec, draft: Draft, added: str) -> DataFrame:
+    """Append the offered rows whose key is not among the `known` ones to the table `added`, and return them."""
+    return draft.append(added, offered.select(*spec.columns).join(known.select(spec.key), spec.key, "left_anti"))
+
+
+def _mentioned_leads(leads: DataFrame, announced: DataFrame, new_attempts: DataFrame, size: int) -> DataFrame:
+    """The known leads that a batch announces again or attempts, with `has_new_attempts`. One scan finds both kinds."""
+    attempted = new_attempts.select("lead_id", F.lit(True).alias("is_attempt"))
+    mentions = attempted.union(announced.select("lead_id", F.lit(False)))
+    ids = mentions.groupBy("lead_id").agg(F.bool_or("is_attempt").alias("has_new_attempts"))
+    return materialize(join_counted(leads, ids, size, ["lead_id"], ["lead_id"]))
 
 
 def _revise_duplicates(leads: DataFrame, touched: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -121,17 +137,17 @@ def _revise_duplicates(leads: DataFrame, touched: DataFrame, size: int) -> tuple
     def join_by_phone(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         return join_counted(rows, lookup, size, ["phone_e164"], ["lead_id"], how)
 
+    same_phone = join_by_phone(leads, touched.select("phone_e164").distinct(), "left_semi")
+    same_phone = materialize(same_phone.select("phone_e164", "lead_id", "received_at", "is_new"))
     people = materialize(
-        join_by_phone(leads, touched.select("phone_e164").distinct(), "left_semi")
-        .groupBy("phone_e164")
-        .agg(
+        same_phone.groupBy("phone_e164").agg(
             F.count("*").alias("leads_for_person"),
             F.min("received_at").alias("first_seen"),
             F.when(F.bool_or("is_new"), F.min(F.when(~F.col("is_new"), F.col("received_at")))).alias("former_first"),
         )
     )
     flagged = join_by_phone(touched, people, "left").withColumns(duplicate_flags())
-    twins = join_by_phone(leads, people.dropna(subset=["former_first"]), "inner")
+    twins = join_by_phone(same_phone, people.dropna(subset=["former_first"]), "inner")
     new_flags = F.struct(*named(duplicate_flags())).alias("new")
     return (
         flagged.withColumn("flag_unusable_contact", has_unusable_contact()),
@@ -139,11 +155,11 @@ def _revise_duplicates(leads: DataFrame, touched: DataFrame, size: int) -> tuple
     )
 
 
-def _with_new_flags(ledger: DataFrame, twins: DataFrame) -> DataFrame:
+def _with_new_flags(ledger: DataFrame, twins: DataFrame, twin_count: int) -> DataFrame:
     """Stored rows with the twins' new duplicate flags, and with advice to match."""
     still_owed = F.when(F.col("next_action_due_at").isNotNull(), F.col("next_expected_action"))
     return (
-        join_counted(ledger, twins, twins.count(), ["lead_id"], ["lead_id"], "left")
+        join_counted(ledger, twins, twin_count, ["lead_id"], ["lead_id"], "left")
         .withColumns({name: F.coalesce(F.col("new")[name], name) for name in duplicate_flags()})
         .withColumn("pending_action", still_owed)
         .transform(with_advice)

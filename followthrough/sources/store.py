@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -167,9 +167,12 @@ class Store:
         return sorted({f"{table.path}/{folder}" for table in tables for folder in table.names()} - in_use)
 
 
-def digest(rows: DataFrame) -> list[int | None]:
-    """Two numbers for a release's notes that change when a row is added, removed or altered."""
-    return list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+def digest(rows: DataFrame, column: str = "*", *further: Column) -> list:
+    """Two numbers for a release's notes that change when a row is added, removed or altered in `column`.
+
+    The values of any `further` aggregates follow them, from the same pass over the rows.
+    """
+    return list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(column)), *further).first())
 
 
 def _in_ranges(rows: DataFrame, key: str | None) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from followthrough.jobs import intake, loading
-from followthrough.jobs.ledger_merge import merge_events
+from followthrough.jobs.ledger_merge import REVISED_ROWS, merge_events
 from followthrough.jobs.publishing import LEDGER
 from followthrough.jobs.writeback import STATUS_CHANGES
 from followthrough.operators.actions import apply_status_changes
@@ -17,9 +17,9 @@ from followthrough.plans.ledger.queries import incremental_ledger_merge, ledger_
 from followthrough.plans.loading import queries as loads
 from followthrough.sources.csv_files import write_table
 from followthrough.sources.schemas import ATTEMPTS, LEADS
-from followthrough.sources.store import Store
+from followthrough.sources.store import Store, digest
 from followthrough.sources.tables import Tables
-from tests.made_up import empty_tables, lead
+from tests.made_up import attempt_event, empty_tables, lead, lead_event
 from tests.support import (
     assert_same_rows,
     at,
@@ -303,3 +303,49 @@ def test_merging_events_in_portions_gives_the_whole_ledger_built_afresh(spark, o
     expected = [row | {"change_type": changes[row["lead_id"]]["change_type"]} for row in afresh]
     for _ in range(2):
         assert_same_rows(merge(odd.events), expected)
+
+
+def test_a_merge_looks_up_the_stored_leads_once_by_id_and_once_by_phone(spark, tmp_path, output):
+    # Made-up rows. L-2 and L-6 have no phone, L-3 is stored twice, and the latest attempt has no lead.
+    stored = [
+        lead("L-1", may("04 08:00"), phone="312-555-0199"),
+        lead("L-2", may("04 09:00"), phone=None),
+        *[lead("L-3", may("04 10:00"))] * 2,
+        lead("L-4", may("04 11:00")),
+    ]
+    attempts = [
+        ("T-1", "L-5", "call", may("05 08:05"), "busy", "A-1"),
+        ("T-2", None, "call", may("09 12:00"), "busy", "A-1"),
+    ]
+    events = [
+        *[lead_event("E-1", lead("L-5", may("05 08:00"), phone="312.555.0199"))] * 2,
+        lead_event("E-2", lead("L-6", may("05 09:00"), phone=None)),
+        lead_event("E-3", lead("L-3", may("05 10:00"))),
+        *[attempt_event("E-4", "L-2", may("05 11:00"))] * 2,
+        attempt_event("T-1", "L-4", may("10 12:00")),
+    ]
+    tables = {"leads": stored, "outreach_attempts": attempts, "lead_events": events}
+    data = write_tables(tmp_path / "data", empty_tables() | tables)
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with written_plans() as plans:
+        merged = incremental_ledger_merge(session, data, output_dir=output)
+
+    assert values(merged, "lead_id change_type attempts flag_duplicate_journey") == [
+        ("L-1", "updated", 0, True),
+        ("L-2", "updated", 1, False),
+        *[("L-3", "unchanged", 0, True)] * 2,
+        ("L-4", "unchanged", 0, False),
+        ("L-5", "inserted", 1, True),
+        ("L-6", "inserted", 0, False),
+    ]
+    assert set(values(merged, "as_of")) == {(may("09 12:00"),)}
+    assert values(Store(spark, output).read(REVISED_ROWS), "lead_id") == [("L-1",), ("L-2",), ("L-5",), ("L-6",)]
+
+    source = Tables(spark, data)
+    ids = [digest(source.leads.select(LEADS.key)), digest(source.attempts.select(ATTEMPTS.key))]
+    assert Store(spark, output).current.notes["source"] == ids
+
+    starting, *merging = plans
+    assert "Subquery" not in starting
+    assert sum(plan.count("/leads.parquet") for plan in merging) == 2
